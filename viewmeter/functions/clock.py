@@ -22,9 +22,14 @@ _ORIGIN = "timestamp_ntz'0001-01-01 00:00:00'"
 _MICROSECOND = "interval '0.000001' second"
 
 
+def moment_sql(value: datetime | None) -> str:
+    """A literal timestamp in SQL. ``None``, the latest time of an empty table, matches no row."""
+    return f"timestamp_ntz'{value.isoformat()}'" if value else "cast(null as timestamp_ntz)"
+
+
 def moment(value: datetime | None) -> Column:
-    """A literal timestamp. ``None``, the latest time of an empty table, matches no row."""
-    return F.lit(value and value.isoformat()).cast("timestamp_ntz")
+    """:func:`moment_sql` as a column."""
+    return F.expr(moment_sql(value))
 
 
 def earlier(value: datetime | None, by: timedelta) -> datetime | None:

@@ -29,12 +29,6 @@ def label_pair(name: Column, value: Column) -> Column:
     return F.concat(name, F.lit('="'), _escape(value, _LABEL_ESCAPES), F.lit('"'))
 
 
-def label_pairs(names: str, values: str) -> Column:
-    """Comma-separated :func:`label_pair` texts from two list columns of equal length."""
-    pairs = F.zip_with(names, values, lambda name, value: label_pair(name, value))
-    return F.array_join(pairs, ",")
-
-
 def number_text(value: Column) -> Column:
     """A double that reads back unchanged; whole numbers have neither fraction nor exponent."""
     whole = (F.abs(value) < 1e15) & (value == F.rint(value))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Iterable, Iterator
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,23 +19,22 @@ from viewmeter.operators.content import labelled_sheets
 from viewmeter.operators.hits import activity
 from viewmeter.operators.loads import label_tallies, observed_tallies
 from viewmeter.operators.sessions import SESSION, duration_tallies
-from viewmeter.operators.skew import largest_keys
 from viewmeter.session import concurrently
+from viewmeter.settings import DEFAULT_INTERVAL_SECONDS
 from viewmeter.sources.repository import Repository
 from viewmeter.sources.store import Commit, MergeTable, Store
 
-DEFAULT_INTERVAL_SECONDS = 5.0
-
 # Sessions that were closed once and then opened again; their duration is not observed again.
 _REOPENED = MergeTable("reopened_sessions", DataFrame.distinct)
-_POLLS = MergeTable("polls", lambda parts: parts)
+_POLLS = MergeTable("polls")
 
 log = logging.getLogger(__name__)
 
 
-def _wall_clock() -> Iterator[datetime]:
+def wall_clock(lag: timedelta = timedelta(0)) -> Iterator[datetime]:
+    """Poll times without end. ``lag`` allows for a source that shows rows only after a while."""
     while True:
-        yield datetime.now(timezone.utc).replace(tzinfo=None)
+        yield datetime.now(timezone.utc).replace(tzinfo=None) - lag
 
 
 class RunLog:
@@ -103,9 +102,9 @@ class Exporter:
         times: Iterable[datetime] | None = None,
     ) -> None:
         """Poll again and again with a pause in between: at the given ``times``, or for ever."""
-        for number, at in enumerate(_wall_clock() if times is None else times):
+        for number, at in enumerate(wall_clock() if times is None else times):
             if number:
-                time.sleep(interval_seconds)
+                sleep(interval_seconds)
             self.poll(at)
 
     def poll(self, at: datetime) -> None:
@@ -146,8 +145,7 @@ class Exporter:
 
     def _observations(self, new: Repository, sessions: DataFrame) -> list[DataFrame]:
         """Tallies of the new view loads, and of the sessions that closed for the first time."""
-        hot = largest_keys(sessions, SESSION, "requests")
-        loads = observed_tallies(new.requests, sessions, hot)
+        loads = observed_tallies(new.requests, sessions)
         sheets = labelled_sheets(new.views, new.workbooks)
         closing = sessions.where(f"{SESSION} is not null and closed and not old_closed")
         first_time = closing.join(self.state.read(_REOPENED.name), SESSION, "left_anti")

@@ -1,6 +1,6 @@
 """Single tables kept current from run to run, each from only what is new since the last one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
@@ -16,12 +16,8 @@ from viewmeter.operators.custom import gauge_values, newest_gauge_values
 from viewmeter.operators.gauges import mark_stale, newest
 from viewmeter.operators.histograms import cumulate
 from viewmeter.operators.hits import Names
-from viewmeter.operators.loads import (
-    daily_observation_counts,
-    label_tallies,
-    observations_after,
-    observed_tallies,
-)
+from viewmeter.operators.loads import label_tallies, observed_tallies
+from viewmeter.operators.recency import created_since, latest, stored_between
 from viewmeter.operators.sessions import (
     SESSION,
     compare_spans,
@@ -30,7 +26,7 @@ from viewmeter.operators.sessions import (
     users_per_session,
 )
 from viewmeter.session import concurrently
-from viewmeter.sources.repository import Repository, latest, stored_between
+from viewmeter.sources.repository import Repository
 from viewmeter.sources.store import Commit, MergeTable, Store
 
 COUNTS = "counts"
@@ -104,10 +100,10 @@ def backfill_user_history(
     if since is None:
         history = daily_user_history(events, names)
     else:
-        needed = F.col("created_at") >= moment(horizon(datetime.combine(since, time.min)))
-        history = daily_user_history(events.where(needed), names).where(F.col("day") >= since)
+        needed = created_since(events, horizon(datetime.combine(since, time.min)))
+        history = daily_user_history(needed, names).where(F.col("day") >= since)
     with store.commit() as commit:
-        commit.replace_partitions(USER_HISTORY, history, "day")
+        commit.replace_partitions(USER_HISTORY, history.hint("rebalance", "day"), "day")
     return store.read(USER_HISTORY)
 
 
@@ -150,21 +146,9 @@ def observe_completed(
         return commit.append(INCREMENTS, histograms.withColumn("completed_until", moment(until)))
 
 
-def _observation_inputs(repository: Repository) -> tuple[DataFrame, DataFrame, DataFrame]:
-    sheets = labelled_sheets(repository.views, repository.workbooks)
-    return repository.requests, repository.users, sheets
-
-
-def observation_baseline(store: Store, repository: Repository) -> int:
-    """The number of observations at the first call. It is stored and never recounted, even if 0."""
+def baseline(store: Store, count: Callable[[], int]) -> int:
+    """What ``count`` gave at the first call. It is stored and never taken again, even if 0."""
     if "baseline" not in store.marks:
-        daily = daily_observation_counts(*_observation_inputs(repository))
         with store.commit() as commit:
-            commit.advance("baseline", daily.agg(F.sum("observations")).first()[0] or 0)
+            commit.advance("baseline", count())
     return store.marks["baseline"]
-
-
-def observations_past_baseline(store: Store, repository: Repository) -> DataFrame:
-    """The observations whose position in time order lies beyond the stored baseline."""
-    baseline = observation_baseline(store, repository)
-    return observations_after(*_observation_inputs(repository), baseline)

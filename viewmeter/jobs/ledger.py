@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewmeter.functions.clock import moment
 from viewmeter.jobs.snapshot import SAMPLES, write_text
 from viewmeter.operators import families
+from viewmeter.operators.recency import latest
 from viewmeter.operators.sessions import (
     SESSION,
     compare_spans,
@@ -16,7 +17,6 @@ from viewmeter.operators.sessions import (
     merge_spans,
 )
 from viewmeter.operators.skew import find_hot_keys, salted_join
-from viewmeter.sources.repository import latest
 from viewmeter.sources.store import Commit, MergeTable
 
 TALLIES = "tallies"

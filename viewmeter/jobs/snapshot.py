@@ -7,29 +7,22 @@ from pyspark.sql import DataFrame
 from viewmeter.operators import families
 from viewmeter.operators.audience import last_seen
 from viewmeter.operators.content import labelled_sheets
-from viewmeter.operators.custom import blank_null_labels, check_rows, custom_samples
-from viewmeter.operators.exposition import ordered_lines, with_lines
+from viewmeter.operators.exposition import ordered_lines, sample_line
 from viewmeter.operators.hits import activity
 from viewmeter.operators.loads import label_tallies, observed_tallies
-from viewmeter.operators.sessions import (
-    SESSION,
-    closed_spans,
-    data_clock,
-    duration_tallies,
-    session_summary,
-)
-from viewmeter.operators.skew import largest_keys
+from viewmeter.operators.recency import latest
+from viewmeter.operators.sessions import closed_spans, data_clock, duration_tallies, session_summary
 from viewmeter.session import concurrently
-from viewmeter.sources.repository import Repository, latest
+from viewmeter.settings import DEFAULT_PREFIX
+from viewmeter.sources.paths import SharedPath
+from viewmeter.sources.repository import Repository
+from viewmeter.sources.schemas import SourceError
 from viewmeter.sources.scratch import materialize
 from viewmeter.sources.store import Commit, Store
 
 SNAPSHOTS = "snapshots"
 SAMPLES = "samples"
 TEXT = "text"
-ACCEPTED = "accepted"
-QUARANTINE = "quarantine"
-DEFAULT_PREFIX = "bi_"
 
 
 def poll_samples(repository: Repository, as_of: datetime | None = None) -> DataFrame:
@@ -46,7 +39,7 @@ def poll_samples(repository: Repository, as_of: datetime | None = None) -> DataF
         lambda: as_of or latest(events),
         lambda: materialize(session_summary(requests, repository.users)),
     )
-    observed = observed_tallies(requests, sessions, largest_keys(sessions, SESSION, "requests"))
+    observed = observed_tallies(requests, sessions)
     sheets = labelled_sheets(repository.views, repository.workbooks)
     closed = closed_spans(sessions, data_clock(sessions, "end_at"))
     tallies = families.union(
@@ -69,50 +62,30 @@ def take_snapshot(repository: Repository, store: Store, as_of: datetime | None =
 
 def write_text(commit: Commit, samples: DataFrame, prefix: str = DEFAULT_PREFIX) -> None:
     """Make built-in samples the store's text export; the old one stands until this is complete."""
-    lines = with_lines(families.with_label_text(samples), prefix)
-    commit.replace_text(
-        TEXT, ordered_lines(lines, families.family_table(samples.sparkSession), prefix)
+    lines = ordered_lines(
+        samples.selectExpr("*", "metric as name"),
+        sorted(families.SAMPLE_LABELS),
+        sample_line(families.label_pairs(), prefix),
+        families.family_table(samples.sparkSession).withColumnRenamed("metric", "name"),
+        prefix,
     )
+    commit.replace_text(TEXT, lines)
 
 
 def export_text(samples: DataFrame, store: Store, prefix: str = DEFAULT_PREFIX) -> None:
-    """Publish built-in samples as text, with ``prefix`` before each metric's name."""
+    """Publish built-in samples as a table and as text, with ``prefix`` before each name."""
     with store.commit() as commit:
-        write_text(commit, samples, prefix)
-
-
-def export_custom(
-    poll_rows: DataFrame, specs: DataFrame, store: Store, prefix: str = ""
-) -> DataFrame:
-    """Publish site-defined metrics as a table and as text, and set unusable rows aside.
-
-    Returns the samples with the ``line`` written for each.
-    """
-    with store.commit() as commit:
-
-        def publish() -> DataFrame:
-            samples = commit.replace(SAMPLES, with_lines(custom_samples(poll_rows, specs), prefix))
-            commit.replace_text(TEXT, ordered_lines(samples, specs, prefix))
-            return samples
-
-        def set_aside() -> None:
-            commit.replace(QUARANTINE, check_rows(poll_rows, specs).where("status != 'ok'"))
-
-        return concurrently(store.spark, publish, set_aside)[0]
-
-
-def sort_out_rows(poll_rows: DataFrame, specs: DataFrame, store: Store) -> DataFrame:
-    """Write each polled row once, to the accepted or the quarantined ones; return both tables."""
-    checked = check_rows(poll_rows, specs)
-    with store.commit() as commit:
-        accepted, quarantined = concurrently(
-            store.spark,
-            lambda: commit.replace(ACCEPTED, blank_null_labels(checked.where("status = 'ok'"))),
-            lambda: commit.replace(QUARANTINE, checked.where("status != 'ok'")),
-        )
-    return accepted.unionByName(quarantined)
+        write_text(commit, commit.replace(SAMPLES, samples), prefix)
 
 
 def read_text(store: Store) -> DataFrame:
     """Each ``line`` of a store's text export. Only line feeds end a line."""
     return store.spark.read.text(store.folders(TEXT), lineSep="\n").toDF("line")
+
+
+def text_files(store: Store) -> list[str]:
+    """The files of a store's text export, in order."""
+    if TEXT not in store:
+        raise SourceError(f"{store.root} holds no text export")
+    folder = SharedPath(store.spark, store.folders(TEXT)[0])
+    return [f"{folder}/{name}" for name in folder.children()]

@@ -19,7 +19,7 @@ from viewmeter.functions.clock import HOUR, SECOND, tick_start, ticks
 from viewmeter.functions.labels import LABELS, label
 from viewmeter.operators.content import SHEET
 from viewmeter.operators.loads import finished_view_requests
-from viewmeter.operators.skew import find_hot_keys, salted_join
+from viewmeter.operators.skew import HotKeys, find_hot_keys, salted_join
 from viewmeter.sources.scratch import materialize
 
 # The median absolute deviation of a normal distribution, in standard deviations.
@@ -45,8 +45,22 @@ def _median(values: str) -> str:
     return f"percentile_approx({values}, 0.5, 200)"
 
 
-def _excess_over_sheet(requests: DataFrame, history: int) -> DataFrame:
-    """Each load's ``log_seconds`` and their ``excess`` over the usual for its sheet and action."""
+def _take_off_level(loads: DataFrame, hot: HotKeys, history: int = 1) -> DataFrame:
+    """Centre ``excess`` on its median for each value of ``hot.column`` with enough history."""
+    levels = (
+        loads.groupBy(hot.column)
+        .agg(F.expr(f"{_median('excess')} as level"), F.expr("count(*) as seen"))
+        .where(f"seen >= {history}")
+    )
+    centred = salted_join(loads, levels, hot, "id").withColumn("excess", F.expr("excess - level"))
+    return centred.drop("level", "seen")
+
+
+def _residuals(requests: DataFrame, history: int) -> DataFrame:
+    """Each load's ``log_seconds`` and their ``excess`` over what is usual for it.
+
+    Workers are levelled both before and after sheets, since each blurs the other's estimate.
+    """
     loads = (
         finished_view_requests(requests)
         .where(f"micros > 0 and {SHEET} is not null")
@@ -58,15 +72,11 @@ def _excess_over_sheet(requests: DataFrame, history: int) -> DataFrame:
             F.expr(f"concat(action, ' ', {SHEET}) as task"),
             F.expr(f"ln(micros / {SECOND}) as log_seconds"),
         )
+        .withColumn("excess", F.col("log_seconds"))
     )
-    usual = (
-        loads.groupBy("task")
-        .agg(F.expr(f"{_median('log_seconds')} as usual"), F.expr("count(*) as loads"))
-        .where(f"loads >= {history}")
-    )
-    return salted_join(loads, usual, find_hot_keys(loads, "task"), "id").selectExpr(
-        SHEET, "worker", "hour", "log_seconds", "log_seconds - usual as excess"
-    )
+    workers, tasks = find_hot_keys(loads, "worker"), find_hot_keys(loads, "task")
+    loads = _take_off_level(_take_off_level(loads, workers), tasks, history)
+    return materialize(_take_off_level(materialize(loads.drop("task")), workers).drop("id"))
 
 
 def _totals() -> list[Column]:
@@ -107,9 +117,7 @@ def slow_spells(
 
     ``expected_seconds`` and ``observed_seconds`` are geometric means over the spell's loads.
     """
-    loads = materialize(_excess_over_sheet(requests, sensitivity.history))
-    workers = materialize(loads.groupBy("worker").agg(F.expr(f"{_median('excess')} as usual")))
-    loads = loads.join(workers, "worker").withColumn("excess", F.expr("excess - usual"))
+    loads = _residuals(requests, sensitivity.history)
     deviation = loads.selectExpr(_median("abs(excess)")).first()[0] or 0.0
     noise = max(deviation / _MEDIAN_DEVIATION, _LEAST_NOISE)
     cells = loads.withColumn("loads", F.lit(1)).groupBy("worker", SHEET, "hour").agg(*_totals())

@@ -71,9 +71,9 @@ def recommend(use: DataFrame, places: int = 5) -> DataFrame:
     use = materialize(use)
     opened = use.groupBy(ACTOR).agg(F.expr("count(*) as opened"))
     users = materialize(peer_groups(use).join(opened, ACTOR))
-    in_two_groups = users.selectExpr(ACTOR, "opened", f"explode(array(peers, {_EVERYONE})) as peers")
+    memberships = users.selectExpr(ACTOR, "opened", f"explode(array(peers, {_EVERYONE})) as peers")
     popularity = (
-        salted_join(use, in_two_groups, find_hot_keys(use, ACTOR), "workbook")
+        salted_join(use, memberships, find_hot_keys(use, ACTOR), "workbook")
         .groupBy("peers", "workbook")
         .agg(F.expr("-sum(bigint(1000 * log1p(hits))) as obscurity"))
         .selectExpr("*", f"peers = {_EVERYONE} as fallback")
@@ -84,7 +84,7 @@ def recommend(use: DataFrame, places: int = 5) -> DataFrame:
     )
     reach = f"sequence(best, least(worst, best + opened + {places - 1}))"
     return (
-        salted_join(in_two_groups, extents, find_hot_keys(in_two_groups, "peers"), ACTOR)
+        salted_join(memberships, extents, find_hot_keys(memberships, "peers"), ACTOR)
         .selectExpr(ACTOR, f"explode({reach}) as position")
         .join(ranking, "position")
         .selectExpr(ACTOR, "workbook", "position")

@@ -29,11 +29,12 @@ def segment_users(events: DataFrame, segments: int = 4, seed: int = 0) -> DataFr
     Users are compared by the share of their hits in each block, so busy ones weigh no more.
     """
     users = materialize(block_hits(events))
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(0))
     total = " + ".join(f"block_hits[{block}]" for block in _BLOCKS)
-    shares = ", ".join(f"block_hits[{block}] / ({total})" for block in _BLOCKS)
-    profiles = users.withColumn("profile", array_to_vector(F.expr(f"array({shares})")))
+    shares = F.expr(f"array({', '.join(f'block_hits[{block}] / ({total})' for block in _BLOCKS)})")
+    # K-means fails unless at least two profiles differ.
+    if not users.select(F.min(shares) != F.max(shares)).first()[0]:
+        return users.withColumn("segment", F.lit(0))
+    profiles = users.withColumn("profile", array_to_vector(shares))
     clustering = KMeans(
         featuresCol="profile", predictionCol="segment", k=segments, seed=seed, tol=1e-3
     )

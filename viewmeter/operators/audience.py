@@ -16,20 +16,21 @@ from viewmeter.functions.clock import (
     HOUR,
     PERIODS,
     horizon,
-    moment,
+    moment_sql,
     period_first_day,
     period_starts,
     tick_start,
     ticks,
 )
 from viewmeter.operators.hits import ACTOR, Names, activity, daily_activity
+from viewmeter.operators.recency import created_since
 
 _DAY_PERIODS = ("month", "week", "day")
 
 
 def last_seen(events: DataFrame, names: Names, as_of: datetime | None) -> DataFrame:
     """When each actor last hit each label set, as far back as a period of ``as_of`` reaches."""
-    recent = events.where(F.col("created_at") >= moment(horizon(as_of)))
+    recent = created_since(events, horizon(as_of))
     return activity(recent, names, ACTOR).selectExpr(*names, ACTOR, "last_hit_at as last_seen")
 
 
@@ -45,24 +46,20 @@ def current_periods(
 
     The series without labels always has all four rows.
     """
-    periods = [
-        F.struct(
-            F.lit(period).alias("period"),
-            moment(start).alias("period_start"),
-            F.col(period).alias(value),
-        )
+    periods = ", ".join(
+        f"'{period}', {moment_sql(start)}, {period}"
         for period, start in period_starts(as_of).items()
-    ]
-    rows = wide.select(*keys, "last_seen", F.inline(F.array(*periods)))
+    )
+    rows = wide.selectExpr("*", f"stack(4, {periods}) as (period, period_start, {value})")
     if keys:
         rows = rows.where("last_seen >= period_start")
-    return rows.select("period", *keys, "period_start", value)
+    return rows.selectExpr("period", *keys, "period_start", value)
 
 
 def period_users(seen: DataFrame, keys: Sequence[str], as_of: datetime | None) -> DataFrame:
     """Users in the month, week, day and hour of ``as_of``, from one sighting per key and actor."""
     users = [
-        F.count(F.when(F.col("last_seen") >= moment(start), F.col(ACTOR))).alias(period)
+        F.expr(f"count(if(last_seen >= {moment_sql(start)}, {ACTOR}, null)) as {period}")
         for period, start in period_starts(as_of).items()
     ]
     wide = seen.groupBy(*keys).agg(F.expr("max(last_seen) as last_seen"), *users)

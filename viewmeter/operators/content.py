@@ -9,6 +9,7 @@ from viewmeter.functions.clock import moment
 from viewmeter.functions.labels import label
 from viewmeter.operators.sessions import SESSION, session_spans, with_accounts
 from viewmeter.operators.skew import find_hot_keys, salted_join
+from viewmeter.sources.schemas import DATE_COLUMNS
 
 SHEET = "currentsheet"
 
@@ -43,11 +44,11 @@ def labelled_sheets(views: DataFrame, workbooks: DataFrame) -> DataFrame:
     Views may share an address; a request for it then counts for each of them.
     """
     in_project = workbooks.where("project_name is not null").select(
-        F.col("id").alias("workbook_id"), label("project_name", "project"), label("name", "workbook")
+        F.expr("id as workbook_id"), label("project_name", "project"), label("name", "workbook")
     )
     addressed = views.select(
-        F.col("view_url").alias(SHEET),
-        F.col("id").alias("view_id"),
+        F.expr(f"view_url as {SHEET}"),
+        F.expr("id as view_id"),
         "workbook_id",
         label("name", "view"),
     )
@@ -64,7 +65,9 @@ def enrich_requests(
     """
     in_session = requests.where(f"{SESSION} is not null")
     hot_sessions, hot_sheets = find_hot_keys(requests, SESSION), find_hot_keys(requests, SHEET)
-    own = requests.drop("user_id", "stored_at").withColumnRenamed("id", "request_id")
+    own = requests.withColumnRenamed("id", "request_id").drop(
+        "user_id", "stored_at", *DATE_COLUMNS.values()
+    )
     members = with_accounts(in_session, users).selectExpr(
         SESSION,
         "user_id",

@@ -7,8 +7,9 @@ that contain a separator cannot run into each other.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmeter.functions.text import label_pairs, number_text
+from viewmeter.functions.text import label_pair, number_text, safe_name
 from viewmeter.operators.counters import as_stretches, counter_totals
+from viewmeter.operators.exposition import sample_line
 from viewmeter.operators.gauges import newest
 
 SERIES = ("metric", "label_values")
@@ -34,10 +35,10 @@ def _definitions(specs: DataFrame) -> DataFrame:
 def check_rows(poll_rows: DataFrame, specs: DataFrame) -> DataFrame:
     """Each delivered row once, with its ``status`` and its number of ``deliveries``."""
     return (
-        poll_rows.groupBy(*poll_rows.columns)
+        poll_rows.join(_definitions(specs), "metric", "left")
+        .withColumn("status", F.expr(_STATUS))
+        .groupBy(*poll_rows.columns, "status")
         .agg(F.expr("count(*) as deliveries"))
-        .join(_definitions(specs), "metric", "left")
-        .selectExpr(*poll_rows.columns, f"{_STATUS} as status", "deliveries")
     )
 
 
@@ -78,18 +79,15 @@ def gauge_values(poll_rows: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
-def histogram_values(poll_rows: DataFrame, specs: DataFrame) -> DataFrame:
-    """The cumulative histogram of each series, over the bounds that its metric defines.
+def bucketed(readings: DataFrame, specs: DataFrame) -> DataFrame:
+    """The cumulative histogram of each series' readings, over the bounds of its metric.
 
     Readings are counted per bucket first, so a series gathers one entry per bucket.
     """
     cumulative = """transform(sequence(0, last_bucket), upper ->
         aggregate(tallies, 0L, (total, tally) -> total + if(tally.bucket <= upper, tally.n, 0)))"""
     return (
-        usable_rows(poll_rows, specs, "histogram")
-        .select("row_id", *SERIES, "reading")
-        .distinct()
-        .join(_definitions(specs), "metric")
+        readings.join(_definitions(specs), "metric")
         .groupBy(
             *SERIES,
             F.expr("array_size(bounds) as last_bucket"),
@@ -106,30 +104,51 @@ def histogram_values(poll_rows: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
-def custom_samples(poll_rows: DataFrame, specs: DataFrame) -> DataFrame:
-    """The final samples of all site-defined metrics, ready to be written as text.
+def histogram_values(poll_rows: DataFrame, specs: DataFrame) -> DataFrame:
+    """:func:`bucketed` for polled rows, each observed once however often it was delivered."""
+    rows = usable_rows(poll_rows, specs, "histogram")
+    return bucketed(rows.select("row_id", *SERIES, "reading").distinct(), specs)
+
 
-    ``bucket`` numbers a histogram's bounds from 1 and is 0 for every other sample.
-    """
-    plain = ("'' as suffix", "0 as bucket")
-    gauges = gauge_values(poll_rows, specs).selectExpr(*SERIES, *plain, "value")
-    stretches = as_stretches(counter_readings(poll_rows, specs), SERIES)
-    counters = counter_totals(stretches, SERIES).selectExpr(*SERIES, *plain, "total as value")
-    histograms = histogram_values(poll_rows, specs).selectExpr(
+def value_samples(series: DataFrame, value: str) -> DataFrame:
+    """The one sample of each gauge or counter series."""
+    return series.selectExpr(*SERIES, "'' as suffix", "0 as bucket", f"{value} as value")
+
+
+def histogram_samples(histograms: DataFrame) -> DataFrame:
+    """The samples of :func:`bucketed` rows; ``bucket`` numbers the bounds from 1."""
+    return histograms.selectExpr(
         *SERIES,
         """inline(concat(
             transform(bucket_counts, (n, i) -> ('_bucket', i + 1, double(n))),
             array(('_sum', 0, double(reading_sum)), ('_count', 0, double(observations)))
         )) as (suffix, bucket, value)""",
     )
+
+
+def polled_samples(poll_rows: DataFrame, specs: DataFrame) -> DataFrame:
+    """The final samples of all metrics, each under the rule of its kind."""
+    counters = counter_totals(as_stretches(counter_readings(poll_rows, specs), SERIES), SERIES)
+    return (
+        value_samples(gauge_values(poll_rows, specs), "value")
+        .unionByName(value_samples(counters, "total"))
+        .unionByName(histogram_samples(histogram_values(poll_rows, specs)))
+    )
+
+
+def printable_specs(specs: DataFrame) -> DataFrame:
+    """The definitions with a ``name`` and ``label_names`` that are safe to write as text."""
+    return specs.withColumns(
+        {"name": safe_name(F.col("metric")), "label_names": F.transform("label_names", safe_name)}
+    )
+
+
+def with_lines(samples: DataFrame, specs: DataFrame, prefix: str = "") -> DataFrame:
+    """Add each sample's printable ``name``, its bound ``le`` and its ``line`` of text."""
     bound = F.expr("coalesce(get(bounds, bucket - 1), double('inf'))")
+    line = sample_line(F.zip_with("label_names", "label_values", label_pair), prefix)
     return (
-        gauges.unionByName(counters)
-        .unionByName(histograms)
-        .join(specs.selectExpr("metric", "label_names", f"{_FINITE_BOUNDS} as bounds"), "metric")
-        .select(
-            *gauges.columns,
-            label_pairs("label_names", "label_values").alias("labels"),
-            F.when(F.col("bucket") > 0, number_text(bound)).otherwise("").alias("le"),
-        )
+        samples.join(printable_specs(specs).withColumn("bounds", F.expr(_FINITE_BOUNDS)), "metric")
+        .withColumn("le", F.when(F.col("bucket") > 0, number_text(bound)).otherwise(""))
+        .select(*samples.columns, "name", "le", line.alias("line"))
     )

@@ -1,49 +1,56 @@
 """Samples as the lines of text that a monitoring system scrapes."""
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmeter.functions.text import escape_help, number_text, safe_name
+from viewmeter.functions.text import escape_help, number_text
 from viewmeter.operators.families import KINDS
 
 
-def _full_name(prefix: str):
+def _full_name(prefix: str) -> Column:
     if not re.fullmatch(r"([a-zA-Z_:][a-zA-Z0-9_:]*)?", prefix):
         raise ValueError(f"{prefix!r} cannot begin a metric name")
-    return F.concat(F.lit(prefix), safe_name(F.col("metric")))
+    return F.concat(F.lit(prefix), "name")
 
 
-def with_lines(samples: DataFrame, prefix: str = "") -> DataFrame:
-    """Add ``line`` to samples with ``metric``, ``suffix``, ``labels``, ``le`` and ``value``."""
-    braces = """concat('{', nullif(
-        concat_ws(',', nullif(labels, ''), concat('le="', nullif(le, ''), '"')), ''), '}')"""
-    series = F.concat_ws("", _full_name(prefix), "suffix", F.expr(braces))
-    return samples.withColumn("line", F.concat_ws(" ", series, number_text(F.col("value"))))
+def sample_line(label_pairs: Column, prefix: str = "") -> Column:
+    """The line of a sample with its family's ``name``, a ``suffix``, ``le`` and ``value``.
+
+    ``label_pairs`` lists the texts of its labels other than ``le``, which comes last.
+    """
+    pairs = F.concat_ws(",", label_pairs, F.expr("""concat('le="', nullif(le, ''), '"')"""))
+    braces = F.concat(F.lit("{"), F.nullif(pairs, F.lit("")), F.lit("}"))
+    value = number_text(F.col("value"))
+    return F.concat_ws("", _full_name(prefix), "suffix", braces, F.lit(" "), value)
 
 
-def ordered_lines(samples: DataFrame, families: DataFrame, prefix: str = "") -> DataFrame:
+def ordered_lines(
+    samples: DataFrame, labels: Sequence[str], line: Column, families: DataFrame, prefix: str = ""
+) -> DataFrame:
     """The whole export: each family's HELP and TYPE lines, then its samples series by series.
 
-    ``samples`` come from :func:`with_lines`. The sort is by range, so the files that it gives are
-    one export when read in the order of their names.
+    The sort is by range, so the files that it gives are one export when read in the order of their
+    names. ``line`` is evaluated after it, which keeps the text out of the shuffle.
     """
     name = _full_name(prefix)
     header = F.format_string(
         "# HELP %s %s\n# TYPE %s %s", name, escape_help(F.col("help_text")), name, "kind"
     )
-    headers = families.where(F.col("kind").isin(*KINDS)).select("metric", header.alias("line"))
-    body = samples.selectExpr(
-        "metric",
-        "labels",
-        "case suffix when '_sum' then 1 when '_count' then 2 else 0 end as part",
-        "double(nullif(le, '')) as bound",
-        "line",
+    headers = families.where(F.col("kind").isin(*KINDS)).select("name", header.alias("header"))
+    return (
+        headers.unionByName(samples, allowMissingColumns=True)
+        .orderBy(
+            "name",
+            F.expr("header is null"),
+            *labels,
+            F.expr("case suffix when '_sum' then 1 when '_count' then 2 else 0 end"),
+            F.expr("double(nullif(le, ''))"),
+        )
+        .select(F.coalesce("header", line).alias("line"))
     )
-    # Headers have null labels, which sort first.
-    lines = headers.unionByName(body, allowMissingColumns=True)
-    return lines.orderBy("metric", "labels", "part", "bound").select("line")
 
 
 def parse_lines(lines: DataFrame, histograms: list[str]) -> DataFrame:

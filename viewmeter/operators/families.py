@@ -133,10 +133,10 @@ def to_samples(tallies: DataFrame, as_of: datetime | None) -> DataFrame:
     )
 
 
-def with_label_text(samples: DataFrame) -> DataFrame:
-    """Add ``labels``: the label pairs of each sample's family, in alphabetical order."""
+def label_pairs() -> Column:
+    """The texts of a sample's labels in alphabetical order, null for those its family lacks."""
     pairs = []
     for name in sorted(SAMPLE_LABELS):
-        has_it = F.col("metric").isin([each.name for each in FAMILIES if name in each.labels])
-        pairs.append(F.when(has_it, label_pair(F.lit(name), F.col(name))))
-    return samples.withColumn("labels", F.concat_ws(",", *pairs))
+        owners = ", ".join(f"'{family.name}'" for family in FAMILIES if name in family.labels)
+        pairs.append(F.when(F.expr(f"metric in ({owners})"), label_pair(F.lit(name), F.col(name))))
+    return F.array(*pairs)

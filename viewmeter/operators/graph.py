@@ -111,7 +111,7 @@ def _extrapolation(products: np.ndarray) -> str:
 def page_rank(
     nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
 ) -> DataFrame:
-    """The PageRank ``score`` of each ``node``, given ``links`` of ``source``, ``target``, ``share``.
+    """Each ``node``'s PageRank ``score``, given links of ``source``, ``target`` and ``share``.
 
     Nodes without links hand their score to all nodes alike, just as the random jump does. That
     only scales the fixed point, so it is left to one division at the end, and a step needs no

@@ -29,9 +29,9 @@ def observe(durations: DataFrame, buckets: Buckets) -> DataFrame:
     )
 
 
-def scale(tallies: DataFrame, times: Column) -> DataFrame:
-    """Count every tally ``times`` times."""
-    return tallies.withColumns({name: F.col(name) * times for name in ("count", "micros")})
+def scale(tallies: DataFrame, times: str | int) -> DataFrame:
+    """Count every tally ``times`` times, which is a column's name or a number."""
+    return tallies.withColumns({name: F.expr(f"{name} * {times}") for name in ("count", "micros")})
 
 
 def add_up(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,14 +67,9 @@ def cumulate_by_level(tallies: DataFrame, labels: Sequence[str], buckets: Bucket
 
 def bucket_rows(histograms: DataFrame, keys: Sequence[str], buckets: Buckets) -> DataFrame:
     """One row per histogram and bound ``le``."""
-    return histograms.select(
-        "*", F.posexplode("bucket_counts").alias("bucket", "bucket_count")
-    ).select(
-        *keys,
-        F.get(F.lit(buckets.names), "bucket").alias("le"),
-        "bucket_count",
-        "total_count",
-        "sum_seconds",
+    pairs = ", ".join(f"('{le}', bucket_counts[{n}])" for n, le in enumerate(buckets.names))
+    return histograms.selectExpr(
+        *keys, f"inline(array({pairs})) as (le, bucket_count)", "total_count", "sum_seconds"
     )
 
 

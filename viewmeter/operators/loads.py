@@ -6,19 +6,20 @@ are wanted that repetition is a weight, so a session shared by thousands multipl
 """
 
 from collections.abc import Sequence
-from datetime import datetime, time
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmeter.functions.buckets import RESPONSE_BUCKETS
-from viewmeter.functions.clock import SECOND, micros_between, moment
+from viewmeter.functions.clock import SECOND, micros_between
 from viewmeter.functions.labels import LABELS
 from viewmeter.operators.content import SHEET
 from viewmeter.operators.histograms import add_up, observe, scale
-from viewmeter.operators.ordering import number_rows
+from viewmeter.operators.ordering import rows_after
+from viewmeter.operators.recency import created_since
 from viewmeter.operators.sessions import SESSION, users_per_session, with_accounts
-from viewmeter.operators.skew import HotKeys, find_hot_keys, salted_join
+from viewmeter.operators.skew import find_hot_keys, salted_join
 
 # The request actions that open a view.
 VIEW_ACTIONS = ("bootstrapSession", "show")
@@ -46,23 +47,21 @@ def request_tallies(requests: DataFrame) -> DataFrame:
     return observe(finished_view_requests(requests), RESPONSE_BUCKETS)
 
 
-def with_weight(
-    rows: DataFrame, sessions: DataFrame, hot: HotKeys | None = None, spread_by: str = "id"
-) -> DataFrame:
+def with_weight(rows: DataFrame, sessions: DataFrame, spread_by: str = "id") -> DataFrame:
     """Add ``weight``: the number of ``users`` of the row's session, and at least 1.
 
-    Only the few sessions with several users take part in the join.
+    Only the few sessions with several users take part in the join. If ``sessions`` also counts
+    their ``requests``, hot ones are found without a look at ``rows``.
     """
     shared = sessions.where("users > 1").selectExpr(SESSION, "users as weight")
-    hot = find_hot_keys(rows, SESSION) if hot is None else hot
+    sizes = sessions.selectExpr(SESSION, "requests") if "requests" in sessions.columns else None
+    hot = find_hot_keys(rows, SESSION, sizes)
     return salted_join(rows, shared, hot, spread_by, "left").fillna(1, "weight")
 
 
-def observed_tallies(
-    requests: DataFrame, sessions: DataFrame, hot: HotKeys | None = None
-) -> DataFrame:
+def observed_tallies(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     """:func:`request_tallies`, each counted once per user that ``sessions`` gives its session."""
-    return scale(with_weight(request_tallies(requests), sessions, hot), F.col("weight"))
+    return scale(with_weight(request_tallies(requests), sessions), "weight")
 
 
 def label_tallies(tallies: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -79,7 +78,7 @@ def observations(
     """
     opened = view_requests(requests).drop("user_id").where(f"{SHEET} is not null")
     if since is not None:
-        opened = opened.where(F.col("created_at") >= moment(since))
+        opened = created_since(opened, since)
     members = with_accounts(requests, users).select(SESSION, "user_id")
     rows = salted_join(opened, members, find_hot_keys(opened, SESSION), "id", "left")
     return salted_join(rows, sheets, find_hot_keys(opened, SHEET), "id").selectExpr(
@@ -92,15 +91,16 @@ def observations(
     )
 
 
-def daily_observation_counts(requests: DataFrame, users: DataFrame, sheets: DataFrame) -> DataFrame:
-    """The number of :func:`observations` per ``day``, worked out without listing them."""
-    return (
+def count_observations(requests: DataFrame, users: DataFrame, sheets: DataFrame) -> dict[date, int]:
+    """The number of :func:`observations` per calendar day, worked out without listing them."""
+    return dict(
         with_weight(view_requests(requests), users_per_session(requests, users))
         .groupBy(SHEET, F.expr("to_date(created_at) as day"))
         .agg(F.expr("sum(weight) as observations"))
         .join(sheets, SHEET)
         .groupBy("day")
         .agg(F.expr("sum(observations) as observations"))
+        .collect()
     )
 
 
@@ -109,18 +109,17 @@ def observations_after(
 ) -> DataFrame:
     """The :func:`observations` after the first ``offset`` in time order, with their ``position``.
 
-    Daily counts, one collected row per calendar day, show on which day the offset falls. Only
-    observations from that day on are listed and sorted.
+    Daily counts show on which day the offset falls; only observations from that day on are listed
+    and sorted.
     """
     since, skipped, passed = None, 0, 0
-    for day, count in sorted(daily_observation_counts(requests, users, sheets).collect()):
+    for day, count in sorted(count_observations(requests, users, sheets).items()):
         if passed > offset:
             break
         since, skipped = datetime.combine(day, time.min), passed
         passed += count
     order = ("created_at", "request_id", "user_id", "view_id")
-    tail = observations(requests, users, sheets, since)
-    return number_rows(tail, order, "position", first=skipped + 1).where(f"position > {offset}")
+    return rows_after(observations(requests, users, sheets, since), order, offset, skipped)
 
 
 def fanout(requests: DataFrame, users: DataFrame, sheets: DataFrame) -> DataFrame:

@@ -37,6 +37,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
     return runs.select(position.alias(name), *rows.columns)
 
 
+def rows_after(rows: DataFrame, order: Sequence[str], offset: int, skipped: int = 0) -> DataFrame:
+    """SQL's ``OFFSET`` without its single task: later rows, each with its ``position``.
+
+    ``skipped`` says how many of the first rows have been left out already.
+    """
+    return number_rows(rows, order, "position", first=skipped + 1).where(f"position > {offset}")
+
+
 def with_previous(
     rows: DataFrame, key: str, order: Sequence[str], value: str, name: str
 ) -> DataFrame:

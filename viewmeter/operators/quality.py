@@ -83,6 +83,6 @@ def _view_faults(repository: Repository) -> list[DataFrame]:
 
 
 def count_faults(repository: Repository) -> DataFrame:
-    """For each table and rule, the rows that break it. Ids are counted before they are looked up."""
+    """Per table and rule, the rows that break it. Ids are counted before they are looked up."""
     reports = _event_faults(repository) + _request_faults(repository) + _view_faults(repository)
     return reduce(DataFrame.unionByName, reports)

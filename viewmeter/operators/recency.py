@@ -1,0 +1,39 @@
+"""Selecting events and requests by time.
+
+Spark cannot skip Parquet data by a timestamp without zone, but it can by a date. Where a table
+has ``day`` or ``stored_day``, the dates of ``created_at`` and ``stored_at``, these filters use
+them too, so a look at recent rows does not scan all history.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from viewmeter.functions.clock import moment_sql
+from viewmeter.sources.schemas import DATE_COLUMNS
+
+
+def latest(rows: DataFrame, column: str = "stored_at") -> datetime | None:
+    """The greatest value of a timestamp column, or ``None`` if there is none."""
+    return rows.selectExpr(f"max({column})").collect()[0][0]
+
+
+def _where(rows: DataFrame, column: str, comparison: str, time: datetime | None) -> DataFrame:
+    condition = f"{column} {comparison} {moment_sql(time)}"
+    if DATE_COLUMNS[column] in rows.columns:
+        condition += f" and {DATE_COLUMNS[column]} {comparison[0]}= date({moment_sql(time)})"
+    return rows.where(condition)
+
+
+def created_since(rows: DataFrame, since: datetime | None) -> DataFrame:
+    """Rows created at or after ``since``; none if that is unknown."""
+    return _where(rows, "created_at", ">=", since)
+
+
+def stored_between(rows: DataFrame, after: datetime | None, until: datetime | None) -> DataFrame:
+    """Rows that became visible after ``after`` and up to ``until``; ``None`` leaves a side open."""
+    if after is not None:
+        rows = _where(rows, "stored_at", ">", after)
+    if until is not None:
+        rows = _where(rows, "stored_at", "<=", until)
+    return rows

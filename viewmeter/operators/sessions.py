@@ -88,6 +88,11 @@ def data_clock(rows: DataFrame, column: str = "completed_at") -> Column:
     return rows.agg(F.max(column)).scalar()
 
 
+def closed_sessions(requests: DataFrame, idle: timedelta = IDLE_LIMIT) -> DataFrame:
+    """The sessions of ``requests`` that are closed by the clock of those same requests."""
+    return closed_spans(session_spans(requests), data_clock(requests), idle)
+
+
 def duration_tallies(spans: DataFrame, start: str = "start_at", end: str = "end_at") -> DataFrame:
     """Observe each session's duration once."""
     return observe(spans.select(micros_between(start, end).alias("micros")), SESSION_BUCKETS)

@@ -22,6 +22,7 @@ from viewmeter.operators.audience import current_periods
 from viewmeter.operators.content import SHEET
 from viewmeter.operators.hits import ACTOR, Names, id_column, with_labels
 from viewmeter.operators.loads import finished_view_requests
+from viewmeter.operators.recency import created_since
 from viewmeter.operators.skew import find_hot_keys, salted_join
 
 # 2^14 HyperLogLog registers: 0.8% standard error in at most 16 KiB, and far less for few users.
@@ -44,7 +45,7 @@ def estimate_period_users(events: DataFrame, names: Names, as_of: datetime | Non
         for name, start in period_starts(as_of).items()
     ]
     per_id = (
-        events.where(created >= moment(horizon(as_of)))
+        created_since(events, horizon(as_of))
         .groupBy(*map(id_column, names))
         .agg(F.max(created).alias("last_seen"), *sketches)
     )
@@ -121,7 +122,12 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
             F.expr("count(*) as size"),
             F.expr(f"approx_top_k_accumulate({column}, {tracked}) as sketch"),
         )
-        .selectExpr("sum(size) as size", f"approx_top_k_combine(sketch, {tracked}) as sketch")
+        # Grouping by a constant gives no row from no input, where a global aggregate would fail.
+        .groupBy(F.lit(True))
+        .agg(
+            F.expr("sum(size) as size"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) as sketch"),
+        )
         .selectExpr("size", f"inline(approx_top_k_estimate(sketch, {most_reported}))")
         .where(f"count >= {0.75 * share}d * size")
         .selectExpr(f"item as {column}", "count as estimate")

@@ -10,11 +10,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS_SETTING = "spark.viewmeter.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 20_000
+# Session settings and their defaults: smaller keys and inputs are not worth splitting.
+SETTINGS = {
+    "spark.viewmeter.skew.minKeyRows": 20_000,
+    "spark.viewmeter.skew.minInputBytes": 8 << 20,
+}
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
+def _setting(rows: DataFrame, name: str) -> int:
+    key = f"spark.viewmeter.skew.{name}"
+    return int(rows.sparkSession.conf.get(key, str(SETTINGS[key])))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -34,42 +46,28 @@ class HotKeys:
         return F.xxhash64(self.column).isin(*self.hashes)
 
 
-def _least_hot_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
+def find_hot_keys(rows: DataFrame, column: str, sizes: DataFrame | None = None) -> HotKeys:
     """Values that hold over half of a shuffle partition's fair share of the rows.
 
-    There can be at most two per shuffle partition, which bounds what is collected. Values with
-    fewer rows than ``spark.viewmeter.hotKeyRows`` are not worth splitting. Counts come from a
-    sample: they decide how work is divided, never what it returns.
+    There can be at most two per shuffle partition, which bounds what is collected. Counts come
+    from a sample: they decide how work is divided, never what it returns. Given ``sizes``, each
+    value with about its number of rows, the largest of those are taken and ``rows`` is not read.
     """
-    least = _least_hot_rows(rows)
+    if _estimated_bytes(rows) < _setting(rows, "minInputBytes"):
+        return HotKeys(column)
+    least, most_keys = _setting(rows, "minKeyRows"), 2 * shuffle_partitions(rows)
+    if sizes is not None:
+        counts = sizes.toDF(column, "count").selectExpr(f"xxhash64({column})", "count")
+        return HotKeys(column, tuple(_largest(counts, least, most_keys)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least)
-    most_keys = 2 * shuffle_partitions(rows)
-    counts = dict(
-        rows.selectExpr(f"xxhash64({column}) as key")
-        .sample(fraction=fraction, seed=0)
-        .rollup("key")
-        .count()
-        .where(f"count >= {least * fraction}")
-        .orderBy(F.desc("count"))
-        .take(most_keys + 1)
-    )
-    total = counts.pop(None, 0)
-    return HotKeys(column, tuple(key for key, count in counts.items() if count * most_keys > total))
-
-
-def largest_keys(counted: DataFrame, column: str, count: str) -> HotKeys:
-    """Hot keys taken from a summary that already holds each key's number of rows."""
-    largest = (
-        counted.where(f"{count} >= {_least_hot_rows(counted)}")
-        .orderBy(F.desc(count))
-        .selectExpr(f"xxhash64({column}) as key")
-        .take(2 * shuffle_partitions(counted))
-    )
-    return HotKeys(column, tuple(row.key for row in largest))
+    sample = rows.selectExpr(f"xxhash64({column}) as key").sample(fraction=fraction, seed=0)
+    largest = _largest(sample.rollup("key").count(), least * fraction, most_keys + 1)
+    total = largest.pop(None, 0)
+    return HotKeys(column, tuple(key for key, n in largest.items() if n * most_keys > total))
+
+
+def _largest(counts: DataFrame, least: float, most_keys: int) -> dict[int | None, int]:
+    return dict(counts.where(f"count >= {least}").orderBy(F.desc("count")).take(most_keys))
 
 
 def salted_join(

@@ -1,12 +1,15 @@
 """Any SQL query as a metric: its last column is the value, the others are labels by position."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from viewmeter.operators import custom
 from viewmeter.operators.families import KINDS
 from viewmeter.sources.repository import Repository
 from viewmeter.sources.schemas import SCHEMAS
@@ -45,8 +48,7 @@ class StatementMetric:
         if self.kind not in KINDS:
             raise StatementError(f"{self.name}: kind must be one of {', '.join(KINDS)}")
 
-    def readings(self, spark: SparkSession, repository: Repository) -> DataFrame:
-        """``metric``, ``label_values`` and ``reading`` of each result row that has a value."""
+    def _rows(self, spark: SparkSession, repository: Repository) -> DataFrame:
         result = run_statement(spark, repository, self.statement)
         fields = result.schema.fields
         if len(fields) != len(self.label_names) + 1:
@@ -60,16 +62,16 @@ class StatementMetric:
             )
         columns = [f"label_{position}" for position in range(len(self.label_names))]
         values = ", ".join(f"coalesce(string({column}), '')" for column in columns)
-        return (
-            result.toDF(*columns, "reading")
-            .where("reading is not null")
-            .select(
-                F.lit(self.name).alias("metric"),
-                F.expr(f"cast(array({values}) as array<string>) as label_values"),
-                F.expr("double(reading) as reading"),
-            )
+        return result.toDF(*columns, "reading").select(
+            F.lit(self.name).alias("metric"),
+            F.expr(f"cast(array({values}) as array<string>) as label_values"),
+            F.expr("double(reading) as reading"),
         )
 
+    def readings(self, spark: SparkSession, repository: Repository) -> DataFrame:
+        """``metric``, ``label_values`` and ``reading`` of each result row that has a value."""
+        return self._rows(spark, repository).where("reading is not null")
+
     def series(self, spark: SparkSession, repository: Repository) -> DataFrame:
         """One ``value`` per series: rows that share one add up, or for gauges give the greatest."""
         if self.kind == "histogram":
@@ -87,3 +89,42 @@ class StatementMetric:
                 "value",
             )
         )
+
+    def spec(self, spark: SparkSession) -> DataFrame:
+        """This metric as a row of ``metric_specs``."""
+        return spark.range(0, 1, numPartitions=1).select(
+            F.lit(self.name).alias("metric"),
+            F.lit(self.kind).alias("kind"),
+            F.lit(self.help_text).alias("help_text"),
+            F.lit(list(self.label_names)).cast("array<string>").alias("label_names"),
+            F.lit(list(self.bucket_bounds)).cast("array<double>").alias("bucket_bounds"),
+        )
+
+    def samples(self, spark: SparkSession, repository: Repository) -> DataFrame:
+        """This metric's samples. A histogram observes every row of the result once."""
+        if self.kind != "histogram":
+            return custom.value_samples(self.series(spark, repository), "value")
+        readings = self.readings(spark, repository)
+        return custom.histogram_samples(custom.bucketed(readings, self.spec(spark)))
+
+    def size(self, spark: SparkSession, repository: Repository) -> DataFrame:
+        """The statement's ``result_rows``, how many have a value, and the ``series`` they form."""
+        return (
+            self._rows(spark, repository)
+            .groupBy("label_values")
+            .agg(F.expr("count(*) as result_rows"), F.expr("count(reading) as readings"))
+            .select(
+                F.lit(self.name).alias("metric"),
+                F.expr("coalesce(sum(result_rows), 0) as result_rows"),
+                F.expr("coalesce(sum(readings), 0) as readings"),
+                F.expr("count_if(readings > 0) as series"),
+            )
+        )
+
+
+def statement_specs(spark: SparkSession, metrics: Sequence[StatementMetric]) -> DataFrame:
+    """The definitions of several metrics, whose names must differ, as a ``metric_specs`` table."""
+    names = [metric.name for metric in metrics]
+    if not names or len(set(names)) < len(names):
+        raise StatementError(f"expected metrics with different names, got {names}")
+    return reduce(DataFrame.unionByName, (metric.spec(spark) for metric in metrics))

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewmeter.jobs.custom import export_polled, export_statements, sort_out_rows
 from viewmeter.jobs.increments import upsert_gauges
-from viewmeter.jobs.snapshot import export_custom, sort_out_rows
 from viewmeter.operators import counters, custom
 from viewmeter.operators.custom import SERIES
 from viewmeter.operators.statements import StatementMetric
@@ -38,6 +38,14 @@ REQUEST_METRICS = (
         help_text="Requests that have not completed.",
     ),
 )
+REQUEST_TIMES = StatementMetric(
+    "request_seconds",
+    "histogram",
+    "select worker, cast(completed_at - created_at as decimal(20, 6)) from http_requests",
+    label_names=("worker",),
+    help_text="Duration of all requests per worker.",
+    bucket_bounds=(0.1, 0.5, 1, 5, 30),
+)
 
 
 def _polled(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -52,6 +60,28 @@ def statement_to_metric(
     return reduce(DataFrame.unionByName, (metric.series(spark, tables) for metric in metrics))
 
 
+def statement_row_counts(
+    spark: SparkSession,
+    folder: str,
+    metrics: Sequence[StatementMetric] = (*REQUEST_METRICS, REQUEST_TIMES),
+) -> DataFrame:
+    """The rows, readings and series that each statement gives, to size a new metric."""
+    tables = Repository.from_folder(spark, folder)
+    return reduce(DataFrame.unionByName, (metric.size(spark, tables) for metric in metrics))
+
+
+def statement_metrics_export(
+    spark: SparkSession,
+    folder: str,
+    metrics: Sequence[StatementMetric] = (*REQUEST_METRICS, REQUEST_TIMES),
+    output: str | None = None,
+) -> DataFrame:
+    """Publish counters, gauges and histograms defined by SQL as text, and list their samples."""
+    tables = Repository.from_folder(spark, folder)
+    samples = export_statements(tables, metrics, output_store(spark, output))
+    return samples.select(*SERIES, "suffix", "bucket", "value")
+
+
 def poll_rows_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The verdict on each polled row, so that a bad one neither stops a poll nor goes unseen."""
     rows = sort_out_rows(*_polled(spark, folder), output_store(spark, output))
@@ -88,5 +118,5 @@ def histogram_observe(spark: SparkSession, folder: str) -> DataFrame:
 
 def custom_metrics_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the final samples of all site-defined metrics as text, and list them."""
-    samples = export_custom(*_polled(spark, folder), output_store(spark, output))
+    samples = export_polled(*_polled(spark, folder), output_store(spark, output))
     return samples.select(*SERIES, "suffix", "bucket", "value", "line")

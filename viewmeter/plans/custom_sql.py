@@ -14,6 +14,38 @@ STATEMENT_TO_METRIC = f"""
     select 'unfinished_requests', 'gauge', [], [], count(*) - count(completed_at)
     from http_requests"""
 
+_REQUEST_TIMES = f"""(
+    select [coalesce(worker, '')] as label_values,
+           {seconds("created_at", "completed_at")} as reading
+    from http_requests where completed_at is not null)"""
+
+STATEMENT_ROW_COUNTS = f"""
+    select 'requests_total' as metric, count(distinct [worker, action]) as result_rows,
+           count(distinct [worker, action]) as readings,
+           count(distinct [coalesce(worker, ''), coalesce(action, '')]) as series
+    from http_requests
+    union all
+    select 'slowest_seconds', count(distinct [currentsheet]),
+           count(distinct [currentsheet]) filter (completed_at is not null),
+           count(distinct coalesce(currentsheet, '')) filter (completed_at is not null)
+    from http_requests
+    union all select 'unfinished_requests', 1, 1, 1
+    union all
+    select 'request_seconds', (select count(*) from http_requests), count(*),
+           count(distinct label_values)
+    from {_REQUEST_TIMES}"""
+
+STATEMENT_METRICS_EXPORT = f"""
+    select metric, label_values, '' as suffix, 0 as bucket, value from ({STATEMENT_TO_METRIC})
+    union all
+    select 'request_seconds', label_values, '_bucket', bucket::int,
+           count(*) filter (reading <= [0.1, 0.5, 1, 5, 30, 'inf'::double][bucket])
+    from {_REQUEST_TIMES}, generate_series(1, 6) buckets(bucket) group by label_values, bucket
+    union all
+    select 'request_seconds', label_values, unnest(['_sum', '_count']), 0,
+           unnest([sum(reading), count(*)])
+    from {_REQUEST_TIMES} group by label_values"""
+
 POLL_ROWS_VALIDATION = """
     select row_id, polled_at, r.metric,
            case when s.metric is null then 'unknown_metric'

@@ -4,22 +4,27 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from viewmeter.functions.clock import moment
 from viewmeter.jobs import snapshot
 from viewmeter.jobs.exporter import Exporter, RunLog
 from viewmeter.operators.exposition import parse_lines
 from viewmeter.operators.families import FAMILIES
-from viewmeter.sources.repository import Repository, latest
+from viewmeter.operators.recency import latest
+from viewmeter.settings import DEFAULT_PREFIX
+from viewmeter.sources.repository import Repository
 from viewmeter.sources.scratch import output_store
 
 # Poll times in hours before now, for each start of the exporter.
 Schedule = Sequence[Sequence[int]]
 
-_NOW_WITHOUT_EVENTS = datetime(1970, 1, 1)
+# Without events there is no "now"; polls are then dated before any row could have been stored.
+_NEVER = datetime(1970, 1, 1)
 
 
 def _poll_times(tables: Repository, schedule: Schedule) -> list[list[datetime]]:
-    now = latest(tables.events) or _NOW_WITHOUT_EVENTS
+    now = latest(tables.events) or _NEVER
     return [[now - timedelta(hours=hours) for hours in start] for start in schedule]
 
 
@@ -35,7 +40,7 @@ def metrics_text_export(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    prefix: str = snapshot.DEFAULT_PREFIX,
+    prefix: str = DEFAULT_PREFIX,
 ) -> DataFrame:
     """One complete poll, published as the text that a monitoring system scrapes and read back."""
     store = output_store(spark, output)
@@ -57,7 +62,7 @@ def metrics_poll_loop(
     for times in _poll_times(tables, schedule):
         exporter = Exporter(lambda: tables, output_store(spark, root))
         exporter.run(interval_seconds=0, times=times)
-    return exporter.samples()
+    return exporter.samples().withColumn("as_of", F.nullif("as_of", moment(_NEVER)))
 
 
 def metrics_cold_restart(

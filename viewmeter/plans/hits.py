@@ -3,14 +3,14 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from viewmeter.functions.clock import earlier, moment
+from viewmeter.functions.clock import earlier
 from viewmeter.functions.labels import LABELS
 from viewmeter.jobs.increments import record_counts
 from viewmeter.operators import hits
 from viewmeter.operators.counters import compare_counts
-from viewmeter.sources.repository import Repository, latest, stored_between
+from viewmeter.operators.recency import created_since, latest, stored_between
+from viewmeter.sources.repository import Repository
 from viewmeter.sources.scratch import output_store
 
 
@@ -57,7 +57,7 @@ def view_hits_after_purge(
     tables = Repository.from_folder(spark, folder)
     events, names, as_of = tables.events, tables.names(), latest(tables.events)
     before = stored_between(events, None, earlier(as_of, last_poll_age))
-    kept = events.where(F.col("created_at") >= moment(earlier(as_of, retention)))
+    kept = created_since(events, earlier(as_of, retention))
     return compare_counts(hits.activity(before, names), hits.activity(kept, names), LABELS, "hits")
 
 

@@ -11,8 +11,9 @@ from viewmeter.functions.labels import LABELS
 from viewmeter.jobs import increments
 from viewmeter.operators import capacity, histograms, loads
 from viewmeter.operators.content import labelled_sheets
+from viewmeter.operators.recency import latest, stored_between
 from viewmeter.operators.sessions import users_per_session
-from viewmeter.sources.repository import Repository, latest
+from viewmeter.sources.repository import Repository
 from viewmeter.sources.scratch import output_store
 
 PERCENTS = (50, 90, 99)
@@ -85,9 +86,14 @@ def response_time_offset(
     find what is new.
     """
     tables = Repository.from_folder(spark, folder)
-    store, then = output_store(spark, output), earlier(latest(tables.requests), age)
-    increments.observation_baseline(store, tables.stored_between(None, then))
-    return increments.observations_past_baseline(store, tables)
+    requests, users, sheets = tables.requests, tables.users, _sheets(tables)
+
+    def count_then() -> int:
+        then = stored_between(requests, None, earlier(latest(requests), age))
+        return sum(loads.count_observations(then, users, sheets).values())
+
+    offset = increments.baseline(output_store(spark, output), count_then)
+    return loads.observations_after(requests, users, sheets, offset)
 
 
 def response_time_since(

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmeter.functions.buckets import SESSION_BUCKETS
 from viewmeter.functions.clock import earlier, seconds_between
-from viewmeter.jobs.increments import merge_sessions
+from viewmeter.jobs.increments import baseline, merge_sessions
 from viewmeter.operators import capacity, navigation, sessions
 from viewmeter.operators.histograms import bucket_rows, cumulate
+from viewmeter.operators.ordering import rows_after
+from viewmeter.operators.recency import latest, stored_between
 from viewmeter.operators.sessions import IDLE_LIMIT, SESSION
-from viewmeter.sources.repository import Repository, latest
+from viewmeter.sources.repository import Repository
 from viewmeter.sources.scratch import output_store
 
 
@@ -30,9 +32,8 @@ def session_bounds(spark: SparkSession, folder: str) -> DataFrame:
 def closed_sessions(spark: SparkSession, folder: str, idle: timedelta = IDLE_LIMIT) -> DataFrame:
     """The sessions that have been silent for at least ``idle`` of data time."""
     requests = Repository.from_folder(spark, folder).requests
-    clock = sessions.data_clock(requests)
-    closed = sessions.closed_spans(sessions.session_spans(requests), clock, idle)
-    return closed.withColumn("clock", clock).select(
+    closed = sessions.closed_sessions(requests, idle)
+    return closed.withColumn("clock", sessions.data_clock(requests)).select(
         SESSION,
         "start_at",
         "end_at",
@@ -43,12 +44,28 @@ def closed_sessions(spark: SparkSession, folder: str, idle: timedelta = IDLE_LIM
 
 def session_duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The histogram of the durations of all closed sessions."""
-    requests = Repository.from_folder(spark, folder).requests
-    closed = sessions.closed_spans(sessions.session_spans(requests), sessions.data_clock(requests))
+    closed = sessions.closed_sessions(Repository.from_folder(spark, folder).requests)
     histogram = cumulate(sessions.duration_tallies(closed), (), SESSION_BUCKETS)
     return bucket_rows(histogram, (), SESSION_BUCKETS)
 
 
+def session_duration_offset(
+    spark: SparkSession, folder: str, age: timedelta = timedelta(days=1), output: str | None = None
+) -> DataFrame:
+    """The closed sessions that lie, in order of their end, beyond a count taken ``age`` ago."""
+    requests = Repository.from_folder(spark, folder).requests
+
+    def count_then() -> int:
+        then = stored_between(requests, None, earlier(latest(requests), age))
+        return sessions.closed_sessions(then).count()
+
+    durations = sessions.closed_sessions(requests).select(
+        SESSION, "end_at", seconds_between("start_at", "end_at").alias("duration_seconds")
+    )
+    offset = baseline(output_store(spark, output), count_then)
+    return rows_after(durations, ["end_at", SESSION], offset)
+
+
 def session_users(spark: SparkSession, folder: str) -> DataFrame:
     """The known users of each session, with their account, licence and domain."""
     tables = Repository.from_folder(spark, folder)

@@ -29,6 +29,12 @@ SESSION_USERS = f"""
 
 _A_DAY_AGO = stored_until("http_requests", f"{REQUESTS_AS_OF} - interval 24 hour")
 
+SESSION_DURATION_OFFSET = f"""
+    select row_number() over (order by end_at, vizql_session) as position,
+           vizql_session, end_at, duration_seconds
+    from {sessions()} where closed
+    qualify position > (select count(*) from {sessions(_A_DAY_AGO)} where closed)"""
+
 SESSION_STATE_MERGE = f"""
     select vizql_session, now.start_at, now.end_at, now.requests, now.closed,
            case when before.requests is null then 'new'

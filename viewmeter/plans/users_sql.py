@@ -15,11 +15,11 @@ VIEW_USERS_BY_PERIOD = f"select * exclude (period_start) from {view_users(EVENTS
 def latest_view_users(*hours_ago: int) -> str:
     """Every series of the users gauge that any of the polls gave, with its latest value."""
     times = (f"({EVENTS_AS_OF} - interval {hours} hour)" for hours in hours_ago)
-    polls = " union all ".join(f"select *, {at} as updated_at from {view_users(at)}" for at in times)
+    polls = (f"select *, {time} as updated_at from {view_users(time)}" for time in times)
     return f"""
         select period, project, workbook, view, arg_max(users, updated_at) as users,
                max(updated_at) as updated_at, max(updated_at) < {EVENTS_AS_OF} as stale
-        from ({polls}) group by period, project, workbook, view"""
+        from ({" union all ".join(polls)}) group by period, project, workbook, view"""
 
 
 VIEW_USERS_CARRY_FORWARD = latest_view_users(24, 1, 0)

@@ -7,14 +7,20 @@ from datetime import datetime
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from viewmeter.functions.clock import moment
 from viewmeter.functions.labels import LABELS
+from viewmeter.operators.recency import stored_between
 from viewmeter.sources.paths import SharedPath
-from viewmeter.sources.schemas import SERVER_TABLES, SourceError, ddl, require_columns
-
-FACT_TABLES = ("historical_events", "http_requests")
+from viewmeter.sources.schemas import (
+    DATE_COLUMNS,
+    FACT_TABLES,
+    SCHEMAS,
+    SERVER_TABLES,
+    SourceError,
+    ddl,
+    require_columns,
+)
+from viewmeter.sources.store import Store
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -22,22 +28,17 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     path = SharedPath(spark, f"{folder}/{table}.parquet")
     if not path.exists():
         raise SourceError(f"table {table} is missing from {folder}")
-    require_columns(table, path.parquet_columns())
-    return spark.read.schema(ddl(table)).parquet(str(path))
-
-
-def latest(rows: DataFrame, column: str = "stored_at") -> datetime | None:
-    """The greatest value of a timestamp column, or ``None`` if there is none."""
-    return rows.agg(F.max(column)).first()[0]
+    found = path.parquet_columns()
+    require_columns(table, found)
+    dates = "".join(f", {name} date" for name in DATE_COLUMNS.values() if name in found)
+    return spark.read.schema(ddl(table) + dates).parquet(str(path))
 
 
-def stored_between(rows: DataFrame, after: datetime | None, until: datetime | None) -> DataFrame:
-    """Rows that became visible after ``after`` and up to ``until``; ``None`` leaves a side open."""
-    if after is not None:
-        rows = rows.where(F.col("stored_at") > moment(after))
-    if until is not None:
-        rows = rows.where(F.col("stored_at") <= moment(until))
-    return rows
+def _read_copy(store: Store, table: str) -> DataFrame:
+    if table not in store:
+        raise SourceError(f"table {table} is missing from {store.root}")
+    rows = store.read(table)
+    return rows.select(*SCHEMAS[table], *sorted(set(DATE_COLUMNS.values()) & set(rows.columns)))
 
 
 class Repository:
@@ -50,9 +51,16 @@ class Repository:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Repository:
-        """The tables kept as ``<folder>/<table>.parquet``."""
+        """The tables kept as ``<folder>/<table>.parquet``, or copied into a store there."""
+        if Store.is_at(spark, folder):
+            return cls.from_store(Store(spark, folder))
         return cls(lambda table: read_table(spark, folder, table))
 
+    @classmethod
+    def from_store(cls, store: Store) -> Repository:
+        """The tables that an extract or incremental loads have copied into a store."""
+        return cls(lambda table: _read_copy(store, table))
+
     def __getitem__(self, table: str) -> DataFrame:
         with self._lock:
             if table not in self._tables:
@@ -73,10 +81,6 @@ class Repository:
             )
         )
 
-    def with_tables(self, **tables: DataFrame) -> Repository:
-        """This repository with some tables taken from elsewhere."""
-        return Repository(lambda table: tables[table] if table in tables else self[table])
-
     def names(self, *labels: str) -> dict[str, DataFrame]:
         """For each label (all three by default), the table that names the ids in events."""
         return {label: self[f"hist_{label}s"] for label in labels or LABELS}

@@ -88,6 +88,12 @@ SCHEMAS: dict[str, dict[str, str]] = {
 # The tables of the server itself; the other two describe site-defined metrics.
 SERVER_TABLES = tuple(name for name in SCHEMAS if name not in ("metric_specs", "poll_rows"))
 
+# The large tables, which only ever gain rows.
+FACT_TABLES = ("historical_events", "http_requests")
+
+# Columns that a fact table may have as well, holding the date of one of its timestamps.
+DATE_COLUMNS = {"created_at": "day", "stored_at": "stored_day"}
+
 
 class SourceError(RuntimeError):
     """An input is missing, unreachable or not what it should be."""

@@ -27,13 +27,19 @@ Mark = datetime | int | None
 class MergeTable:
     """A table that is updated by adding partial results, which ``fold`` combines per key.
 
-    An update costs only its own rows. The parts are folded when the table is read, and for good
-    once there are ``max_parts`` of them.
+    An update writes only its own rows, and reading folds the parts. To keep them few, every
+    ``fan_in`` parts of about equal age are folded into one for good.
     """
 
     name: str
-    fold: Callable[[DataFrame], DataFrame]
-    max_parts: int = 32
+    fold: Callable[[DataFrame], DataFrame] = lambda parts: parts
+    fan_in: int = 8
+
+    def parts_to_fold(self, merges: int) -> int:
+        """How many of the newest parts become one after so many merges, like digits that carry."""
+        if merges == 0 or merges % self.fan_in:
+            return 1
+        return self.fan_in - 1 + self.parts_to_fold(merges // self.fan_in)
 
 
 class Store:
@@ -57,6 +63,11 @@ class Store:
             for name, value in saved.get("marks", {}).items()
         }
 
+    @staticmethod
+    def is_at(spark: SparkSession, root: str) -> bool:
+        """Whether anything has been committed under ``root``."""
+        return SharedPath(spark, f"{root}/commits").exists()
+
     def __contains__(self, table: str | MergeTable) -> bool:
         return getattr(table, "name", table) in self._tables
 
@@ -172,10 +183,15 @@ class Commit:
 
     def merge(self, table: MergeTable, rows: DataFrame) -> DataFrame:
         """Merge ``rows``, which hold each key once, into the table."""
-        if len(self.store._parts(table.name)) < table.max_parts:
-            return self.append(table.name, rows)
-        self.replace(table.name, self.store.read(table))
-        return self._write(table.name, rows, keep=self.tables[table.name]["parts"])
+        entry = self.store._tables.get(table.name, {"parts": []})
+        parts, merges = entry["parts"], entry.get("merges", 0)
+        if (due := table.parts_to_fold(merges)) > 1:
+            folded = self.store._read(table, {table.name: entry | {"parts": parts[-due:]}})
+            self._write(table.name, folded, keep=parts[:-due])
+            parts = self.tables[table.name]["parts"]
+        written = self._write(table.name, rows, keep=parts)
+        self.tables[table.name]["merges"] = merges + 1
+        return written
 
     def replace_text(self, table: str, lines: DataFrame) -> None:
         """Make a one-column DataFrame the whole table, as UTF-8 text files."""
@@ -188,14 +204,10 @@ class Commit:
     ) -> DataFrame:
         store = self.store
         folder = store._new_folder(table)
+        rows.write.parquet(f"{store.root}/{folder}", partitionBy=partition_by)
+        parts = [folder]
         if partition_by:
-            # Rebalancing gives each partition few files and still splits a large one over tasks.
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-            writer.parquet(f"{store.root}/{folder}")
             parts = [f"{folder}/{name}" for name in store._path(folder).children()]
-        else:
-            rows.write.parquet(f"{store.root}/{folder}")
-            parts = [folder]
         schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
         entry = {"schema": schema, "columns": rows.columns}
         self.tables[table] = entry | {"parts": keep + parts}

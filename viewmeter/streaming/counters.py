@@ -1,7 +1,7 @@
 """Site-defined counters kept current from polled rows that come repeated and out of order.
 
 A late reading can reveal a reset between two that were counted already, so readings are kept, by
-day. Each day of a series is also kept condensed to one stretch. A batch recomputes only the days
+hour. Each hour of a series is also kept condensed to one stretch. A batch recomputes only the hours
 that it touches, and totals follow from the stretches.
 """
 
@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from viewmeter.functions.clock import HOUR, ticks
 from viewmeter.operators.counters import as_stretches, chain_stretches, counter_totals
 from viewmeter.operators.custom import SERIES, one_reading_per_poll, usable_rows
+from viewmeter.settings import DEFAULT_INTERVAL_SECONDS
 from viewmeter.sources.store import Commit, Store
-from viewmeter.streaming.sink import DEFAULT_INTERVAL_SECONDS, start
+from viewmeter.streaming.sink import start
 
 COUNTERS = "counters"
 _READINGS = "readings"
@@ -26,17 +28,17 @@ def start_counter_totals(
     interval_seconds: float | None = DEFAULT_INTERVAL_SECONDS,
 ) -> StreamingQuery:
     """Keep ``COUNTERS`` current: each series' total, resets and latest reading."""
-    day, daily = F.to_date("polled_at"), [*SERIES, "day"]
+    hour, hourly = ticks("polled_at", HOUR), [*SERIES, "hour"]
 
     def update(commit: Commit, batch: DataFrame) -> None:
         rows = usable_rows(batch, specs, "counter")
         if _READINGS in store:
-            days = batch.agg(F.collect_set(day)).first()[0]
-            rows = rows.unionByName(store.read(_READINGS).where(F.col("day").isin(days)).drop("day"))
-        readings = one_reading_per_poll(rows).withColumn("day", day)
-        readings = commit.replace_partitions(_READINGS, readings, "day")
-        stretches = chain_stretches(as_stretches(readings, daily), daily)
-        commit.replace_partitions(_STRETCHES, stretches, "day")
+            touched = F.col("hour").isin(batch.agg(F.collect_set(hour)).first()[0])
+            rows = rows.unionByName(store.read(_READINGS).where(touched).drop("hour"))
+        readings = one_reading_per_poll(rows).withColumn("hour", hour)
+        readings = commit.replace_partitions(_READINGS, readings, "hour")
+        stretches = chain_stretches(as_stretches(readings, hourly), hourly)
+        commit.replace_partitions(_STRETCHES, stretches, "hour")
         commit.replace(COUNTERS, counter_totals(commit.read(_STRETCHES), SERIES))
 
     return start(poll_rows, store, update, interval_seconds)

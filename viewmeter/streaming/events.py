@@ -16,13 +16,14 @@ from viewmeter.jobs.increments import merge_last_seen
 from viewmeter.operators.audience import period_users
 from viewmeter.operators.hits import ACTOR, Names, activity, add_activity, with_labels
 from viewmeter.operators.quality import is_late
-from viewmeter.sources.repository import latest
+from viewmeter.operators.recency import latest
+from viewmeter.settings import DEFAULT_INTERVAL_SECONDS
 from viewmeter.sources.store import Commit, MergeTable, Store
-from viewmeter.streaming.sink import DEFAULT_INTERVAL_SECONDS, cached, start
+from viewmeter.streaming.sink import cached, start
 
 VIEW_HITS = MergeTable("view_hits", lambda parts: add_activity(parts, *LABELS))
 VIEW_USERS = "view_users"
-LATE_EVENTS = "late_events"
+LATE_EVENTS = MergeTable("late_events")
 HOURLY_TRAFFIC = MergeTable(
     "hourly_traffic",
     lambda parts: parts.groupBy("project", "hour_start").agg(
@@ -99,6 +100,6 @@ def start_hourly_traffic(
                 F.expr("count(late_event) as late_hits"),
             )
             commit.merge(HOURLY_TRAFFIC, counts)
-            commit.append(LATE_EVENTS, batch.where("late_event is not null").select("late_event.*"))
+            commit.merge(LATE_EVENTS, batch.where("late_event is not null").select("late_event.*"))
 
     return start(both, store, update, interval_seconds)

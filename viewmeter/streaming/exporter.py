@@ -5,7 +5,6 @@ taken back, and one that gains a user has its earlier loads observed once more.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewmeter.jobs import ledger
@@ -15,12 +14,14 @@ from viewmeter.operators.content import SHEET, labelled_sheets
 from viewmeter.operators.histograms import add_up, scale
 from viewmeter.operators.hits import activity
 from viewmeter.operators.loads import label_tallies, request_tallies, with_weight
+from viewmeter.operators.recency import latest
 from viewmeter.operators.sessions import SESSION, duration_tallies
-from viewmeter.operators.skew import find_hot_keys, largest_keys, salted_join
+from viewmeter.operators.skew import find_hot_keys, salted_join
 from viewmeter.session import concurrently
-from viewmeter.sources.repository import Repository, latest
+from viewmeter.settings import DEFAULT_INTERVAL_SECONDS
+from viewmeter.sources.repository import Repository
 from viewmeter.sources.store import Commit, MergeTable, Store
-from viewmeter.streaming.sink import DEFAULT_INTERVAL_SECONDS, start
+from viewmeter.streaming.sink import start
 
 _SESSION_LOADS = MergeTable("session_loads", lambda parts: add_up(parts, [SESSION, SHEET]))
 
@@ -28,18 +29,18 @@ _SESSION_LOADS = MergeTable("session_loads", lambda parts: add_up(parts, [SESSIO
 def _duration_corrections(sessions: DataFrame) -> DataFrame:
     sessions = sessions.where(f"{SESSION} is not null")
     before = duration_tallies(sessions.where("old_closed"), "old_start_at", "old_end_at")
-    return duration_tallies(sessions.where("closed")).unionByName(scale(before, F.lit(-1)))
+    return duration_tallies(sessions.where("closed")).unionByName(scale(before, -1))
 
 
 def _response_corrections(store: Store, new_loads: DataFrame, sessions: DataFrame) -> DataFrame:
-    weighted = with_weight(new_loads, sessions, largest_keys(sessions, SESSION, "requests"), SHEET)
+    weighted = with_weight(new_loads, sessions, spread_by=SHEET)
     if _SESSION_LOADS in store:
         gained = sessions.selectExpr(SESSION, "users - greatest(old_users, 1) as weight")
         old_loads = store.read(_SESSION_LOADS.name)
         hot = find_hot_keys(old_loads, SESSION)
         again = salted_join(old_loads, gained.where("weight > 0"), hot, SHEET)
         weighted = weighted.unionByName(again)
-    return scale(weighted, F.col("weight"))
+    return scale(weighted, "weight")
 
 
 def start_exporter(
@@ -68,11 +69,12 @@ def start_exporter(
             seen = merge_last_seen(commit, new_events, names, latest(new_events))
             return families.user_tallies(seen, commit.marks["as_of"])
 
+        tallies = _SESSION_LOADS.fold(request_tallies(new_requests))
         gauges, sessions, new_loads = concurrently(
             store.spark,
             user_gauges,
             lambda: ledger.track_sessions(commit, new_requests, users),
-            lambda: commit.merge(_SESSION_LOADS, _SESSION_LOADS.fold(request_tallies(new_requests))),
+            lambda: commit.merge(_SESSION_LOADS, tallies),
         )
         responses = label_tallies(_response_corrections(store, new_loads, sessions), sheets)
         additions = families.union(

@@ -8,8 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewmeter.sources.store import Commit, Store
 
-DEFAULT_INTERVAL_SECONDS = 5.0
-
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[None]:
@@ -25,7 +23,7 @@ def start(
     stream: DataFrame,
     store: Store,
     update: Callable[[Commit, DataFrame], object],
-    interval_seconds: float | None = DEFAULT_INTERVAL_SECONDS,
+    interval_seconds: float | None,
 ) -> StreamingQuery:
     """Run ``update`` on each batch within one commit, whose mark ``batch`` is the batch's number.
 
