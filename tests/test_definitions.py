@@ -17,7 +17,7 @@ MAP = ("Sales", "Orders", "Map")
 
 
 def response_histograms(tables):
-    users = sessions.users_per_session(tables.requests, tables.users)
+    users = sessions.shared_sessions(tables.requests, tables.users)
     sheets = labelled_sheets(tables.views, tables.workbooks)
     tallies = loads.label_tallies(loads.observed_tallies(tables.requests, users), sheets)
     return histograms.cumulate(tallies, LABELS, RESPONSE_BUCKETS)

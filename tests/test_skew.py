@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from viewmeter.operators.ordering import number_rows, rows_after, with_previous
-from viewmeter.operators.skew import HotKeys, find_hot_keys, salted_join, with_group_summary
+from viewmeter.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    lookup,
+    measured,
+    salted_join,
+    with_group_summary,
+)
+from viewmeter.sources.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -23,7 +31,7 @@ def rows(spark):
 
 
 @pytest.fixture
-def lookup(spark):
+def table(spark):
     return spark.sql("from values ('hot', 1), ('hot', 2), (null, 3), ('5', 4) as t(key, n)")
 
 
@@ -32,22 +40,21 @@ def test_only_overloaded_keys_are_hot(rows, settings):
     assert_rows(rows.where(hot.matches).select("key").distinct(), [("hot",), (None,)])
     settings({"spark.viewmeter.skew.minKeyRows": "500"})
     assert set(find_hot_keys(rows, "key").hashes) == set(hot.hashes)
-    assert set(find_hot_keys(rows, "key", rows.groupBy("key").count()).hashes) == set(hot.hashes)
     settings({"spark.viewmeter.skew.minInputBytes": str(1 << 30)})
     assert not find_hot_keys(rows, "key")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(rows, lookup, how):
-    salted = salted_join(rows, lookup, find_hot_keys(rows, "key"), "id", how)
-    assert_rows(salted, rows.join(lookup, "key", how).collect())
+def test_a_salted_join_equals_a_plain_one(rows, table, how):
+    salted = salted_join(rows, table, find_hot_keys(rows, "key"), "id", how)
+    assert_rows(salted, rows.join(table, "key", how).collect())
 
 
-def test_a_salted_join_is_balanced(rows, lookup, settings):
+def test_a_salted_join_is_balanced(rows, table, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
 
     def largest_share(hot) -> float:
-        joined = salted_join(rows, lookup, hot, "id", "left")
+        joined = salted_join(rows, table, hot, "id", "left")
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
         return max(sizes) / sum(sizes)
 
@@ -55,9 +62,20 @@ def test_a_salted_join_is_balanced(rows, lookup, settings):
     assert largest_share(find_hot_keys(rows, "key")) < 0.25
 
 
-def test_outer_joins_cannot_be_salted(rows, lookup):
+def test_a_table_is_broadcast_only_if_known_to_be_small(spark, rows, settings):
+    def broadcasts(table) -> bool:
+        joined = lookup(materialize(rows), table, "time", "id", "left")
+        return "BroadcastHashJoin" in joined._jdf.queryExecution().sparkPlan().toString()
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "5000"})
+    few, many = (spark.range(50_000).selectExpr(f"id % {n} as time").distinct() for n in (2, 9999))
+    assert broadcasts(measured(few))
+    assert not broadcasts(few) and not broadcasts(measured(many))
+
+
+def test_outer_joins_cannot_be_salted(rows, table):
     with pytest.raises(ValueError, match="full"):
-        salted_join(rows, lookup, HotKeys("key"), "id", "full")
+        salted_join(rows, table, HotKeys("key"), "id", "full")
 
 
 def test_group_summaries_equal_a_window(rows):

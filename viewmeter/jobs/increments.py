@@ -23,7 +23,7 @@ from viewmeter.operators.sessions import (
     compare_spans,
     merge_spans,
     session_spans,
-    users_per_session,
+    shared_sessions,
 )
 from viewmeter.session import concurrently
 from viewmeter.sources.repository import Repository
@@ -138,7 +138,7 @@ def observe_completed(
     requests = repository.requests
     mark = mark or store.marks.get("completed_until")
     recent = requests.where(F.col("completed_at") > moment(mark)) if mark else requests
-    observed = observed_tallies(recent, users_per_session(requests, repository.users))
+    observed = observed_tallies(recent, shared_sessions(requests, repository.users))
     tallies = label_tallies(observed, labelled_sheets(repository.views, repository.workbooks))
     with store.commit() as commit:
         until = commit.advance("completed_until", latest(requests, "completed_at"))

@@ -5,21 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmeter.functions.clock import moment
 from viewmeter.jobs.snapshot import SAMPLES, write_text
 from viewmeter.operators import families
 from viewmeter.operators.recency import latest
-from viewmeter.operators.sessions import (
-    SESSION,
-    compare_spans,
-    is_closed,
-    member_spans,
-    merge_spans,
-)
-from viewmeter.operators.skew import find_hot_keys, salted_join
+from viewmeter.operators.sessions import SESSION, compare_spans, member_spans, merge_spans
+from viewmeter.operators.skew import lookup
 from viewmeter.sources.store import Commit, MergeTable
 
 TALLIES = "tallies"
+_CHANGES = "session_changes"
 MEMBERS = MergeTable(
     "session_members",
     lambda parts: merge_spans(parts, [SESSION, "user_id"], F.expr("max(known) as known")),
@@ -39,11 +33,10 @@ def track_sessions(commit: Commit, requests: DataFrame, users: DataFrame) -> Dat
     clock = commit.advance("clock", latest(fresh, "end_at"))
     spans = fresh.withColumn("old", F.lit(False))
     if MEMBERS in store:
-        stored = store.read(MEMBERS.name).withColumn("old", F.lit(True))
-        waiting = stored.where("end_at is not null").where(~is_closed("end_at", moment(old_clock)))
+        waiting = store.read(_CHANGES).where("end_at is not null and not closed")
         affected = fresh.select(SESSION).union(waiting.select(SESSION)).distinct()
-        hot = find_hot_keys(stored, SESSION)
-        spans = spans.unionByName(salted_join(stored, affected, hot, "user_id", "left_semi"))
+        stored = lookup(store.read(MEMBERS.name), affected, SESSION, "user_id", "left_semi")
+        spans = spans.unionByName(stored.withColumn("old", F.lit(True)))
     changes = compare_spans(
         spans,
         old_clock,
@@ -51,7 +44,7 @@ def track_sessions(commit: Commit, requests: DataFrame, users: DataFrame) -> Dat
         F.expr("count(distinct if(known, user_id, null)) as users"),
         F.expr("count(distinct if(known and old, user_id, null)) as old_users"),
     )
-    return commit.replace("session_changes", changes)
+    return commit.replace(_CHANGES, changes)
 
 
 def publish(

@@ -11,7 +11,14 @@ from viewmeter.operators.exposition import ordered_lines, sample_line
 from viewmeter.operators.hits import activity
 from viewmeter.operators.loads import label_tallies, observed_tallies
 from viewmeter.operators.recency import latest
-from viewmeter.operators.sessions import closed_spans, data_clock, duration_tallies, session_summary
+from viewmeter.operators.sessions import (
+    SESSION,
+    closed_spans,
+    data_clock,
+    duration_tallies,
+    session_summary,
+)
+from viewmeter.operators.skew import measured
 from viewmeter.session import concurrently
 from viewmeter.settings import DEFAULT_PREFIX
 from viewmeter.sources.paths import SharedPath
@@ -25,31 +32,44 @@ SAMPLES = "samples"
 TEXT = "text"
 
 
+def _event_tallies(repository: Repository, as_of: datetime | None) -> DataFrame:
+    events, names = repository.events, repository.names()
+    return families.union(
+        families.hit_tallies(activity(events, names)),
+        families.user_tallies(last_seen(events, names, as_of), as_of),
+    )
+
+
+def _request_tallies(repository: Repository) -> DataFrame:
+    requests = repository.requests
+    sessions = materialize(session_summary(requests, repository.users))
+    closed = closed_spans(sessions, data_clock(sessions, "end_at"))
+    shared = measured(sessions.where("users > 1").select(SESSION, "users"))
+    sheets = labelled_sheets(repository.views, repository.workbooks)
+    return families.union(
+        families.session_request_tallies(sessions, "requests"),
+        families.SESSION_DURATION.tallies(duration_tallies(closed)),
+        families.RESPONSE_TIME.tallies(label_tallies(observed_tallies(requests, shared), sheets)),
+    )
+
+
 def poll_samples(repository: Repository, as_of: datetime | None = None) -> DataFrame:
     """The samples of all seven families, from two scans of the events and two of the requests.
 
     With ``as_of`` the poll sees the rows stored up to then. Without, it sees all rows and is dated
     by the latest stored event.
     """
-    repository = repository.opened().stored_between(None, as_of)
-    events, requests, names = repository.events, repository.requests, repository.names()
-    spark = events.sparkSession
-    polled_at, sessions = concurrently(
-        spark,
-        lambda: as_of or latest(events),
-        lambda: materialize(session_summary(requests, repository.users)),
-    )
-    observed = observed_tallies(requests, sessions)
-    sheets = labelled_sheets(repository.views, repository.workbooks)
-    closed = closed_spans(sessions, data_clock(sessions, "end_at"))
-    tallies = families.union(
-        families.zero_tallies(spark),
-        families.hit_tallies(activity(events, names)),
-        families.user_tallies(last_seen(events, names, polled_at), polled_at),
-        families.session_request_tallies(sessions, "requests"),
-        families.SESSION_DURATION.tallies(duration_tallies(closed)),
-        families.RESPONSE_TIME.tallies(label_tallies(observed, sheets)),
+    visible = repository.opened().stored_between(None, as_of)
+    spark = visible.events.sparkSession
+
+    def from_events() -> tuple[datetime | None, DataFrame]:
+        polled_at = as_of or latest(visible.events)
+        return polled_at, _event_tallies(visible, polled_at)
+
+    (polled_at, events), requests = concurrently(
+        spark, from_events, lambda: _request_tallies(visible)
     )
+    tallies = families.union(families.zero_tallies(spark), events, requests)
     return families.to_samples(tallies, polled_at)
 
 

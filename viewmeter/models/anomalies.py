@@ -2,7 +2,7 @@
 
 The log of a loading time is modelled as the usual level of its sheet and action, plus that of its
 worker, plus noise. Levels and noise are estimated by medians, which the spells themselves hardly
-move. An hour is unusual if its loads are both clearly and significantly slower than that.
+move. A spell is a run of clearly slower hours that, taken together, chance cannot explain.
 
 A slow worker drags down every view it serves, and a slow popular view every worker. So a worker's
 hour is judged with one vote per sheet, and a view's hour after taking off what slow workers
@@ -19,7 +19,7 @@ from viewmeter.functions.clock import HOUR, SECOND, tick_start, ticks
 from viewmeter.functions.labels import LABELS, label
 from viewmeter.operators.content import SHEET
 from viewmeter.operators.loads import finished_view_requests
-from viewmeter.operators.skew import HotKeys, find_hot_keys, salted_join
+from viewmeter.operators.skew import with_group_summary
 from viewmeter.sources.scratch import materialize
 
 # The median absolute deviation of a normal distribution, in standard deviations.
@@ -31,29 +31,31 @@ _LEAST_NOISE = 0.05
 class Sensitivity:
     """What it takes to be flagged."""
 
+    # Each hour of a spell takes at least this many times as long as usual.
     slowdown: float = 2.0
-    """Times the usual loading time."""
-    score: float = 4.5
-    """Standard errors above the usual loading time."""
-    votes: int = 3
-    """Loads in a view's hour, or sheets in a worker's: a lone straggler is no spell."""
+    # The accepted chance that pure noise gives any spell, however many loads there are.
+    false_alarm: float = 0.05
+    # Loads of a view, or sheets per hour of a worker: a lone straggler is no spell.
+    votes: int = 5
+    # A spell may go on through this many hours without loads.
+    quiet_hours: int = 8
+    # Loads of a sheet and action before its usual level is trusted.
     history: int = 5
-    """Loads of a sheet and action before its usual level is trusted."""
 
 
 def _median(values: str) -> str:
     return f"percentile_approx({values}, 0.5, 200)"
 
 
-def _take_off_level(loads: DataFrame, hot: HotKeys, history: int = 1) -> DataFrame:
-    """Centre ``excess`` on its median for each value of ``hot.column`` with enough history."""
-    levels = (
-        loads.groupBy(hot.column)
-        .agg(F.expr(f"{_median('excess')} as level"), F.expr("count(*) as seen"))
+def _take_off_level(loads: DataFrame, key: str, history: int = 1) -> DataFrame:
+    """Centre ``excess`` on its median for each ``key``; those with too few loads are not judged."""
+    level = F.expr(f"{_median('excess')} as level")
+    return (
+        with_group_summary(loads, key, "id", level, F.expr("count(*) as seen"))
         .where(f"seen >= {history}")
+        .withColumn("excess", F.expr("excess - level"))
+        .drop("level", "seen")
     )
-    centred = salted_join(loads, levels, hot, "id").withColumn("excess", F.expr("excess - level"))
-    return centred.drop("level", "seen")
 
 
 def _residuals(requests: DataFrame, history: int) -> DataFrame:
@@ -74,29 +76,43 @@ def _residuals(requests: DataFrame, history: int) -> DataFrame:
         )
         .withColumn("excess", F.col("log_seconds"))
     )
-    workers, tasks = find_hot_keys(loads, "worker"), find_hot_keys(loads, "task")
-    loads = _take_off_level(_take_off_level(loads, workers), tasks, history)
-    return materialize(_take_off_level(materialize(loads.drop("task")), workers).drop("id"))
+    loads = _take_off_level(_take_off_level(loads, "worker"), "task", history)
+    return _take_off_level(materialize(loads.drop("task")), "worker")
 
 
 def _totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("loads", "log_seconds", "excess")]
 
 
-def _unusual(hours: DataFrame, noise: float, sensitivity: Sensitivity) -> DataFrame:
-    """The hours whose mean excess, ``shift``, over ``votes`` stands out."""
-    return hours.withColumn("score", F.expr("shift * sqrt(votes)") / noise).where(
-        f"votes >= {sensitivity.votes} and score >= {sensitivity.score}"
-        f" and shift >= {math.log(sensitivity.slowdown)}"
+def _spell_hours(
+    hours: DataFrame, culprit: str, noise: float, least_score: float, sensitivity: Sensitivity
+) -> DataFrame:
+    """The hours that belong to a ``spell``, given each hour's mean ``shift`` over its ``votes``.
+
+    ``score`` says by how many standard errors the spell as a whole lies above the usual.
+    """
+    in_order = f"over (partition by {culprit} order by hour)"
+    in_spell = f"over (partition by {culprit}, spell)"
+    return (
+        hours.selectExpr(
+            "*",
+            f"shift >= {math.log(sensitivity.slowdown)} as slower",
+            f"hour - lag(hour) {in_order} - 1 > {sensitivity.quiet_hours} as after_silence",
+        )
+        .selectExpr("*", f"count_if(not slower or after_silence) {in_order} as spell")
+        .where("slower")
+        .selectExpr(
+            "*",
+            f"sum(votes) {in_spell} as all_votes",
+            f"sum(shift * votes) {in_spell} / sqrt(sum(votes) {in_spell}) / {noise} as score",
+        )
+        .where(f"all_votes >= {sensitivity.votes} and score >= {least_score}")
     )
 
 
-def _spells(unusual_hours: DataFrame, culprit: str) -> DataFrame:
-    """Join each culprit's consecutive unusual hours."""
-    spell = f"hour - row_number() over (partition by {culprit} order by hour) as spell"
+def _spells(spell_hours: DataFrame, culprit: str) -> DataFrame:
     return (
-        unusual_hours.selectExpr("*", spell)
-        .groupBy(culprit, "spell")
+        spell_hours.groupBy(culprit, "spell")
         .agg(
             tick_start("min(hour)", HOUR).alias("start_at"),
             tick_start("(max(hour) + 1)", HOUR).alias("end_at"),
@@ -118,15 +134,19 @@ def slow_spells(
     ``expected_seconds`` and ``observed_seconds`` are geometric means over the spell's loads.
     """
     loads = _residuals(requests, sensitivity.history)
-    deviation = loads.selectExpr(_median("abs(excess)")).first()[0] or 0.0
-    noise = max(deviation / _MEDIAN_DEVIATION, _LEAST_NOISE)
+    deviation, count = loads.selectExpr(_median("abs(excess)"), "count(*)").first()
+    noise = max((deviation or 0) / _MEDIAN_DEVIATION, _LEAST_NOISE)
+    least_score = math.sqrt(2 * math.log(max(count, 1) / sensitivity.false_alarm))
     cells = loads.withColumn("loads", F.lit(1)).groupBy("worker", SHEET, "hour").agg(*_totals())
 
     worker_hours = cells.groupBy("worker", "hour").agg(
         *_totals(), F.expr("count(*) as votes"), F.expr(f"{_median('excess / loads')} as shift")
     )
     # A median varies sqrt(pi / 2) times as much as a mean.
-    slow_workers = materialize(_unusual(worker_hours, noise * math.sqrt(math.pi / 2), sensitivity))
+    median_noise = noise * math.sqrt(math.pi / 2)
+    slow_workers = materialize(
+        _spell_hours(worker_hours, "worker", median_noise, least_score, sensitivity)
+    )
 
     sheet_hours = (
         cells.join(slow_workers.select("worker", "hour", "shift"), ["worker", "hour"], "left")
@@ -135,7 +155,7 @@ def slow_spells(
         .agg(*_totals())
         .selectExpr("*", "loads as votes", "excess / loads as shift")
     )
-    slow_sheets = _spells(_unusual(sheet_hours, noise, sensitivity), SHEET)
+    slow_sheets = _spells(_spell_hours(sheet_hours, SHEET, noise, least_score, sensitivity), SHEET)
     by_view = slow_sheets.join(sheets.drop("view_id").distinct(), SHEET, "left")
     by_worker = _spells(slow_workers, "worker")
     return (

@@ -1,11 +1,14 @@
 """Groups users by the times of day at which they work."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmeter.operators.hits import ACTOR
+from viewmeter.session import concurrently
 from viewmeter.sources.scratch import materialize
 
 _BLOCK_HOURS = 4
@@ -23,10 +26,11 @@ def block_hits(events: DataFrame) -> DataFrame:
     )
 
 
-def segment_users(events: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
+def segment_users(events: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
     """:func:`block_hits` with a k-means ``segment``.
 
     Users are compared by the share of their hits in each block, so busy ones weigh no more.
+    K-means can settle on a poor grouping, so the best of several seeded ``starts`` is taken.
     """
     users = materialize(block_hits(events))
     total = " + ".join(f"block_hits[{block}]" for block in _BLOCKS)
@@ -35,7 +39,8 @@ def segment_users(events: DataFrame, segments: int = 4, seed: int = 0) -> DataFr
     if not users.select(F.min(shares) != F.max(shares)).first()[0]:
         return users.withColumn("segment", F.lit(0))
     profiles = users.withColumn("profile", array_to_vector(shares))
-    clustering = KMeans(
-        featuresCol="profile", predictionCol="segment", k=segments, seed=seed, tol=1e-3
-    )
-    return clustering.fit(profiles).transform(profiles).drop("profile")
+    clustering = partial(KMeans, featuresCol="profile", predictionCol="segment", k=segments)
+    fits = (partial(clustering(seed=seed, tol=1e-3).fit, profiles) for seed in range(starts))
+    models = concurrently(events.sparkSession, *fits)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(profiles).drop("profile")

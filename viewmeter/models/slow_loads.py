@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from viewmeter.functions.clock import SECOND
 from viewmeter.operators.content import SHEET, catalogue
 from viewmeter.operators.loads import SLOW_MICROS, finished_view_requests
-from viewmeter.operators.skew import find_hot_keys, salted_join
+from viewmeter.operators.skew import lookup
 from viewmeter.session import concurrently
 from viewmeter.sources.scratch import materialize
 
@@ -55,11 +55,8 @@ def sheet_sizes(views: DataFrame, workbooks: DataFrame) -> DataFrame:
 
 def _with_levels(rows: DataFrame, sheets: DataFrame, workers: DataFrame) -> DataFrame:
     totals = [f"{level}_{total}" for level in _LEVELS for total in ("loads", "excess")]
-    return (
-        salted_join(rows, sheets, find_hot_keys(rows, SHEET), "id", "left")
-        .join(workers, "worker", "left")
-        .fillna(0, totals)
-    )
+    with_sheet = lookup(rows, sheets, SHEET, "id", "left")
+    return lookup(with_sheet, workers, "worker", "id", "left", sample_from=rows).fillna(0, totals)
 
 
 @dataclass(frozen=True)

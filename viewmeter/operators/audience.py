@@ -9,7 +9,7 @@ but count as no user. Every window here runs over at most one row per day or hou
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmeter.functions.clock import (
@@ -85,20 +85,10 @@ def _newcomers(visits: DataFrame, keys: Sequence[str], slot: str) -> DataFrame:
     )
 
 
-def _users_to_date(newcomers: DataFrame, keys: Sequence[str], slot: str) -> DataFrame:
-    """Add up :func:`_newcomers` within each calendar month, week and day."""
-    periods = [
-        F.struct(
-            F.lit(period).alias("period"),
-            period_first_day(period, "day").alias("first_day"),
-            F.col(f"new_in_{period}").alias("new"),
-        )
-        for period in _DAY_PERIODS
-    ]
-    so_far = Window.partitionBy(*keys, "period", "first_day").orderBy(slot)
-    return newcomers.select(*keys, slot, F.inline(F.array(*periods))).select(
-        "*", F.sum("new").over(so_far).alias("users"), F.lead(slot).over(so_far).alias("next")
-    )
+def _users_to_date(keys: Sequence[str], slot: str, period: str) -> Column:
+    """The running sum of :func:`_newcomers` within each calendar period."""
+    so_far = Window.partitionBy(*keys, period_first_day(period, "day")).orderBy(slot)
+    return F.sum(f"new_in_{period}").over(so_far).alias(period)
 
 
 def hourly_user_history(events: DataFrame) -> DataFrame:
@@ -112,17 +102,11 @@ def hourly_user_history(events: DataFrame) -> DataFrame:
         .fillna(0)
         .withColumn("day", day)
     )
-    to_date = {
-        period: F.sum(f"new_in_{period}").over(
-            Window.partitionBy(period_first_day(period, "day")).orderBy("slot")
-        )
-        for period in _DAY_PERIODS
-    }
     return (
         all_hours.select(
             tick_start("slot", HOUR).alias("hour_start"),
             F.col("actors").alias("hour"),
-            *(users.alias(period) for period, users in to_date.items()),
+            *(_users_to_date((), "slot", period) for period in _DAY_PERIODS),
         )
         .unpivot("hour_start", list(PERIODS), "period", "users")
         .select("period", "hour_start", "users")
@@ -132,12 +116,20 @@ def hourly_user_history(events: DataFrame) -> DataFrame:
 def daily_user_history(events: DataFrame, names: Names) -> DataFrame:
     """Each series' month-, week- and day-to-date users at the end of every day with any event."""
     keys = list(names)
-    newcomers = _newcomers(daily_activity(events, names, ACTOR), keys, "day")
-    last_day = """case period when 'month' then last_day(day)
-                              when 'week' then first_day + 6 else day end"""
+    next_active_day = F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
     # A value stands until the series' next active day or the end of the period.
-    standing = _users_to_date(newcomers, keys, "day").selectExpr(
-        f"explode(sequence(day, coalesce(next - 1, {last_day}))) as day", "period", *keys, "users"
+    standing = (
+        _newcomers(daily_activity(events, names, ACTOR), keys, "day")
+        .withColumn("next", next_active_day)
+        .select("*", *(_users_to_date(keys, "day", period) for period in ("month", "week")))
+        .selectExpr(
+            "*",
+            """stack(3, 'month', month, last_day(day), 'week', week, trunc(day, 'week') + 6,
+                        'day', actors, day) as (period, users, period_end)""",
+        )
+        .selectExpr(
+            "explode(sequence(day, least(next - 1, period_end))) as day", "period", *keys, "users"
+        )
     )
     active_days = events.selectExpr("to_date(created_at) as day").distinct()
     # One row per calendar day, whatever the number of events.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewmeter.functions.clock import moment
 from viewmeter.functions.labels import label
 from viewmeter.operators.sessions import SESSION, session_spans, with_accounts
-from viewmeter.operators.skew import find_hot_keys, salted_join
+from viewmeter.operators.skew import lookup, measured
 from viewmeter.sources.schemas import DATE_COLUMNS
 
 SHEET = "currentsheet"
@@ -61,10 +61,9 @@ def enrich_requests(
     """Every request once per user of its session and view at its address, and at least once.
 
     All that is known about a session is gathered first, so the wide request rows are shuffled for
-    it only once.
+    it at most once.
     """
     in_session = requests.where(f"{SESSION} is not null")
-    hot_sessions, hot_sheets = find_hot_keys(requests, SESSION), find_hot_keys(requests, SHEET)
     own = requests.withColumnRenamed("id", "request_id").drop(
         "user_id", "stored_at", *DATE_COLUMNS.values()
     )
@@ -77,15 +76,15 @@ def enrich_requests(
     bounds = session_spans(in_session).selectExpr(
         SESSION, "end_at as session_max_completed_at", "start_at as session_min_created_at"
     )
+    sessions = bounds.join(members, SESSION, "left")
     content = catalogue(views, workbooks).selectExpr(
         f"view_url as {SHEET}",
         *(f"view_{name}" for name in ("id", "name", "url", "created_at", "title")),
         *(f"workbook_{name}" for name in ("id", "name", "url", "created_at", "updated_at")),
         *(f"workbook_{name}" for name in ("owner_id", "size", "owner_name", "project_name")),
     )
-    sessions = bounds.join(members, SESSION, "left")
-    rows = salted_join(own, sessions, hot_sessions, "request_id", "left")
-    rows = salted_join(rows, content, hot_sheets, "request_id", "left")
+    rows = lookup(own, measured(sessions), SESSION, "request_id", "left")
+    rows = lookup(rows, measured(content), SHEET, "request_id", "left", sample_from=own)
     added = [column for side in (members, content, bounds) for column in side.columns[1:]]
     return rows.selectExpr(*own.columns, *added)
 
@@ -97,10 +96,9 @@ def workbooks_unused_since(
     per_sheet = requests.groupBy(SHEET).agg(
         F.expr("count(*) as requests"), F.expr("max(created_at) as last_used_at")
     )
+    addresses = views.selectExpr("workbook_id", f"view_url as {SHEET}").distinct()
     use = (
-        views.selectExpr("workbook_id", f"view_url as {SHEET}")
-        .distinct()
-        .join(per_sheet, SHEET)
+        lookup(addresses, per_sheet, SHEET, "workbook_id")
         .groupBy("workbook_id")
         .agg(F.expr("sum(requests) as requests"), F.expr("max(last_used_at) as last_used_at"))
     )

@@ -1,7 +1,11 @@
 """The counter rule: add what a polled count has risen by.
 
 A count that falls was reset at its source, for instance by a purge, and has since climbed from
-zero. The counter then gains the whole new count and so never falls itself.
+zero. The counter then gains the whole new count and so never falls itself. Its total is thus
+the latest reading plus the *peaks* that came before resets, which spares adding up differences.
+
+``readings`` hold one row per series and poll. A series is put in order hour by hour, and then its
+hours are, so no task ever holds all the readings of one.
 """
 
 from collections.abc import Sequence
@@ -9,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmeter.functions.clock import SECOND, tick_start, ticks
+from viewmeter.functions.clock import HOUR, SECOND, tick_start, ticks
 
 
 def compare_counts(
@@ -31,22 +35,75 @@ def compare_counts(
     )
 
 
-def counter_steps(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Apply the rule along each series of ``readings``, which hold one row per series and poll.
+def _by_hour(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each reading's ``hour``, and within it the ``previous`` one and the ``peaks`` so far."""
+    in_hour = Window.partitionBy(*keys, "hour").orderBy("polled_at")
+    return (
+        readings.select(*keys, "polled_at", "reading", ticks("polled_at", HOUR).alias("hour"))
+        .withColumn("previous", F.lag("reading").over(in_hour))
+        .withColumn("peaks", F.expr("sum(if(reading < previous, previous, 0))").over(in_hour))
+    )
 
-    Adds ``previous`` (null at first), ``is_reset``, ``delta`` and ``total``. A series' window is
-    as long as the number of polls, however many rows were delivered. The total is the reading plus
-    the peaks before resets, so rounding errors of the deltas do not pile up.
-    """
-    in_order = Window.partitionBy(*keys).orderBy("polled_at")
-    peaks = F.sum(F.expr("if(is_reset, previous, 0)")).over(in_order)
+
+def hourly_stretches(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All that the rule needs to know about each ``hour`` of a series' readings."""
+    return (
+        _by_hour(readings, keys)
+        .groupBy(*keys, "hour")
+        .agg(
+            F.expr("min_by(reading, polled_at) as first_reading"),
+            F.expr("max_by(reading, polled_at) as last_reading"),
+            F.expr("max(polled_at) as last_polled_at"),
+            F.expr("max_by(peaks, polled_at) as peaks"),
+            F.expr("count_if(reading < previous) as resets"),
+        )
+    )
+
+
+def _chained(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the reading ``before`` each hour, and whether the count ``fell`` from it."""
+    before = F.lag("last_reading").over(Window.partitionBy(*keys).orderBy("hour"))
+    return stretches.withColumn("before", before).selectExpr("*", "first_reading < before as fell")
+
+
+def counter_totals(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Where each counter stands after all its :func:`hourly_stretches`."""
+    last = "max_by(last_reading, hour)"
     return (
-        readings.withColumn("previous", F.lag("reading").over(in_order))
-        .selectExpr("*", "coalesce(reading < previous, false) as is_reset")
-        .select(
-            "*",
-            F.expr("if(is_reset, reading, reading - coalesce(previous, 0)) as delta"),
-            (F.col("reading") + peaks).alias("total"),
+        _chained(stretches, keys)
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"sum(peaks + if(fell, before, 0)) + {last} as total"),
+            F.expr("sum(resets) + count_if(fell) as resets"),
+            F.expr(f"{last} as last_reading"),
+            F.expr("max(last_polled_at) as last_polled_at"),
+        )
+    )
+
+
+def counter_steps(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``previous`` (null at first), ``is_reset``, ``delta`` and ``total`` to each reading."""
+    in_order = Window.partitionBy(*keys).orderBy("hour")
+    earlier_hours = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    handed_over = _chained(hourly_stretches(readings, keys), keys).select(
+        *keys,
+        "hour",
+        "before",
+        F.expr("sum(if(fell, before, 0))").over(in_order).alias("peaks_between"),
+        F.sum("peaks").over(earlier_hours).alias("peaks_before"),
+    )
+    return (
+        _by_hour(readings, keys)
+        .join(handed_over, [*keys, "hour"], "left")
+        .withColumn("previous", F.coalesce("previous", "before"))
+        .selectExpr(
+            *keys,
+            "polled_at",
+            "reading",
+            "previous",
+            "coalesce(reading < previous, false) as is_reset",
+            "if(reading < previous, reading, reading - coalesce(previous, 0)) as delta",
+            "reading + peaks + peaks_between + coalesce(peaks_before, 0) as total",
         )
     )
 
@@ -86,38 +143,3 @@ def increase_per_slot(readings: DataFrame, keys: Sequence[str], seconds: int) ->
             F.expr("count_if(is_reset) as resets"),
         )
     )
-
-
-def as_stretches(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each reading as a *stretch*: all the rule needs to know about consecutive readings."""
-    return readings.selectExpr(
-        *keys,
-        "reading as first_reading",
-        "reading as last_reading",
-        "polled_at as last_polled_at",
-        "0d as peaks",
-        "0L as resets",
-    )
-
-
-def chain_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join the stretches of each key, which must not overlap in time, into one."""
-    previous = F.lag("last_reading").over(Window.partitionBy(*keys).orderBy("last_polled_at"))
-    return (
-        stretches.withColumn("previous", previous)
-        .groupBy(*keys)
-        .agg(
-            F.expr("min_by(first_reading, last_polled_at) as first_reading"),
-            F.expr("max_by(last_reading, last_polled_at) as last_reading"),
-            F.expr("max(last_polled_at) as last_polled_at"),
-            F.expr("sum(peaks + if(first_reading < previous, previous, 0)) as peaks"),
-            F.expr("sum(resets + if(first_reading < previous, 1, 0)) as resets"),
-        )
-    )
-
-
-def counter_totals(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Where each counter stands after all its stretches."""
-    return chain_stretches(stretches, keys).selectExpr(
-        *keys, "peaks + last_reading as total", "resets", "last_reading", "last_polled_at"
-    )

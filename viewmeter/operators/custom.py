@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmeter.functions.text import label_pair, number_text, safe_name
-from viewmeter.operators.counters import as_stretches, counter_totals
+from viewmeter.operators.counters import counter_totals, hourly_stretches
 from viewmeter.operators.exposition import sample_line
 from viewmeter.operators.gauges import newest
 
 SERIES = ("metric", "label_values")
 
-_BLANK_NULL_LABELS = "transform(label_values, value -> coalesce(value, ''))"
+# The result cannot be null, so joins on it add no filter that would keep two branches of a plan
+# from sharing their scan.
+_BLANK_NULL_LABELS = "transform(coalesce(label_values, array()), value -> coalesce(value, ''))"
 # NaN sorts above infinity in Spark, so one comparison rules out both.
 _FINITE_BOUNDS = """array_sort(array_distinct(transform(
     filter(coalesce(bucket_bounds, array()), bound -> abs(bound) < double('inf')),
@@ -128,7 +130,7 @@ def histogram_samples(histograms: DataFrame) -> DataFrame:
 
 def polled_samples(poll_rows: DataFrame, specs: DataFrame) -> DataFrame:
     """The final samples of all metrics, each under the rule of its kind."""
-    counters = counter_totals(as_stretches(counter_readings(poll_rows, specs), SERIES), SERIES)
+    counters = counter_totals(hourly_stretches(counter_readings(poll_rows, specs), SERIES), SERIES)
     return (
         value_samples(gauge_values(poll_rows, specs), "value")
         .unionByName(value_samples(counters, "total"))

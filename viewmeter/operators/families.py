@@ -90,8 +90,10 @@ def family_kind() -> Column:
 
 def zero_tallies(spark: SparkSession) -> DataFrame:
     """An empty tally for each family without labels, whose one series always exists."""
-    nothing = spark.sql("select 0 as bucket, 0L as count, 0d as micros")
-    return union(*(family.tallies(nothing) for family in FAMILIES if not family.labels))
+    names = ", ".join(f"'{family.name}'" for family in FAMILIES if not family.labels)
+    blanks = ", ".join(f"'' as {name}" for name in SAMPLE_LABELS)
+    nothing = "0L as count, 0 as bucket, 0d as micros"
+    return spark.sql(f"select explode(array({names})) as metric, {blanks}, {nothing}")
 
 
 def hit_tallies(view_hits: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from viewmeter.operators.content import SHEET
 from viewmeter.operators.histograms import add_up, observe, scale
 from viewmeter.operators.ordering import rows_after
 from viewmeter.operators.recency import created_since
-from viewmeter.operators.sessions import SESSION, users_per_session, with_accounts
-from viewmeter.operators.skew import find_hot_keys, salted_join
+from viewmeter.operators.sessions import SESSION, shared_sessions, with_accounts
+from viewmeter.operators.skew import lookup, measured
 
 # The request actions that open a view.
 VIEW_ACTIONS = ("bootstrapSession", "show")
@@ -50,13 +50,10 @@ def request_tallies(requests: DataFrame) -> DataFrame:
 def with_weight(rows: DataFrame, sessions: DataFrame, spread_by: str = "id") -> DataFrame:
     """Add ``weight``: the number of ``users`` of the row's session, and at least 1.
 
-    Only the few sessions with several users take part in the join. If ``sessions`` also counts
-    their ``requests``, hot ones are found without a look at ``rows``.
+    Only the few sessions with several users take part in the join.
     """
     shared = sessions.where("users > 1").selectExpr(SESSION, "users as weight")
-    sizes = sessions.selectExpr(SESSION, "requests") if "requests" in sessions.columns else None
-    hot = find_hot_keys(rows, SESSION, sizes)
-    return salted_join(rows, shared, hot, spread_by, "left").fillna(1, "weight")
+    return lookup(rows, shared, SESSION, spread_by, "left").fillna(1, "weight")
 
 
 def observed_tallies(requests: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -79,9 +76,9 @@ def observations(
     opened = view_requests(requests).drop("user_id").where(f"{SHEET} is not null")
     if since is not None:
         opened = created_since(opened, since)
-    members = with_accounts(requests, users).select(SESSION, "user_id")
-    rows = salted_join(opened, members, find_hot_keys(opened, SESSION), "id", "left")
-    return salted_join(rows, sheets, find_hot_keys(opened, SHEET), "id").selectExpr(
+    members = with_accounts(requests.where(f"{SESSION} is not null"), users)
+    rows = lookup(opened, measured(members.select(SESSION, "user_id")), SESSION, "id", "left")
+    return lookup(rows, measured(sheets), SHEET, "id", sample_from=opened).selectExpr(
         "id as request_id",
         "user_id",
         "view_id",
@@ -94,7 +91,7 @@ def observations(
 def count_observations(requests: DataFrame, users: DataFrame, sheets: DataFrame) -> dict[date, int]:
     """The number of :func:`observations` per calendar day, worked out without listing them."""
     return dict(
-        with_weight(view_requests(requests), users_per_session(requests, users))
+        with_weight(view_requests(requests), shared_sessions(requests, users))
         .groupBy(SHEET, F.expr("to_date(created_at) as day"))
         .agg(F.expr("sum(weight) as observations"))
         .join(sheets, SHEET)
@@ -125,14 +122,16 @@ def observations_after(
 def fanout(requests: DataFrame, users: DataFrame, sheets: DataFrame) -> DataFrame:
     """Per label set: requests, the loads that shared addresses make of them, and observations."""
     per_sheet = (
-        with_weight(finished_view_requests(requests), users_per_session(requests, users))
+        with_weight(finished_view_requests(requests), shared_sessions(requests, users))
         .groupBy(SHEET)
         .agg(F.expr("count(*) as requests"), F.expr("sum(weight) as observations"))
     )
-    owners = sheets.groupBy(SHEET, *LABELS).agg(F.expr("count(*) as views"))
+    owners = sheets.groupBy(SHEET, *LABELS).agg(
+        F.expr("count(*) as views"), F.expr("min(view_id) as view_id")
+    )
     sharing = owners.groupBy(SHEET).agg(F.expr("count(*) > 1 as shared"))
     return (
-        owners.join(per_sheet.join(sharing, SHEET), SHEET)
+        lookup(owners, per_sheet.join(sharing, SHEET), SHEET, "view_id")
         .groupBy(*LABELS)
         .agg(
             F.expr("sum(requests) as requests"),

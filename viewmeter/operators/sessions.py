@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from viewmeter.functions.buckets import SESSION_BUCKETS
 from viewmeter.functions.clock import HOUR, micros_between, moment, seconds_between, ticks
 from viewmeter.operators.histograms import observe
-from viewmeter.operators.skew import find_hot_keys
+from viewmeter.operators.skew import find_hot_keys, measured
 
 SESSION = "vizql_session"
 IDLE_LIMIT = timedelta(seconds=3600)
@@ -119,10 +119,10 @@ def session_summary(requests: DataFrame, users: DataFrame) -> DataFrame:
     return merge_spans(member_spans(requests, users), [SESSION], F.expr("count_if(known) as users"))
 
 
-def users_per_session(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """The number of known ``users`` of each session that has any."""
+def shared_sessions(requests: DataFrame, users: DataFrame) -> DataFrame:
+    """The sessions with several known ``users``, and their number."""
     members = with_accounts(requests.where(f"{SESSION} is not null"), users)
-    return members.groupBy(SESSION).agg(F.expr("count(*) as users"))
+    return measured(members.groupBy(SESSION).agg(F.expr("count(*) as users")).where("users > 1"))
 
 
 def _number_visits(steps: DataFrame, first: str, last: str) -> DataFrame:

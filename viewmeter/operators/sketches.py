@@ -23,7 +23,7 @@ from viewmeter.operators.content import SHEET
 from viewmeter.operators.hits import ACTOR, Names, id_column, with_labels
 from viewmeter.operators.loads import finished_view_requests
 from viewmeter.operators.recency import created_since
-from viewmeter.operators.skew import find_hot_keys, salted_join
+from viewmeter.operators.skew import lookup, measured
 
 # 2^14 HyperLogLog registers: 0.8% standard error in at most 16 KiB, and far less for few users.
 _REGISTER_BITS = 14
@@ -97,7 +97,7 @@ def estimate_percentiles(
     timed = finished_view_requests(requests).where(f"{SHEET} is not null")
     quantiles = F.percentile_approx("micros", [p / 100 for p in percents], _RANK_ACCURACY)
     return (
-        salted_join(timed, sheets, find_hot_keys(timed, SHEET), "id")
+        lookup(timed, measured(sheets.select(SHEET, *keys)), SHEET, "id")
         .groupBy(*keys)
         .agg(F.expr("count(*) as loads"), quantiles.alias("micros"))
         .selectExpr(

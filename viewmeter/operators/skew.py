@@ -1,8 +1,9 @@
 """Finding keys that would overload one task, and joining on them.
 
 Aggregations need none of this, because they combine rows before the shuffle. Nor do joins with a
-plain table, which adaptive execution splits. It cannot split a join whose other side is already
-partitioned by the key, as a per-session summary is, so such joins are salted here.
+plain table, which Spark broadcasts or splits by itself. It can do neither when the other side is
+derived, as a per-session summary is: the size is unknown until the large side has been shuffled,
+and a side that is already partitioned by the key rules out splitting. :func:`lookup` does both.
 """
 
 from dataclasses import dataclass
@@ -10,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewmeter.sources.scratch import materialize
+
 # Session settings and their defaults: smaller keys and inputs are not worth splitting.
 SETTINGS = {
     "spark.viewmeter.skew.minKeyRows": 20_000,
@@ -23,14 +26,21 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(key, str(SETTINGS[key])))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` is computed from; Spark rates an unknown size huge."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+
+
+def _may_broadcast(table: DataFrame) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _input_bytes(table) <= limit
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Hashes of the overloaded values of a column; null is a value like any other."""
@@ -46,28 +56,27 @@ class HotKeys:
         return F.xxhash64(self.column).isin(*self.hashes)
 
 
-def find_hot_keys(rows: DataFrame, column: str, sizes: DataFrame | None = None) -> HotKeys:
+def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
     """Values that hold over half of a shuffle partition's fair share of the rows.
 
     There can be at most two per shuffle partition, which bounds what is collected. Counts come
-    from a sample: they decide how work is divided, never what it returns. Given ``sizes``, each
-    value with about its number of rows, the largest of those are taken and ``rows`` is not read.
+    from a sample: they decide how work is divided, never what it returns.
     """
-    if _estimated_bytes(rows) < _setting(rows, "minInputBytes"):
+    if _input_bytes(rows) < _setting(rows, "minInputBytes"):
         return HotKeys(column)
     least, most_keys = _setting(rows, "minKeyRows"), 2 * shuffle_partitions(rows)
-    if sizes is not None:
-        counts = sizes.toDF(column, "count").selectExpr(f"xxhash64({column})", "count")
-        return HotKeys(column, tuple(_largest(counts, least, most_keys)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least)
-    sample = rows.selectExpr(f"xxhash64({column}) as key").sample(fraction=fraction, seed=0)
-    largest = _largest(sample.rollup("key").count(), least * fraction, most_keys + 1)
-    total = largest.pop(None, 0)
-    return HotKeys(column, tuple(key for key, n in largest.items() if n * most_keys > total))
-
-
-def _largest(counts: DataFrame, least: float, most_keys: int) -> dict[int | None, int]:
-    return dict(counts.where(f"count >= {least}").orderBy(F.desc("count")).take(most_keys))
+    counts = dict(
+        rows.selectExpr(f"xxhash64({column}) as key")
+        .sample(fraction=fraction, seed=0)
+        .rollup("key")
+        .count()
+        .where(f"count >= {least * fraction}")
+        .orderBy(F.desc("count"))
+        .take(most_keys + 1)
+    )
+    total = counts.pop(None, 0)
+    return HotKeys(column, tuple(key for key, count in counts.items() if count * most_keys > total))
 
 
 def salted_join(
@@ -88,10 +97,35 @@ def salted_join(
     return left.join(right, [hot.column, "_share"], how).drop("_share")
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """A derived table in a form whose size :func:`lookup` can tell, written out if need be."""
+    return table if _may_broadcast(table) else materialize(table)
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join many ``rows`` with a ``table`` that is no larger than what it is computed from.
+
+    If that is within ``spark.sql.autoBroadcastJoinThreshold``, the table is broadcast and the rows
+    stay where they are. Otherwise both are shuffled, with hot keys salted. Where ``rows`` is
+    costly to compute, ``sample_from`` names something cheaper with the same hot keys.
+    """
+    if _may_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    hot = find_hot_keys(rows if sample_from is None else sample_from, key)
+    return salted_join(rows, table, hot, spread_by, how)
+
+
 def with_group_summary(rows: DataFrame, key: str, spread_by: str, *summary: Column) -> DataFrame:
     """Add aggregates over each non-null ``key`` to its rows.
 
     Does the work of a window over the whole group without giving the group to one task. ``rows``
     is read more than once, so it should be cheap to evaluate.
     """
-    return salted_join(rows, rows.groupBy(key).agg(*summary), find_hot_keys(rows, key), spread_by)
+    return lookup(rows, measured(rows.groupBy(key).agg(*summary)), key, spread_by)

@@ -12,7 +12,7 @@ from viewmeter.jobs import increments
 from viewmeter.operators import capacity, histograms, loads
 from viewmeter.operators.content import labelled_sheets
 from viewmeter.operators.recency import latest, stored_between
-from viewmeter.operators.sessions import users_per_session
+from viewmeter.operators.sessions import shared_sessions
 from viewmeter.sources.repository import Repository
 from viewmeter.sources.scratch import output_store
 
@@ -26,7 +26,7 @@ def _sheets(tables: Repository) -> DataFrame:
 def _observed(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled tallies of all loads, each observed once per user of its session."""
     tables = Repository.from_folder(spark, folder)
-    sessions = users_per_session(tables.requests, tables.users)
+    sessions = shared_sessions(tables.requests, tables.users)
     return loads.label_tallies(loads.observed_tallies(tables.requests, sessions), _sheets(tables))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewmeter.functions.clock import HOUR, ticks
-from viewmeter.operators.counters import as_stretches, chain_stretches, counter_totals
+from viewmeter.operators.counters import counter_totals, hourly_stretches
 from viewmeter.operators.custom import SERIES, one_reading_per_poll, usable_rows
 from viewmeter.settings import DEFAULT_INTERVAL_SECONDS
 from viewmeter.sources.store import Commit, Store
@@ -28,7 +28,7 @@ def start_counter_totals(
     interval_seconds: float | None = DEFAULT_INTERVAL_SECONDS,
 ) -> StreamingQuery:
     """Keep ``COUNTERS`` current: each series' total, resets and latest reading."""
-    hour, hourly = ticks("polled_at", HOUR), [*SERIES, "hour"]
+    hour = ticks("polled_at", HOUR)
 
     def update(commit: Commit, batch: DataFrame) -> None:
         rows = usable_rows(batch, specs, "counter")
@@ -37,8 +37,7 @@ def start_counter_totals(
             rows = rows.unionByName(store.read(_READINGS).where(touched).drop("hour"))
         readings = one_reading_per_poll(rows).withColumn("hour", hour)
         readings = commit.replace_partitions(_READINGS, readings, "hour")
-        stretches = chain_stretches(as_stretches(readings, hourly), hourly)
-        commit.replace_partitions(_STRETCHES, stretches, "hour")
+        commit.replace_partitions(_STRETCHES, hourly_stretches(readings, SERIES), "hour")
         commit.replace(COUNTERS, counter_totals(commit.read(_STRETCHES), SERIES))
 
     return start(poll_rows, store, update, interval_seconds)

@@ -14,12 +14,13 @@ from viewmeter.functions.clock import HOUR, tick_start, ticks
 from viewmeter.functions.labels import LABELS
 from viewmeter.jobs.increments import merge_last_seen
 from viewmeter.operators.audience import period_users
-from viewmeter.operators.hits import ACTOR, Names, activity, add_activity, with_labels
+from viewmeter.operators.hits import ACTOR, Names, activity, add_activity
 from viewmeter.operators.quality import is_late
 from viewmeter.operators.recency import latest
+from viewmeter.session import concurrently
 from viewmeter.settings import DEFAULT_INTERVAL_SECONDS
 from viewmeter.sources.store import Commit, MergeTable, Store
-from viewmeter.streaming.sink import cached, start
+from viewmeter.streaming.sink import start
 
 VIEW_HITS = MergeTable("view_hits", lambda parts: add_activity(parts, *LABELS))
 VIEW_USERS = "view_users"
@@ -30,6 +31,8 @@ HOURLY_TRAFFIC = MergeTable(
         *(F.sum(name).alias(name) for name in ("hits", "users", "late_hits"))
     ),
 )
+_VISITORS = MergeTable("visitors")
+_VISIT = ("project", "hour", ACTOR)
 
 
 def start_view_hits(
@@ -73,33 +76,37 @@ def start_hourly_traffic(
 ) -> StreamingQuery:
     """Keep ``HOURLY_TRAFFIC`` current, and put events stored too late into ``LATE_EVENTS``.
 
-    Spark's state store passes a user only the first time they appear in a project's hour, which
-    makes distinct users a sum like the other columns.
+    A table of visitors lets each user through only the first time they appear in a project's hour,
+    which makes distinct users a sum like the other columns. A batch consults only its own hours.
     """
-    flagged = events.select(
-        "hist_project_id",
-        ACTOR,
-        ticks("created_at", HOUR).alias("hour"),
-        F.when(is_late(allowed_delay), F.struct("*")).alias("late_event"),
-    )
-    hits = with_labels(flagged, {"project": projects})
-    newcomers = (
-        hits.where(f"late_event is null and {ACTOR} is not null")
-        .select("project", "hour", ACTOR)
-        .dropDuplicates()
-    )
-    both = hits.withColumn("is_hit", F.lit(True)).unionByName(
-        newcomers.withColumn("is_hit", F.lit(False)), allowMissingColumns=True
-    )
+    late, hour = is_late(allowed_delay), ticks("created_at", HOUR)
+
+    def count(commit: Commit, batch: DataFrame) -> None:
+        timed = batch.withColumns({"hour": hour, "late": late})
+        on_time = timed.where(f"not late and {ACTOR} is not null")
+        visitors = activity(on_time, {"project": projects}, "hour", ACTOR).select(*_VISIT)
+        if _VISITORS in store:
+            first, last = on_time.selectExpr("min(hour)", "max(hour)").first()
+            known = store.read(_VISITORS).where(F.col("hour").between(first, last))
+            visitors = visitors.join(known, list(_VISIT), "left_anti")
+        newcomers = commit.merge(_VISITORS, visitors)
+        changes = (
+            activity(timed, {"project": projects}, "hour", "late")
+            .unionByName(newcomers, allowMissingColumns=True)
+            .groupBy("project", tick_start("hour", HOUR).alias("hour_start"))
+            .agg(
+                F.expr("sum(if(not late, hits, 0)) as hits"),
+                F.expr(f"count({ACTOR}) as users"),
+                F.expr("sum(if(late, hits, 0)) as late_hits"),
+            )
+        )
+        commit.merge(HOURLY_TRAFFIC, changes)
 
     def update(commit: Commit, batch: DataFrame) -> None:
-        with cached(batch):
-            counts = batch.groupBy("project", tick_start("hour", HOUR).alias("hour_start")).agg(
-                F.expr("count_if(is_hit and late_event is null) as hits"),
-                F.expr("count_if(not is_hit) as users"),
-                F.expr("count(late_event) as late_hits"),
-            )
-            commit.merge(HOURLY_TRAFFIC, counts)
-            commit.merge(LATE_EVENTS, batch.where("late_event is not null").select("late_event.*"))
+        concurrently(
+            store.spark,
+            lambda: count(commit, batch),
+            lambda: commit.merge(LATE_EVENTS, batch.where(late)),
+        )
 
-    return start(both, store, update, interval_seconds)
+    return start(events, store, update, interval_seconds)

@@ -16,7 +16,7 @@ from viewmeter.operators.hits import activity
 from viewmeter.operators.loads import label_tallies, request_tallies, with_weight
 from viewmeter.operators.recency import latest
 from viewmeter.operators.sessions import SESSION, duration_tallies
-from viewmeter.operators.skew import find_hot_keys, salted_join
+from viewmeter.operators.skew import lookup
 from viewmeter.session import concurrently
 from viewmeter.settings import DEFAULT_INTERVAL_SECONDS
 from viewmeter.sources.repository import Repository
@@ -37,8 +37,7 @@ def _response_corrections(store: Store, new_loads: DataFrame, sessions: DataFram
     if _SESSION_LOADS in store:
         gained = sessions.selectExpr(SESSION, "users - greatest(old_users, 1) as weight")
         old_loads = store.read(_SESSION_LOADS.name)
-        hot = find_hot_keys(old_loads, SESSION)
-        again = salted_join(old_loads, gained.where("weight > 0"), hot, SHEET)
+        again = lookup(old_loads, gained.where("weight > 0"), SESSION, SHEET)
         weighted = weighted.unionByName(again)
     return scale(weighted, "weight")
 
