@@ -107,6 +107,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     sessions |= {f"s{number}": make.randint(1, 8) for number in range(70)}
     requests = [row for name, size in sessions.items() for row in make.session(name, size)]
     requests += [request(ago(hours=2 + n // 3), 1, f"brief{n}", user_id=None) for n in range(30)]
+    requests.append(request(NOW, 0, "stored after the last event", stored_at=NOW + TICK))
     specs = [
         spec("level", "gauge", ["x", "y"], help_text='Two\nlines, "quoted" \\ slashed.'),
         spec("alone", "gauge"),

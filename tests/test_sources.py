@@ -7,9 +7,9 @@ from tests.compare import assert_rows
 from tests.tables import NOW, SITE, ago, arrow_table, hit, repository, request, write_tables
 from viewmeter import Repository, Store
 from viewmeter.jobs import copies
-from viewmeter.operators.recency import created_since
 from viewmeter.plans.hits import view_hits_total
 from viewmeter.settings import load_settings
+from viewmeter.sources.recency import created_since
 from viewmeter.sources.repository import read_table
 from viewmeter.sources.schemas import SourceError
 from viewmeter.sources.scratch import materialize, shared_root
@@ -82,17 +82,19 @@ def test_the_environment_overrides_the_settings_file(tmp_path, name, text):
     environment = {
         "DATABASE_HOST": "env",
         "DATABASE_TABLES_SITE_USERS": "accounts",
-        "POLL_INTERVAL_SECONDS": "30",
+        "SCRAPE_INTERVAL_SECONDS": "30",
     }
     settings = load_settings(tmp_path / name, environment)
     assert settings.database.jdbc_url == "jdbc:postgresql://env:1/workgroup"
     assert settings.database.tables == {"site_users": "accounts"}
-    assert (settings.poll_interval_seconds, settings.metric_prefix) == (30, "x_")
+    assert (settings.scrape_interval_seconds, settings.metric_prefix) == (30, "x_")
     assert settings.database.password == "0123" and "0123" not in repr(settings)
 
 
-def test_settings_have_defaults_and_reject_misspellings(tmp_path):
-    assert load_settings(environment={}).poll_interval_seconds == 5
+def test_settings_have_defaults_allow_camel_case_and_reject_misspellings(tmp_path):
+    assert load_settings(environment={}).scrape_interval_seconds == 5
+    (tmp_path / "s.toml").write_text("scrapeIntervalSeconds = 9")
+    assert load_settings(tmp_path / "s.toml", {}).scrape_interval_seconds == 9
     (tmp_path / "s.toml").write_text('[database]\nhots = "x"')
     with pytest.raises(ValueError, match="hots"):
         load_settings(tmp_path / "s.toml", {})

@@ -138,3 +138,10 @@ def test_late_events_go_to_the_side_table(spark, store, tmp_path):
     ).awaitTermination()
     assert_rows(store.read(events.HOURLY_TRAFFIC), [("Sales", ago(minutes=40), 1, 1, 1)])
     assert_rows(store.read(events.LATE_EVENTS), tables.events.where("id = 2").collect())
+
+
+def test_a_store_without_its_checkpoint_is_refused(spark, store, tmp_path):
+    with store.commit(batch=0):
+        pass
+    with pytest.raises(ValueError, match="no checkpoint"):
+        requests.start_closed_sessions(Landing(spark, tmp_path, REQUESTS).stream, store)

@@ -45,7 +45,7 @@ class Commands:
 
     def _interval(self) -> float:
         given = self.options.interval
-        return self.settings.poll_interval_seconds if given is None else given
+        return self.settings.scrape_interval_seconds if given is None else given
 
     def poll(self) -> None:
         """Compute all seven metric families once; keep them as a snapshot and as text."""

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from viewmeter.functions.clock import moment
 from viewmeter.jobs import ledger
-from viewmeter.jobs.increments import merge_last_seen
 from viewmeter.jobs.snapshot import SAMPLES
 from viewmeter.operators import families
 from viewmeter.operators.content import labelled_sheets
@@ -54,7 +53,7 @@ class RunLog:
             return
         listed = families.family_table(state.spark).select("metric")
         summary = (
-            state.read(ledger.TALLIES)
+            ledger.held_tallies(state)
             .unionByName(listed, allowMissingColumns=True)
             .groupBy("metric")
             .agg(
@@ -110,37 +109,35 @@ class Exporter:
     def poll(self, at: datetime) -> None:
         """Take in the rows stored up to ``at`` and publish all samples."""
         if not self.state.has_reached("polled_at", at):
-            new = self.open_repository().opened()
-            with self.state.commit(polled_at=at) as commit:
-                self._update(commit, new.stored_between(self.state.marks.get("polled_at"), at), at)
+            last_poll = self.state.marks.get("polled_at")
+            self._take_in(self.open_repository().opened().stored_between(last_poll, at), at)
             log.info("published the poll of %s", at)
         if self.run_log:
             self.run_log.record(self.state)
 
-    def _update(self, commit: Commit, new: Repository, at: datetime) -> None:
-        gauges, sessions = concurrently(
-            self.state.spark,
-            lambda: families.user_tallies(merge_last_seen(commit, new.events, new.names(), at), at),
-            lambda: ledger.track_sessions(commit, new.requests, new.users),
-        )
+    def _take_in(self, new: Repository, at: datetime) -> None:
+        with self.state.commit(polled_at=at) as commit:
+            concurrently(
+                self.state.spark,
+                lambda: ledger.update_gauges(commit, new.events, new.names(), at, keep_stale=True),
+                lambda: self._update_totals(commit, new),
+            )
+            ledger.publish(commit, self.text_prefix)
+
+    def _update_totals(self, commit: Commit, new: Repository) -> None:
+        sessions = ledger.track_sessions(commit, new.requests, new.users)
         additions = [
             families.hit_tallies(activity(new.events, new.names())),
             families.session_request_tallies(sessions, "requests - old_requests"),
         ]
-        if "polled_at" in self.state.marks:
+        is_baseline = "polled_at" not in self.state.marks
+        if not is_baseline:
             additions += self._observations(new, sessions)
         reopened = sessions.where("old_closed and not closed").select(SESSION)
         concurrently(
             self.state.spark,
+            lambda: ledger.update_totals(commit, *additions),
             lambda: commit.merge(_REOPENED, reopened),
-            lambda: ledger.publish(
-                commit,
-                families.union(*additions),
-                gauges,
-                at,
-                keep_stale_gauges=True,
-                text_prefix=self.text_prefix,
-            ),
         )
 
     def _observations(self, new: Repository, sessions: DataFrame) -> list[DataFrame]:

@@ -17,7 +17,6 @@ from viewmeter.operators.gauges import mark_stale, newest
 from viewmeter.operators.histograms import cumulate
 from viewmeter.operators.hits import Names
 from viewmeter.operators.loads import label_tallies, observed_tallies
-from viewmeter.operators.recency import created_since, latest, stored_between
 from viewmeter.operators.sessions import (
     SESSION,
     compare_spans,
@@ -26,6 +25,7 @@ from viewmeter.operators.sessions import (
     shared_sessions,
 )
 from viewmeter.session import concurrently
+from viewmeter.sources.recency import created_since, latest, stored_between
 from viewmeter.sources.repository import Repository
 from viewmeter.sources.store import Commit, MergeTable, Store
 
@@ -137,12 +137,14 @@ def observe_completed(
     """
     requests = repository.requests
     mark = mark or store.marks.get("completed_until")
-    recent = requests.where(F.col("completed_at") > moment(mark)) if mark else requests
-    observed = observed_tallies(recent, shared_sessions(requests, repository.users))
-    tallies = label_tallies(observed, labelled_sheets(repository.views, repository.workbooks))
+    sheets = labelled_sheets(repository.views, repository.workbooks)
     with store.commit() as commit:
         until = commit.advance("completed_until", latest(requests, "completed_at"))
-        histograms = cumulate(tallies, LABELS, RESPONSE_BUCKETS)
+        recent = requests.where(F.col("completed_at") <= moment(until))
+        if mark is not None:
+            recent = recent.where(F.col("completed_at") > moment(mark))
+        observed = observed_tallies(recent, shared_sessions(requests, repository.users))
+        histograms = cumulate(label_tallies(observed, sheets), LABELS, RESPONSE_BUCKETS)
         return commit.append(INCREMENTS, histograms.withColumn("completed_until", moment(until)))
 
 

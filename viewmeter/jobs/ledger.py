@@ -5,16 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewmeter.jobs.increments import merge_last_seen
 from viewmeter.jobs.snapshot import SAMPLES, write_text
 from viewmeter.operators import families
-from viewmeter.operators.recency import latest
+from viewmeter.operators.hits import Names
 from viewmeter.operators.sessions import SESSION, compare_spans, member_spans, merge_spans
 from viewmeter.operators.skew import lookup
-from viewmeter.sources.store import Commit, MergeTable
+from viewmeter.sources.recency import latest
+from viewmeter.sources.store import Commit, MergeTable, Store
 
-TALLIES = "tallies"
+TOTALS = "totals"
+GAUGES = "gauges"
 _CHANGES = "session_changes"
-MEMBERS = MergeTable(
+_MEMBERS = MergeTable(
     "session_members",
     lambda parts: merge_spans(parts, [SESSION, "user_id"], F.expr("max(known) as known")),
 )
@@ -28,14 +31,14 @@ def track_sessions(commit: Commit, requests: DataFrame, users: DataFrame) -> Dat
     ``old_users``.
     """
     store = commit.store
-    fresh = commit.merge(MEMBERS, member_spans(requests, users))
+    fresh = commit.merge(_MEMBERS, member_spans(requests, users))
     old_clock = store.marks.get("clock")
     clock = commit.advance("clock", latest(fresh, "end_at"))
     spans = fresh.withColumn("old", F.lit(False))
-    if MEMBERS in store:
+    if _MEMBERS in store:
         waiting = store.read(_CHANGES).where("end_at is not null and not closed")
         affected = fresh.select(SESSION).union(waiting.select(SESSION)).distinct()
-        stored = lookup(store.read(MEMBERS.name), affected, SESSION, "user_id", "left_semi")
+        stored = lookup(store.read(_MEMBERS.name), affected, SESSION, "user_id", "left_semi")
         spans = spans.unionByName(stored.withColumn("old", F.lit(True)))
     changes = compare_spans(
         spans,
@@ -47,32 +50,44 @@ def track_sessions(commit: Commit, requests: DataFrame, users: DataFrame) -> Dat
     return commit.replace(_CHANGES, changes)
 
 
-def publish(
-    commit: Commit,
-    additions: DataFrame,
-    gauges: DataFrame,
-    as_of: datetime | None,
-    keep_stale_gauges: bool,
-    text_prefix: str | None,
+def update_gauges(
+    commit: Commit, events: DataFrame, names: Names, as_of: datetime | None, keep_stale: bool
 ) -> None:
-    """Add to the held counters and histograms, overwrite the gauges, and write all samples.
+    """Merge new events into the last-seen state and overwrite both user gauges from it.
 
-    The stored tallies tell in ``added`` what this update contributed. Samples are also written as
-    text if there is a ``text_prefix``.
+    With ``keep_stale``, a series that has no hit in its current period keeps its last value.
     """
+    seen = merge_last_seen(commit, events, names, as_of)
+    gauges = families.user_tallies(seen, commit.marks["as_of"])
+    if keep_stale and GAUGES in commit.store:
+        held = commit.store.read(GAUGES).withColumnRenamed("count", "held")
+        gauges = (
+            gauges.join(held, [name for name in gauges.columns if name != "count"], "full")
+            .withColumn("count", F.coalesce("count", "held"))
+            .drop("held")
+        )
+    commit.replace(GAUGES, gauges)
+
+
+def update_totals(commit: Commit, *additions: DataFrame) -> None:
+    """Add tallies to the held counters and histograms; ``added`` keeps what this update brought."""
     store = commit.store
-    is_gauge = families.family_kind() == "gauge"
-    rows = families.union(families.zero_tallies(store.spark), additions, gauges)
+    rows = families.union(families.zero_tallies(store.spark), *additions)
     rows = rows.withColumn("added", F.col("count"))
-    if TALLIES in store:
-        held = store.read(TALLIES).withColumn("added", F.lit(None))
-        rows = rows.unionByName(held if keep_stale_gauges else held.where(~is_gauge))
-    tallies = commit.replace(
-        TALLIES,
-        rows.groupBy(*families.SERIES, "bucket")
-        .agg(*(F.expr(f"sum({name}) as {name}") for name in ("count", "micros", "added")))
-        .withColumn("count", F.coalesce(F.when(is_gauge, F.col("added")), "count")),
-    )
-    samples = commit.replace(SAMPLES, families.to_samples(tallies, as_of))
+    if TOTALS in store:
+        rows = rows.unionByName(store.read(TOTALS).withColumn("added", F.lit(0)))
+    sums = (F.expr(f"sum({name}) as {name}") for name in ("count", "micros", "added"))
+    commit.replace(TOTALS, rows.groupBy(*families.SERIES, "bucket").agg(*sums))
+
+
+def held_tallies(state: Store | Commit) -> DataFrame:
+    """The tallies of all seven families; ``added`` is null for gauges."""
+    return state.read(TOTALS).unionByName(state.read(GAUGES), allowMissingColumns=True)
+
+
+def publish(commit: Commit, text_prefix: str | None) -> None:
+    """Write all samples as a table, and also as text if there is a ``text_prefix``."""
+    samples = families.to_samples(held_tallies(commit), commit.marks["as_of"])
+    written = commit.replace(SAMPLES, samples)
     if text_prefix is not None:
-        write_text(commit, samples, text_prefix)
+        write_text(commit, written, text_prefix)

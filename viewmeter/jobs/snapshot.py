@@ -10,7 +10,6 @@ from viewmeter.operators.content import labelled_sheets
 from viewmeter.operators.exposition import ordered_lines, sample_line
 from viewmeter.operators.hits import activity
 from viewmeter.operators.loads import label_tallies, observed_tallies
-from viewmeter.operators.recency import latest
 from viewmeter.operators.sessions import (
     SESSION,
     closed_spans,
@@ -22,6 +21,7 @@ from viewmeter.operators.skew import measured
 from viewmeter.session import concurrently
 from viewmeter.settings import DEFAULT_PREFIX
 from viewmeter.sources.paths import SharedPath
+from viewmeter.sources.recency import latest
 from viewmeter.sources.repository import Repository
 from viewmeter.sources.schemas import SourceError
 from viewmeter.sources.scratch import materialize

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames; none of them knows a path."""
+"""Transformations from DataFrames to DataFrames."""

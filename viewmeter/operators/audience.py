@@ -23,7 +23,7 @@ from viewmeter.functions.clock import (
     ticks,
 )
 from viewmeter.operators.hits import ACTOR, Names, activity, daily_activity
-from viewmeter.operators.recency import created_since
+from viewmeter.sources.recency import created_since
 
 _DAY_PERIODS = ("month", "week", "day")
 

@@ -17,9 +17,9 @@ from viewmeter.functions.labels import LABELS
 from viewmeter.operators.content import SHEET
 from viewmeter.operators.histograms import add_up, observe, scale
 from viewmeter.operators.ordering import rows_after
-from viewmeter.operators.recency import created_since
 from viewmeter.operators.sessions import SESSION, shared_sessions, with_accounts
 from viewmeter.operators.skew import lookup, measured
+from viewmeter.sources.recency import created_since
 
 # The request actions that open a view.
 VIEW_ACTIONS = ("bootstrapSession", "show")

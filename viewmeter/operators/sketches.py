@@ -22,8 +22,8 @@ from viewmeter.operators.audience import current_periods
 from viewmeter.operators.content import SHEET
 from viewmeter.operators.hits import ACTOR, Names, id_column, with_labels
 from viewmeter.operators.loads import finished_view_requests
-from viewmeter.operators.recency import created_since
 from viewmeter.operators.skew import lookup, measured
+from viewmeter.sources.recency import created_since
 
 # 2^14 HyperLogLog registers: 0.8% standard error in at most 16 KiB, and far less for few users.
 _REGISTER_BITS = 14

@@ -36,9 +36,9 @@ def _input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
 
 
-def _may_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _input_bytes(table) <= limit
+def _broadcast_limit(rows: DataFrame) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 @dataclass(frozen=True)
@@ -99,7 +99,7 @@ def salted_join(
 
 def measured(table: DataFrame) -> DataFrame:
     """A derived table in a form whose size :func:`lookup` can tell, written out if need be."""
-    return table if _may_broadcast(table) else materialize(table)
+    return materialize(table) if 0 <= _broadcast_limit(table) < _input_bytes(table) else table
 
 
 def lookup(
@@ -116,7 +116,7 @@ def lookup(
     stay where they are. Otherwise both are shuffled, with hot keys salted. Where ``rows`` is
     costly to compute, ``sample_from`` names something cheaper with the same hot keys.
     """
-    if _may_broadcast(table):
+    if _input_bytes(table) <= _broadcast_limit(table):
         return rows.join(F.broadcast(table), key, how)
     hot = find_hot_keys(rows if sample_from is None else sample_from, key)
     return salted_join(rows, table, hot, spread_by, how)

@@ -9,7 +9,7 @@ from viewmeter.functions.clock import earlier
 from viewmeter.jobs.copies import daily_inventory, load_increment
 from viewmeter.operators import content
 from viewmeter.operators.quality import count_faults
-from viewmeter.operators.recency import latest
+from viewmeter.sources.recency import latest
 from viewmeter.sources.repository import Repository
 from viewmeter.sources.scratch import output_store
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmeter.operators import sketches
 from viewmeter.operators.content import SHEET, labelled_sheets
-from viewmeter.operators.recency import latest
 from viewmeter.plans.responses import PERCENTS
+from viewmeter.sources.recency import latest
 from viewmeter.sources.repository import Repository
 from viewmeter.sources.scratch import output_store
 

@@ -11,8 +11,8 @@ from viewmeter.jobs import snapshot
 from viewmeter.jobs.exporter import Exporter, RunLog
 from viewmeter.operators.exposition import parse_lines
 from viewmeter.operators.families import FAMILIES
-from viewmeter.operators.recency import latest
 from viewmeter.settings import DEFAULT_PREFIX
+from viewmeter.sources.recency import latest
 from viewmeter.sources.repository import Repository
 from viewmeter.sources.scratch import output_store
 

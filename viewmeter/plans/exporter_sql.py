@@ -25,11 +25,11 @@ from viewmeter.plans.users_sql import (
 _VIEW = "project, workbook, view,"
 
 
-def _samples(view_users: str, session_durations: str, response_times: str) -> str:
-    """The sample table, given the three families that depend on how the polls were made."""
+def _samples(in_sessions: str, view_users: str, session_durations: str, response_times: str) -> str:
+    """The sample table, given the four families that depend on how the polls were made."""
     parts = [
         ("server_hits_total", "counter", "hits", SERVER_HITS_TOTAL),
-        ("server_sessions_total", "counter", "sessions", SERVER_SESSIONS_TOTAL),
+        ("server_sessions_total", "counter", "sessions", in_sessions),
         ("hits_total", "counter", f"{_VIEW} hits", VIEW_HITS_TOTAL),
         ("server_users_count", "gauge", "period, users", SERVER_USERS_BY_PERIOD),
         ("users_count", "gauge", f"period, {_VIEW} users", view_users),
@@ -54,7 +54,7 @@ def _samples(view_users: str, session_durations: str, response_times: str) -> st
 
 
 METRICS_POLL_RUN = _samples(
-    VIEW_USERS_BY_PERIOD, SESSION_DURATION_HISTOGRAM, RESPONSE_TIME_HISTOGRAM
+    SERVER_SESSIONS_TOTAL, VIEW_USERS_BY_PERIOD, SESSION_DURATION_HISTOGRAM, RESPONSE_TIME_HISTOGRAM
 )
 
 
@@ -90,6 +90,7 @@ def _held(observed, polls: Sequence[int]) -> str:
 _LOOP = (7 * 24, 24, 0)
 
 METRICS_POLL_LOOP = _samples(
+    f"select count(vizql_session) as sessions from {_requests(0)}",
     latest_view_users(*_LOOP),
     session_histogram(_held(_new_sessions, _LOOP)),
     response_histogram(_held(_new_loads, _LOOP)),

@@ -9,7 +9,7 @@ from viewmeter.functions.labels import LABELS
 from viewmeter.jobs.increments import record_counts
 from viewmeter.operators import hits
 from viewmeter.operators.counters import compare_counts
-from viewmeter.operators.recency import created_since, latest, stored_between
+from viewmeter.sources.recency import created_since, latest, stored_between
 from viewmeter.sources.repository import Repository
 from viewmeter.sources.scratch import output_store
 

@@ -12,7 +12,7 @@ from viewmeter.models.recommendations import recommend, workbook_use
 from viewmeter.models.segments import segment_users
 from viewmeter.models.slow_loads import SlowLoadModel, outcomes, sheet_sizes
 from viewmeter.operators.content import labelled_sheets
-from viewmeter.operators.recency import latest
+from viewmeter.sources.recency import latest
 from viewmeter.sources.repository import Repository
 
 HELD_OUT = timedelta(days=7)

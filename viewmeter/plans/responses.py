@@ -11,8 +11,8 @@ from viewmeter.functions.labels import LABELS
 from viewmeter.jobs import increments
 from viewmeter.operators import capacity, histograms, loads
 from viewmeter.operators.content import labelled_sheets
-from viewmeter.operators.recency import latest, stored_between
 from viewmeter.operators.sessions import shared_sessions
+from viewmeter.sources.recency import latest, stored_between
 from viewmeter.sources.repository import Repository
 from viewmeter.sources.scratch import output_store
 

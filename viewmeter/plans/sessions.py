@@ -10,8 +10,8 @@ from viewmeter.jobs.increments import baseline, merge_sessions
 from viewmeter.operators import capacity, navigation, sessions
 from viewmeter.operators.histograms import bucket_rows, cumulate
 from viewmeter.operators.ordering import rows_after
-from viewmeter.operators.recency import latest, stored_between
 from viewmeter.operators.sessions import IDLE_LIMIT, SESSION
+from viewmeter.sources.recency import latest, stored_between
 from viewmeter.sources.repository import Repository
 from viewmeter.sources.scratch import output_store
 

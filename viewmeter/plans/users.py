@@ -10,7 +10,7 @@ from viewmeter.functions.clock import earlier
 from viewmeter.functions.labels import LABELS
 from viewmeter.jobs import increments
 from viewmeter.operators import audience
-from viewmeter.operators.recency import latest, stored_between
+from viewmeter.sources.recency import latest, stored_between
 from viewmeter.sources.repository import Repository
 from viewmeter.sources.scratch import output_store
 

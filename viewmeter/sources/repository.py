@@ -9,8 +9,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmeter.functions.labels import LABELS
-from viewmeter.operators.recency import stored_between
 from viewmeter.sources.paths import SharedPath
+from viewmeter.sources.recency import stored_between
 from viewmeter.sources.schemas import (
     DATE_COLUMNS,
     FACT_TABLES,

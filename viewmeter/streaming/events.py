@@ -16,9 +16,9 @@ from viewmeter.jobs.increments import merge_last_seen
 from viewmeter.operators.audience import period_users
 from viewmeter.operators.hits import ACTOR, Names, activity, add_activity
 from viewmeter.operators.quality import is_late
-from viewmeter.operators.recency import latest
 from viewmeter.session import concurrently
 from viewmeter.settings import DEFAULT_INTERVAL_SECONDS
+from viewmeter.sources.recency import latest
 from viewmeter.sources.store import Commit, MergeTable, Store
 from viewmeter.streaming.sink import start
 

@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from viewmeter.jobs import ledger
-from viewmeter.jobs.increments import merge_last_seen
 from viewmeter.operators import families
 from viewmeter.operators.content import SHEET, labelled_sheets
 from viewmeter.operators.histograms import add_up, scale
 from viewmeter.operators.hits import activity
 from viewmeter.operators.loads import label_tallies, request_tallies, with_weight
-from viewmeter.operators.recency import latest
 from viewmeter.operators.sessions import SESSION, duration_tallies
 from viewmeter.operators.skew import lookup
 from viewmeter.session import concurrently
 from viewmeter.settings import DEFAULT_INTERVAL_SECONDS
+from viewmeter.sources.recency import latest
 from viewmeter.sources.repository import Repository
 from viewmeter.sources.store import Commit, MergeTable, Store
 from viewmeter.streaming.sink import start
@@ -42,6 +41,25 @@ def _response_corrections(store: Store, new_loads: DataFrame, sessions: DataFram
     return scale(weighted, "weight")
 
 
+def _update_totals(
+    commit: Commit, events: DataFrame, requests: DataFrame, static: Repository
+) -> None:
+    sessions, new_loads = concurrently(
+        commit.store.spark,
+        lambda: ledger.track_sessions(commit, requests, static.users),
+        lambda: commit.merge(_SESSION_LOADS, _SESSION_LOADS.fold(request_tallies(requests))),
+    )
+    responses = _response_corrections(commit.store, new_loads, sessions)
+    sheets = labelled_sheets(static.views, static.workbooks)
+    ledger.update_totals(
+        commit,
+        families.hit_tallies(activity(events, static.names())),
+        families.session_request_tallies(sessions, "requests - old_requests"),
+        families.SESSION_DURATION.tallies(_duration_corrections(sessions)),
+        families.RESPONSE_TIME.tallies(label_tallies(responses, sheets)),
+    )
+
+
 def start_exporter(
     events: DataFrame,
     requests: DataFrame,
@@ -54,41 +72,19 @@ def start_exporter(
 
     The two streams run as one query, so every published table reflects one position in both.
     """
-    names, users = static.names(), static.users
-    sheets = labelled_sheets(static.views, static.workbooks)
-    request_columns = ("id", "action", "created_at", "completed_at", SESSION, "user_id", SHEET)
-    both = events.selectExpr("*", "true as is_event").unionByName(
+    names = static.names()
+    request_columns = ("action", "created_at", "completed_at", SESSION, "user_id", SHEET)
+    both = events.selectExpr("* except (id)", "true as is_event").unionByName(
         requests.selectExpr(*request_columns, "false as is_event"), allowMissingColumns=True
     )
 
     def update(commit: Commit, batch: DataFrame) -> None:
-        new_events, new_requests = batch.where("is_event"), batch.where("not is_event")
-
-        def user_gauges() -> DataFrame:
-            seen = merge_last_seen(commit, new_events, names, latest(new_events))
-            return families.user_tallies(seen, commit.marks["as_of"])
-
-        tallies = _SESSION_LOADS.fold(request_tallies(new_requests))
-        gauges, sessions, new_loads = concurrently(
+        hits = batch.where("is_event")
+        concurrently(
             store.spark,
-            user_gauges,
-            lambda: ledger.track_sessions(commit, new_requests, users),
-            lambda: commit.merge(_SESSION_LOADS, tallies),
-        )
-        responses = label_tallies(_response_corrections(store, new_loads, sessions), sheets)
-        additions = families.union(
-            families.hit_tallies(activity(new_events, names)),
-            families.session_request_tallies(sessions, "requests - old_requests"),
-            families.SESSION_DURATION.tallies(_duration_corrections(sessions)),
-            families.RESPONSE_TIME.tallies(responses),
-        )
-        ledger.publish(
-            commit,
-            additions,
-            gauges,
-            commit.marks["as_of"],
-            keep_stale_gauges=False,
-            text_prefix=text_prefix,
+            lambda: ledger.update_gauges(commit, hits, names, latest(hits), keep_stale=False),
+            lambda: _update_totals(commit, hits, batch.where("not is_event"), static),
         )
+        ledger.publish(commit, text_prefix)
 
     return start(both, store, update, interval_seconds)

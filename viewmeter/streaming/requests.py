@@ -11,9 +11,9 @@ from viewmeter.operators.content import SHEET
 from viewmeter.operators.gauges import newest
 from viewmeter.operators.histograms import add_up, cumulate
 from viewmeter.operators.loads import label_tallies, request_tallies
-from viewmeter.operators.recency import latest
 from viewmeter.operators.sessions import SESSION, is_closed, session_spans
 from viewmeter.settings import DEFAULT_INTERVAL_SECONDS
+from viewmeter.sources.recency import latest
 from viewmeter.sources.store import Commit, MergeTable, Store
 from viewmeter.streaming.sink import start
 

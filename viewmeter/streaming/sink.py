@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from viewmeter.sources.paths import SharedPath
 from viewmeter.sources.store import Commit, Store
 
 
@@ -20,6 +21,9 @@ def start(
     Spark's checkpoint is kept inside the store so that the two cannot be separated. Without an
     interval the query takes in what has arrived and then stops.
     """
+    checkpoint = f"{store.root}/checkpoint"
+    if store.version and not SharedPath(store.spark, checkpoint).exists():
+        raise ValueError(f"{store.root} holds results but no checkpoint that says of which rows")
 
     def publish(batch: DataFrame, number: int) -> None:
         if store.has_reached("batch", number):
@@ -34,4 +38,4 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{round(interval_seconds * 1000)} milliseconds")
-    return writer.start(checkpointLocation=f"{store.root}/checkpoint")
+    return writer.start(checkpointLocation=checkpoint)
