@@ -54,7 +54,7 @@ def test_observations_are_made_once_and_never_revised(spark, store):
     assert (held["response_time_seconds_count"], held["response_time_seconds_sum"]) == (3, 10)
 
 
-def test_failed_and_repeated_polls_and_a_purge_change_nothing(spark, store, tmp_path, monkeypatch):
+def test_counters_survive_failures_repeats_purges_and_delays(spark, store, tmp_path, monkeypatch):
     run_log = RunLog(Store(spark, str(tmp_path / "log")))
 
     def start(events) -> Exporter:
@@ -64,9 +64,10 @@ def test_failed_and_repeated_polls_and_a_purge_change_nothing(spark, store, tmp_
     def fail(*_, **__):
         raise OSError("the disk is full")
 
-    start([hit(ago(hours=3), actor) for actor in (1, 2)]).poll(ago(hours=3))
+    start([hit(ago(hours=3, minutes=2), actor) for actor in (1, 2)]).poll(ago(hours=3))
     before = values(start([]).samples())
-    after_purge = [hit(ago(hours=1), actor=3)]
+    # Stored before the first poll, but the source did not have it yet.
+    after_purge = [hit(ago(hours=3, minutes=1), actor=3)]
     exporter = start(after_purge)
     with monkeypatch.context() as patched, pytest.raises(OSError, match="disk"):
         patched.setattr(ledger, "publish", fail)

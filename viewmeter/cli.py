@@ -130,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     for repeating in (watch, stream):
         repeating.add_argument("--interval", type=float, help="seconds between updates")
     watch.add_argument("--polls", type=int, help="stop after this many polls")
-    watch.add_argument("--lag", type=float, default=0, help="seconds that the source runs behind")
+    watch.add_argument("--lag", type=float, default=0, help="seconds to stay behind the clock")
     watch.add_argument("--log", help="the folder of a run log")
     stream.add_argument("--events", required=True, help="the landing folder of events")
     stream.add_argument("--requests", required=True, help="the landing folder of requests")

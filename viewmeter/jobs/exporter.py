@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from time import sleep
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,9 @@ from viewmeter.operators.loads import label_tallies, observed_tallies
 from viewmeter.operators.sessions import SESSION, duration_tallies
 from viewmeter.session import concurrently
 from viewmeter.settings import DEFAULT_INTERVAL_SECONDS
+from viewmeter.sources.recency import latest, stored_between
 from viewmeter.sources.repository import Repository
+from viewmeter.sources.schemas import FACT_TABLES
 from viewmeter.sources.store import Commit, MergeTable, Store
 
 # Sessions that were closed once and then opened again; their duration is not observed again.
@@ -31,11 +34,22 @@ log = logging.getLogger(__name__)
 
 
 def wall_clock(lag: timedelta = timedelta(0)) -> Iterator[datetime]:
-    """Poll times without end. ``lag`` allows for a source that shows rows only after a while."""
+    """Poll times without end. ``lag`` waits for rows that become visible out of order."""
     while True:
         yield datetime.now(timezone.utc).replace(tzinfo=None) - lag
 
 
+def _unseen_rows(commit: Commit, source: Repository, table: str, at: datetime) -> DataFrame:
+    """A table's rows past its mark and stored up to ``at``.
+
+    The mark moves to the last of them rather than to ``at``, so nothing is skipped if the source
+    is a copy that runs behind the clock.
+    """
+    mark = commit.store.marks.get(table)
+    until = commit.advance(table, latest(stored_between(source[table], mark, at)))
+    return stored_between(source[table], mark, until) if until else source[table].where("false")
+
+
 class RunLog:
     """A table with one row per poll and family, kept apart from the state so as to outlive it."""
 
@@ -109,14 +123,16 @@ class Exporter:
     def poll(self, at: datetime) -> None:
         """Take in the rows stored up to ``at`` and publish all samples."""
         if not self.state.has_reached("polled_at", at):
-            last_poll = self.state.marks.get("polled_at")
-            self._take_in(self.open_repository().opened().stored_between(last_poll, at), at)
+            self._take_in(self.open_repository().opened(), at)
             log.info("published the poll of %s", at)
         if self.run_log:
             self.run_log.record(self.state)
 
-    def _take_in(self, new: Repository, at: datetime) -> None:
+    def _take_in(self, source: Repository, at: datetime) -> None:
         with self.state.commit(polled_at=at) as commit:
+            takers = (partial(_unseen_rows, commit, source, table, at) for table in FACT_TABLES)
+            unseen = dict(zip(FACT_TABLES, concurrently(self.state.spark, *takers)))
+            new = Repository(lambda table: unseen.get(table, source[table]))
             concurrently(
                 self.state.spark,
                 lambda: ledger.update_gauges(commit, new.events, new.names(), at, keep_stale=True),
