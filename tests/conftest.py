@@ -7,11 +7,13 @@ from tests.awkward import awkward_tables
 from tests.tables import write_tables
 from viewmeter import Store, build_session
 
-# Plans small tables the way huge ones are planned: no broadcasts, and hot keys split.
+# Treats small tables like huge ones: no broadcasts, many tasks, hot keys split, parts folded.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
     "spark.viewmeter.skew.minInputBytes": "0",
     "spark.viewmeter.skew.minKeyRows": "2",
+    "spark.viewmeter.store.fanIn": "2",
 }
 
 

@@ -27,7 +27,7 @@ def test_sheet_ranks_are_the_fixed_point(spark, data_dir):
     nodes = [sheet for (sheet,) in sql(folder, sheets).fetchall()]
     links = sql(folder, f"select from_sheet, to_sheet, share from ({VIEW_TRANSITIONS})").fetchall()
     ranks = dict(view_navigation_rank(spark, folder).collect())
-    assert ranks == pytest.approx(solve_page_rank(nodes, links), rel=1e-7)
+    assert ranks == pytest.approx(solve_page_rank(nodes, links), rel=1e-9)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -36,7 +36,7 @@ def test_page_rank_with_a_hub_a_trap_dead_ends_and_a_loner(spark):
     links = [*hub, (1, 0, 1.0), (2, 9, 1.0), (9, 10, 1.0), (10, 11, 1.0), (11, 9, 1.0)]
     frame = spark.createDataFrame(links, "source long, target long, share double")
     ranks = dict(page_rank(spark.range(13).toDF("node"), frame).collect())
-    assert ranks == pytest.approx(solve_page_rank(list(range(13)), links), rel=1e-7)
+    assert ranks == pytest.approx(solve_page_rank(list(range(13)), links), rel=1e-9)
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -88,12 +88,15 @@ def test_group_summaries_equal_a_window(rows):
 def test_neighbours_are_found_across_runs(rows):
     expected = F.lag("value").over(Window.partitionBy("key").orderBy("time", "id"))
     result = with_previous(rows, "key", ["time", "id"], "value", "before")
+    assert len(result.inputFiles()) > 2
     assert_rows(result, rows.select("*", expected).collect())
 
 
 def test_positions_run_through_all_partitions(rows):
     order = ["key", "time", "id"]
     expected = [(number, *row) for number, row in enumerate(rows.orderBy(*order).collect(), 1)]
-    assert_rows(number_rows(rows, order, "position"), expected)
+    numbered = number_rows(rows, order, "position")
+    assert len(numbered.inputFiles()) > 2
+    assert_rows(numbered, expected)
     assert_rows(rows_after(rows, order, 2990), expected[2990:])
     assert_rows(rows_after(rows.where("false"), order, 0), [])

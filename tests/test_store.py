@@ -50,8 +50,9 @@ def test_only_the_given_partitions_are_replaced(spark, store):
     assert_rows(store.read("t"), [("a", 1), ("b/=*", 3), ("c", 4)])
 
 
-def test_merging_keeps_parts_few_and_totals_right(spark, store):
-    totals = MergeTable("t", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), fan_in=2)
+def test_merging_keeps_parts_few_and_totals_right(spark, store, settings):
+    settings({"spark.viewmeter.store.fanIn": "2"})
+    totals = MergeTable("t", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
     parts = []
     for step in range(7):
         with Store(spark, store.root).commit() as commit:

@@ -45,7 +45,7 @@ def record_counts(store: Store, counts: DataFrame, keys: Sequence[str], value: s
     with store.commit() as commit:
         current = commit.replace(COUNTS, counts.select(*keys, value))
         previous = store.read(COUNTS) if COUNTS in store else current.where("false")
-        changes = compare_counts(previous, current, keys, value).where("delta != 0")
+        changes = compare_counts(previous, current, keys, value).where("delta != 0").drop("total")
         return commit.append(DELTAS, changes.withColumn("snapshot", F.lit(store.version + 1)))
 
 
@@ -107,11 +107,12 @@ def backfill_user_history(
     return store.read(USER_HISTORY)
 
 
-def merge_sessions(store: Store, requests: DataFrame, until: datetime | None) -> DataFrame:
-    """Merge the requests stored since the last merge and up to ``until`` into the session table.
+def merge_sessions(store: Store, requests: DataFrame, until: datetime | None = None) -> DataFrame:
+    """Merge the requests stored since the last merge, all or up to ``until``, into the sessions.
 
     Returns every session with the ``change`` that the latest merge made to it.
     """
+    until = until or latest(requests)
     if not store.has_reached("stored_until", until):
         poll = store.marks.get("poll", 0) + 1
         new = session_spans(stored_between(requests, store.marks.get("stored_until"), until))

@@ -5,7 +5,7 @@ worker, plus noise. Levels and noise are estimated by medians, which the spells
 move. A spell is a run of clearly slower hours that, taken together, chance cannot explain.
 
 A slow worker drags down every view it serves, and a slow popular view every worker. So a worker's
-hour is judged with one vote per sheet, and a view's hour after taking off what slow workers
+hour is rated with one vote per sheet, and a view's hour after taking off what slow workers
 explain.
 """
 
@@ -33,7 +33,7 @@ class Sensitivity:
 
     # Each hour of a spell takes at least this many times as long as usual.
     slowdown: float = 2.0
-    # The accepted chance that pure noise gives any spell, however many loads there are.
+    # Roughly the accepted chance that log-normal noise alone gives any spell at all.
     false_alarm: float = 0.05
     # Loads of a view, or sheets per hour of a worker: a lone straggler is no spell.
     votes: int = 5
@@ -48,7 +48,7 @@ def _median(values: str) -> str:
 
 
 def _take_off_level(loads: DataFrame, key: str, history: int = 1) -> DataFrame:
-    """Centre ``excess`` on its median for each ``key``; those with too few loads are not judged."""
+    """Centre ``excess`` on its median for each ``key``; those with too few loads are left out."""
     level = F.expr(f"{_median('excess')} as level")
     return (
         with_group_summary(loads, key, "id", level, F.expr("count(*) as seen"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from viewmeter.functions.clock import HOUR, WEEK, moment, tick_start, ticks
 from viewmeter.operators.hits import Names, activity
+from viewmeter.sources.scratch import materialize
 
 HOURS_PER_WEEK = WEEK // HOUR
 # A project's own history for an hour of the week counts half once this many hits are expected.
@@ -28,6 +29,7 @@ def forecast_week(hourly: DataFrame, start: datetime | None) -> DataFrame:
 
     Only earlier hours of :func:`hourly_hits` are learned from.
     """
+    hourly = materialize(hourly)
     dated = hourly.withColumn("start", moment(start)).withColumn("start", ticks("start", HOUR))
     # Each past hour speaks for the hour a whole number of weeks later.
     past = dated.where("hour < start").selectExpr(

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from viewmeter.operators.hits import ACTOR, Names, activity
 from viewmeter.operators.ordering import number_rows
-from viewmeter.operators.skew import find_hot_keys, salted_join
+from viewmeter.operators.skew import find_hot_keys, lookup, salted_join
 from viewmeter.sources.scratch import materialize
 
 # Peer groups are named after a workbook, so no group has this name.
-_EVERYONE = "''"
+_EVERYONE = ""
+# A position before all real ones, which marks a workbook that the user has opened.
+_OPENED = 0
 
 
 def workbook_use(events: DataFrame, names: Names) -> DataFrame:
@@ -62,36 +64,42 @@ def peer_groups(use: DataFrame, passes: int = 2) -> DataFrame:
     return groups
 
 
+def _ranking(use: DataFrame, users: DataFrame) -> DataFrame:
+    """Each group's workbooks from the most used down, then everyone's, numbered by ``position``."""
+    obscurity = F.expr("-sum(bigint(1000 * log1p(hits))) as obscurity")
+    per_group = lookup(use, users, ACTOR, "workbook").groupBy("peers", "workbook").agg(obscurity)
+    overall = use.groupBy(F.lit(_EVERYONE).alias("peers"), "workbook").agg(obscurity)
+    both = per_group.union(overall).withColumn("overall", F.col("peers") == _EVERYONE)
+    return number_rows(both, ["overall", "peers", "obscurity", "workbook"], "position")
+
+
 def recommend(use: DataFrame, places: int = 5) -> DataFrame:
     """For each actor of :func:`workbook_use`, the best ``places`` workbooks they have not opened.
 
     Someone who has opened n workbooks finds the best unopened ones among the first n + ``places``
-    of a ranking, so reading just that far gives the exact answer.
+    of a ranking, so reading just that far gives the exact answer. Only those whose group's ranking
+    is shorter than that go on to the overall one.
     """
     use = materialize(use)
-    opened = use.groupBy(ACTOR).agg(F.expr("count(*) as opened"))
-    users = materialize(peer_groups(use).join(opened, ACTOR))
-    memberships = users.selectExpr(ACTOR, "opened", f"explode(array(peers, {_EVERYONE})) as peers")
-    popularity = (
-        salted_join(use, memberships, find_hot_keys(use, ACTOR), "workbook")
-        .groupBy("peers", "workbook")
-        .agg(F.expr("-sum(bigint(1000 * log1p(hits))) as obscurity"))
-        .selectExpr("*", f"peers = {_EVERYONE} as fallback")
-    )
-    ranking = number_rows(popularity, ["fallback", "peers", "obscurity", "workbook"], "position")
+    depths = use.groupBy(ACTOR).agg(F.expr(f"count(*) + {places} as depth"))
+    users = materialize(peer_groups(use).join(depths, ACTOR))
+    ranking = _ranking(use, users)
     extents = ranking.groupBy("peers").agg(
-        F.expr("min(position) as best"), F.expr("max(position) as worst")
+        F.expr("min(position) as best"), F.expr("count(*) as size")
     )
-    reach = f"sequence(best, least(worst, best + opened + {places - 1}))"
+    own = lookup(users, extents, "peers", ACTOR)
+    overall = ranking.where("overall").selectExpr("struct(min(position) as best, count(*) as size)")
+    short = own.where("size < depth").select(ACTOR, "depth", overall.scalar().alias("overall"))
     return (
-        salted_join(memberships, extents, find_hot_keys(memberships, "peers"), ACTOR)
-        .selectExpr(ACTOR, f"explode({reach}) as position")
+        own.drop("peers")
+        .unionByName(short.select(ACTOR, "depth", "overall.*"))
+        .selectExpr(ACTOR, "explode(sequence(best, best + least(size, depth) - 1)) as position")
         .join(ranking, "position")
         .selectExpr(ACTOR, "workbook", "position")
-        .union(use.selectExpr(ACTOR, "workbook", "0L as position"))
+        .union(use.selectExpr(ACTOR, "workbook", f"{_OPENED} as position"))
         .groupBy(ACTOR, "workbook")
         .agg(F.expr("min(position) as position"))
-        .where("position > 0")
+        .where(f"position != {_OPENED}")
         .withColumn("place", F.row_number().over(Window.partitionBy(ACTOR).orderBy("position")))
         .where(f"place <= {places}")
         .select(ACTOR, "place", "workbook")

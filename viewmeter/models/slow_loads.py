@@ -53,12 +53,41 @@ def sheet_sizes(views: DataFrame, workbooks: DataFrame) -> DataFrame:
     )
 
 
+def _totals(history: DataFrame, level: str) -> DataFrame:
+    return history.groupBy(level).agg(
+        F.expr("count(*) as loads"),
+        F.expr("count_if(slow) as slow"),
+        F.expr("sum(log_seconds) as log_seconds"),
+    )
+
+
+def _as_level(totals: DataFrame, level: str, usual: float) -> DataFrame:
+    """Each sheet's or worker's number of loads, and their summed excess over the ``usual``."""
+    excess = F.col("log_seconds") - F.col("loads") * usual
+    return totals.withColumns({f"{level}_loads": F.col("loads"), f"{level}_excess": excess}).drop(
+        "loads", "slow", "log_seconds"
+    )
+
+
 def _with_levels(rows: DataFrame, sheets: DataFrame, workers: DataFrame) -> DataFrame:
     totals = [f"{level}_{total}" for level in _LEVELS for total in ("loads", "excess")]
     with_sheet = lookup(rows, sheets, SHEET, "id", "left")
     return lookup(with_sheet, workers, "worker", "id", "left", sample_from=rows).fillna(0, totals)
 
 
+def _examples(history: DataFrame, usual: float) -> DataFrame:
+    """Training rows. Each one's levels leave out the row itself, as for any later request."""
+    others = {}
+    for level in _LEVELS:
+        counted = F.col(level).isNotNull().cast("int")
+        own_excess = counted * (F.col("log_seconds") - usual)
+        others[f"{level}_loads"] = F.col(f"{level}_loads") - counted
+        others[f"{level}_excess"] = F.col(f"{level}_excess") - own_excess
+    features = f"cast(array({', '.join(_FEATURES)}) as array<double>) as features"
+    rows = materialize(history.withColumns(others).selectExpr("double(slow) as label", features))
+    return rows.withColumn("features", array_to_vector("features"))
+
+
 @dataclass(frozen=True)
 class SlowLoadModel:
     """Levels per sheet and worker, and the regression's weights."""
@@ -72,40 +101,21 @@ class SlowLoadModel:
     def fit(cls, history: DataFrame, sizes: DataFrame) -> SlowLoadModel:
         """Learn from :func:`outcomes`. Without both outcomes it predicts a smoothed base rate."""
         history = history.selectExpr("*", f"ln(greatest(micros / {SECOND}, 0.01d)) as log_seconds")
-        loads, slow, usual = history.selectExpr(
-            "count(*)", "count_if(slow)", "coalesce(avg(log_seconds), 0)"
-        ).first()
-        history = history.withColumn("excess", F.col("log_seconds") - usual)
-
-        def totals(level: str) -> DataFrame:
-            return history.groupBy(level).agg(
-                F.expr(f"count(*) as {level}_loads"), F.expr(f"sum(excess) as {level}_excess")
-            )
-
         sheets, workers = concurrently(
             history.sparkSession,
-            lambda: materialize(totals(SHEET).join(sizes, SHEET, "full")),
-            lambda: materialize(totals("worker")),
+            lambda: materialize(_totals(history, SHEET).join(sizes, SHEET, "full")),
+            lambda: materialize(_totals(history, "worker")),
+        )
+        loads, slow, log_seconds = (
+            total or 0 for total in workers.groupBy().sum("loads", "slow", "log_seconds").first()
         )
+        usual = log_seconds / max(loads, 1)
+        sheets, workers = _as_level(sheets, SHEET, usual), _as_level(workers, "worker", usual)
         if slow in (0, loads):
             odds = (slow + 1) / (loads - slow + 1)
             return cls(sheets, workers, math.log(odds), (0.0,) * len(_FEATURES))
-
-        # A training row's levels leave out the row itself, as they will for any later request.
-        others = {}
-        for level in _LEVELS:
-            counted = f"int({level} is not null)"
-            others[f"{level}_loads"] = F.expr(f"{level}_loads - {counted}")
-            others[f"{level}_excess"] = F.expr(f"{level}_excess - {counted} * excess")
-        features = F.expr(f"cast(array({', '.join(_FEATURES)}) as array<double>)")
-        training = materialize(
-            _with_levels(history, sheets, workers)
-            .withColumns(others)
-            .select(F.expr("double(slow) as label"), features.alias("features"))
-        )
-        regression = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(
-            training.withColumn("features", array_to_vector("features"))
-        )
+        examples = _examples(_with_levels(history, sheets, workers), usual)
+        regression = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(examples)
         return cls(sheets, workers, regression.intercept, tuple(regression.coefficients))
 
     def predict(self, requests: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def enrich_requests(
     """Every request once per user of its session and view at its address, and at least once.
 
     All that is known about a session is gathered first, so the wide request rows are shuffled for
-    it at most once.
+    it at most once. That join comes last because it is the one that can multiply them most.
     """
     in_session = requests.where(f"{SESSION} is not null")
     own = requests.withColumnRenamed("id", "request_id").drop(
@@ -83,8 +83,8 @@ def enrich_requests(
         *(f"workbook_{name}" for name in ("id", "name", "url", "created_at", "updated_at")),
         *(f"workbook_{name}" for name in ("owner_id", "size", "owner_name", "project_name")),
     )
-    rows = lookup(own, measured(sessions), SESSION, "request_id", "left")
-    rows = lookup(rows, measured(content), SHEET, "request_id", "left", sample_from=own)
+    rows = lookup(own, measured(content), SHEET, "request_id", "left")
+    rows = lookup(rows, measured(sessions), SESSION, "request_id", "left", sample_from=own)
     added = [column for side in (members, content, bounds) for column in side.columns[1:]]
     return rows.selectExpr(*own.columns, *added)
 

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmeter.operators.skew import HotKeys, find_hot_keys, salted_join
+from viewmeter.operators.skew import HotKeys, find_hot_keys, lookup, salted_join
 from viewmeter.sources.scratch import materialize
 
 
@@ -17,8 +17,8 @@ def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(name)).agg(F.expr("min(low) as lowest"))
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    """One small-star and one large-star step on edges from a ``high`` to a ``low`` node."""
+def _star_steps(edges: DataFrame) -> DataFrame:
+    """One large-star and one small-star step on edges from a ``high`` to a ``low`` node."""
     hot_highs, hot_lows = find_hot_keys(edges, "high"), find_hot_keys(edges, "low")
     gathered = (
         salted_join(edges, _lowest_neighbours(edges, "low"), hot_lows, "high", "left")
@@ -55,27 +55,36 @@ def smallest_connected(edges: DataFrame, left: str, right: str) -> DataFrame:
         .distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_contract(edges))
+        edges = materialize(_star_steps(edges))
     return edges.selectExpr("high as node", "low as root")
 
 
 _STEPS_PER_PASS = 12
 
 
+def _routes(numbered: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """The links between node numbers with their ``flow``, and each node's ``own`` empty route."""
+    for end, other in (("source", "target"), ("target", "source")):
+        numbers = numbered.selectExpr(f"node as {end}", f"number as {end}_number")
+        links = lookup(links, numbers, end, other)
+    return links.selectExpr(
+        "source_number as source",
+        "target_number as target",
+        f"{damping}d * share as flow",
+        "false as own",
+    ).union(numbered.selectExpr("number", "number", "0d", "true"))
+
+
 def _iterate(routes: DataFrame, start: DataFrame, hot: HotKeys) -> DataFrame:
     """From weights ``x0``, the next iterates of ``x = 1 + inflow`` as columns ``x1``, ``x2``...
 
     A node's earlier iterates travel along its route to itself, which spares a second join.
     """
-    weights = start
+    weights, node, kept = start, F.expr("target as source"), []
     for step in range(_STEPS_PER_PASS):
-        kept = ", ".join(f"max(if(own, x{n}, null)) as x{n}" for n in range(step + 1))
-        weights = (
-            salted_join(routes, weights, hot, "target")
-            .groupBy("target")
-            .agg(F.expr(f"struct({kept}, 1 + sum(flow * x{step}) as x{step + 1}) as iterates"))
-            .selectExpr("target as source", "iterates.*")
-        )
+        kept.append(F.expr(f"max(if(own, x{step}, null)) as x{step}"))
+        following = F.expr(f"1 + sum(flow * x{step}) as x{step + 1}")
+        weights = salted_join(routes, weights, hot, "target").groupBy(node).agg(*kept, following)
     return weights
 
 
@@ -109,7 +118,7 @@ def _extrapolation(products: np.ndarray) -> str:
 
 
 def page_rank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """Each ``node``'s PageRank ``score``, given links of ``source``, ``target`` and ``share``.
 
@@ -119,21 +128,20 @@ def page_rank(
     given up should it ever do worse than plain iteration is bound to. Iteration ends when a step
     changes no score by more than ``tolerance`` of itself.
     """
-    routes = materialize(
-        links.selectExpr("source", "target", f"{damping}d * share as flow", "false as own").union(
-            nodes.selectExpr("node", "node", "0d", "true")
-        )
-    )
+    # Numbers are far cheaper than names to hash and shuffle at every step.
+    numbered = materialize(nodes.withColumn("number", F.monotonically_increasing_id()))
+    routes = materialize(_routes(numbered, links, damping))
     hot = find_hot_keys(routes, "source")
     final = f"x{_STEPS_PER_PASS}"
-    start = routes.where("own").selectExpr("source", "1d as x0")
+    start = numbered.selectExpr("number as source", "1d as x0")
     promised, extrapolating = math.inf, True
     while True:
         iterates = materialize(_iterate(routes, start, hot))
         largest, total, products = _assess(iterates)
         if largest <= tolerance:
             score = F.col(final) / iterates.agg(F.sum(final)).scalar()
-            return iterates.select(F.col("source").alias("node"), score.alias("score"))
+            named = numbered.join(iterates.withColumnRenamed("source", "number"), "number")
+            return named.select("node", score.alias("score"))
         extrapolating = extrapolating and total <= promised
         promised = min(promised, total) * damping**_STEPS_PER_PASS
         restart = _extrapolation(products) if extrapolating else final

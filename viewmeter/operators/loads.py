@@ -76,9 +76,9 @@ def observations(
     opened = view_requests(requests).drop("user_id").where(f"{SHEET} is not null")
     if since is not None:
         opened = created_since(opened, since)
-    members = with_accounts(requests.where(f"{SESSION} is not null"), users)
-    rows = lookup(opened, measured(members.select(SESSION, "user_id")), SESSION, "id", "left")
-    return lookup(rows, measured(sheets), SHEET, "id", sample_from=opened).selectExpr(
+    members = with_accounts(requests.where(f"{SESSION} is not null"), users.select("id"))
+    rows = lookup(opened, measured(sheets), SHEET, "id")
+    return lookup(rows, measured(members), SESSION, "id", "left", sample_from=opened).selectExpr(
         "id as request_id",
         "user_id",
         "view_id",

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmeter.operators.skew import find_hot_keys, shuffle_partitions
+from viewmeter.operators.skew import find_hot_keys
 from viewmeter.sources.scratch import materialize
 
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
@@ -18,7 +18,7 @@ def _sorted_runs(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Spark samples the cuts, so two evaluations could cut differently. Materializing fixes them.
     """
-    ranged = rows.repartitionByRange(shuffle_partitions(rows), *order).sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return materialize(
         ranged.selectExpr(
             "*",
@@ -71,5 +71,5 @@ def with_previous(
     )
     place = F.row_number().over(Window.partitionBy("_key", "_run").orderBy(*order))
     previous = F.when(place == 1, F.col("_handed")).otherwise(previous_within("_key", "_run"))
-    split = runs.join(F.broadcast(handovers), ["_key", "_run"])
+    split = runs.join(handovers, ["_key", "_run"])
     return ordinary.unionByName(split.select(*rows.columns, previous.alias(name)))

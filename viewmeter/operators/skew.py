@@ -26,7 +26,7 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(key, str(SETTINGS[key])))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
+def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -64,7 +64,7 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
     """
     if _input_bytes(rows) < _setting(rows, "minInputBytes"):
         return HotKeys(column)
-    least, most_keys = _setting(rows, "minKeyRows"), 2 * shuffle_partitions(rows)
+    least, most_keys = _setting(rows, "minKeyRows"), 2 * _shuffle_partitions(rows)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least)
     counts = dict(
         rows.selectExpr(f"xxhash64({column}) as key")
@@ -91,7 +91,7 @@ def salted_join(
         raise ValueError(f"a {how} join would return the copies of unmatched right rows")
     if not hot:
         return left.join(right, hot.column, how)
-    shares = F.when(hot.matches, 4 * shuffle_partitions(left)).otherwise(1).cast("long")
+    shares = F.when(hot.matches, 4 * _shuffle_partitions(left)).otherwise(1).cast("long")
     left = left.withColumn("_share", F.pmod(F.xxhash64(spread_by), shares))
     right = right.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
     return left.join(right, [hot.column, "_share"], how).drop("_share")

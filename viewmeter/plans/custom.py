@@ -11,7 +11,7 @@ from viewmeter.jobs.increments import upsert_gauges
 from viewmeter.operators import counters, custom
 from viewmeter.operators.custom import SERIES
 from viewmeter.operators.statements import StatementMetric
-from viewmeter.sources.landing import delivery_number
+from viewmeter.sources.landing import equal_spans
 from viewmeter.sources.repository import Repository, read_table
 from viewmeter.sources.scratch import output_store
 
@@ -83,7 +83,7 @@ def statement_metrics_export(
 
 
 def poll_rows_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The verdict on each polled row, so that a bad one neither stops a poll nor goes unseen."""
+    """The status of each polled row, so that a bad one neither stops a poll nor goes unseen."""
     rows = sort_out_rows(*_polled(spark, folder), output_store(spark, output))
     return rows.select("row_id", "polled_at", "metric", "status", "deliveries")
 
@@ -93,9 +93,8 @@ def gauge_upsert(
 ) -> DataFrame:
     """The current value of every gauge series ever polled, merged in ``batches`` steps."""
     (rows, specs), store = _polled(spark, folder), output_store(spark, output)
-    batch_of_row = delivery_number(rows, F.col("row_id"), batches)
-    for batch in range(batches):
-        gauges = upsert_gauges(store, rows.where(batch_of_row == batch), specs)
+    for in_batch in equal_spans(rows, F.col("row_id"), batches):
+        gauges = upsert_gauges(store, rows.where(in_batch), specs)
     return gauges
 
 

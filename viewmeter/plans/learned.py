@@ -1,4 +1,4 @@
-"""Reports from learned models. Those that predict hold out the last week, to be judged on it."""
+"""Reports from learned models. Those that predict hold out the last week, to be scored on it."""
 
 from datetime import timedelta
 

@@ -1,5 +1,7 @@
 """Streams of files that arrive in a landing folder, and replaying a stored table into one."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,11 @@ def read_stream(
     return reader.parquet(landing)
 
 
-def delivery_number(rows: DataFrame, arrival: Column, deliveries: int) -> Column:
-    """Numbers rows from 0 by which of ``deliveries`` equal spans of ``arrival`` they fall in."""
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if first == last:
-        return F.lit(0)
-    span = F.width_bucket(arrival, F.lit(first), F.lit(last), deliveries)
-    return F.least(span, F.lit(deliveries)) - 1
+def equal_spans(rows: DataFrame, arrival: Column, parts: int) -> list[Column]:
+    """Conditions that divide the range of a whole-number ``arrival``; each row meets just one."""
+    first, last = (bound or 0 for bound in rows.agg(F.min(arrival), F.max(arrival)).first())
+    cuts = [first + (last - first + 1) * part // parts for part in range(parts + 1)]
+    return [arrival.between(low, high - 1) for low, high in pairwise(cuts)]
 
 
 class Replay:
@@ -37,7 +37,8 @@ class Replay:
         spark = rows.sparkSession
         self._folder = SharedPath(spark, scratch_folder(spark, f"replay-{table}"))
         self._landing = self._folder.new_session_folder("landing")
-        numbered = rows.withColumn("delivery", delivery_number(rows, arrival, deliveries))
+        spans = equal_spans(rows, arrival, deliveries)
+        numbered = rows.withColumn("delivery", F.array_position(F.array(*spans), True) - 1)
         numbered.write.partitionBy("delivery").parquet(f"{self._folder}/waiting")
         self.stream = read_stream(spark, str(self._landing), table)
 

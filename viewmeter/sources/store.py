@@ -27,19 +27,19 @@ Mark = datetime | int | None
 class MergeTable:
     """A table that is updated by adding partial results, which ``fold`` combines per key.
 
-    An update writes only its own rows, and reading folds the parts. To keep them few, every
-    ``fan_in`` parts of about equal age are folded into one for good.
+    An update writes only its own rows, and reading folds the parts. To keep them few, every eight
+    parts of about equal age (``spark.viewmeter.store.fanIn``) are folded into one for good.
     """
 
     name: str
     fold: Callable[[DataFrame], DataFrame] = lambda parts: parts
-    fan_in: int = 8
 
-    def parts_to_fold(self, merges: int) -> int:
-        """How many of the newest parts become one after so many merges, like digits that carry."""
-        if merges == 0 or merges % self.fan_in:
-            return 1
-        return self.fan_in - 1 + self.parts_to_fold(merges // self.fan_in)
+
+def _parts_to_fold(merges: int, fan_in: int) -> int:
+    """How many of the newest parts become one after so many merges, like digits that carry."""
+    if merges == 0 or merges % fan_in:
+        return 1
+    return fan_in - 1 + _parts_to_fold(merges // fan_in, fan_in)
 
 
 class Store:
@@ -185,7 +185,8 @@ class Commit:
         """Merge ``rows``, which hold each key once, into the table."""
         entry = self.store._tables.get(table.name, {"parts": []})
         parts, merges = entry["parts"], entry.get("merges", 0)
-        if (due := table.parts_to_fold(merges)) > 1:
+        fan_in = max(2, int(self.store.spark.conf.get("spark.viewmeter.store.fanIn", "8")))
+        if (due := _parts_to_fold(merges, fan_in)) > 1:
             folded = self.store._read(table, {table.name: entry | {"parts": parts[-due:]}})
             self._write(table.name, folded, keep=parts[:-due])
             parts = self.tables[table.name]["parts"]

@@ -18,7 +18,7 @@ from viewmeter.sources.store import Commit, MergeTable, Store
 from viewmeter.streaming.sink import start
 
 _RESPONSE_TALLIES = MergeTable("response_tallies", lambda parts: add_up(parts, LABELS))
-_VERDICTS = MergeTable("session_verdicts", lambda parts: newest(parts, [SESSION], ["batch"]))
+_SESSIONS = MergeTable("sessions", lambda parts: newest(parts, [SESSION], ["batch"]))
 _WATCHED = "watched_sessions"
 
 
@@ -48,7 +48,7 @@ def start_closed_sessions(
     """Write sessions as they close; read the result with :func:`closed_sessions`.
 
     Spark's state store holds each session's bounds and hands on those that a batch changes. They
-    are judged together with the sessions that were still open, and the new verdicts supersede the
+    are checked together with the sessions that were still open, and the new rows supersede the
     stored ones, which corrects or withdraws a reopened session. A batch never reads the others.
     """
 
@@ -59,10 +59,10 @@ def start_closed_sessions(
             changed = newest(changed.unionByName(still_open), [SESSION], ["requests"])
         watched = commit.replace(_WATCHED, changed)
         clock = commit.advance("clock", latest(watched, "end_at"))
-        verdicts = watched.where(f"{SESSION} is not null").withColumns(
+        checked = watched.where(f"{SESSION} is not null").withColumns(
             {"closed": is_closed("end_at", moment(clock)), "batch": F.lit(commit.marks["batch"])}
         )
-        commit.merge(_VERDICTS, verdicts)
+        commit.merge(_SESSIONS, checked)
 
     return start(session_spans(requests), store, update, interval_seconds)
 
@@ -70,5 +70,5 @@ def start_closed_sessions(
 def closed_sessions(store: Store) -> DataFrame:
     """The sessions that are closed after the batches so far."""
     duration = seconds_between("start_at", "end_at").alias("duration_seconds")
-    closed = store.read(_VERDICTS).where("closed")
+    closed = store.read(_SESSIONS).where("closed")
     return closed.select(SESSION, "start_at", "end_at", "requests", duration)
