@@ -21,7 +21,8 @@ AS_IF_LARGE = {
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A task may fail once, as it may on a cluster.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             # The clocks of this zone jump within the awkward tables; no result may notice.

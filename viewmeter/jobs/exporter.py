@@ -23,7 +23,7 @@ from viewmeter.session import concurrently
 from viewmeter.settings import DEFAULT_INTERVAL_SECONDS
 from viewmeter.sources.recency import latest, stored_between
 from viewmeter.sources.repository import Repository
-from viewmeter.sources.schemas import FACT_TABLES
+from viewmeter.sources.schemas import DESCRIPTIVE_COLUMNS, FACT_TABLES
 from viewmeter.sources.store import Commit, MergeTable, Store
 
 # Sessions that were closed once and then opened again; their duration is not observed again.
@@ -42,12 +42,16 @@ def wall_clock(lag: timedelta = timedelta(0)) -> Iterator[datetime]:
 def _unseen_rows(commit: Commit, source: Repository, table: str, at: datetime) -> DataFrame:
     """A table's rows past its mark and stored up to ``at``.
 
-    The mark moves to the last of them rather than to ``at``, so nothing is skipped if the source
-    is a copy that runs behind the clock.
+    Unless that is all history, they are copied, so that the poll reads its source just once. The
+    mark moves to the last of them rather than to ``at``, so nothing is skipped if the source runs
+    behind the clock.
     """
     mark = commit.store.marks.get(table)
-    until = commit.advance(table, latest(stored_between(source[table], mark, at)))
-    return stored_between(source[table], mark, until) if until else source[table].where("false")
+    rows = stored_between(source[table], mark, at).drop(*DESCRIPTIVE_COLUMNS)
+    if mark is not None:
+        rows = commit.replace(f"new_{table}", rows)
+    until = commit.advance(table, latest(rows))
+    return stored_between(rows, None, until) if until else rows.where("false")
 
 
 class RunLog:

@@ -15,6 +15,7 @@ from viewmeter.functions.buckets import SESSION_BUCKETS
 from viewmeter.functions.clock import HOUR, micros_between, moment, seconds_between, ticks
 from viewmeter.operators.histograms import observe
 from viewmeter.operators.skew import find_hot_keys, measured
+from viewmeter.sources.scratch import materialize
 
 SESSION = "vizql_session"
 IDLE_LIMIT = timedelta(seconds=3600)
@@ -134,28 +135,39 @@ def _number_visits(steps: DataFrame, first: str, last: str) -> DataFrame:
     )
 
 
-def _summarise_visits(numbered: DataFrame) -> DataFrame:
-    per_sheet = session_spans(numbered, "visit", "currentsheet")
-    return merge_spans(per_sheet, [SESSION, "visit"], F.expr("count(currentsheet) as sheets"))
+def _visits_per_sheet(requests: DataFrame) -> DataFrame:
+    numbered = _number_visits(requests, "created_at", "created_at")
+    return session_spans(numbered, "visit", "currentsheet")
+
+
+def _hot_visits_per_sheet(requests: DataFrame) -> DataFrame:
+    """Puts only the clock hours of a session in order; no long pause fits inside one."""
+    cells = requests.groupBy(SESSION, "currentsheet", ticks("created_at", HOUR).alias("hour")).agg(
+        F.expr("min(created_at) as start_at"),
+        F.expr("max(created_at) as last_start_at"),
+        F.expr("max(completed_at) as end_at"),
+        F.expr("count(*) as requests"),
+    )
+    cells = materialize(cells)
+    hours = cells.groupBy(SESSION, "hour").agg(
+        F.expr("min(start_at) as first_at"), F.expr("max(last_start_at) as last_at")
+    )
+    numbered = _number_visits(hours, "first_at", "last_at").select(SESSION, "hour", "visit")
+    return merge_spans(cells.join(numbered, [SESSION, "hour"]), [SESSION, "visit", "currentsheet"])
 
 
 def visits(requests: DataFrame) -> DataFrame:
     """Split sessions wherever an hour or more passes between the starts of two requests.
 
-    Ordinary sessions need one shuffle. For hot ones only their clock hours are put in order,
-    which is enough because no such pause fits inside a clock hour.
+    Ordinary sessions need one shuffle. Hot ones are aggregated before anything is put in order.
     """
-    rows = requests.where(f"{SESSION} is not null").select(
-        SESSION, "created_at", "completed_at", "currentsheet"
-    )
+
+    def summarise(per_sheet: DataFrame) -> DataFrame:
+        return merge_spans(per_sheet, [SESSION, "visit"], F.expr("count(currentsheet) as sheets"))
+
+    rows = requests.where(f"{SESSION} is not null")
     hot = find_hot_keys(rows, SESSION)
-    ordinary = rows.where(~hot.matches) if hot else rows
-    result = _summarise_visits(_number_visits(ordinary, "created_at", "created_at"))
     if not hot:
-        return result
-    crowded = rows.where(hot.matches).withColumn("hour", ticks("created_at", HOUR))
-    hours = crowded.groupBy(SESSION, "hour").agg(
-        F.expr("min(created_at) as first_at"), F.expr("max(created_at) as last_at")
-    )
-    numbered = _number_visits(hours, "first_at", "last_at").select(SESSION, "hour", "visit")
-    return result.unionByName(_summarise_visits(crowded.join(numbered, [SESSION, "hour"])))
+        return summarise(_visits_per_sheet(rows))
+    ordinary = summarise(_visits_per_sheet(rows.where(~hot.matches)))
+    return ordinary.unionByName(summarise(_hot_visits_per_sheet(rows.where(hot.matches))))

@@ -21,6 +21,7 @@ from viewmeter.operators.histograms import bucket_rows
 from viewmeter.session import concurrently
 from viewmeter.sources.landing import Replay
 from viewmeter.sources.repository import Repository
+from viewmeter.sources.schemas import DESCRIPTIVE_COLUMNS
 from viewmeter.sources.scratch import output_store
 from viewmeter.sources.store import Store
 from viewmeter.streaming import counters, events, requests
@@ -28,8 +29,6 @@ from viewmeter.streaming.exporter import start_exporter
 
 DELIVERIES = 3
 EVENTS, REQUESTS = "historical_events", "http_requests"
-# Wide request columns that no stream reads, and that a replay therefore need not copy.
-_UNREAD = ("http_referer", "http_user_agent", "http_request_uri", "user_ip", "worker")
 
 
 def _replay(
@@ -40,7 +39,7 @@ def _replay(
 
     def prepare(table: str) -> Replay:
         arrival = F.col("row_id") if table == "poll_rows" else ticks("stored_at", SECOND)
-        return Replay(tables[table].drop(*_UNREAD), table, arrival, DELIVERIES)
+        return Replay(tables[table].drop(*DESCRIPTIVE_COLUMNS), table, arrival, DELIVERIES)
 
     replays = concurrently(spark, *(partial(prepare, table) for table in streamed))
     root = output_store(spark).root

@@ -94,6 +94,9 @@ FACT_TABLES = ("historical_events", "http_requests")
 # Columns that a fact table may have as well, holding the date of one of its timestamps.
 DATE_COLUMNS = {"created_at": "day", "stored_at": "stored_day"}
 
+# Most of a request's bytes, though none of the seven metric families needs them.
+DESCRIPTIVE_COLUMNS = ("http_referer", "http_user_agent", "http_request_uri", "user_ip", "worker")
+
 
 class SourceError(RuntimeError):
     """An input is missing, unreachable or not what it should be."""
