@@ -143,23 +143,14 @@ def fanout(requests: DataFrame, users: DataFrame, sheets: DataFrame) -> DataFram
     )
 
 
-def exact_percentiles(requests: DataFrame, sheets: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Nearest-rank percentiles and the maximum of each label set's loads, in seconds.
-
-    No label set is sorted whole. Counts per quarter-second bin show which bin holds each rank;
-    only the distinct durations of those bins, at most 250,000 each, are then put in order.
-    """
-    timed = finished_view_requests(requests).selectExpr(
-        SHEET, "micros", f"micros - pmod(micros, {_BIN_MICROS}) as bin"
-    )
-    sheet_bins = (
+def _bins_holding_ranks(timed: DataFrame, sheets: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Per label set and ``percent``: the ``bin`` that holds it, and its ``rank`` in that bin."""
+    series = Window.partitionBy(*LABELS)
+    return (
         timed.groupBy(SHEET, "bin")
         .agg(F.expr("count(*) as size"), F.expr("max(micros) as longest"))
-        .join(sheets.drop("view_id"), SHEET)
-    )
-    series = Window.partitionBy(*LABELS)
-    wanted_bins = (
-        sheet_bins.groupBy(*LABELS, "bin")
+        .join(sheets, SHEET)
+        .groupBy(*LABELS, "bin")
         .agg(F.expr("sum(size) as size"), F.expr("max(longest) as longest"))
         .withColumns(
             {
@@ -172,6 +163,18 @@ def exact_percentiles(requests: DataFrame, sheets: DataFrame, percents: Sequence
         .selectExpr("*", "(percent * loads + 99) div 100 - below as rank")
         .where("rank between 1 and size")
     )
+
+
+def exact_percentiles(requests: DataFrame, sheets: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Nearest-rank percentiles and the maximum of each label set's loads, in seconds.
+
+    No label set is sorted whole. Counts per quarter-second bin show which bin holds each rank;
+    only the distinct durations of those bins, at most 250,000 each, are then put in order.
+    """
+    timed = finished_view_requests(requests).selectExpr(
+        SHEET, "micros", f"micros - pmod(micros, {_BIN_MICROS}) as bin"
+    )
+    wanted_bins = _bins_holding_ranks(timed, sheets, percents)
     target = (*LABELS, "percent", "rank", "loads", "longest")
     reached = F.sum("count").over(Window.partitionBy(*LABELS, "percent").orderBy("micros"))
     return (
