@@ -63,10 +63,11 @@ def with_findings(
     """Add to each row the fields of ``result(found)``.
 
     ``findings`` has at most one row per ``document``, which is matched with ``key`` or else with
-    :func:`document_key`. ``found`` is that row as a struct, or null if there is none.
+    :func:`document_key`. ``found`` is that row as a struct, or null if there is none. Findings grow
+    with the corpus and unpack to many times their stored size, so they are never broadcast.
     """
     own, found = unused_name(docs, "document"), unused_name(docs, "found")
-    joined = docs.withColumn(own, document_key() if key is None else key).join(
-        findings.select(F.struct("*").alias(found)), F.col(own) == F.col(found)["document"], "left"
-    )
+    packed = findings.select(F.struct("*").alias(found)).hint("merge")
+    keyed = docs.withColumn(own, document_key() if key is None else key)
+    joined = keyed.join(packed, F.col(own) == F.col(found)["document"], "left")
     return with_fields(joined, result(F.col(found))).drop(own, found)
