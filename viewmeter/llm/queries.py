@@ -3,14 +3,24 @@
 Every function takes ``(spark, folder)``, where the folder holds ``<table>.parquet``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewmeter.llm import jaccard_join
+from viewmeter.llm.capture_index import capture_histories
 from viewmeter.llm.decontamination import find_contamination
+from viewmeter.llm.documents import words_of
+from viewmeter.llm.language_id import fit_languages, identify_languages
 from viewmeter.llm.line_dedup import drop_common_lines
 from viewmeter.llm.mixing import cyclic_weights, plan_mix
+from viewmeter.llm.pii import find_personal_data, fit_span_model
+from viewmeter.llm.pii_rules import KINDS
+from viewmeter.llm.quality import judge_quality
+from viewmeter.llm.substring_dedup import remove_repeated_spans
 from viewmeter.llm.top_k import integer_vectors, top_k
+from viewmeter.llm.warc import read_warc, write_warc
 from viewmeter.llm.work import stored
+from viewmeter.sources.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -19,6 +29,42 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data; the counts and the digest are of the rules' spans."""
+    docs = read_table(spark, folder, "documents")
+    base = F.filter("spans", lambda span: span["by_rule"])
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return find_personal_data(docs, fit_span_model(docs)).select(
+        "doc_id",
+        *(counted(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(base)).cast("long").alias("n_added"),
+    )
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language, from a model that never saw the held-out third."""
+    docs = read_table(spark, folder, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    predicted = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps when runs of 13 words that an earlier one has are removed."""
+    cleaned = remove_repeated_spans(read_table(spark, folder, "documents"), k=13)
+    kept = F.array_join(words_of(F.col("kept_text")), " ")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken from each document for a mix of 150% of the corpus, in two epochs at most."""
     docs = read_table(spark, folder, "documents")
@@ -26,6 +72,23 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies as taken")
 
 
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page as read back from deduplicated archives, with its place in the merged index."""
+    archives = f"{scratch_folder(spark, 'warc')}/archives"
+    write_warc(read_table(spark, folder, "pages"), archives, min_revisit_bytes=100)
+    return capture_histories(read_warc(spark, archives)).select(
+        *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
+        *("url_key", "position", "capture", "captures"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates: those linked by 85% of their four-word shingles."""
+    docs = read_table(spark, folder, "documents")
+    grouped = jaccard_join.near_duplicate_groups(docs, words=4, similarity=0.85)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, in runs of ten words, and from which items."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -46,6 +109,18 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be well made and to be toxic, and whether to keep it.
+
+    Documents have no URL, so their source is the host and their language its path.
+    """
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    wanted = {"quality": True, "toxic": False}
+    return judge_quality(docs, labels, wanted, host=F.col("source"), path=F.col("lang")).select(
+        "doc_id", "keep", "quality_score", "quality_prior", "toxic_score", "toxic_prior"
+    )
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What each document keeps when lines found in ten or more documents are dropped."""
     cleaned = drop_common_lines(read_table(spark, folder, "documents"), min_documents=10)
