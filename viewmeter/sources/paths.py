@@ -28,6 +28,12 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
     def children(self) -> list[str]:
         """Sorted names in this folder, without the hidden ones that Spark's readers skip."""
         if not self.exists():
@@ -74,7 +80,7 @@ class SharedPath:
 
     def parquet_columns(self) -> list[str]:
         """Column names of a Parquet file or folder, from one footer and without a Spark job."""
-        if self._fs.getFileStatus(self._path).isDirectory():
+        if self.is_folder():
             for name in self.children():
                 if columns := (self / name).parquet_columns():
                     return columns + ([name.partition("=")[0]] if "=" in name else [])
