@@ -151,8 +151,10 @@ def write_warc(
         .text(folder, compression="none", lineSep="\0")
     )
     written = SharedPath(pages.sparkSession, folder)
-    for number, name in enumerate(written.children()):
-        (written / name).move_to(written / f"{number:08d}.warc.gz")
+    # Spark writes a file for the first partition even if it has no rows.
+    archives = filter(SharedPath.size, (written / name for name in written.children()))
+    for number, archive in enumerate(archives):
+        archive.move_to(written / f"{number:08d}.warc.gz")
 
 
 def _members(archive: memoryview) -> Iterator[tuple[int, int, bytes]]:
