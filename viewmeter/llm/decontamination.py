@@ -8,27 +8,24 @@ extended to the whole benchmark windows around it, and those are compared word f
 
 from collections.abc import Callable
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmeter.llm.documents import (
-    ascii_lower,
-    document_key,
-    let,
-    text_or_empty,
-    with_findings,
-    words_of,
-)
+from viewmeter.llm.documents import document_key, let, text_or_empty, with_findings
 from viewmeter.llm.work import stored
 
-# Digits, a to z, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 _ROW_OVERHEAD_BYTES = 100
 
 
 def _words() -> Column:
-    return words_of(ascii_lower(text_or_empty()), _WORD)
+    # One table lookup per character costs a fifth of what a pattern with several ranges does.
+    blanked = F.translate(
+        text_or_empty(), ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS)
+    )
+    return F.array_remove(F.split(blanked, " "), "")
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -58,18 +55,20 @@ def winnow(rows: DataFrame, gram: int, guarantee: int) -> DataFrame:
         starts = F.when(F.size(words) >= guarantee, F.sequence(F.lit(0), F.size(words) - gram))
         return F.transform(starts, lambda at: F.xxhash64(*(words[at + n] for n in range(gram))))
 
-    first = F.col("first")
+    first, least = F.col("first"), F.col("fingerprint")
     firsts = F.when(F.isnotnull("hashes"), F.sequence(F.lit(0), F.size("hashes") - width))
-    in_view = [F.col("hashes")[first + n] for n in range(width)]
-    least = reduce(F.least, in_view)
+    in_view = [F.get("hashes", first + n) for n in range(width)]
     place = F.coalesce(*(F.when(in_view[n] == least, n) for n in reversed(range(width))))
     # The choice changes when a minimum comes into view, or the chosen one has left it.
     changed = (first == 0) | (in_view[-1] == least) | (F.get("hashes", first - 1) < least)
+    # A filter would get its own copy of the minimum for each use, and make the generated code too
+    # long for the JVM to compile. Exploding none or one position computes it once.
+    position = F.explode(F.when(changed, F.array(first + place)))
     return (
         rows.withColumn("hashes", let(F.col("words"), hashes))
         .withColumn("first", F.explode(firsts))
-        .where(changed)
-        .select(*rows.columns, least.alias("fingerprint"), (first + place).alias("position"))
+        .withColumn("fingerprint", F.least(*in_view) if width > 1 else in_view[0])
+        .select(*rows.columns, "fingerprint", position.alias("position"))
     )
 
 
@@ -93,8 +92,9 @@ def _occurrences(
     origin = F.greatest(F.col("position") - (shortest - gram), F.lit(0))
     context = F.slice("words", origin + 1, shortest - gram + longest)
     phrase = F.slice("context", F.col("start") - origin + 1, F.col("placement.length"))
+    split = docs.select(document_key().alias("document"), _words().alias("words"))
     return (
-        winnow(docs.select(document_key().alias("document"), _words().alias("words")), gram, shortest)
+        winnow(split, gram, shortest)
         .select("document", "fingerprint", "position", context.alias("context"))
         .join(ship(placements), "fingerprint")
         .withColumn("placement", F.explode("placements"))
@@ -108,7 +108,6 @@ def _occurrences(
 
 def _verdict(found: Column) -> Column:
     return F.struct(
-        F.size(_words()).cast("long").alias("n_words"),
         F.coalesce(found["hit_words"], F.array()).alias("hit_words"),
         F.coalesce(found["item_ids"], F.array()).alias("item_ids"),
         found.isNotNull().alias("contaminated"),
@@ -158,4 +157,5 @@ def find_contamination(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
-    return with_findings(docs, stored(findings), _verdict)
+    counted = docs.withColumn("n_words", F.size(_words()).cast("long"))
+    return with_findings(counted, stored(findings), _verdict)
