@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, assert_rows, sql
 from tests.tables import NOW, ago, hit, repository, request
 from viewmeter import Repository
-from viewmeter.models.anomalies import slow_spells
+from viewmeter.models.anomalies import residuals, slow_spells
 from viewmeter.models.forecast import forecast_week, hourly_hits
 from viewmeter.models.segments import segment_users
 from viewmeter.models.slow_loads import SlowLoadModel, outcomes, sheet_sizes
@@ -162,3 +162,26 @@ def test_planted_slow_spells_are_found_and_blamed_correctly(spark):
     hours = [start + timedelta(hours=hour) for hour in (10, 13, 30, 32)]
     expected = [("worker", "node0", None, *hours[:2], 6.0), ("view", None, "Map", *hours[2:], 6.0)]
     assert_rows(found, expected)
+
+
+@pytest.mark.parametrize("rare_sheet", [lambda n: f"rare{n // 4}", lambda n: None])
+def test_a_slow_worker_is_found_on_rare_sheets_and_on_loads_without_one(spark, rare_sheet):
+    make, start, rows = random.Random(1), datetime(2024, 5, 1), []
+
+    def load(hour, worker, sheet, slowdown=1):
+        seconds = slowdown * math.exp(make.gauss(0, 0.4))
+        return request(start + timedelta(hours=hour), seconds, worker=worker, currentsheet=sheet)
+
+    while len(rows) < 4000:
+        hour, worker = make.uniform(0, 48), make.choice("abc")
+        if not (worker == "a" and 10 <= hour < 13):
+            rows.append(load(hour, worker, make.choice([None, "x", "y", "z"])))
+    rows += [load(make.uniform(10, 13), "a", rare_sheet(n), slowdown=50) for n in range(200)]
+    rows += [request(start, seconds, currentsheet="lonely") for seconds in (-1, 0, 1)]
+    tables = repository(spark, http_requests=[*rows, request(start, None)])
+    kept = residuals(tables.requests).where("abs(excess) < 99")
+    assert_rows(kept.select("id"), zip(range(1, len(rows) + 1)))
+
+    spells = slow_spells(tables.requests, labelled_sheets(tables.views, tables.workbooks))
+    expected = [("worker", "a", *(start + timedelta(hours=hour) for hour in (10, 13)), 200)]
+    assert_rows(spells.select("cause", "worker", "start_at", "end_at", "loads"), expected)

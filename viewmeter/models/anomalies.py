@@ -6,7 +6,7 @@ move. A spell is a run of clearly slower hours that, taken together, chance cann
 
 A slow worker drags down every view it serves, and a slow popular view every worker. So a worker's
 hour is rated with one vote per sheet, and a view's hour after taking off what slow workers
-explain.
+explain. A load without a sheet has a vote of its own, and no view to blame.
 """
 
 import math
@@ -25,6 +25,10 @@ from viewmeter.sources.scratch import materialize
 # The median absolute deviation of a normal distribution, in standard deviations.
 _MEDIAN_DEVIATION = 0.6745
 _LEAST_NOISE = 0.05
+# Durations of zero or less, which clocks produce, count as this long.
+_LEAST_MICROS = 1000
+# A load counts as at most this many standard deviations faster than usual, lest it hide a spell.
+_FASTEST = 3
 
 
 @dataclass(frozen=True)
@@ -39,7 +43,7 @@ class Sensitivity:
     votes: int = 5
     # A spell may go on through this many hours without loads.
     quiet_hours: int = 8
-    # Loads of a sheet and action before its usual level is trusted.
+    # Loads of a sheet and action at which its own level and its action's weigh the same.
     history: int = 5
 
 
@@ -47,41 +51,44 @@ def _median(values: str) -> str:
     return f"percentile_approx({values}, 0.5, 200)"
 
 
-def _take_off_level(loads: DataFrame, key: str, history: int = 1) -> DataFrame:
-    """Centre ``excess`` on its median for each ``key``; those with too few loads are left out."""
-    level = F.expr(f"{_median('excess')} as level")
-    return (
-        with_group_summary(loads, key, "id", level, F.expr("count(*) as seen"))
-        .where(f"seen >= {history}")
-        .withColumn("excess", F.expr("excess - level"))
-        .drop("level", "seen")
-    )
+def _with_level(loads: DataFrame, key: str) -> DataFrame:
+    """Add the median ``level`` of ``excess`` for each ``key``, and the loads ``seen`` for it."""
+    summary = F.expr(f"{_median('excess')} as level"), F.expr("count(*) as seen")
+    return with_group_summary(loads.drop("level", "seen"), key, "id", *summary)
 
 
-def _residuals(requests: DataFrame, history: int) -> DataFrame:
-    """Each load's ``log_seconds`` and their ``excess`` over what is usual for it.
+def residuals(requests: DataFrame, history: int = Sensitivity.history) -> DataFrame:
+    """Every finished view request with its ``log_seconds`` and two measures of how unusual it is.
 
-    Workers are levelled both before and after sheets, since each blurs the other's estimate.
+    ``own_excess`` compares it with the loads of its own sheet alone. ``excess`` trusts a sheet's
+    level by how many loads it rests on and leaves the rest to the action's, so that a slow worker
+    shows even on sheets that are seen only during its spell. Workers are levelled both before and
+    after sheets, since each blurs the other's estimate.
     """
-    loads = (
-        finished_view_requests(requests)
-        .where(f"micros > 0 and {SHEET} is not null")
-        .select(
+    loads = materialize(
+        finished_view_requests(requests).select(
             "id",
             SHEET,
+            "action",
             label("worker"),
             ticks("created_at", HOUR).alias("hour"),
-            F.expr(f"concat(action, ' ', {SHEET}) as task"),
-            F.expr(f"ln(micros / {SECOND}) as log_seconds"),
+            F.expr(f"ln(greatest(micros, {_LEAST_MICROS}) / {SECOND}) as log_seconds"),
         )
-        .withColumn("excess", F.col("log_seconds"))
     )
-    loads = _take_off_level(_take_off_level(loads, "worker"), "task", history)
-    return _take_off_level(materialize(loads.drop("task")), "worker")
+    loads = loads.selectExpr("*", "log_seconds as excess", "concat(action, ' ', worker) as setup")
+    loads = _with_level(loads, "setup").withColumn("excess", F.expr("excess - level"))
+    loads = _with_level(loads.withColumn("task", F.concat_ws(" ", "action", SHEET)), "task")
+    loads = loads.selectExpr(
+        *("id", SHEET, "worker", "hour", "log_seconds"),
+        f"excess - level * seen / (seen + {history}) as excess",
+        "excess - level as own_excess",
+    )
+    levelled = {name: F.expr(f"{name} - level") for name in ("excess", "own_excess")}
+    return _with_level(materialize(loads), "worker").withColumns(levelled).drop("level", "seen")
 
 
 def _totals() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("loads", "log_seconds", "excess")]
+    return [F.sum(name).alias(name) for name in ("loads", "log_seconds", "excess", "own_excess")]
 
 
 def _spell_hours(
@@ -133,11 +140,17 @@ def slow_spells(
 
     ``expected_seconds`` and ``observed_seconds`` are geometric means over the spell's loads.
     """
-    loads = _residuals(requests, sensitivity.history)
+    loads = residuals(requests, sensitivity.history)
     deviation, count = loads.selectExpr(_median("abs(excess)"), "count(*)").first()
     noise = max((deviation or 0) / _MEDIAN_DEVIATION, _LEAST_NOISE)
     least_score = math.sqrt(2 * math.log(max(count, 1) / sensitivity.false_alarm))
-    cells = loads.withColumn("loads", F.lit(1)).groupBy("worker", SHEET, "hour").agg(*_totals())
+    lift = F.expr(f"greatest({-_FASTEST * noise}d - own_excess, 0)")
+    lifted = {name: F.col(name) + lift for name in ("log_seconds", "excess", "own_excess")}
+    cells = (
+        loads.withColumns({**lifted, "loads": F.lit(1)})
+        .groupBy("worker", SHEET, "hour", F.expr(f"if({SHEET} is null, id, null) as voter"))
+        .agg(*_totals())
+    )
 
     worker_hours = cells.groupBy("worker", "hour").agg(
         *_totals(), F.expr("count(*) as votes"), F.expr(f"{_median('excess / loads')} as shift")
@@ -149,8 +162,9 @@ def slow_spells(
     )
 
     sheet_hours = (
-        cells.join(slow_workers.select("worker", "hour", "shift"), ["worker", "hour"], "left")
-        .withColumn("excess", F.expr("excess - loads * coalesce(shift, 0)"))
+        cells.where(f"{SHEET} is not null")
+        .join(slow_workers.select("worker", "hour", "shift"), ["worker", "hour"], "left")
+        .withColumn("excess", F.expr("own_excess - loads * coalesce(shift, 0)"))
         .groupBy(SHEET, "hour")
         .agg(*_totals())
         .selectExpr("*", "loads as votes", "excess / loads as shift")

@@ -100,7 +100,10 @@ class SlowLoadModel:
     @classmethod
     def fit(cls, history: DataFrame, sizes: DataFrame) -> SlowLoadModel:
         """Learn from :func:`outcomes`. Without both outcomes it predicts a smoothed base rate."""
-        history = history.selectExpr("*", f"ln(greatest(micros / {SECOND}, 0.01d)) as log_seconds")
+        narrow = ("id", "action", "created_at", *_LEVELS, "slow")
+        history = materialize(
+            history.selectExpr(*narrow, f"ln(greatest(micros / {SECOND}, 0.01d)) as log_seconds")
+        )
         sheets, workers = concurrently(
             history.sparkSession,
             lambda: materialize(_totals(history, SHEET).join(sizes, SHEET, "full")),
