@@ -5,7 +5,7 @@ shift them around daylight-saving changes. Nothing here does. Lengths of time ar
 microseconds, so comparisons with a bound are exact.
 """
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +32,11 @@ def moment(value: datetime | None) -> Column:
     return F.expr(moment_sql(value))
 
 
+def now() -> datetime:
+    """The wall clock in UTC."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def earlier(value: datetime | None, by: timedelta) -> datetime | None:
     """``value - by``; an unknown time stays unknown."""
     return value and value - by

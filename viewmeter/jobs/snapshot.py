@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from viewmeter.functions.clock import now
 from viewmeter.operators import families
 from viewmeter.operators.audience import last_seen
 from viewmeter.operators.content import labelled_sheets
@@ -57,9 +58,12 @@ def poll_samples(repository: Repository, as_of: datetime | None = None) -> DataF
     """The samples of all seven families, from two scans of the events and two of the requests.
 
     With ``as_of`` the poll sees the rows stored up to then. Without, it sees all rows and is dated
-    by the latest stored event.
+    by the latest stored event. A source without ``stored_at`` is seen whole and dated by the clock.
     """
-    visible = repository.opened().stored_between(None, as_of)
+    if repository.opened().records_arrivals:
+        visible = repository.stored_between(None, as_of)
+    else:
+        visible, as_of = repository, as_of or now()
     spark = visible.events.sparkSession
 
     def from_events() -> tuple[datetime | None, DataFrame]:
@@ -80,8 +84,13 @@ def take_snapshot(repository: Repository, store: Store, as_of: datetime | None =
         return commit.replace_partitions(SNAPSHOTS, samples, "as_of")
 
 
-def write_text(commit: Commit, samples: DataFrame, prefix: str = DEFAULT_PREFIX) -> None:
-    """Make built-in samples the store's text export; the old one stands until this is complete."""
+def write_text(
+    commit: Commit, samples: DataFrame, prefix: str = DEFAULT_PREFIX, more: DataFrame | None = None
+) -> None:
+    """Make built-in samples, followed by ``more`` lines, the store's text export.
+
+    The old export stands until this one is complete.
+    """
     lines = ordered_lines(
         samples.selectExpr("*", "metric as name"),
         sorted(families.SAMPLE_LABELS),
@@ -89,7 +98,7 @@ def write_text(commit: Commit, samples: DataFrame, prefix: str = DEFAULT_PREFIX)
         families.family_table(samples.sparkSession).withColumnRenamed("metric", "name"),
         prefix,
     )
-    commit.replace_text(TEXT, lines)
+    commit.replace_text(TEXT, lines if more is None else lines.union(more))
 
 
 def export_text(samples: DataFrame, store: Store, prefix: str = DEFAULT_PREFIX) -> None:

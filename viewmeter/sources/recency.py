@@ -10,15 +10,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from viewmeter.functions.clock import moment_sql
-from viewmeter.sources.schemas import DATE_COLUMNS
+from viewmeter.sources.schemas import DATE_COLUMNS, SourceError
+
+
+def _require(rows: DataFrame, column: str) -> None:
+    if column not in rows.columns:
+        raise SourceError(f"this job needs the column {column}, which the source lacks")
 
 
 def latest(rows: DataFrame, column: str = "stored_at") -> datetime | None:
     """The greatest value of a timestamp column, or ``None`` if there is none."""
+    _require(rows, column)
     return rows.selectExpr(f"max({column})").collect()[0][0]
 
 
 def _where(rows: DataFrame, column: str, comparison: str, time: datetime | None) -> DataFrame:
+    _require(rows, column)
     condition = f"{column} {comparison} {moment_sql(time)}"
     if DATE_COLUMNS[column] in rows.columns:
         condition += f" and {DATE_COLUMNS[column]} {comparison[0]}= date({moment_sql(time)})"

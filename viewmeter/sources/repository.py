@@ -14,31 +14,48 @@ from viewmeter.sources.recency import stored_between
 from viewmeter.sources.schemas import (
     DATE_COLUMNS,
     FACT_TABLES,
+    NATIVE_TABLES,
     SCHEMAS,
     SERVER_TABLES,
     SourceError,
-    ddl,
     require_columns,
 )
 from viewmeter.sources.store import Store
 
 
+def _locate(spark: SparkSession, folder: str, table: str) -> SharedPath:
+    for name in (table, NATIVE_TABLES.get(table, table)):
+        path = SharedPath(spark, f"{folder}/{name}.parquet")
+        if path.exists():
+            if name.startswith("_") and not path.is_folder():
+                raise SourceError(f"Spark skips files named like {path}; make it a folder of files")
+            return path
+    raise SourceError(f"table {table} is missing from {folder}")
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read ``<folder>/<table>.parquet`` with its declared schema, failing if it does not fit."""
-    path = SharedPath(spark, f"{folder}/{table}.parquet")
-    if not path.exists():
-        raise SourceError(f"table {table} is missing from {folder}")
+    path = _locate(spark, folder, table)
     found = path.parquet_columns()
-    require_columns(table, found)
-    dates = "".join(f", {name} date" for name in DATE_COLUMNS.values() if name in found)
-    return spark.read.schema(ddl(table) + dates).parquet(str(path))
+    names = require_columns(table, found)
+    dates = [name for name in DATE_COLUMNS.values() if name in found]
+    fields = [f"{name} {SCHEMAS[table][own]}" for own, name in names.items()]
+    schema = ", ".join([*fields, *(f"{name} date" for name in dates)])
+    return spark.read.schema(schema).parquet(str(path)).toDF(*names, *dates)
+
+
+def conformed(table: str, rows: DataFrame) -> DataFrame:
+    """A source's table with the declared names and types of its columns."""
+    names = require_columns(table, rows.columns).items()
+    return rows.selectExpr(*(f"cast({name} as {SCHEMAS[table][own]}) as {own}" for own, name in names))
 
 
 def _read_copy(store: Store, table: str) -> DataFrame:
     if table not in store:
         raise SourceError(f"table {table} is missing from {store.root}")
     rows = store.read(table)
-    return rows.select(*SCHEMAS[table], *sorted(set(DATE_COLUMNS.values()) & set(rows.columns)))
+    dates = sorted(set(DATE_COLUMNS.values()) & set(rows.columns))
+    return rows.select(*require_columns(table, rows.columns), *dates)
 
 
 class Repository:
@@ -73,6 +90,19 @@ class Repository:
             self[table]
         return self
 
+    def replacing(self, table: str, rows: DataFrame) -> Repository:
+        """This repository with other rows in one table."""
+        return Repository(lambda name: rows if name == table else self[name])
+
+    @property
+    def records_arrivals(self) -> bool:
+        """Whether events and requests have ``stored_at``, by which jobs tell what is new."""
+        return all("stored_at" in self[table].columns for table in FACT_TABLES)
+
+    def stored_after(self, table: str, after: datetime) -> DataFrame:
+        """The rows of a fact table that became visible after a time."""
+        return stored_between(self[table], after, None)
+
     def stored_between(self, after: datetime | None, until: datetime | None) -> Repository:
         """This repository with only the events and requests that became visible in a span."""
         return Repository(

@@ -91,6 +91,10 @@ SERVER_TABLES = tuple(name for name in SCHEMAS if name not in ("metric_specs", "
 # The large tables, which only ever gain rows.
 FACT_TABLES = ("historical_events", "http_requests")
 
+# What the server itself calls some tables and columns; a source may use either name.
+NATIVE_TABLES = {"site_users": "_users", "site_views": "_views", "site_workbooks": "_workbooks"}
+NATIVE_COLUMNS = {"sheet_index": "index"}
+
 # Columns that a fact table may have as well, holding the date of one of its timestamps.
 DATE_COLUMNS = {"created_at": "day", "stored_at": "stored_day"}
 
@@ -107,9 +111,14 @@ def ddl(table: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[table].items())
 
 
-def require_columns(table: str, found: list[str]) -> None:
-    """Fail unless a source has every declared column; Spark would read a missing one as null."""
+def require_columns(table: str, found: list[str]) -> dict[str, str]:
+    """Each declared column with its name in a source.
+
+    Only ``stored_at`` may be missing. Any other is an error, as Spark would read it as null.
+    """
     present = {column.lower() for column in found}
-    missing = [column for column in SCHEMAS[table] if column not in present]
-    if missing:
+    names = {own: own if own in present else NATIVE_COLUMNS.get(own) for own in SCHEMAS[table]}
+    names = {own: name for own, name in names.items() if name in present}
+    if missing := [own for own in SCHEMAS[table] if own not in (*names, "stored_at")]:
         raise SourceError(f"table {table} lacks the columns {', '.join(missing)}")
+    return names
