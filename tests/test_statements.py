@@ -1,5 +1,4 @@
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.compare import assert_rows
 from tests.tables import NOW, repository, request
@@ -47,9 +46,18 @@ def test_a_statement_that_does_not_fit_is_rejected(series, kind, statement, mess
         series(kind, statement)
 
 
-def test_a_statement_cannot_be_a_command(series):
-    with pytest.raises(AnalysisException):
-        series("gauge", "create temporary view sneaky as select 1")
+@pytest.mark.parametrize("ending", ["; -- it's a note", " /* ; */ ;;\n/* end */", " -- ;"])
+def test_a_statement_may_end_in_semicolons_and_comments(series, ending):
+    assert_rows(series("gauge", f"select '; --', 1{ending}", "text"), [(["; --"], 1.0)])
+
+
+@pytest.mark.parametrize(
+    "statement", ["create temporary view sneaky as select 1", "select 1; select 2", ""]
+)
+def test_a_statement_must_be_one_query(spark, series, statement):
+    with pytest.raises(StatementError, match="not a single query"):
+        series("gauge", statement)
+    assert not spark.catalog.listTables()
 
 
 def test_metric_names_must_differ(spark):

@@ -108,6 +108,24 @@ def test_names_from_the_data_cannot_break_a_line(spark, store):
     assert check_layout(exported_lines(store)) == ['_9_a_b{x_y="v"} 1']
 
 
+def test_names_that_would_be_printed_alike_are_told_apart(spark, store):
+    labels = ["le", "x:y", "x-y", "__name__"]
+    kinds = {"a-b": "gauge", "a.b": "gauge", "a_b": "gauge", "h": "histogram", "h_sum": "gauge"}
+    row = {"polled_at": NOW, "label_values": list("1234")}
+    tables = repository(
+        spark,
+        metric_specs=[spec(name, kind, labels) for name, kind in kinds.items()],
+        poll_rows=[row | {"metric": name, "reading": float(n)} for n, name in enumerate(kinds)],
+    )
+    export_polled(tables["poll_rows"], tables["metric_specs"], store)
+    samples = list(map(parse, check_layout(exported_lines(store))))
+    values = {name: value for name, _, value in samples}
+    assert len(values) == len(samples) == 7 and (values["a_b"], values["h_sum"]) == (2, 3)
+    for name, pairs, _ in samples:
+        assert len(dict(pairs)) == len(pairs) and "__name__" not in dict(pairs)
+        assert name != "h_bucket" or dict(pairs)["le"] == "+Inf"
+
+
 def test_an_export_that_fails_leaves_the_previous_one(spark, store):
     blanks = ", ".join(f"'' as {name}" for name in "suffix period project workbook view le".split())
     sample = spark.sql(f"select 'server_hits_total' as metric, {blanks}, 7d as value")

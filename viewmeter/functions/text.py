@@ -24,6 +24,23 @@ def safe_name(name: Column) -> Column:
     return F.regexp_replace(F.coalesce(name, F.lit("")), "^(?![a-zA-Z_:])|[^a-zA-Z0-9_:]", "_")
 
 
+def told_apart(name: Column, origin: Column) -> Column:
+    """A name that another has too, with an ending that follows from where it came from."""
+    return F.format_string("%s_%08x", name, F.hash(origin))
+
+
+def safe_label_names(names: Column, has_buckets: Column) -> Column:
+    """Label names from outside the library, made valid and different from each other and ``le``."""
+    safe = F.transform(names, lambda name: F.translate(safe_name(name), ":", "_"))
+
+    def printed(name: Column, place: Column) -> Column:
+        reserved = name.startswith("__") | (has_buckets & (name == "le"))
+        taken = reserved | (F.array_position(safe, name) <= place)
+        return F.when(taken, told_apart(F.regexp_replace(name, "^_+", "_"), place)).otherwise(name)
+
+    return F.transform(safe, printed)
+
+
 def label_pair(name: Column, value: Column) -> Column:
     """``name="value"`` with the value escaped."""
     return F.concat(name, F.lit('="'), _escape(value, _LABEL_ESCAPES), F.lit('"'))

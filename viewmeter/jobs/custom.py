@@ -1,7 +1,8 @@
 """Publishing site-defined metrics, whether they come as polled rows or as SQL statements."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +10,19 @@ from pyspark.sql import functions as F
 from viewmeter.jobs.snapshot import SAMPLES, TEXT
 from viewmeter.operators import custom
 from viewmeter.operators.exposition import ordered_lines
-from viewmeter.operators.statements import StatementMetric, statement_specs
+from viewmeter.operators.families import PRINTED_NAMES
+from viewmeter.operators.ordering import rows_after
+from viewmeter.operators.statements import StatementError, StatementMetric, statement_specs
 from viewmeter.session import concurrently
 from viewmeter.sources.repository import Repository
 from viewmeter.sources.store import Commit, Store
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
+HELD_SAMPLES = "statement_samples"
+
+# Up to so many last rows are picked by each task and merged; more are worth sorting them all.
+_FEW_ROWS = 20_000
 
 
 def sort_out_rows(poll_rows: DataFrame, specs: DataFrame, store: Store) -> DataFrame:
@@ -31,10 +38,16 @@ def sort_out_rows(poll_rows: DataFrame, specs: DataFrame, store: Store) -> DataF
     return accepted.unionByName(quarantined)
 
 
+def _printed(
+    commit: Commit, table: str, samples: DataFrame, printable: DataFrame, prefix: str
+) -> tuple[DataFrame, DataFrame]:
+    """Store samples with their lines; return them, and the whole text in order."""
+    written = commit.replace(table, custom.with_lines(samples, printable, prefix))
+    return written, ordered_lines(written, ["label_values"], F.col("line"), printable, prefix)
+
+
 def _publish(commit: Commit, samples: DataFrame, specs: DataFrame, prefix: str) -> DataFrame:
-    written = commit.replace(SAMPLES, custom.with_lines(samples, specs, prefix))
-    described = custom.printable_specs(specs)
-    lines = ordered_lines(written, ["label_values"], F.col("line"), described, prefix)
+    written, lines = _printed(commit, SAMPLES, samples, custom.printable_specs(specs), prefix)
     commit.replace_text(TEXT, lines)
     return written
 
@@ -64,3 +77,54 @@ def export_statements(
     samples = (metric.samples(store.spark, repository) for metric in metrics)
     with store.commit() as commit:
         return _publish(commit, reduce(DataFrame.unionByName, samples), specs, prefix)
+
+
+def _new_observations(commit: Commit, source: Repository, metric: StatementMetric) -> DataFrame:
+    """The samples of the rows beyond as many as the statement gave last time; at first, none."""
+    spark, mark = commit.store.spark, f"rows of {metric.name}"
+    # Written first, so that a live source cannot change between the count and the choice.
+    table = f"statement_rows_{crc32(metric.name.encode()):08x}"
+    rows = commit.replace(table, metric.rows(spark, source))
+    order, count = rows.columns[: len(metric.row_order)], rows.count()
+    offset, commit.marks[mark] = commit.store.marks.get(mark, count), count
+    if count - offset <= _FEW_ROWS:
+        new = rows.orderBy(*map(F.desc, order)).limit(max(count - offset, 0))
+    else:
+        new = rows_after(rows, order, offset)
+    observed = custom.bucketed(new.where("reading is not null"), metric.spec(spark))
+    return custom.histogram_samples(observed)
+
+
+def poll_statements(
+    commit: Commit, source: Repository, metrics: Sequence[StatementMetric], prefix: str = ""
+) -> DataFrame:
+    """Run the statements for one poll, update ``HELD_SAMPLES``, and return their lines of text.
+
+    A gauge takes its new reading. A counter adds what its reading rose by, or all of it after a
+    fall. A histogram observes the rows beyond its offset. Series that are absent keep their values.
+    """
+    spark, key = commit.store.spark, [*custom.SERIES, "suffix", "bucket"]
+    printable = custom.printable_specs(statement_specs(spark, metrics), taken=PRINTED_NAMES)
+
+    def read(metric: StatementMetric) -> DataFrame:
+        if metric.kind != "histogram":
+            samples = metric.samples(spark, source)
+        elif metric.row_order:
+            samples = _new_observations(commit, source, metric)
+        else:
+            raise StatementError(f"{metric.name}: a polled histogram needs a row_order")
+        return samples.selectExpr(*key, f"'{metric.kind}' as rule", "value as reading")
+
+    readings = concurrently(spark, *(partial(read, metric) for metric in metrics))
+    readings = reduce(DataFrame.unionByName, readings)
+    held = readings.selectExpr("*", "reading as value").where("false")
+    if HELD_SAMPLES in commit.store:
+        held = commit.store.read(HELD_SAMPLES)
+    value = """case when rule = 'gauge' or held is null then reading
+                    when reading is null then held
+                    when rule = 'counter' and reading >= previous then held + (reading - previous)
+                    else held + reading end as value"""
+    samples = readings.join(
+        held.selectExpr(*key, "value as held", "reading as previous"), key, "full"
+    ).selectExpr(*key, value, "coalesce(reading, previous) as reading")
+    return _printed(commit, HELD_SAMPLES, samples, printable, prefix)[1]

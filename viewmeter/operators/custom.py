@@ -4,12 +4,21 @@ A series is a metric with its list of label values. The list itself is the key,
 that contain a separator cannot run into each other.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmeter.functions.text import label_pair, number_text, safe_name
+from viewmeter.functions.text import (
+    label_pair,
+    number_text,
+    safe_label_names,
+    safe_name,
+    told_apart,
+)
 from viewmeter.operators.counters import counter_totals, hourly_stretches
 from viewmeter.operators.exposition import sample_line
+from viewmeter.operators.families import HISTOGRAM_SUFFIXES
 from viewmeter.operators.gauges import newest
 
 SERIES = ("metric", "label_values")
@@ -138,19 +147,32 @@ def polled_samples(poll_rows: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
-def printable_specs(specs: DataFrame) -> DataFrame:
-    """The definitions with a ``name`` and ``label_names`` that are safe to write as text."""
-    return specs.withColumns(
-        {"name": safe_name(F.col("metric")), "label_names": F.transform("label_names", safe_name)}
+def printable_specs(specs: DataFrame, taken: Sequence[str] = ()) -> DataFrame:
+    """The definitions with a ``name`` and ``label_names`` that are safe to write as text.
+
+    Metrics whose samples would be printed under one name, or under a name that is ``taken``, are
+    told apart by an ending. One of them keeps its name, by preference one that was valid as given.
+    """
+    name, histogram = safe_name(F.col("metric")), F.col("kind") == "histogram"
+    suffixes = F.when(histogram, F.lit(list(HISTOGRAM_SUFFIXES))).otherwise(F.lit([""]))
+    claimed = F.concat(name, "suffix")
+    rivals = Window.partitionBy(claimed).orderBy(name != F.col("metric"), "metric")
+    yields = (F.row_number().over(rivals) > 1) | claimed.isin(list(taken))
+    return (
+        specs.withColumn("suffix", F.explode(suffixes))
+        .withColumn("yields", yields)
+        .groupBy(*specs.columns)
+        .agg(F.when(F.max("yields"), told_apart(name, F.col("metric"))).otherwise(name).alias("name"))
+        .withColumn("label_names", safe_label_names(F.col("label_names"), histogram))
     )
 
 
-def with_lines(samples: DataFrame, specs: DataFrame, prefix: str = "") -> DataFrame:
-    """Add each sample's printable ``name``, its bound ``le`` and its ``line`` of text."""
+def with_lines(samples: DataFrame, printable: DataFrame, prefix: str = "") -> DataFrame:
+    """Add each sample's ``name`` from :func:`printable_specs`, its bound ``le`` and its ``line``."""
     bound = F.expr("coalesce(get(bounds, bucket - 1), double('inf'))")
     line = sample_line(F.zip_with("label_names", "label_values", label_pair), prefix)
     return (
-        samples.join(printable_specs(specs).withColumn("bounds", F.expr(_FINITE_BOUNDS)), "metric")
+        samples.join(printable.withColumn("bounds", F.expr(_FINITE_BOUNDS)), "metric")
         .withColumn("le", F.when(F.col("bucket") > 0, number_text(bound)).otherwise(""))
         .select(*samples.columns, "name", "le", line.alias("line"))
     )

@@ -20,6 +20,8 @@ from viewmeter.operators.histograms import cumulative_columns
 from viewmeter.operators.sessions import SESSION
 
 KINDS = ("counter", "gauge", "histogram")
+# A histogram takes up its own name and those of its three kinds of samples.
+HISTOGRAM_SUFFIXES = ("", "_bucket", "_sum", "_count")
 
 # Every label that a built-in family may have; it is '' in the families that lack it.
 SAMPLE_LABELS = ("period", *LABELS)
@@ -70,6 +72,11 @@ FAMILIES = (
     VIEW_USERS,
     RESPONSE_TIME,
 )
+PRINTED_NAMES = tuple(
+    family.name + suffix
+    for family in FAMILIES
+    for suffix in (HISTOGRAM_SUFFIXES if family.buckets else ("",))
+)
 
 
 def union(*tallies: DataFrame) -> DataFrame:

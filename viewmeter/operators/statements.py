@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -14,11 +15,24 @@ from viewmeter.operators.families import KINDS
 from viewmeter.sources.repository import Repository
 from viewmeter.sources.schemas import SCHEMAS
 
+# Comments and quoted text, in which a semicolon ends nothing, or else one visible character.
+_TOKEN = re.compile(
+    r"""(?P<comment>--[^\n]*|/\*.*?\*/)|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|\S""", re.DOTALL
+)
+
 
 class StatementError(ValueError):
     """A statement cannot serve as the metric it is meant to be."""
 
 
+def _without_ending(statement: str) -> str:
+    """A statement up to its closing semicolons and the comments around them."""
+    code = [token for token in _TOKEN.finditer(statement) if not token["comment"]]
+    while code and code[-1][0] == ";":
+        statement = statement[: code.pop().start()]
+    return statement
+
+
 def run_statement(spark: SparkSession, repository: Repository, statement: str) -> DataFrame:
     """The result of a Spark SQL query in which the repository's tables have their own names.
 
@@ -26,16 +40,23 @@ def run_statement(spark: SparkSession, repository: Repository, statement: str) -
     """
     words = set(re.findall(r"\w+", statement.lower()))
     tables = {name: repository[name] for name in SCHEMAS if name in words}
-    query = f"select * from (\n{statement.strip().rstrip(';')}\n)"
-    if not tables:
-        return spark.sql(query)
-    bindings = ", ".join(f"{name} as (select * from {{{name}}})" for name in tables)
-    return spark.sql(f"with {bindings} " + query.replace("{", "{{").replace("}", "}}"), **tables)
+    query = f"select * from (\n{_without_ending(statement)}\n)"
+    if tables:
+        bindings = ", ".join(f"{name} as (select * from {{{name}}})" for name in tables)
+        query = f"with {bindings} " + query.replace("{", "{{").replace("}", "}}")
+    try:
+        return spark.sql(query, **tables)
+    except ParseException as error:
+        raise StatementError(f"not a single query: {error.getMessage()}") from error
 
 
 @dataclass(frozen=True)
 class StatementMetric:
-    """A metric defined by a query. The names of the query's columns do not matter."""
+    """A metric defined by a query. The names of the query's columns do not matter.
+
+    The exception is ``row_order``: further columns, neither labels nor value, by whose ascending
+    order a polled histogram tells new rows from those it has observed.
+    """
 
     name: str
     kind: str
@@ -43,14 +64,18 @@ class StatementMetric:
     label_names: tuple[str, ...] = ()
     help_text: str = ""
     bucket_bounds: tuple[float, ...] = ()
+    row_order: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.kind not in KINDS:
             raise StatementError(f"{self.name}: kind must be one of {', '.join(KINDS)}")
 
-    def _rows(self, spark: SparkSession, repository: Repository) -> DataFrame:
+    def rows(self, spark: SparkSession, repository: Repository) -> DataFrame:
+        """Each result row as ``metric``, ``label_values`` and ``reading``, after its order."""
         result = run_statement(spark, repository, self.statement)
-        fields = result.schema.fields
+        if missing := [name for name in self.row_order if name not in result.columns]:
+            raise StatementError(f"{self.name}: the statement lacks {', '.join(missing)}")
+        fields = [field for field in result.schema if field.name not in self.row_order]
         if len(fields) != len(self.label_names) + 1:
             raise StatementError(
                 f"{self.name}: expected {len(self.label_names)} label columns and a value,"
@@ -62,7 +87,10 @@ class StatementMetric:
             )
         columns = [f"label_{position}" for position in range(len(self.label_names))]
         values = ", ".join(f"coalesce(string({column}), '')" for column in columns)
-        return result.toDF(*columns, "reading").select(
+        order = {name: f"order_{position}" for position, name in enumerate(self.row_order)}
+        others = iter([*columns, "reading"])
+        return result.toDF(*(order.get(name) or next(others) for name in result.columns)).select(
+            *order.values(),
             F.lit(self.name).alias("metric"),
             F.expr(f"cast(array({values}) as array<string>) as label_values"),
             F.expr("double(reading) as reading"),
@@ -70,7 +98,7 @@ class StatementMetric:
 
     def readings(self, spark: SparkSession, repository: Repository) -> DataFrame:
         """``metric``, ``label_values`` and ``reading`` of each result row that has a value."""
-        return self._rows(spark, repository).where("reading is not null")
+        return self.rows(spark, repository).where("reading is not null")
 
     def series(self, spark: SparkSession, repository: Repository) -> DataFrame:
         """One ``value`` per series: rows that share one add up, or for gauges give the greatest."""
@@ -110,7 +138,7 @@ class StatementMetric:
     def size(self, spark: SparkSession, repository: Repository) -> DataFrame:
         """The statement's ``result_rows``, how many have a value, and the ``series`` they form."""
         return (
-            self._rows(spark, repository)
+            self.rows(spark, repository)
             .groupBy("label_values")
             .agg(F.expr("count(*) as result_rows"), F.expr("count(reading) as readings"))
             .select(
