@@ -67,6 +67,39 @@ def test_loads_add_each_row_once_and_serve_as_a_source(spark, store, tmp_path):
     assert ">= 2024-05-02)]" in plan.partition("PartitionFilters")[2].partition("Pushed")[0]
 
 
+def test_a_load_that_runs_ahead_of_its_source_skips_nothing(spark, store):
+    events = []
+    for stored_at in (ago(hours=2), ago(hours=2), ago(hours=1)):
+        events.append(hit(stored_at))
+        copies.load_increment(repository(spark, historical_events=events), store, until=NOW)
+    assert_rows(store.read("historical_events").select("id", "load"), [(1, 1), (2, 2), (3, 3)])
+
+
+def test_many_small_loads_leave_few_folders_per_day(spark, store, settings):
+    settings({"spark.viewmeter.store.fanIn": "2"})
+    events, folders = [], []
+    for minute in range(9):
+        events += [hit(ago(days=days), stored_at=ago(minutes=-minute)) for days in (0, 1)]
+        source = repository(spark, historical_events=events, http_requests=[request(NOW)])
+        copies.load_increment(source, store)
+        folders.append(len(store.folders("historical_events")) / 2)
+    assert folders == [1, 2, 2, 3, 2, 3, 3, 4, 2]
+    copy = Repository.from_store(store)
+    assert_rows(copy.events.drop("day", "stored_day"), source.events.collect())
+    assert copy.requests.count() == 1
+
+
+def test_fingerprints_total_nulls_text_and_times(spark):
+    tables = repository(spark, http_requests=[request(NOW, None, "é", stored_at=ago(days=-1))])
+    chosen = "source_table in ('http_requests', 'hist_views', 'historical_events')"
+    expected = [
+        ("http_requests", 1, 6, 16, ago(days=-1)),
+        ("hist_views", 1, 0, 3, None),
+        ("historical_events", 0, 0, 0, None),
+    ]
+    assert_rows(copies.fingerprints(tables).where(chosen), expected)
+
+
 # The passwords below are made up for these tests.
 @pytest.mark.parametrize(
     "name, text",

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from viewmeter.sources.paths import SharedPath
 
 Mark = datetime | int | None
 
+_ROWS_PER_SORTED_GROUP = 4096
+
 
 @dataclass(frozen=True)
 class MergeTable:
@@ -29,10 +32,19 @@ class MergeTable:
 
     An update writes only its own rows, and reading folds the parts. To keep them few, every eight
     parts of about equal age (``spark.viewmeter.store.fanIn``) are folded into one for good.
+
+    Parts have a folder for each value of the column ``partition_by``. With a ``slot``, which is a
+    SQL expression, they are sorted by it in small row groups, so that a reader can skip most.
     """
 
     name: str
     fold: Callable[[DataFrame], DataFrame] = lambda parts: parts
+    slot: str | None = None
+    partition_by: str | None = None
+
+
+def _described(table: str | MergeTable) -> MergeTable:
+    return MergeTable(table) if isinstance(table, str) else table
 
 
 def _parts_to_fold(merges: int, fan_in: int) -> int:
@@ -69,7 +81,7 @@ class Store:
         return SharedPath(spark, f"{root}/commits").exists()
 
     def __contains__(self, table: str | MergeTable) -> bool:
-        return getattr(table, "name", table) in self._tables
+        return _described(table).name in self._tables
 
     def has_reached(self, mark: str, value: Mark) -> bool:
         """Whether the work up to ``value`` is committed already, so that a rerun can skip it."""
@@ -82,29 +94,31 @@ class Store:
     def _parts(self, table: str) -> list[str]:
         return self._tables[table]["parts"] if table in self else []
 
-    def _read(self, table: str | MergeTable, tables: dict[str, dict]) -> DataFrame:
-        name = getattr(table, "name", table)
+    def _read(
+        self, table: str | MergeTable, tables: dict[str, dict], slots: str | None = None
+    ) -> DataFrame:
+        name = _described(table).name
         if name not in tables:
             raise KeyError(f"{self.root} holds no table {name}")
         entry = tables[name]
         reader = self.spark.read.schema(entry["schema"]).option("basePath", f"{self.root}/{name}")
         rows = reader.parquet(*(f"{self.root}/{part}" for part in entry["parts"]))
-        rows = rows.selectExpr(*entry["columns"])
-        in_pieces = isinstance(table, MergeTable) and len(entry["parts"]) > 1
-        return table.fold(rows) if in_pieces else rows
+        rows = (rows.where(slots) if slots else rows).selectExpr(*entry["columns"])
+        return _described(table).fold(rows) if len(entry["parts"]) > 1 else rows
+
+    def read(self, table: str | MergeTable, slots: str | None = None) -> DataFrame:
+        """The rows of a table. A :class:`MergeTable` comes folded; its name gives its parts.
 
-    def read(self, table: str | MergeTable) -> DataFrame:
-        """The rows of a table. A :class:`MergeTable` comes folded; its name gives its parts."""
-        return self._read(table, self._tables)
+        ``slots`` is a condition on the column ``slot`` of a table that is sorted by one.
+        """
+        return self._read(table, self._tables, slots)
 
     def folders(self, table: str) -> list[str]:
         """Where the files of a table are, for readers other than this class."""
         return [f"{self.root}/{part}" for part in self._parts(table)]
 
     def _used_writes(self) -> set[str]:
-        return {
-            "/".join(part.split("/")[:2]) for table in self._tables for part in self._parts(table)
-        }
+        return {_write_of(part) for table in self._tables for part in self._parts(table)}
 
     def unused_folders(self) -> list[str]:
         """Folders that the latest commit does not use, for an operator to delete between runs."""
@@ -144,7 +158,7 @@ class Store:
 
 
 class Commit:
-    """Pending changes to a :class:`Store`, at most one per table.
+    """Pending changes to a :class:`Store`.
 
     Until the commit is published the store still shows the state before it. Each write returns
     the rows it wrote, read back, so that later steps need not compute them again.
@@ -152,12 +166,13 @@ class Commit:
 
     def __init__(self, store: Store, marks: dict[str, Mark]):
         self.store = store
+        self.version = store.version + 1
         self.marks = marks
         self.tables: dict[str, dict] = {}
 
-    def read(self, table: str | MergeTable) -> DataFrame:
+    def read(self, table: str | MergeTable, slots: str | None = None) -> DataFrame:
         """The rows that a table will hold once this commit is published."""
-        return self.store._read(table, self.store._tables | self.tables)
+        return self.store._read(table, self.store._tables | self.tables, slots)
 
     def advance(self, mark: str, value: Mark) -> Mark:
         """Move a mark forward to ``value``, never back, and return where it stands."""
@@ -165,17 +180,17 @@ class Commit:
         self.marks[mark] = max(known, default=None)
         return self.marks[mark]
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str | MergeTable, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(table, rows, keep=[])
+        return self._write(_described(table), rows, keep=[])
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table."""
-        return self._write(table, rows, self.store._parts(table), partition_by)
+        return self.merge(MergeTable(table), rows)
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> DataFrame:
         """Replace those partitions for which ``rows`` has data, and keep the others."""
-        written = self._write(table, rows, [], partition_by)
+        written = self.replace(MergeTable(table, partition_by=partition_by), rows)
         parts = self.tables[table]["parts"]
         fresh = {_partition(part) for part in parts}
         parts.extend(part for part in self.store._parts(table) if _partition(part) not in fresh)
@@ -183,15 +198,19 @@ class Commit:
 
     def merge(self, table: MergeTable, rows: DataFrame) -> DataFrame:
         """Merge ``rows``, which hold each key once, into the table."""
-        entry = self.store._tables.get(table.name, {"parts": []})
+        entry = (self.store._tables | self.tables).get(table.name, {"parts": []})
         parts, merges = entry["parts"], entry.get("merges", 0)
         fan_in = max(2, int(self.store.spark.conf.get("spark.viewmeter.store.fanIn", "8")))
-        if (due := _parts_to_fold(merges, fan_in)) > 1:
-            folded = self.store._read(table, {table.name: entry | {"parts": parts[-due:]}})
-            self._write(table.name, folded, keep=parts[:-due])
+        if (due := _parts_to_fold(merges, fan_in)) > 1 and not entry.get("folded"):
+            writes = list(dict.fromkeys(map(_write_of, parts)))[-due:]
+            older = [part for part in parts if _write_of(part) not in writes]
+            folded = self.store._read(table, {table.name: entry | {"parts": parts[len(older) :]}})
+            self._write(table, folded, keep=older)
             parts = self.tables[table.name]["parts"]
-        written = self._write(table.name, rows, keep=parts)
-        self.tables[table.name]["merges"] = merges + 1
+        written = self._write(table, rows, keep=parts)
+        # No rows give a partitioned table no part, and then there is no more to fold than before.
+        grown = len(self.tables[table.name]["parts"]) > len(parts)
+        self.tables[table.name] |= {"merges": merges + grown, "folded": not grown}
         return written
 
     def replace_text(self, table: str, lines: DataFrame) -> None:
@@ -200,20 +219,35 @@ class Commit:
         lines.write.text(f"{self.store.root}/{folder}", lineSep="\n")
         self.tables[table] = {"parts": [folder]}
 
-    def _write(
-        self, table: str, rows: DataFrame, keep: list[str], partition_by: str | None = None
-    ) -> DataFrame:
-        store = self.store
-        folder = store._new_folder(table)
-        rows.write.parquet(f"{store.root}/{folder}", partitionBy=partition_by)
+    def _write(self, table: MergeTable, rows: DataFrame, keep: list[str]) -> DataFrame:
+        store, columns, options = self.store, rows.columns, {}
+        if table.slot:
+            rows = rows.selectExpr("*", f"{table.slot} as slot")
+            rows = rows.hint("rebalance", "slot").sortWithinPartitions("slot")
+            options = {"parquet.block.row.count.limit": _ROWS_PER_SORTED_GROUP}
+        folder = store._new_folder(table.name)
+        writer = rows.write.options(**options)
+        writer.parquet(f"{store.root}/{folder}", partitionBy=table.partition_by)
         parts = [folder]
-        if partition_by:
+        if table.partition_by:
             parts = [f"{folder}/{name}" for name in store._path(folder).children()]
         schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-        entry = {"schema": schema, "columns": rows.columns}
-        self.tables[table] = entry | {"parts": keep + parts}
-        return store._read(table, {table: entry | {"parts": [folder]}})
+        entry = {"schema": schema, "columns": columns}
+        self.tables[table.name] = entry | {"parts": keep + parts}
+        return store._read(table, {table.name: entry | {"parts": [folder]}})
+
+
+def _write_of(part: str) -> str:
+    return "/".join(part.split("/")[:2])
 
 
 def _partition(part: str) -> str:
     return part.rpartition("/")[2]
+
+
+def published_files(root: str | Path, table: str) -> list[Path]:
+    """A table's files in order, by plain file reading, for a store on a mounted file system."""
+    latest = max(Path(root, "commits").glob("[0-9]*.json"), default=None)
+    tables = json.loads(latest.read_text())["tables"] if latest else {}
+    parts = tables.get(table, {}).get("parts", [])
+    return [file for part in parts for file in sorted(Path(root, part).glob("[!._]*"))]
