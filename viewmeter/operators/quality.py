@@ -1,5 +1,6 @@
 """Faults in the repository that blank labels, drop observations or inflate metrics."""
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import reduce
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewmeter.functions.clock import micros_between
 from viewmeter.operators.hits import ACTOR, id_column
+from viewmeter.operators.sieve import sieve
 from viewmeter.sources.repository import Repository
 
 
@@ -38,8 +40,20 @@ def _look_up(groups: DataFrame, column: str, targets: DataFrame, rule: str) -> D
     return groups.join(found, column, "left").withColumn(rule, unknown).drop("found")
 
 
-def _repeats(table: str, rows: DataFrame) -> DataFrame:
-    return _report(table, _grouped(rows, *rows.drop("id").columns), repeated="size - 1")
+def count_repeats(
+    table: str, rows: DataFrame, row_hash: Callable[..., Column] = F.xxhash64
+) -> DataFrame:
+    """The rows that equal another in all but their id, the first of each not counted.
+
+    Only hashes are shuffled for all rows. Whole rows are compared where a hash repeats, so the
+    count is exact whichever rows share one.
+    """
+    columns = rows.drop("id").columns
+    hashed = row_hash(*columns)
+    hashes = _grouped(rows.select(hashed.alias("hash")), "hash")
+    suspects = _grouped(sieve(rows, hashed, hashes.where("size > 1").select("hash")), *columns)
+    repeats = suspects.selectExpr("0L as size", "size - 1 as repeated")
+    return _report(table, repeats.union(rows.selectExpr("count(*)", "0L")), repeated="repeated")
 
 
 def _event_faults(repository: Repository) -> list[DataFrame]:
@@ -50,7 +64,7 @@ def _event_faults(repository: Repository) -> list[DataFrame]:
     for label, named in names.items():
         groups = _look_up(groups, id_column(label), named.select("id"), f"unknown_{label}")
     rules = ["no_actor", "late", *(f"unknown_{label}" for label in names)]
-    return [_report(table, groups, **{rule: rule for rule in rules}), _repeats(table, events)]
+    return [_report(table, groups, **{rule: rule for rule in rules}), count_repeats(table, events)]
 
 
 def _request_faults(repository: Repository) -> list[DataFrame]:
@@ -67,7 +81,7 @@ def _request_faults(repository: Repository) -> list[DataFrame]:
     return [
         _report(table, users, unknown_user="unknown", **{rule: rule for rule in conditions}),
         _report(table, sheets, unknown_sheet="unknown"),
-        _repeats(table, requests),
+        count_repeats(table, requests),
     ]
 
 
