@@ -56,7 +56,7 @@ JOBS = {
     "STREAM_COUNTER_TOTALS": (
         ["poll_rows"],
         lambda tables: (counters.start_counter_totals, tables["metric_specs"]),
-        lambda store: store.read(counters.COUNTERS),
+        counters.current_counters,
     ),
     "METRICS_STREAM_RUN": (
         [EVENTS, REQUESTS],

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from viewmeter.functions.clock import HOUR, SECOND, tick_start, ticks
 
+END_OF_TIME = 1 << 62
+
 
 def compare_counts(
     previous: DataFrame, current: DataFrame, keys: Sequence[str], value: str
@@ -81,6 +83,33 @@ def counter_totals(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def standings(stretches: DataFrame, keys: Sequence[str], openings: DataFrame | None) -> DataFrame:
+    """Where each counter stands when each ``hour`` of its stretches begins, and at ``END_OF_TIME``.
+
+    A standing has the ``peaks`` and ``resets`` so far and the ``last_reading``. ``openings`` are
+    the standings before the first of the stretches, for the series that have a past.
+    """
+    ends = stretches.select(*keys).distinct().withColumn("hour", F.lit(END_OF_TIME))
+    steps = stretches.unionByName(ends, allowMissingColumns=True)
+    if openings is not None:
+        past = openings.selectExpr(*keys, "-1L as hour", "peaks", "resets", "last_reading")
+        steps = steps.unionByName(past, allowMissingColumns=True)
+    in_order = Window.partitionBy(*keys).orderBy("hour")
+    earlier_hours = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    sums = {"peaks": "sum(peaks + if(fell, before, 0))", "resets": "sum(resets + if(fell, 1, 0))"}
+    return (
+        _chained(steps, keys)
+        .select(
+            *keys,
+            "hour",
+            *(F.zeroifnull(F.expr(sums[name]).over(earlier_hours)).alias(name) for name in sums),
+            F.col("before").alias("last_reading"),
+            F.lag("last_polled_at").over(in_order).alias("last_polled_at"),
+        )
+        .where("hour >= 0")
+    )
+
+
 def counter_steps(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``previous`` (null at first), ``is_reset``, ``delta`` and ``total`` to each reading."""
     in_order = Window.partitionBy(*keys).orderBy("hour")

@@ -93,7 +93,7 @@ def stream_counter_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Site-defined counters, kept from polled counts that come repeated and out of order."""
     tables = Repository.from_folder(spark, folder)
     store = _replay(tables, ["poll_rows"], counters.start_counter_totals, tables["metric_specs"])
-    return store.read(counters.COUNTERS)
+    return counters.current_counters(store)
 
 
 def metrics_stream_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Site-defined counters kept current from polled rows that come repeated and out of order.
 
-A late reading can reveal a reset between two that were counted already, so readings are kept, by
-hour. Each hour of a series is also kept condensed to one stretch. A batch recomputes only the hours
-that it touches, and totals follow from the stretches.
+A late reading can reveal a reset between two that were counted already, so readings are kept, and
+so is where each series stood when each of its hours began. A batch recomputes only the series that
+it touches, and each only from its earliest touched hour.
 """
 
 from pyspark.sql import DataFrame
@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewmeter.functions.clock import HOUR, ticks
-from viewmeter.operators.counters import counter_totals, hourly_stretches
+from viewmeter.operators.counters import END_OF_TIME, hourly_stretches, standings
 from viewmeter.operators.custom import SERIES, one_reading_per_poll, usable_rows
+from viewmeter.operators.gauges import newest
 from viewmeter.settings import DEFAULT_INTERVAL_SECONDS
-from viewmeter.sources.store import Commit, Store
+from viewmeter.sources.store import Commit, MergeTable, Store
 from viewmeter.streaming.sink import start
 
-COUNTERS = "counters"
-_READINGS = "readings"
-_STRETCHES = "stretches"
+COUNTERS = MergeTable("counters", lambda parts: newest(parts, SERIES, ["version"]))
+READINGS = MergeTable("readings", DataFrame.distinct, slot="hour")
+STANDINGS = MergeTable(
+    "standings", lambda parts: newest(parts, [*SERIES, "hour"], ["version"]), slot="hour"
+)
 
 
 def start_counter_totals(
@@ -27,17 +30,32 @@ def start_counter_totals(
     store: Store,
     interval_seconds: float | None = DEFAULT_INTERVAL_SECONDS,
 ) -> StreamingQuery:
-    """Keep ``COUNTERS`` current: each series' total, resets and latest reading."""
-    hour = ticks("polled_at", HOUR)
+    """Keep :func:`current_counters` current."""
 
     def update(commit: Commit, batch: DataFrame) -> None:
-        rows = usable_rows(batch, specs, "counter")
-        if _READINGS in store:
-            touched = F.col("hour").isin(batch.agg(F.collect_set(hour)).first()[0])
-            rows = rows.unionByName(store.read(_READINGS).where(touched).drop("hour"))
-        readings = one_reading_per_poll(rows).withColumn("hour", hour)
-        readings = commit.replace_partitions(_READINGS, readings, "hour")
-        commit.replace_partitions(_STRETCHES, hourly_stretches(readings, SERIES), "hour")
-        commit.replace(COUNTERS, counter_totals(commit.read(_STRETCHES), SERIES))
+        polled = one_reading_per_poll(usable_rows(batch, specs, "counter"))
+        readings = commit.merge(READINGS, polled.withColumn("hour", ticks("polled_at", HOUR)))
+        openings = None
+        if STANDINGS in store:
+            touched = readings.groupBy(*SERIES).agg(F.expr("min(hour) as since"))
+            recent = f"slot >= {touched.agg(F.min('since')).first()[0] or END_OF_TIME}"
+
+            def reopened(table: MergeTable) -> DataFrame:
+                rows = commit.read(table.name, recent).join(touched, list(SERIES))
+                return rows.where("hour >= since").drop("since")
+
+            readings = one_reading_per_poll(reopened(READINGS))
+            earliest_last = reopened(STANDINGS).withColumn("hour", -F.col("hour"))
+            openings = newest(earliest_last, SERIES, ["hour", "version"])
+        changed = standings(hourly_stretches(readings, SERIES), SERIES, openings)
+        written = commit.merge(STANDINGS, changed.withColumn("version", F.lit(commit.version)))
+        commit.merge(COUNTERS, written.where(F.col("hour") == END_OF_TIME).drop("hour"))
 
     return start(poll_rows, store, update, interval_seconds)
+
+
+def current_counters(store: Store) -> DataFrame:
+    """Each series' total, resets and latest reading."""
+    return store.read(COUNTERS).selectExpr(
+        *SERIES, "peaks + last_reading as total", "resets", "last_reading", "last_polled_at"
+    )
