@@ -1,5 +1,7 @@
 """One-off polls and the polling exporter."""
 
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -90,3 +92,13 @@ def test_polls_are_five_seconds_apart_by_default(store, monkeypatch):
     monkeypatch.setattr(Exporter, "poll", lambda _, at: steps.append(at))
     Exporter(lambda: None, store).run(times=[ago(hours=1), NOW])
     assert steps == [ago(hours=1), 5, NOW]
+
+
+def test_rows_that_tie_with_the_mark_or_come_just_behind_it_count_once(spark, store):
+    mark, events = ago(minutes=10), []
+    for poll, stored_at in enumerate([mark, mark, mark - timedelta(minutes=1), mark + TICK]):
+        events.append(hit(stored_at))
+        tables = repository(spark, historical_events=events)
+        exporter = Exporter(lambda tables=tables: tables, Store(spark, store.root))
+        exporter.poll(ago(minutes=5 - poll))
+        assert values(exporter.samples())["server_hits_total"] == len(events)

@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Iterator
-from datetime import datetime, timedelta, timezone
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from datetime import datetime, timedelta
 from functools import partial
 from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmeter.functions.clock import moment
+from viewmeter.functions.clock import moment, now, period_starts
 from viewmeter.jobs import ledger
-from viewmeter.jobs.snapshot import SAMPLES
+from viewmeter.jobs.arrivals import DEFAULT_OVERLAP, Arrivals
+from viewmeter.jobs.audience import update_user_gauges
+from viewmeter.jobs.custom import poll_statements
+from viewmeter.jobs.keyed import KeyedTable
+from viewmeter.jobs.snapshot import SAMPLES, TEXT, write_text
 from viewmeter.operators import families
 from viewmeter.operators.content import labelled_sheets
 from viewmeter.operators.hits import activity
 from viewmeter.operators.loads import label_tallies, observed_tallies
 from viewmeter.operators.sessions import SESSION, duration_tallies
+from viewmeter.operators.statements import StatementMetric
 from viewmeter.session import concurrently
 from viewmeter.settings import DEFAULT_INTERVAL_SECONDS
 from viewmeter.sources.recency import latest, stored_between
@@ -27,31 +33,16 @@ from viewmeter.sources.schemas import DESCRIPTIVE_COLUMNS, FACT_TABLES
 from viewmeter.sources.store import Commit, MergeTable, Store
 
 # Sessions that were closed once and then opened again; their duration is not observed again.
-_REOPENED = MergeTable("reopened_sessions", DataFrame.distinct)
+_REOPENED = KeyedTable("reopened_sessions", DataFrame.distinct, key=SESSION)
 _POLLS = MergeTable("polls")
 
 log = logging.getLogger(__name__)
 
 
 def wall_clock(lag: timedelta = timedelta(0)) -> Iterator[datetime]:
-    """Poll times without end. ``lag`` waits for rows that become visible out of order."""
+    """Poll times without end, ``lag`` behind the clock."""
     while True:
-        yield datetime.now(timezone.utc).replace(tzinfo=None) - lag
-
-
-def _unseen_rows(commit: Commit, source: Repository, table: str, at: datetime) -> DataFrame:
-    """A table's rows past its mark and stored up to ``at``.
-
-    Unless that is all history, they are copied, so that the poll reads its source just once. The
-    mark moves to the last of them rather than to ``at``, so nothing is skipped if the source runs
-    behind the clock.
-    """
-    mark = commit.store.marks.get(table)
-    rows = stored_between(source[table], mark, at).drop(*DESCRIPTIVE_COLUMNS)
-    if mark is not None:
-        rows = commit.replace(f"new_{table}", rows)
-    until = commit.advance(table, latest(rows))
-    return stored_between(rows, None, until) if until else rows.where("false")
+        yield now() - lag
 
 
 class RunLog:
@@ -81,37 +72,21 @@ class RunLog:
             )
             .withColumn("added", F.when(families.family_kind() != "gauge", F.col("added")))
         )
-        poll = F.lit(self.store.version + 1).alias("poll")
         with self.store.commit(polled_at=polled_at) as commit:
+            poll = F.lit(commit.version).alias("poll")
             commit.merge(_POLLS, summary.select(poll, moment(polled_at).alias("polled_at"), "*"))
 
 
-class Exporter:
-    """Polls a repository. Each poll reads only the rows stored since the one before.
+class PollLoop(ABC):
+    """Polls a repository into a store.
 
-    Counters gain the new rows, so a purge of the source cannot lower them. Gauges are overwritten
-    and keep the series that a poll does not mention. Histograms start empty at the first poll,
-    which is their baseline, and never revise an observation.
-
-    A poll's state, samples and mark are one commit. A poll that fails therefore changes nothing,
-    one that is repeated is skipped, and a new exporter on the same store carries on.
+    A poll's state, samples and marks are one commit. A poll that fails therefore changes nothing,
+    one that is repeated is skipped, and a new loop on the same store carries on.
     """
 
-    def __init__(
-        self,
-        open_repository: Callable[[], Repository],
-        state: Store,
-        run_log: RunLog | None = None,
-        text_prefix: str | None = None,
-    ):
+    def __init__(self, open_repository: Callable[[], Repository], state: Store):
         self.open_repository = open_repository
         self.state = state
-        self.run_log = run_log
-        self.text_prefix = text_prefix
-
-    def samples(self) -> DataFrame:
-        """The samples published by the latest poll."""
-        return self.state.read(SAMPLES)
 
     def run(
         self,
@@ -125,48 +100,141 @@ class Exporter:
             self.poll(at)
 
     def poll(self, at: datetime) -> None:
-        """Take in the rows stored up to ``at`` and publish all samples."""
+        """Bring the state up to the time ``at`` and publish all samples."""
         if not self.state.has_reached("polled_at", at):
-            self._take_in(self.open_repository().opened(), at)
+            with self.state.commit(polled_at=at) as commit:
+                self._update(commit, self.open_repository(), at)
             log.info("published the poll of %s", at)
-        if self.run_log:
-            self.run_log.record(self.state)
 
-    def _take_in(self, source: Repository, at: datetime) -> None:
-        with self.state.commit(polled_at=at) as commit:
-            takers = (partial(_unseen_rows, commit, source, table, at) for table in FACT_TABLES)
-            unseen = dict(zip(FACT_TABLES, concurrently(self.state.spark, *takers)))
-            new = Repository(lambda table: unseen.get(table, source[table]))
-            concurrently(
-                self.state.spark,
-                lambda: ledger.update_gauges(commit, new.events, new.names(), at, keep_stale=True),
-                lambda: self._update_totals(commit, new),
-            )
-            ledger.publish(commit, self.text_prefix)
+    @abstractmethod
+    def _update(self, commit: Commit, source: Repository, at: datetime) -> None:
+        """Write all that one poll changes."""
 
-    def _update_totals(self, commit: Commit, new: Repository) -> None:
-        sessions = ledger.track_sessions(commit, new.requests, new.users)
-        additions = [
-            families.hit_tallies(activity(new.events, new.names())),
-            families.session_request_tallies(sessions, "requests - old_requests"),
-        ]
-        is_baseline = "polled_at" not in self.state.marks
-        if not is_baseline:
-            additions += self._observations(new, sessions)
-        reopened = sessions.where("old_closed and not closed").select(SESSION)
-        concurrently(
-            self.state.spark,
-            lambda: ledger.update_totals(commit, *additions),
-            lambda: commit.merge(_REOPENED, reopened),
-        )
 
-    def _observations(self, new: Repository, sessions: DataFrame) -> list[DataFrame]:
-        """Tallies of the new view loads, and of the sessions that closed for the first time."""
-        loads = observed_tallies(new.requests, sessions)
-        sheets = labelled_sheets(new.views, new.workbooks)
-        closing = sessions.where(f"{SESSION} is not null and closed and not old_closed")
-        first_time = closing.join(self.state.read(_REOPENED.name), SESSION, "left_anti")
+class StatementExporter(PollLoop):
+    """Keeps only metrics defined by SQL statements; see ``poll_statements`` for their rules."""
+
+    def __init__(
+        self,
+        open_repository: Callable[[], Repository],
+        state: Store,
+        statements: Sequence[StatementMetric],
+        text_prefix: str = "",
+    ):
+        super().__init__(open_repository, state)
+        self.statements = statements
+        self.text_prefix = text_prefix
+
+    def _update(self, commit: Commit, source: Repository, at: datetime) -> None:
+        lines = poll_statements(commit, source, self.statements, self.text_prefix)
+        commit.replace_text(TEXT, lines)
+
+
+class Exporter(PollLoop):
+    """Keeps the seven families, and any ``statements`` beside them, in one export.
+
+    The families are updated from the rows stored since the last poll, which may come up to
+    ``overlap`` out of order. Counters gain the new rows, so a purge of the source cannot lower
+    them. Gauges keep the series that have no hit in their current period. Histograms start empty
+    at the first poll, which is their baseline, and never revise an observation.
+    """
+
+    RECOUNTS = False
+
+    def __init__(
+        self,
+        open_repository: Callable[[], Repository],
+        state: Store,
+        run_log: RunLog | None = None,
+        text_prefix: str | None = None,
+        statements: Sequence[StatementMetric] = (),
+        overlap: timedelta = DEFAULT_OVERLAP,
+    ):
+        if state.marks.get("recounts", self.RECOUNTS) != self.RECOUNTS:
+            raise ValueError(f"{state.root} holds the state of the other way of polling")
+        super().__init__(open_repository, state)
+        self.run_log = run_log
+        self.text_prefix = text_prefix
+        self.statements = statements
+        self.overlap = overlap
+        self._first_version = state.version + 1
+
+    def samples(self) -> DataFrame:
+        """The samples of the seven families that the latest poll published."""
+        return self.state.read(SAMPLES)
+
+    def poll(self, at: datetime) -> None:
+        super().poll(at)
+        if self.run_log:
+            self.run_log.record(self.state)
+
+    @property
+    def _is_baseline(self) -> bool:
+        return "polled_at" not in self.state.marks
+
+    def _update(self, commit: Commit, source: Repository, at: datetime) -> None:
+        commit.marks["recounts"] = self.RECOUNTS
+        if changed := self._take_in(commit, source.opened(), at):
+            samples = ledger.publish(commit)
+        else:
+            samples = commit.replace(SAMPLES, self.samples().withColumn("as_of", moment(at)))
+        more = None
+        if self.statements:
+            more = poll_statements(commit, source, self.statements, self.text_prefix or "")
+        # Text carries no time, so it still holds unless a restart may have changed the settings.
+        outdated = changed or self.statements or commit.version == self._first_version
+        if self.text_prefix is not None and outdated:
+            write_text(commit, samples, self.text_prefix, more)
+
+    def _arrived(self, commit: Commit, source: Repository, table: str, at: datetime) -> DataFrame | None:
+        """A table's new rows, if any. All that may still change are copied, to read them just once."""
+        arrivals = Arrivals(self.state, table, self.overlap)
+        rows = arrivals.unseen(source, at).drop(*DESCRIPTIVE_COLUMNS)
+        history = rows.where("false")
+        if not arrivals.started and (newest := latest(rows)):
+            settled = arrivals.settled_by(newest)
+            history, rows = stored_between(rows, None, settled), stored_between(rows, settled, None)
+        copied = commit.replace(f"new_{table}", rows)
+        if not arrivals.record(commit, copied):
+            return None
+        return copied if arrivals.started else history.union(copied)
+
+    def _take_in(self, commit: Commit, source: Repository, at: datetime) -> bool:
+        """Update the held series, and tell whether any of them may have changed."""
+        spark, names = self.state.spark, source.names()
+        takers = (partial(self._arrived, commit, source, table, at) for table in FACT_TABLES)
+        events, requests = concurrently(spark, *takers)
+        rolled_over = period_starts(at) != period_starts(self.state.marks.get("as_of"))
+        commit.advance("as_of", at)
+
+        def update_gauges() -> None:
+            if events is not None or rolled_over:
+                hits = source.events.limit(0) if events is None else events
+                update_user_gauges(commit, hits, names, at)
+
+        def update_totals() -> None:
+            additions = [] if events is None else [families.hit_tallies(activity(events, names))]
+            if requests is not None:
+                additions += self._from_requests(commit, source, requests)
+            if additions or self._is_baseline:
+                ledger.add_totals(commit, *additions)
+
+        concurrently(spark, update_gauges, update_totals)
+        return rolled_over or events is not None or requests is not None
+
+    def _from_requests(self, commit: Commit, source: Repository, new: DataFrame) -> list[DataFrame]:
+        """Tallies of requests, of view loads, and of sessions that closed for the first time."""
+        sessions = ledger.track_sessions(commit, new, source.users)
+        counted = families.session_request_tallies(sessions, "requests - old_requests")
+        if self._is_baseline:
+            return [counted]
+        closing = sessions.where("closed and not old_closed")
+        if _REOPENED in self.state:
+            closing = closing.join(_REOPENED.parts_of(self.state, closing), SESSION, "left_anti")
+        commit.merge(_REOPENED, sessions.where("old_closed and not closed").select(SESSION))
+        sheets = labelled_sheets(source.views, source.workbooks)
         return [
-            families.RESPONSE_TIME.tallies(label_tallies(loads, sheets)),
-            families.SESSION_DURATION.tallies(duration_tallies(first_time)),
+            counted,
+            families.RESPONSE_TIME.tallies(label_tallies(observed_tallies(new, sessions), sheets)),
+            families.SESSION_DURATION.tallies(duration_tallies(closing)),
         ]

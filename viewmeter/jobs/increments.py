@@ -1,22 +1,23 @@
 """Single tables kept current from run to run, each from only what is new since the last one."""
 
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmeter.functions.buckets import RESPONSE_BUCKETS
-from viewmeter.functions.clock import horizon, moment
+from viewmeter.functions.clock import earlier, horizon, moment
 from viewmeter.functions.labels import LABELS
+from viewmeter.jobs.keyed import KeyedTable
 from viewmeter.operators.audience import daily_user_history, last_seen, latest_sightings
 from viewmeter.operators.content import labelled_sheets
 from viewmeter.operators.counters import compare_counts
 from viewmeter.operators.custom import gauge_values, newest_gauge_values
 from viewmeter.operators.gauges import mark_stale, newest
 from viewmeter.operators.histograms import cumulate
-from viewmeter.operators.hits import Names
-from viewmeter.operators.loads import label_tallies, observed_tallies
+from viewmeter.operators.hits import ACTOR, Names
+from viewmeter.operators.loads import finished_view_requests, label_tallies, observed_tallies
 from viewmeter.operators.sessions import (
     SESSION,
     compare_spans,
@@ -24,16 +25,19 @@ from viewmeter.operators.sessions import (
     session_spans,
     shared_sessions,
 )
+from viewmeter.operators.sieve import sieve
 from viewmeter.session import concurrently
 from viewmeter.sources.recency import created_since, latest, stored_between
 from viewmeter.sources.repository import Repository
+from viewmeter.sources.schemas import DESCRIPTIVE_COLUMNS
+from viewmeter.sources.scratch import materialize
 from viewmeter.sources.store import Commit, MergeTable, Store
 
 COUNTS = "counts"
 DELTAS = "deltas"
 INCREMENTS = "increments"
 USER_HISTORY = "user_history"
-LAST_SEEN = MergeTable("last_seen", lambda parts: latest_sightings(parts, LABELS))
+LAST_SEEN = KeyedTable("last_seen", lambda parts: latest_sightings(parts, LABELS), key=ACTOR)
 CUSTOM_GAUGES = MergeTable("custom_gauges", newest_gauge_values)
 SESSIONS = MergeTable(
     "sessions", lambda parts: merge_spans(parts, [SESSION], F.expr("max(poll) as poll"))
@@ -74,20 +78,17 @@ def upsert_gauges(store: Store, poll_rows: DataFrame, specs: DataFrame) -> DataF
 def merge_last_seen(
     commit: Commit, events: DataFrame, names: Names, as_of: datetime | None
 ) -> DataFrame:
-    """Merge events into the last-seen table, and return the whole table.
+    """Merge events into the last-seen table, and return their sightings.
 
     The table is rewritten only when a new week or month lets it forget rows.
     """
     old_as_of = commit.store.marks.get("as_of")
     as_of = commit.advance("as_of", as_of)
-    fresh = last_seen(events, names, as_of)
     if LAST_SEEN in commit.store and horizon(as_of) != horizon(old_as_of):
         stored = commit.store.read(LAST_SEEN.name)
         needed = stored.where(F.col("last_seen") >= moment(horizon(as_of)))
-        commit.replace(LAST_SEEN.name, LAST_SEEN.fold(needed.unionByName(fresh)))
-    else:
-        commit.merge(LAST_SEEN, fresh)
-    return commit.read(LAST_SEEN)
+        commit.replace(LAST_SEEN, LAST_SEEN.fold(needed))
+    return commit.merge(LAST_SEEN, last_seen(events, names, as_of))
 
 
 def backfill_user_history(
@@ -130,20 +131,29 @@ def merge_sessions(store: Store, requests: DataFrame, until: datetime | None = N
 
 
 def observe_completed(
-    store: Store, repository: Repository, mark: datetime | None = None
+    store: Store,
+    repository: Repository,
+    mark: datetime | None = None,
+    first_span: timedelta | None = None,
 ) -> DataFrame:
     """Append and return the response histograms of the loads completed after a mark.
 
-    The mark is ``mark``, else the one that the last run stored; without either, all loads count.
+    The mark is ``mark``, else the one that the last run stored, else ``first_span`` before the
+    latest completion; without any, all loads count. Older requests are shuffled only if they belong
+    to a session with a new load.
     """
     requests = repository.requests
-    mark = mark or store.marks.get("completed_until")
     sheets = labelled_sheets(repository.views, repository.workbooks)
     with store.commit() as commit:
         until = commit.advance("completed_until", latest(requests, "completed_at"))
-        recent = requests.where(F.col("completed_at") <= moment(until))
+        mark = mark or store.marks.get("completed_until")
+        if mark is None and first_span is not None:
+            mark = earlier(until, first_span)
+        recent = finished_view_requests(requests).where(F.col("completed_at") <= moment(until))
         if mark is not None:
             recent = recent.where(F.col("completed_at") > moment(mark))
+            recent, session = materialize(recent.drop(*DESCRIPTIVE_COLUMNS)), F.xxhash64(SESSION)
+            requests = sieve(requests, session, recent.select(session))
         observed = observed_tallies(recent, shared_sessions(requests, repository.users))
         histograms = cumulate(label_tallies(observed, sheets), LABELS, RESPONSE_BUCKETS)
         return commit.append(INCREMENTS, histograms.withColumn("completed_until", moment(until)))

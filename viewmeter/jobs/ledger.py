@@ -1,93 +1,102 @@
-"""What the polling and the streaming exporter share: updating all families from new rows alone."""
+"""What the exporters share: updating all families from new rows alone.
 
-from datetime import datetime
+An update reads the state of only the sessions that it touches, and stores only the series that it
+changes. Publishing alone goes over all series, since every one of them is to be written out.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmeter.jobs.increments import merge_last_seen
-from viewmeter.jobs.snapshot import SAMPLES, write_text
+from viewmeter.functions.clock import moment
+from viewmeter.jobs.audience import USER_GAUGES, current_only
+from viewmeter.jobs.keyed import KeyedTable
+from viewmeter.jobs.snapshot import SAMPLES
 from viewmeter.operators import families
-from viewmeter.operators.hits import Names
-from viewmeter.operators.sessions import SESSION, compare_spans, member_spans, merge_spans
-from viewmeter.operators.skew import lookup
+from viewmeter.operators.sessions import (
+    SESSION,
+    compare_spans,
+    is_closed,
+    member_spans,
+    merge_spans,
+)
 from viewmeter.sources.recency import latest
 from viewmeter.sources.store import Commit, MergeTable, Store
 
-TOTALS = "totals"
-GAUGES = "gauges"
-_CHANGES = "session_changes"
-_MEMBERS = MergeTable(
+TOTALS = MergeTable(
+    "totals",
+    lambda parts: parts.groupBy(*families.SERIES, "bucket").agg(
+        *map(F.expr, ("sum(count) as count", "sum(micros) as micros", "max(version) as version"))
+    ),
+)
+MEMBERS = KeyedTable(
     "session_members",
     lambda parts: merge_spans(parts, [SESSION, "user_id"], F.expr("max(known) as known")),
+    key=SESSION,
 )
+_CHANGES = "session_changes"
+
+
+def _still_waiting(commit: Commit, touched: DataFrame) -> DataFrame:
+    """The sessions that were open and got no request, so that only the clock can close them."""
+    unchanged = {f"old_{name}": F.col(name) for name in ("start_at", "end_at", "requests", "users")}
+    closed = is_closed("end_at", moment(commit.marks["clock"]))
+    return (
+        commit.store.read(_CHANGES)
+        .where("end_at is not null and not closed")
+        .join(touched, SESSION, "left_anti")
+        .withColumns({**unchanged, "closed": closed, "old_closed": F.lit(False)})
+    )
 
 
 def track_sessions(commit: Commit, requests: DataFrame, users: DataFrame) -> DataFrame:
     """Merge new requests into the session state; return before and after of affected sessions.
 
-    A session is affected if it gained a request, or was still open and so may have closed. Only
-    those are regrouped. Besides the columns of ``compare_spans`` they have ``users`` and
-    ``old_users``.
+    A session is affected if it gained a request, or was still open and so may have closed. Besides
+    the columns of ``compare_spans`` they have ``users`` and ``old_users``.
     """
     store = commit.store
-    fresh = commit.merge(_MEMBERS, member_spans(requests, users))
-    old_clock = store.marks.get("clock")
+    # Requests outside sessions only move the clock, so one row can stand for them all.
+    in_session = F.when(F.isnotnull(SESSION), F.col("user_id"))
+    fresh = commit.merge(MEMBERS, member_spans(requests.withColumn("user_id", in_session), users))
     clock = commit.advance("clock", latest(fresh, "end_at"))
-    spans = fresh.withColumn("old", F.lit(False))
-    if _MEMBERS in store:
-        waiting = store.read(_CHANGES).where("end_at is not null and not closed")
-        affected = fresh.select(SESSION).union(waiting.select(SESSION)).distinct()
-        stored = lookup(store.read(_MEMBERS.name), affected, SESSION, "user_id", "left_semi")
-        spans = spans.unionByName(stored.withColumn("old", F.lit(True)))
+    touched = fresh.where(f"{SESSION} is not null")
+    spans = touched.withColumn("old", F.lit(False))
+    if MEMBERS in store:
+        spans = spans.unionByName(MEMBERS.parts_of(store, touched).withColumn("old", F.lit(True)))
     changes = compare_spans(
         spans,
-        old_clock,
+        store.marks.get("clock"),
         clock,
         F.expr("count(distinct if(known, user_id, null)) as users"),
         F.expr("count(distinct if(known and old, user_id, null)) as old_users"),
     )
+    if _CHANGES in store:
+        changes = changes.unionByName(_still_waiting(commit, touched))
     return commit.replace(_CHANGES, changes)
 
 
-def update_gauges(
-    commit: Commit, events: DataFrame, names: Names, as_of: datetime | None, keep_stale: bool
-) -> None:
-    """Merge new events into the last-seen state and overwrite both user gauges from it.
+def add_totals(commit: Commit, *additions: DataFrame) -> None:
+    """Add tallies to the held counters and histograms."""
+    rows = families.union(families.zero_tallies(commit.store.spark), *additions)
+    commit.merge(TOTALS, TOTALS.fold(rows.withColumn("version", F.lit(commit.version))))
 
-    With ``keep_stale``, a series that has no hit in its current period keeps its last value.
-    """
-    seen = merge_last_seen(commit, events, names, as_of)
-    gauges = families.user_tallies(seen, commit.marks["as_of"])
-    if keep_stale and GAUGES in commit.store:
-        held = commit.store.read(GAUGES).withColumnRenamed("count", "held")
-        gauges = (
-            gauges.join(held, [name for name in gauges.columns if name != "count"], "full")
-            .withColumn("count", F.coalesce("count", "held"))
-            .drop("held")
-        )
-    commit.replace(GAUGES, gauges)
-
-
-def update_totals(commit: Commit, *additions: DataFrame) -> None:
-    """Add tallies to the held counters and histograms; ``added`` keeps what this update brought."""
-    store = commit.store
-    rows = families.union(families.zero_tallies(store.spark), *additions)
-    rows = rows.withColumn("added", F.col("count"))
-    if TOTALS in store:
-        rows = rows.unionByName(store.read(TOTALS).withColumn("added", F.lit(0)))
-    sums = (F.expr(f"sum({name}) as {name}") for name in ("count", "micros", "added"))
-    commit.replace(TOTALS, rows.groupBy(*families.SERIES, "bucket").agg(*sums))
 
+def held_tallies(state: Store | Commit, keep_stale: bool = True) -> DataFrame:
+    """The tallies of all seven families, with what the latest update ``added`` to a total.
 
-def held_tallies(state: Store | Commit) -> DataFrame:
-    """The tallies of all seven families; ``added`` is null for gauges."""
-    return state.read(TOTALS).unionByName(state.read(GAUGES), allowMissingColumns=True)
+    With ``keep_stale``, a gauge series that has no hit in its current period keeps its last value.
+    """
+    added = F.when(F.col("version") == state.version, F.col("count"))
+    gauges = state.read(USER_GAUGES)
+    if not keep_stale:
+        gauges = current_only(gauges, state.marks["as_of"])
+    return state.read(TOTALS.name).withColumn("added", added).unionByName(
+        gauges.selectExpr("* except (since)", "0 as bucket", "0d as micros"),
+        allowMissingColumns=True,
+    )
 
 
-def publish(commit: Commit, text_prefix: str | None) -> None:
-    """Write all samples as a table, and also as text if there is a ``text_prefix``."""
-    samples = families.to_samples(held_tallies(commit), commit.marks["as_of"])
-    written = commit.replace(SAMPLES, samples)
-    if text_prefix is not None:
-        write_text(commit, written, text_prefix)
+def publish(commit: Commit, keep_stale: bool = True) -> DataFrame:
+    """Write and return the samples of all that is held."""
+    tallies = held_tallies(commit, keep_stale)
+    return commit.replace(SAMPLES, families.to_samples(tallies, commit.marks["as_of"]))

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewmeter.functions.clock import HOUR, tick_start, ticks
 from viewmeter.functions.labels import LABELS
-from viewmeter.jobs.increments import merge_last_seen
-from viewmeter.operators.audience import period_users
+from viewmeter.jobs.audience import USER_GAUGES, current_only, update_user_gauges
+from viewmeter.operators import families
 from viewmeter.operators.hits import ACTOR, Names, activity, add_activity
 from viewmeter.operators.quality import is_late
 from viewmeter.session import concurrently
@@ -58,11 +58,15 @@ def start_view_users(
     """Keep ``VIEW_USERS`` current for the periods of the latest stored event.
 
     The state is when each user last saw each view, and reaches back a month and a few days at most.
+    A batch consults only that of its own users.
     """
 
     def update(commit: Commit, batch: DataFrame) -> None:
-        seen = merge_last_seen(commit, batch, names, latest(batch))
-        commit.replace(VIEW_USERS, period_users(seen, LABELS, commit.marks["as_of"]))
+        update_user_gauges(commit, batch, names, latest(batch))
+        gauges = current_only(commit.read(USER_GAUGES), commit.marks["as_of"])
+        of_views = gauges.where(F.col("metric") == families.VIEW_USERS.name)
+        columns = ("period", *LABELS, "since as period_start", "count as users")
+        commit.replace(VIEW_USERS, of_views.selectExpr(*columns))
 
     return start(events, store, update, interval_seconds)
 

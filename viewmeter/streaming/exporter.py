@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from viewmeter.jobs import ledger
+from viewmeter.jobs.audience import update_user_gauges
+from viewmeter.jobs.keyed import KeyedTable
+from viewmeter.jobs.snapshot import write_text
 from viewmeter.operators import families
 from viewmeter.operators.content import SHEET, labelled_sheets
 from viewmeter.operators.histograms import add_up, scale
@@ -19,14 +22,15 @@ from viewmeter.session import concurrently
 from viewmeter.settings import DEFAULT_INTERVAL_SECONDS
 from viewmeter.sources.recency import latest
 from viewmeter.sources.repository import Repository
-from viewmeter.sources.store import Commit, MergeTable, Store
+from viewmeter.sources.store import Commit, Store
 from viewmeter.streaming.sink import start
 
-_SESSION_LOADS = MergeTable("session_loads", lambda parts: add_up(parts, [SESSION, SHEET]))
+_SESSION_LOADS = KeyedTable(
+    "session_loads", lambda parts: add_up(parts, [SESSION, SHEET]), key=SESSION
+)
 
 
 def _duration_corrections(sessions: DataFrame) -> DataFrame:
-    sessions = sessions.where(f"{SESSION} is not null")
     before = duration_tallies(sessions.where("old_closed"), "old_start_at", "old_end_at")
     return duration_tallies(sessions.where("closed")).unionByName(scale(before, -1))
 
@@ -34,9 +38,10 @@ def _duration_corrections(sessions: DataFrame) -> DataFrame:
 def _response_corrections(store: Store, new_loads: DataFrame, sessions: DataFrame) -> DataFrame:
     weighted = with_weight(new_loads, sessions, spread_by=SHEET)
     if _SESSION_LOADS in store:
-        gained = sessions.selectExpr(SESSION, "users - greatest(old_users, 1) as weight")
-        old_loads = store.read(_SESSION_LOADS.name)
-        again = lookup(old_loads, gained.where("weight > 0"), SESSION, SHEET)
+        known = sessions.where("old_requests > 0")
+        gained = known.selectExpr(SESSION, "users - greatest(old_users, 1) as weight")
+        gained = gained.where("weight > 0")
+        again = lookup(_SESSION_LOADS.parts_of(store, gained), gained, SESSION, SHEET)
         weighted = weighted.unionByName(again)
     return scale(weighted, "weight")
 
@@ -51,7 +56,7 @@ def _update_totals(
     )
     responses = _response_corrections(commit.store, new_loads, sessions)
     sheets = labelled_sheets(static.views, static.workbooks)
-    ledger.update_totals(
+    ledger.add_totals(
         commit,
         families.hit_tallies(activity(events, static.names())),
         families.session_request_tallies(sessions, "requests - old_requests"),
@@ -82,9 +87,11 @@ def start_exporter(
         hits = batch.where("is_event")
         concurrently(
             store.spark,
-            lambda: ledger.update_gauges(commit, hits, names, latest(hits), keep_stale=False),
+            lambda: update_user_gauges(commit, hits, names, latest(hits)),
             lambda: _update_totals(commit, hits, batch.where("not is_event"), static),
         )
-        ledger.publish(commit, text_prefix)
+        samples = ledger.publish(commit, keep_stale=False)
+        if text_prefix is not None:
+            write_text(commit, samples, text_prefix)
 
     return start(both, store, update, interval_seconds)
