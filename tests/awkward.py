@@ -132,8 +132,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for _ in range(60)
         ],
         "site_workbooks": [
-            {"name": name, "project_name": project, "size": make.choice([None, -1, 0, 3 << 30])}
-            for project, name in WORKBOOKS
+            {
+                "name": name,
+                "project_name": project,
+                "size": make.choice([None, -1, 0, 3 << 30]),
+                "updated_at": (ago(days=7), ago(days=1), None, NOW)[number % 4],
+            }
+            for number, (project, name) in enumerate(WORKBOOKS)
         ],
         "site_views": [
             {

@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.compare import assert_rows
+from tests.probes import ScanCounter, plan_metric
 from viewmeter import Repository
 from viewmeter.jobs.snapshot import poll_samples
+from viewmeter.operators.quality import count_repeats
 from viewmeter.plans.catalog import REPORTS
 
 
@@ -58,3 +62,36 @@ def test_both_branches_of_the_counter_rule_share_their_scan(plan):
 @pytest.mark.parametrize("report", ["concurrent_sessions", "response_exact_percentiles"])
 def test_ordered_work_is_never_given_to_a_single_task(plan, report):
     assert "SinglePartition" not in plan(report)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "report, most",
+    [
+        ("request_dataset", 2),
+        ("response_observations", 2),
+        ("response_time_offset", 5),
+        ("response_time_since", 3),
+        ("response_time_anomalies", 1),
+        ("metrics_poll_run", 3),
+    ],
+)
+def test_large_requests_are_scanned_few_times_by_all_jobs(spark, awkward, monkeypatch, report, most):
+    tables = Repository.from_folder(spark, awkward)
+    requests = ScanCounter(tables.requests)
+    watched = tables.replacing("http_requests", requests.rows)
+    monkeypatch.setattr(Repository, "from_folder", lambda *_: watched)
+    REPORTS[report](spark, awkward).collect()
+    assert 1 <= requests.scans <= most
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_repeats_are_found_from_hashes_yet_counted_exactly(spark, data_dir):
+    requests = Repository.from_folder(spark, str(data_dir / "sf0.01")).requests
+    whole_rows = requests.drop("id").distinct()
+    expected = [("t", "repeated", requests.count() - whole_rows.count(), requests.count())]
+    report = count_repeats("t", requests)
+    assert_rows(report, expected)
+    assert_rows(count_repeats("t", requests, lambda *columns: F.xxhash64(*columns) % 3), expected)
+    narrow, wide = (plan_metric(rows, "Exchange", "dataSize") for rows in (report, whole_rows))
+    assert narrow < wide / 5

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from viewmeter.functions.clock import moment
 from viewmeter.functions.labels import label
-from viewmeter.operators.sessions import SESSION, session_spans, with_accounts
+from viewmeter.operators.fanout import RequestCensus, fanout_join
+from viewmeter.operators.sessions import SESSION, with_accounts
 from viewmeter.operators.skew import lookup, measured
 from viewmeter.sources.schemas import DATE_COLUMNS
 
@@ -63,28 +64,33 @@ def enrich_requests(
     All that is known about a session is gathered first, so the wide request rows are shuffled for
     it at most once. That join comes last because it is the one that can multiply them most.
     """
-    in_session = requests.where(f"{SESSION} is not null")
+    census = RequestCensus(requests, F.lit(True))
     own = requests.withColumnRenamed("id", "request_id").drop(
         "user_id", "stored_at", *DATE_COLUMNS.values()
     )
-    members = with_accounts(in_session, users).selectExpr(
+    members = with_accounts(census.visitors(), users).selectExpr(
         SESSION,
         "user_id",
         *_prefixed("user", "name", "login_at", "friendly_name", "system_user_id"),
         *_prefixed("user", "domain_name", "domain_short_name"),
     )
-    bounds = session_spans(in_session).selectExpr(
-        SESSION, "end_at as session_max_completed_at", "start_at as session_min_created_at"
+    bounds = census.visitors().groupBy(SESSION).agg(
+        F.expr("max(end_at) as session_max_completed_at"),
+        F.expr("min(start_at) as session_min_created_at"),
+    )
+    unattended = bounds.join(members.select(SESSION).distinct(), SESSION, "left_anti")
+    sessions = lookup(members, bounds, SESSION, "user_id").unionByName(
+        unattended, allowMissingColumns=True
     )
-    sessions = bounds.join(members, SESSION, "left")
     content = catalogue(views, workbooks).selectExpr(
         f"view_url as {SHEET}",
         *(f"view_{name}" for name in ("id", "name", "url", "created_at", "title")),
         *(f"workbook_{name}" for name in ("id", "name", "url", "created_at", "updated_at")),
         *(f"workbook_{name}" for name in ("owner_id", "size", "owner_name", "project_name")),
     )
-    rows = lookup(own, measured(content), SHEET, "request_id", "left")
-    rows = lookup(rows, measured(sessions), SESSION, "request_id", "left", sample_from=own)
+    rows = own
+    for key, table in ((SHEET, content.dropna(subset=SHEET)), (SESSION, sessions)):
+        rows = fanout_join(rows, measured(table), key, "request_id", "left", census.row_counts(key))
     added = [column for side in (members, content, bounds) for column in side.columns[1:]]
     return rows.selectExpr(*own.columns, *added)
 

@@ -8,18 +8,21 @@ are wanted that repetition is a weight, so a session shared by thousands multipl
 from collections.abc import Sequence
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmeter.functions.buckets import RESPONSE_BUCKETS
 from viewmeter.functions.clock import SECOND, micros_between
 from viewmeter.functions.labels import LABELS
 from viewmeter.operators.content import SHEET
+from viewmeter.operators.fanout import RequestCensus, fanout_join
 from viewmeter.operators.histograms import add_up, observe, scale
 from viewmeter.operators.ordering import rows_after
 from viewmeter.operators.sessions import SESSION, shared_sessions, with_accounts
+from viewmeter.operators.sieve import sieve
 from viewmeter.operators.skew import lookup, measured
-from viewmeter.sources.recency import created_since
+from viewmeter.sources.recency import created_since, stored_between
+from viewmeter.sources.scratch import materialize
 
 # The request actions that open a view.
 VIEW_ACTIONS = ("bootstrapSession", "show")
@@ -66,57 +69,62 @@ def label_tallies(tallies: DataFrame, sheets: DataFrame) -> DataFrame:
     return add_up(tallies, [SHEET]).join(sheets, SHEET).select(*LABELS, "bucket", "count", "micros")
 
 
-def observations(
-    requests: DataFrame, users: DataFrame, sheets: DataFrame, since: datetime | None = None
-) -> DataFrame:
-    """One row per view request, matching view and session user, unfinished requests included.
-
-    ``since`` leaves out requests created before it; they still bring their users to sessions.
-    """
-    opened = view_requests(requests).drop("user_id").where(f"{SHEET} is not null")
-    if since is not None:
-        opened = created_since(opened, since)
-    members = with_accounts(requests.where(f"{SESSION} is not null"), users.select("id"))
-    rows = lookup(opened, measured(sheets), SHEET, "id")
-    return lookup(rows, measured(members), SESSION, "id", "left", sample_from=opened).selectExpr(
-        "id as request_id",
-        "user_id",
-        "view_id",
-        *LABELS,
-        "created_at",
-        f"micros / {SECOND} as duration_seconds",
-    )
-
-
-def count_observations(requests: DataFrame, users: DataFrame, sheets: DataFrame) -> dict[date, int]:
-    """The number of :func:`observations` per calendar day, worked out without listing them."""
-    return dict(
-        with_weight(view_requests(requests), shared_sessions(requests, users))
-        .groupBy(SHEET, F.expr("to_date(created_at) as day"))
-        .agg(F.expr("sum(weight) as observations"))
-        .join(sheets, SHEET)
-        .groupBy("day")
-        .agg(F.expr("sum(observations) as observations"))
-        .collect()
-    )
+class Observations:
+    """One row per view request, matching view and session user, unfinished requests included."""
+
+    def __init__(self, requests: DataFrame, users: DataFrame, sheets: DataFrame):
+        opens = F.col("action").isin(*VIEW_ACTIONS) & F.isnotnull(SHEET)
+        self._census = RequestCensus(requests, opens)
+        self._opened = view_requests(requests).where(opens).drop("user_id")
+        self._users, self._sheets = users.select("id"), measured(sheets)
+
+    def _members(self, stored_until: datetime | None = None) -> DataFrame:
+        return with_accounts(self._census.visitors(stored_until), self._users)
+
+    def rows(self, since: datetime | None = None) -> DataFrame:
+        """All of them, or those created ``since``; older requests still bring their users."""
+        rows = self._opened if since is None else created_since(self._opened, since)
+        joins = ((SHEET, self._sheets, "inner"), (SESSION, measured(self._members()), "left"))
+        for key, table, how in joins:
+            rows = fanout_join(rows, table, key, "id", how, self._census.row_counts(key, since))
+        return rows.selectExpr(
+            "id as request_id",
+            "user_id",
+            "view_id",
+            *LABELS,
+            "created_at",
+            f"micros / {SECOND} as duration_seconds",
+        )
 
+    def per_day(self, stored_until: datetime | None = None) -> dict[date, int]:
+        """Their number on each calendar day, now or at an earlier time, without listing them."""
+        weights = self._members(stored_until).groupBy(SESSION).agg(F.expr("count(*) as weight"))
+        opened = stored_between(self._opened, None, stored_until)
+        shared, sizes = measured(weights.where("weight > 1")), self._census.row_counts(SESSION)
+        return dict(
+            fanout_join(opened, shared, SESSION, "id", "left", sizes)
+            .groupBy(SHEET, F.expr("to_date(created_at) as day"))
+            .agg(F.expr("sum(coalesce(weight, 1)) as observations"))
+            .join(self._sheets.groupBy(SHEET).count(), SHEET)
+            .groupBy("day")
+            .agg(F.expr("sum(observations * count) as observations"))
+            .collect()
+        )
 
-def observations_after(
-    requests: DataFrame, users: DataFrame, sheets: DataFrame, offset: int
-) -> DataFrame:
-    """The :func:`observations` after the first ``offset`` in time order, with their ``position``.
+    def after(self, offset: int) -> DataFrame:
+        """Those after the first ``offset`` in time order, with their ``position``.
 
-    Daily counts show on which day the offset falls; only observations from that day on are listed
-    and sorted.
-    """
-    since, skipped, passed = None, 0, 0
-    for day, count in sorted(count_observations(requests, users, sheets).items()):
-        if passed > offset:
-            break
-        since, skipped = datetime.combine(day, time.min), passed
-        passed += count
-    order = ("created_at", "request_id", "user_id", "view_id")
-    return rows_after(observations(requests, users, sheets, since), order, offset, skipped)
+        Daily counts show on which day the offset falls; only observations from that day on are
+        listed and sorted.
+        """
+        since, skipped, passed = None, 0, 0
+        for day, count in sorted(self.per_day().items()):
+            if passed > offset:
+                break
+            since, skipped = datetime.combine(day, time.min), passed
+            passed += count
+        order = ("created_at", "request_id", "user_id", "view_id")
+        return rows_after(self.rows(since), order, offset, skipped)
 
 
 def fanout(requests: DataFrame, users: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -143,6 +151,11 @@ def fanout(requests: DataFrame, users: DataFrame, sheets: DataFrame) -> DataFram
     )
 
 
+def duration_bin() -> Column:
+    """The quarter-second ``bin`` of the column ``micros``."""
+    return F.expr(f"micros - pmod(micros, {_BIN_MICROS}) as bin")
+
+
 def _bins_holding_ranks(timed: DataFrame, sheets: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per label set and ``percent``: the ``bin`` that holds it, and its ``rank`` in that bin."""
     series = Window.partitionBy(*LABELS)
@@ -171,16 +184,16 @@ def exact_percentiles(requests: DataFrame, sheets: DataFrame, percents: Sequence
     No label set is sorted whole. Counts per quarter-second bin show which bin holds each rank;
     only the distinct durations of those bins, at most 250,000 each, are then put in order.
     """
-    timed = finished_view_requests(requests).selectExpr(
-        SHEET, "micros", f"micros - pmod(micros, {_BIN_MICROS}) as bin"
-    )
-    wanted_bins = _bins_holding_ranks(timed, sheets, percents)
+    timed = finished_view_requests(requests).select(SHEET, "micros", duration_bin())
+    wanted = materialize(_bins_holding_ranks(timed, sheets, percents).join(sheets, list(LABELS)))
+    place = F.xxhash64(SHEET, "bin")
     target = (*LABELS, "percent", "rank", "loads", "longest")
     reached = F.sum("count").over(Window.partitionBy(*LABELS, "percent").orderBy("micros"))
     return (
-        timed.groupBy(SHEET, "bin", "micros")
+        sieve(timed, place, wanted.select(place))
+        .groupBy(SHEET, "bin", "micros")
         .count()
-        .join(wanted_bins.join(sheets, list(LABELS)), [SHEET, "bin"])
+        .join(wanted, [SHEET, "bin"])
         .groupBy(*target, "micros")
         .agg(F.expr("sum(count) as count"))
         .withColumn("reached", reached)

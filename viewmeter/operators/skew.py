@@ -21,12 +21,12 @@ SETTINGS = {
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
-def _setting(rows: DataFrame, name: str) -> int:
+def setting(rows: DataFrame, name: str) -> int:
     key = f"spark.viewmeter.skew.{name}"
     return int(rows.sparkSession.conf.get(key, str(SETTINGS[key])))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -41,6 +41,11 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether all that ``table`` is computed from is within the broadcast threshold."""
+    return _input_bytes(table) <= _broadcast_limit(table)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Hashes of the overloaded values of a column; null is a value like any other."""
@@ -62,9 +67,9 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
     There can be at most two per shuffle partition, which bounds what is collected. Counts come
     from a sample: they decide how work is divided, never what it returns.
     """
-    if _input_bytes(rows) < _setting(rows, "minInputBytes"):
+    if _input_bytes(rows) < setting(rows, "minInputBytes"):
         return HotKeys(column)
-    least, most_keys = _setting(rows, "minKeyRows"), 2 * _shuffle_partitions(rows)
+    least, most_keys = setting(rows, "minKeyRows"), 2 * shuffle_partitions(rows)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least)
     counts = dict(
         rows.selectExpr(f"xxhash64({column}) as key")
@@ -91,7 +96,7 @@ def salted_join(
         raise ValueError(f"a {how} join would return the copies of unmatched right rows")
     if not hot:
         return left.join(right, hot.column, how)
-    shares = F.when(hot.matches, 4 * _shuffle_partitions(left)).otherwise(1).cast("long")
+    shares = F.when(hot.matches, 4 * shuffle_partitions(left)).otherwise(1).cast("long")
     left = left.withColumn("_share", F.pmod(F.xxhash64(spread_by), shares))
     right = right.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
     return left.join(right, [hot.column, "_share"], how).drop("_share")
@@ -116,7 +121,7 @@ def lookup(
     stay where they are. Otherwise both are shuffled, with hot keys salted. Where ``rows`` is
     costly to compute, ``sample_from`` names something cheaper with the same hot keys.
     """
-    if _input_bytes(table) <= _broadcast_limit(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     hot = find_hot_keys(rows if sample_from is None else sample_from, key)
     return salted_join(rows, table, hot, spread_by, how)

@@ -12,7 +12,8 @@ from viewmeter.jobs import increments
 from viewmeter.operators import capacity, histograms, loads
 from viewmeter.operators.content import labelled_sheets
 from viewmeter.operators.sessions import shared_sessions
-from viewmeter.sources.recency import latest, stored_between
+from viewmeter.operators.updates import update_impact
+from viewmeter.sources.recency import latest
 from viewmeter.sources.repository import Repository
 from viewmeter.sources.scratch import output_store
 
@@ -74,7 +75,7 @@ def response_exact_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def response_observations(spark: SparkSession, folder: str) -> DataFrame:
     """The single loading times behind the response histogram, for drilling down."""
     tables = Repository.from_folder(spark, folder)
-    return loads.observations(tables.requests, tables.users, _sheets(tables))
+    return loads.Observations(tables.requests, tables.users, _sheets(tables)).rows()
 
 
 def response_time_offset(
@@ -86,14 +87,12 @@ def response_time_offset(
     find what is new.
     """
     tables = Repository.from_folder(spark, folder)
-    requests, users, sheets = tables.requests, tables.users, _sheets(tables)
+    observations = loads.Observations(tables.requests, tables.users, _sheets(tables))
 
     def count_then() -> int:
-        then = stored_between(requests, None, earlier(latest(requests), age))
-        return sum(loads.count_observations(then, users, sheets).values())
+        return sum(observations.per_day(earlier(latest(tables.requests), age)).values())
 
-    offset = increments.baseline(output_store(spark, output), count_then)
-    return loads.observations_after(requests, users, sheets, offset)
+    return observations.after(increments.baseline(output_store(spark, output), count_then))
 
 
 def response_time_since(
@@ -104,8 +103,7 @@ def response_time_since(
     An ``output`` without a mark starts ``age`` before the latest completion.
     """
     tables, store = Repository.from_folder(spark, folder), output_store(spark, output)
-    mark = None if store.version else earlier(latest(tables.requests, "completed_at"), age)
-    return increments.observe_completed(store, tables, mark).selectExpr(
+    return increments.observe_completed(store, tables, first_span=age).selectExpr(
         *LABELS, "bucket_counts", "total_count as observations", "sum_seconds"
     )
 
@@ -116,6 +114,12 @@ def response_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
     return loads.fanout(tables.requests, tables.users, _sheets(tables))
 
 
+def workbook_update_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Each workbook's loading times before and after its latest publication, for its owner."""
+    tables = Repository.from_folder(spark, folder)
+    return update_impact(tables.requests, tables.views, tables.workbooks)
+
+
 def slow_response_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The episodes in which a slow-response alert would have been pending or firing per worker."""
     return capacity.slow_episodes(Repository.from_folder(spark, folder).requests)

@@ -120,3 +120,26 @@ WORKER_LOAD = f"""
            count(*) filter (created_at >= hour_start and completed_at is null) as unfinished,
            sum(round({_BUSY_IN_HOUR} * 1e6)) / 1e6 as busy_seconds
     from touched group by worker, hour_start"""
+
+WORKBOOK_UPDATE_IMPACT = f"""
+    with loads as (
+        select distinct w.id as workbook_id, w.name, w.owner_name, w.updated_at, r.id,
+               r.created_at >= w.updated_at as later,
+               {seconds("r.created_at", "r.completed_at")} as duration
+        from http_requests r
+        join site_views v on v.view_url = r.currentsheet
+        join site_workbooks w on w.id = v.workbook_id
+        where r.action in ('show', 'bootstrapSession') and r.completed_at is not null),
+    pairs as (
+        select workbook_id, avg((1 + sign(b.duration - a.duration)) / 2) as slower_share
+        from loads a join loads b using (workbook_id) where b.later and not a.later group by 1),
+    ranked as (
+        select *, row_number() over (side order by duration) = (count(*) over side + 1) // 2
+                  as middle
+        from loads window side as (partition by workbook_id, later))
+    select workbook_id, name, owner_name, updated_at,
+           count(*) filter (not later) as requests_before,
+           count(*) filter (later) as requests_after,
+           max(duration) filter (middle and not later) as median_before,
+           max(duration) filter (middle and later) as median_after, slower_share
+    from ranked join pairs using (workbook_id) group by all"""
