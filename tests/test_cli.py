@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.tables import NOW, SITE, ago, hit, request, write_tables
+from viewmeter import cli
 from viewmeter.cli import main
 from viewmeter.plans.catalog import REPORTS
 
@@ -62,6 +63,19 @@ def test_statements(publish, tmp_path):
     ]
 
 
+def test_watch_with_statements(publish, tmp_path):
+    (tmp_path / "metrics.toml").write_text('[answer]\nkind = "gauge"\nstatement = "select 42; -- ?"')
+    lines = publish("watch", "--polls", 1, "--statements", tmp_path / "metrics.toml")
+    assert f"{HITS} 2" in lines and lines[-1] == "bi_answer 42"
+
+
+def test_the_export_is_found_without_spark(publish, tmp_path, monkeypatch, capsys):
+    publish("poll")
+    monkeypatch.delattr(cli, "SparkSession")
+    assert main(["text", "--output", str(tmp_path / "out")]) == 0
+    assert all(Path(file).is_file() for file in capsys.readouterr().out.split())
+
+
 def test_a_report_on_a_loaded_copy(spark, source, tmp_path):
     copy, output = str(tmp_path / "copy"), str(tmp_path / "report")
     assert main(["load", "--source", source, "--output", copy]) == 0

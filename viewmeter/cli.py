@@ -13,8 +13,10 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from viewmeter.jobs import copies, snapshot
+from viewmeter.jobs.arrivals import DEFAULT_OVERLAP
 from viewmeter.jobs.custom import export_statements
 from viewmeter.jobs.exporter import Exporter, RunLog, wall_clock
+from viewmeter.jobs.recount import RecountExporter
 from viewmeter.operators.statements import StatementMetric
 from viewmeter.plans.catalog import REPORTS
 from viewmeter.session import build_session
@@ -23,7 +25,7 @@ from viewmeter.sources.database import Database
 from viewmeter.sources.landing import read_stream
 from viewmeter.sources.repository import Repository
 from viewmeter.sources.schemas import SourceError
-from viewmeter.sources.store import Store
+from viewmeter.sources.store import Store, published_files
 from viewmeter.streaming.exporter import start_exporter
 
 
@@ -55,10 +57,18 @@ class Commands:
             snapshot.write_text(commit, samples, self.settings.metric_prefix)
 
     def watch(self) -> None:
-        """Keep the seven families current by polling for new rows."""
+        """Keep the seven families, and any metrics of your own, current by polling."""
         log = RunLog(Store(self.spark, self.options.log)) if self.options.log else None
-        exporter = Exporter(self._source, self._output(), log, self.settings.metric_prefix)
-        times = islice(wall_clock(timedelta(seconds=self.options.lag)), self.options.polls)
+        recount = self.options.recount or not self._source().records_arrivals
+        exporter = (RecountExporter if recount else Exporter)(
+            self._source,
+            self._output(),
+            log,
+            self.settings.metric_prefix,
+            statements=_read_metrics(self.options.statements) if self.options.statements else (),
+            overlap=self.options.overlap,
+        )
+        times = islice(wall_clock(self.options.lag), self.options.polls)
         exporter.run(self._interval(), times)
 
     def stream(self) -> None:
@@ -73,9 +83,8 @@ class Commands:
         ).awaitTermination()
 
     def statements(self) -> None:
-        """Publish the metrics that a TOML file defines by SQL statements."""
-        defined = tomllib.loads(self.options.metrics.read_text(encoding="utf-8"))
-        metrics = [StatementMetric(name, **fields) for name, fields in defined.items()]
+        """Publish, once, the metrics that a TOML file defines by SQL statements."""
+        metrics = _read_metrics(self.options.metrics)
         export_statements(self._source(), metrics, self._output(), self.settings.metric_prefix)
 
     def text(self) -> None:
@@ -91,7 +100,7 @@ class Commands:
         """Add newly stored events and requests to a copy kept by day."""
         source, store = self._source(), self._output()
         copies.refresh_dimensions(source, store)
-        copies.load_increment(source, store, self.options.until)
+        copies.load_increment(source, store, self.options.until, self.options.overlap)
 
     def report(self) -> None:
         """Run one report; show its first rows, or write all of them to a new folder."""
@@ -102,6 +111,18 @@ class Commands:
             result.show(truncate=False)
 
 
+def _read_metrics(path: Path) -> list[StatementMetric]:
+    defined = tomllib.loads(path.read_text(encoding="utf-8"))
+    try:
+        return [StatementMetric(name, **fields) for name, fields in defined.items()]
+    except TypeError as error:
+        raise ValueError(f"{path}: {error}") from None
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def _summary(function) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -130,8 +151,12 @@ def _parser() -> argparse.ArgumentParser:
     for repeating in (watch, stream):
         repeating.add_argument("--interval", type=float, help="seconds between updates")
     watch.add_argument("--polls", type=int, help="stop after this many polls")
-    watch.add_argument("--lag", type=float, default=0, help="seconds to stay behind the clock")
+    watch.add_argument("--lag", type=_seconds, default="0", help="seconds to stay behind the clock")
     watch.add_argument("--log", help="the folder of a run log")
+    watch.add_argument("--statements", type=Path, help="a TOML file of metrics to poll as well")
+    watch.add_argument(
+        "--recount", action="store_true", help="count all rows at each poll, even with stored_at"
+    )
     stream.add_argument("--events", required=True, help="the landing folder of events")
     stream.add_argument("--requests", required=True, help="the landing folder of requests")
     stream.add_argument("--once", action="store_true", help="take in what has landed, then stop")
@@ -139,7 +164,12 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.statements).add_argument("metrics", type=Path)
     command(Commands.text, source=False)
     command(Commands.extract, source=False)
-    command(Commands.load).add_argument("--until", type=_utc, help="load up to this UTC time")
+    load = command(Commands.load)
+    load.add_argument("--until", type=_utc, help="load up to this UTC time")
+    for marking in (watch, load):
+        marking.add_argument(
+            "--overlap", type=_seconds, default=DEFAULT_OVERLAP, help="seconds rows may be out of order"
+        )
 
     report = subparsers.add_parser("report", help=_summary(Commands.report))
     report.add_argument("name", choices=REPORTS, metavar="NAME")
@@ -155,6 +185,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, report in REPORTS.items():
             print(f"{name:30}{_summary(report)}")
         return 0
+    # On a mounted file system, finding the export needs no Spark.
+    if options.command == "text" and (files := published_files(options.output, snapshot.TEXT)):
+        print(*files, sep="\n")
+        return 0
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("viewmeter").setLevel(logging.INFO)
     try:
