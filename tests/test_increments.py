@@ -1,11 +1,17 @@
 """Tables that are kept current from run to run."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from tests.compare import assert_rows
+import pytest
+
+from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import NOW, TICK, ago, hit, repository, request, spec
-from viewmeter import Store
-from viewmeter.jobs import increments
+from viewmeter import Repository, Store
+from viewmeter.functions.clock import period_starts
+from viewmeter.jobs import history, increments
+from viewmeter.plans.custom_sql import METRIC_HISTORY_COMPACTION
+from viewmeter.sources.recency import latest
+from viewmeter.sources.store import Commit
 
 
 def test_snapshots_of_counts_leave_a_trail_of_deltas(spark, store):
@@ -82,3 +88,18 @@ def test_a_mark_lets_each_load_through_once(spark, store, tmp_path):
 def test_a_baseline_of_zero_is_kept(spark, store):
     assert increments.baseline(store, lambda: 0) == 0
     assert increments.baseline(Store(spark, store.root), lambda: 7) == 0
+
+
+def test_history_is_the_same_compacted_in_stages_twice_or_after_a_failure(
+    spark, awkward, store, monkeypatch
+):
+    tables = Repository.from_folder(spark, awkward)
+    history.record_history(store, tables["poll_rows"], tables["metric_specs"])
+    cutoff = period_starts(latest(tables["poll_rows"], "polled_at"))["hour"] - timedelta(hours=1)
+    with monkeypatch.context() as patched, pytest.raises(AttributeError):
+        patched.delattr(Commit, "replace")
+        history.compact_history(store, cutoff)
+    assert history.read_history(Store(spark, store.root)).where("resolution = 'hour'").isEmpty()
+    for minutes in (95, 25, 0, 0):
+        history.compact_history(store, cutoff - timedelta(minutes=minutes))
+    assert_matches_sql(history.read_history(store), awkward, METRIC_HISTORY_COMPACTION)

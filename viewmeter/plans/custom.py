@@ -1,17 +1,23 @@
 """Reports on site-defined metrics."""
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmeter.jobs.custom import export_polled, export_statements, sort_out_rows
+from viewmeter.functions.buckets import RESPONSE_BUCKETS
+from viewmeter.functions.clock import period_starts
+from viewmeter.jobs import history
+from viewmeter.jobs.custom import HELD_SAMPLES, export_polled, export_statements, sort_out_rows
+from viewmeter.jobs.exporter import StatementExporter
 from viewmeter.jobs.increments import upsert_gauges
 from viewmeter.operators import counters, custom
 from viewmeter.operators.custom import SERIES
-from viewmeter.operators.statements import StatementMetric
+from viewmeter.operators.statements import StatementMetric, statement_specs
 from viewmeter.sources.landing import equal_spans
+from viewmeter.sources.recency import created_since, latest, stored_between
 from viewmeter.sources.repository import Repository, read_table
 from viewmeter.sources.scratch import output_store
 
@@ -46,6 +52,16 @@ REQUEST_TIMES = StatementMetric(
     help_text="Duration of all requests per worker.",
     bucket_bounds=(0.1, 0.5, 1, 5, 30),
 )
+NEW_REQUEST_TIMES = StatementMetric(
+    "request_seconds",
+    "histogram",
+    """select created_at, id, worker, cast(completed_at - created_at as decimal(20, 6))
+       from http_requests""",
+    label_names=("worker",),
+    help_text="Duration of the requests since the first poll, per worker.",
+    bucket_bounds=tuple(map(float, RESPONSE_BUCKETS.bounds)),
+    row_order=("created_at", "id"),
+)
 
 
 def _polled(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -82,6 +98,38 @@ def statement_metrics_export(
     return samples.select(*SERIES, "suffix", "bucket", "value")
 
 
+def statement_poll_loop(
+    spark: SparkSession,
+    folder: str,
+    metrics: Sequence[StatementMetric] = (*REQUEST_METRICS, NEW_REQUEST_TIMES),
+    hours_ago: Sequence[int] = (72, 48, 24, 0),
+    retention: timedelta = timedelta(days=30),
+    purged_from_poll: int = 3,
+) -> DataFrame:
+    """What metrics defined by SQL hold after each poll, through restarts and a purge of requests."""
+    requests, root = read_table(spark, folder, "http_requests"), output_store(spark).root
+    now = latest(requests) or datetime(1970, 1, 1)
+    held = []
+    for poll, hours in enumerate(hours_ago, 1):
+        at, store = now - timedelta(hours=hours), output_store(spark, root)
+        visible = stored_between(requests, None, at)
+        if poll >= purged_from_poll:
+            visible = created_since(visible, now - retention)
+        source = Repository.from_folder(spark, folder).replacing("http_requests", visible)
+        StatementExporter(lambda source=source: source, store, metrics).poll(at)
+        held.append(store.read(HELD_SAMPLES).withColumn("poll", F.lit(poll)))
+    buckets = "sort_array(collect_list(if(bucket > 0, (bucket, bigint(value) as n), null))).n"
+    return (
+        reduce(DataFrame.unionByName, held)
+        .join(statement_specs(spark, metrics), "metric")
+        .groupBy("poll", "metric", "kind", "label_values")
+        .agg(
+            F.expr("max(if(suffix in ('', '_sum'), value, null)) as value"),
+            F.expr(f"{buckets} as bucket_counts"),
+        )
+    )
+
+
 def poll_rows_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The status of each polled row, so that a bad one neither stops a poll nor goes unseen."""
     rows = sort_out_rows(*_polled(spark, folder), output_store(spark, output))
@@ -110,6 +158,22 @@ def counter_rates(spark: SparkSession, folder: str) -> DataFrame:
     return rates.withColumnRenamed("slot_start", "quarter_start")
 
 
+def metric_history_compaction(
+    spark: SparkSession, folder: str, cutoff: datetime | None = None, output: str | None = None
+) -> DataFrame:
+    """The stored history of gauges and counters, with older polls shrunk to hourly summaries.
+
+    By default the latest poll's clock hour and the one before it stay whole.
+    """
+    (rows, specs), store = _polled(spark, folder), output_store(spark, output)
+    history.record_history(store, rows, specs)
+    if cutoff is None and (last_poll := latest(rows, "polled_at")):
+        cutoff = period_starts(last_poll)["hour"] - timedelta(hours=1)
+    if cutoff is not None:
+        history.compact_history(store, cutoff)
+    return history.read_history(store)
+
+
 def histogram_observe(spark: SparkSession, folder: str) -> DataFrame:
     """The cumulative histogram of each series, over the bounds in its metric's definition."""
     return custom.histogram_values(*_polled(spark, folder))

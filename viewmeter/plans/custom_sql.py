@@ -1,6 +1,12 @@
 """The reports of ``custom`` in DuckDB SQL."""
 
-from viewmeter.plans.shared_sql import COUNTER_STEPS, USABLE_POLL_ROWS, seconds
+from viewmeter.plans.shared_sql import (
+    COUNTER_STEPS,
+    REQUESTS_AS_OF,
+    RESPONSE_BOUNDS,
+    USABLE_POLL_ROWS,
+    seconds,
+)
 
 STATEMENT_TO_METRIC = f"""
     select 'requests_total' as metric, 'counter' as kind, ['worker', 'action'] as label_names,
@@ -46,6 +52,59 @@ STATEMENT_METRICS_EXPORT = f"""
            unnest([sum(reading), count(*)])
     from {_REQUEST_TIMES} group by label_values"""
 
+
+def _visible_at(poll: int) -> str:
+    kept = f"created_at >= {REQUESTS_AS_OF} - interval 30 day" if poll > 2 else "true"
+    return f"""(from http_requests
+                where stored_at <= {REQUESTS_AS_OF} - interval {24 * (4 - poll)} hour and {kept})"""
+
+
+_READINGS = " union all ".join(
+    f"select {poll} as read_at, * from ({STATEMENT_TO_METRIC.replace('http_requests', source)})"
+    for poll, source in enumerate(map(_visible_at, (1, 2, 3, 4)), 1)
+)
+_OBSERVATIONS = " union all ".join(
+    f"""select {poll} as read_at, [coalesce(worker, '')] as label_values,
+               {seconds("created_at", "completed_at")} as reading
+        from {_visible_at(poll)}
+        qualify row_number() over (order by created_at, id)
+                > (select count(*) from {_visible_at(poll - 1)})"""
+    for poll in (2, 3, 4)
+)
+_LATER_POLLS = "join generate_series(1, 4) polls(poll) on read_at <= poll"
+_AT_MOST = ", ".join(f"count(*) filter (reading <= '{le}'::double)" for le in RESPONSE_BOUNDS)
+
+STATEMENT_POLL_LOOP = f"""
+    select poll::int as poll, metric, kind, label_values,
+           case kind when 'gauge' then arg_max(value, read_at)
+                     else sum(if(value >= previous, value - previous, value)) end as value,
+           []::bigint[] as bucket_counts
+    from (select *, lag(value) over (partition by metric, label_values order by read_at) as previous
+          from ({_READINGS})) {_LATER_POLLS}
+    group by poll, metric, kind, label_values
+    union all
+    select poll::int, 'request_seconds', 'histogram', label_values,
+           sum(round(reading * 1e6)) / 1e6, [{_AT_MOST}]
+    from ({_OBSERVATIONS}) {_LATER_POLLS} where reading is not null group by poll, label_values"""
+
+METRIC_HISTORY_COMPACTION = f"""
+    with points as (
+        select metric, kind, label_values, polled_at, arg_max(reading, row_id) as value
+        from {USABLE_POLL_ROWS} where kind = 'gauge' group by all
+        union all
+        select metric, 'counter', label_values, polled_at,
+               sum(delta) over (partition by metric, label_values order by polled_at)
+        from {COUNTER_STEPS}),
+    aged as (
+        select *, polled_at < (select date_trunc('hour', max(polled_at)) - interval 1 hour
+                               from poll_rows) as old
+        from points)
+    select metric, kind, label_values, if(old, 'hour', 'poll') as resolution,
+           if(old, date_trunc('hour', polled_at), polled_at) as start_at, count(*) as points,
+           min(value) as min_value, max(value) as max_value, avg(value) as mean_value,
+           arg_max(value, polled_at) as last_value
+    from aged group by 1, 2, 3, 4, 5"""
+
 POLL_ROWS_VALIDATION = """
     select row_id, polled_at, r.metric,
            case when s.metric is null then 'unknown_metric'

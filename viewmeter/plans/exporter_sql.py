@@ -25,13 +25,21 @@ from viewmeter.plans.users_sql import (
 _VIEW = "project, workbook, view,"
 
 
-def _samples(in_sessions: str, view_users: str, session_durations: str, response_times: str) -> str:
-    """The sample table, given the four families that depend on how the polls were made."""
+def sample_table(
+    in_sessions: str,
+    view_users: str,
+    session_durations: str,
+    response_times: str,
+    server_hits: str = SERVER_HITS_TOTAL,
+    view_hits: str = VIEW_HITS_TOTAL,
+    server_users: str = SERVER_USERS_BY_PERIOD,
+) -> str:
+    """The sample table, given those families that depend on how the polls were made."""
     parts = [
-        ("server_hits_total", "counter", "hits", SERVER_HITS_TOTAL),
+        ("server_hits_total", "counter", "hits", server_hits),
         ("server_sessions_total", "counter", "sessions", in_sessions),
-        ("hits_total", "counter", f"{_VIEW} hits", VIEW_HITS_TOTAL),
-        ("server_users_count", "gauge", "period, users", SERVER_USERS_BY_PERIOD),
+        ("hits_total", "counter", f"{_VIEW} hits", view_hits),
+        ("server_users_count", "gauge", "period, users", server_users),
         ("users_count", "gauge", f"period, {_VIEW} users", view_users),
     ]
     for metric, labels, buckets in (
@@ -53,7 +61,7 @@ def _samples(in_sessions: str, view_users: str, session_durations: str, response
     return f"select metric, kind, {blanked}, value, {EVENTS_AS_OF} as as_of from ({rows})"
 
 
-METRICS_POLL_RUN = _samples(
+METRICS_POLL_RUN = sample_table(
     SERVER_SESSIONS_TOTAL, VIEW_USERS_BY_PERIOD, SESSION_DURATION_HISTOGRAM, RESPONSE_TIME_HISTOGRAM
 )
 
@@ -89,7 +97,7 @@ def _held(observed, polls: Sequence[int]) -> str:
 
 _LOOP = (7 * 24, 24, 0)
 
-METRICS_POLL_LOOP = _samples(
+METRICS_POLL_LOOP = sample_table(
     f"select count(vizql_session) as sessions from {_requests(0)}",
     latest_view_users(*_LOOP),
     session_histogram(_held(_new_sessions, _LOOP)),
