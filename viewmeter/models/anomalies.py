@@ -27,7 +27,7 @@ _MEDIAN_DEVIATION = 0.6745
 _LEAST_NOISE = 0.05
 # Durations of zero or less, which clocks produce, count as this long.
 _LEAST_MICROS = 1000
-# A load counts as at most this many standard deviations faster than usual, lest it hide a spell.
+# A load counts as at most this many standard deviations faster than usual in a spell's means.
 _FASTEST = 3
 
 
@@ -88,7 +88,7 @@ def residuals(requests: DataFrame, history: int = Sensitivity.history) -> DataFr
 
 
 def _totals() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("loads", "log_seconds", "excess", "own_excess")]
+    return [F.sum(name).alias(name) for name in ("loads", "log_seconds", "excess")]
 
 
 def _spell_hours(
@@ -146,11 +146,9 @@ def slow_spells(
     least_score = math.sqrt(2 * math.log(max(count, 1) / sensitivity.false_alarm))
     lift = F.expr(f"greatest({-_FASTEST * noise}d - own_excess, 0)")
     lifted = {name: F.col(name) + lift for name in ("log_seconds", "excess", "own_excess")}
-    cells = (
-        loads.withColumns({**lifted, "loads": F.lit(1)})
-        .groupBy("worker", SHEET, "hour", F.expr(f"if({SHEET} is null, id, null) as voter"))
-        .agg(*_totals())
-    )
+    loads = loads.withColumns({**lifted, "loads": F.lit(1)})
+    voter = F.expr(f"if({SHEET} is null, id, null) as voter")
+    cells = loads.groupBy("worker", SHEET, "hour", voter).agg(*_totals())
 
     worker_hours = cells.groupBy("worker", "hour").agg(
         *_totals(), F.expr("count(*) as votes"), F.expr(f"{_median('excess / loads')} as shift")
@@ -162,14 +160,14 @@ def slow_spells(
     )
 
     sheet_hours = (
-        cells.where(f"{SHEET} is not null")
+        loads.where(f"{SHEET} is not null")
         .join(slow_workers.select("worker", "hour", "shift"), ["worker", "hour"], "left")
-        .withColumn("excess", F.expr("own_excess - loads * coalesce(shift, 0)"))
+        .withColumn("excess", F.expr("own_excess - coalesce(shift, 0)"))
         .groupBy(SHEET, "hour")
-        .agg(*_totals())
-        .selectExpr("*", "loads as votes", "excess / loads as shift")
+        .agg(*_totals(), F.expr("count(*) as votes"), F.expr(f"{_median('excess')} as shift"))
     )
-    slow_sheets = _spells(_spell_hours(sheet_hours, SHEET, noise, least_score, sensitivity), SHEET)
+    slow_hours = _spell_hours(sheet_hours, SHEET, median_noise, least_score, sensitivity)
+    slow_sheets = _spells(slow_hours, SHEET)
     by_view = slow_sheets.join(sheets.drop("view_id").distinct(), SHEET, "left")
     by_worker = _spells(slow_workers, "worker")
     return (
