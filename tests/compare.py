@@ -1,18 +1,17 @@
 """Comparing results with expected rows, or with SQL run by DuckDB."""
 
 import math
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from viewmeter.sources.schemas import SCHEMAS
-
 
 def sql(folder, statement: str):
     """The result of a statement over the tables in a folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.execute(f"create view {table} as from '{folder}/{table}.parquet'")
+    for table in Path(folder).glob("*.parquet"):
+        connection.execute(f"create view {table.stem} as from '{table}'")
     return connection.sql(statement)
 
 
