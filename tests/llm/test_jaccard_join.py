@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_clashes_survive, by_repr, documents, edited, prose, with_clashes
+from viewmeter.llm import parcels
 from viewmeter.llm.divide_skip import InvertedIndex
 from viewmeter.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 
@@ -53,7 +54,8 @@ def test_divide_skip_finds_exactly_the_sets_with_enough_overlap():
         assert list(index.search(query, needed, bytearray(wanted))) == expected
 
 
-def test_components_across_tiny_shards(spark_as_if_large, families):
+def test_components_across_tiny_shards(spark_as_if_large, families, monkeypatch):
+    monkeypatch.setattr(parcels, "_FAN_OUT", 4)
     docs = documents(spark_as_if_large, families)
     result = near_duplicate_groups(docs, 4, 0.85, shard_shingles=500, group_bytes=8000)
     expected = [row[:3] for row in brute_force(families, 4, 85)]

@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_clashes_survive, by_repr, documents, edited, prose, with_clashes
-from viewmeter.llm import substring_dedup
+from viewmeter.llm import parcels, substring_dedup
 from viewmeter.llm.substring_dedup import cut_spans, find_junctions, remove_repeated_spans
 
 
@@ -30,6 +30,7 @@ def outcome(rows):
 @pytest.mark.parametrize(("k", "vocabulary"), [(13, 5000), (6, 4)])
 def test_branching_repeats_agree_with_brute_force(spark_as_if_large, monkeypatch, k, vocabulary):
     monkeypatch.setattr(substring_dedup, "_EDGES_AT_ONCE", 50)
+    monkeypatch.setattr(parcels, "_FAN_OUT", 3)
     rng = random.Random(k)
     passages = [prose(rng, 60, vocabulary) for _ in range(3)]
     texts = [

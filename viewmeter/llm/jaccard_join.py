@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from viewmeter.llm.divide_skip import InvertedIndex
 from viewmeter.llm.documents import document_key, unused_name, with_findings
 from viewmeter.llm.shingle_sets import shingle_sets
-from viewmeter.llm.words import unpack
 from viewmeter.llm.work import split_groups, stored
 from viewmeter.operators.graph import smallest_connected
 from viewmeter.operators.skew import lookup
@@ -35,7 +34,7 @@ def _search_shard(
 ) -> pa.Table:
     """Each set's ``label`` with the least one it is ``joined`` to here, and its ``links`` found."""
     sets = pa.concat_tables([members, visitors], promote_options="default")
-    tokens = unpack(sets["shared"], np.uint64)
+    tokens = [np.frombuffer(shared, np.uint64) for shared in sets["shared"].to_pylist()]
     sizes, copies, labels = (sets[name].to_numpy() for name in ("size", "copies", "label"))
     count, joined, links = len(members), labels.copy(), np.zeros(len(sets), np.int64)
     index = InvertedIndex(tokens[:count])

@@ -1,8 +1,8 @@
 """Each document's set of word shingles, ordered by how rare they are in the whole corpus.
 
 A row per shingle would be several times the corpus. Instead the documents are dealt into groups,
-each group sends its own counts to the buckets that add them up, packed into one row per bucket,
-and the totals come back the same way. A shingle found everywhere costs one entry per group.
+each group posts its own counts to the buckets that add them up, and the totals come back the same
+way. A shingle found everywhere costs one record per group.
 """
 
 import math
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from viewmeter.llm.documents import document_key
-from viewmeter.llm.words import Words, bucket_of, pack, run_starts, unpack
+from viewmeter.llm.parcels import PARCELS, Post, opened
+from viewmeter.llm.words import Words, run_starts
 from viewmeter.llm.work import part_count
 
 _SETS = pa.schema(
@@ -31,7 +32,15 @@ _SETS = pa.schema(
         "core": pa.int64(),
     }
 )
-_GROUPS_PER_BUCKET = 4
+_GROUPS_PER_BUCKET = 2
+
+
+def _paired(high: np.ndarray | int, low: np.ndarray) -> np.ndarray:
+    return np.asarray(high).astype(np.int64) << 32 | low
+
+
+def _halves(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _distinct_shingles(group: pa.Table, words: int) -> list[np.ndarray]:
@@ -42,30 +51,24 @@ def _distinct_shingles(group: pa.Table, words: int) -> list[np.ndarray]:
     return [shingles[run_starts(shingles)] for shingles in ordered]
 
 
-def _count_in_group(group: pa.Table, words: int, buckets: int) -> pa.Table:
-    shingles, counts = np.unique(np.concatenate(_distinct_shingles(group, words)), return_counts=True)
-    used, starts = np.unique(bucket_of(shingles, buckets), return_index=True)
-    bounds = np.append(starts, len(shingles))
-    # Within its bucket, half a hash names a shingle well enough. A clash, or a count that stops at
-    # 255, only misjudges how rare it is, and does so for all documents alike.
-    return pa.table(
-        {
-            "bucket": used,
-            "sender": np.full(len(used), group["group"][0].as_py()),
-            "tags": pack(shingles.astype(np.uint32), bounds),
-            "counts": pack(np.minimum(counts, 255).astype(np.uint8), bounds),
-        }
-    )
+def _count_in_group(group: pa.Table, words: int, to_buckets: Post) -> pa.Table:
+    """Send each distinct shingle's count to its bucket, with where the answer is to go."""
+    every = np.concatenate(_distinct_shingles(group, words))
+    shingles, counts = np.unique(every, return_counts=True)
+    sender = group["group"][0].as_py()
+    # Within its bucket, half a hash names a shingle well enough. A clash only makes it seem less
+    # rare, and does so for all documents alike.
+    records = np.stack([_paired(sender, np.arange(len(counts))), _paired(shingles, counts)])
+    return pa.table(to_buckets.send(to_buckets.home_of(shingles), records, sender))
 
 
-def _rate_in_bucket(bucket: pa.Table) -> pa.Table:
+def _rate_in_bucket(bucket: pa.Table, to_groups: Post) -> pa.Table:
     """Answer each count with its total on a logarithmic scale, on which one document is 0."""
-    tags = unpack(bucket["tags"], np.uint32)
-    _, shingles = np.unique(np.concatenate(tags), return_inverse=True)
-    totals = np.bincount(shingles, np.concatenate(unpack(bucket["counts"], np.uint8)))
-    levels = np.ceil(4 * np.log2(totals)).astype(np.uint8)[shingles]
-    answers = pack(levels, np.cumsum([0, *map(len, tags)]))
-    return bucket.select(["sender", "bucket"]).append_column("levels", answers)
+    (senders, tags), (places, counts) = _halves(np.hstack([*opened(bucket)]))
+    _, shingles = np.unique(tags, return_inverse=True)
+    levels = np.ceil(4 * np.log2(np.bincount(shingles, counts))).astype(np.int64)
+    answers = np.stack([places, levels[shingles]])
+    return pa.table(to_groups.send(senders, answers, bucket["home"][0].as_py()))
 
 
 def _describe(shingles: np.ndarray, levels: np.ndarray, similarity: Fraction) -> dict:
@@ -87,10 +90,14 @@ def _describe(shingles: np.ndarray, levels: np.ndarray, similarity: Fraction) ->
     }
 
 
-def _describe_group(group: pa.Table, answers: pa.Table, words: int, similarity: Fraction) -> pa.Table:
+def _describe_group(
+    group: pa.Table, answers: pa.Table, words: int, similarity: Fraction
+) -> pa.Table:
     sets = _distinct_shingles(group, words)
-    _, places = np.unique(np.concatenate(sets), return_inverse=True)
-    levels = np.frombuffer(b"".join(answers.sort_by("bucket")["levels"].to_pylist()), np.uint8)
+    distinct, places = np.unique(np.concatenate(sets), return_inverse=True)
+    levels = np.zeros(len(distinct), np.uint8)
+    for answered, level in opened(answers):
+        levels[answered] = level
     per_set = np.split(levels[places], np.cumsum([*map(len, sets)])[:-1])
     rows = [
         {"document": document, **_describe(shingles, own, similarity)}
@@ -107,28 +114,26 @@ def shingle_sets(docs: DataFrame, words: int, similarity: Fraction, group_bytes:
     certain to have a shingle in both prefixes that is among the first ``core`` of the smaller one.
     """
     total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
-    groups = part_count(docs, total, group_bytes)
-    buckets = part_count(docs, total, group_bytes * _GROUPS_PER_BUCKET)
+    to_groups = Post(part_count(docs, total, group_bytes))
+    to_buckets = Post(part_count(docs, total, group_bytes * _GROUPS_PER_BUCKET))
     # Both passes over the texts read this one shuffle.
     grouped = (
         docs.select(document_key().alias("document"), "text")
-        .withColumn("group", F.pmod(F.xxhash64("document"), F.lit(groups)))
+        .withColumn("group", F.pmod(F.xxhash64("document"), F.lit(to_groups.homes)))
         .repartition("group")
         .distinct()
     )
-    answers = (
+    counts = (
         grouped.toDF("key", "text", "group")
         .groupBy("group")
-        .applyInArrow(
-            lambda group: _count_in_group(group, words, buckets),
-            "bucket long, sender long, tags binary, counts binary",
-        )
-        .groupBy("bucket")
-        .applyInArrow(_rate_in_bucket, "sender long, bucket long, levels binary")
+        .applyInArrow(lambda group: _count_in_group(group, words, to_buckets), PARCELS)
+    )
+    answers = to_buckets.deliver(counts).applyInArrow(
+        lambda bucket: _rate_in_bucket(bucket, to_groups), PARCELS
     )
     return (
         grouped.groupBy("group")
-        .cogroup(answers.groupBy("sender"))
+        .cogroup(to_groups.deliver(answers))
         .applyInArrow(
             lambda group, own: _describe_group(group, own, words, similarity),
             from_arrow_schema(_SETS),

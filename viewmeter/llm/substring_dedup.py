@@ -14,41 +14,28 @@ has it. A later document's use of it is a *step*.
 
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmeter.llm.documents import with_findings
-from viewmeter.llm.words import Words, bucket_of, ranges, run_starts, text_slices
+from viewmeter.llm.parcels import PARCELS, Post, opened
+from viewmeter.llm.words import Words, ranges, run_starts, text_slices
 from viewmeter.llm.work import part_count, stored
 
 # In a task, edges are matrices with the rows (hash, doc, at) and steps with the rows of _STEP. An
 # ``at`` has a word's position in its low bits, and above them which text of its doc_id is meant.
 _STEP = ("doc", "at", "source", "source_at")
 _POSITION_BITS = 32
-_PARCELS = pa.schema({"bucket": pa.int64(), "settled": pa.bool_(), "packed": pa.binary()})
 _CUT = pa.struct({"n_words": pa.int64(), "n_removed": pa.int64(), "kept_text": pa.string()})
 _EDGES_AT_ONCE = 1 << 20
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
 
-def _compress(matrix: np.ndarray) -> bytes:
-    """Differences along each row, byte plane by byte plane: ordered coordinates all but vanish."""
-    changes = np.ascontiguousarray(np.diff(matrix, prepend=0))
-    planes = changes.view(np.uint8).reshape(len(matrix), -1, 8).transpose(0, 2, 1)
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def _expand(packed: bytes, rows: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(rows, 8, -1)
-    return planes.transpose(0, 2, 1).copy().view(np.int64).reshape(rows, -1).cumsum(axis=1)
-
-
 def _settle(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keep the uses of each edge in its earliest document, and turn the others into steps.
 
@@ -66,7 +53,7 @@ def _settle(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(edges, repeated[later], axis=1), steps[:, np.argsort(repeated[later])]
 
 
-def _send_edges(batches: Iterator[pa.RecordBatch], k: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _send_edges(batches: Iterator[pa.RecordBatch], k: int, post: Post) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"], 2 << 20):
             texts = batch[part]
@@ -75,18 +62,10 @@ def _send_edges(batches: Iterator[pa.RecordBatch], k: int, buckets: int) -> Iter
             edges, steps = _settle(
                 np.stack([hashes.view(np.int64), np.repeat(docs, counts), ranges(bases, counts)])
             )
-            homes = bucket_of(edges[0].view(np.uint64), buckets)
-            order = np.argsort(homes.astype(np.min_scalar_type(buckets)), kind="stable")
-            parcels = [
-                {"bucket": homes[own[0]], "settled": False, "packed": _compress(edges[:, own])}
-                for own in np.split(order, np.flatnonzero(run_starts(homes[order])))[1:]
-            ]
-            if steps.size:
-                # These only pass through a bucket, so any will do.
-                packed = _compress(steps)
-                bucket = xxhash.xxh3_64_intdigest(packed) % buckets
-                parcels.append({"bucket": bucket, "settled": True, "packed": packed})
-            yield pa.RecordBatch.from_pylist(parcels, _PARCELS)
+            sender = xxhash.xxh32_intdigest(docs)
+            yield post.send(post.home_of(edges[0]), edges, sender)
+            # Steps only pass through a bucket, so any will do.
+            yield post.send(np.full(steps.shape[1], sender % post.homes), steps, sender)
 
 
 def _settle_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,17 +73,16 @@ def _settle_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return pa.record_batch(list(np.ascontiguousarray(steps)), names=_STEP)
 
     held, room = [np.zeros((3, 0), np.int64)], 2 * _EDGES_AT_ONCE
-    for batch in batches:
-        for settled, packed in zip(batch["settled"].to_pylist(), batch["packed"]):
-            if settled:
-                yield as_rows(_expand(packed.as_py(), len(_STEP)))
-                continue
-            held.append(_expand(packed.as_py(), 3))
-            room -= held[-1].shape[1]
-            if room < 0:
-                kept, steps = _settle(np.hstack(held))
-                held, room = [kept], max(_EDGES_AT_ONCE, kept.shape[1])
-                yield as_rows(steps)
+    for records in chain.from_iterable(map(opened, batches)):
+        if len(records) == len(_STEP):
+            yield as_rows(records)
+            continue
+        held.append(records)
+        room -= records.shape[1]
+        if room < 0:
+            kept, steps = _settle(np.hstack(held))
+            held, room = [kept], max(_EDGES_AT_ONCE, kept.shape[1])
+            yield as_rows(steps)
     yield as_rows(_settle(np.hstack(held))[1])
 
 
@@ -199,15 +177,9 @@ def remove_repeated_spans(docs: DataFrame, k: int = 13, bucket_bytes: int = 6 <<
     key = [F.col("doc_id").cast("long").alias("doc"), base.alias("base")]
     texts = docs.where("doc_id is not null and text is not null").select(*key, "text")
 
-    buckets = part_count(docs, size or 0, bucket_bytes)
-    steps = stored(
-        texts.mapInArrow(
-            lambda batches: _send_edges(batches, k, buckets),
-            "bucket long, settled boolean, packed binary",
-        )
-        .groupBy("bucket")
-        .applyInArrow(_settle_bucket, ", ".join(f"{name} long" for name in _STEP))
-    )
+    post = Post(part_count(docs, size or 0, bucket_bytes))
+    buckets = post.deliver(texts.mapInArrow(lambda batches: _send_edges(batches, k, post), PARCELS))
+    steps = stored(buckets.applyInArrow(_settle_bucket, ", ".join(f"{at} long" for at in _STEP)))
     unitigs = stored(_unitigs(texts, find_junctions(steps), k))
     span = F.struct(_position("at").alias("start"), "length", "digest")
     spans = stored(

@@ -1,4 +1,4 @@
-"""Splitting and hashing batches of texts inside a task, and packing arrays for a shuffle."""
+"""Splitting and hashing batches of texts inside a task."""
 
 import string
 from collections.abc import Iterator
@@ -69,23 +69,8 @@ class Words:
         return hashes[ranges(self.offsets[:-1] + size * np.arange(len(counts)), counts)], counts
 
 
-def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Deal hashes by their high half, so that sorted hashes fall into sorted buckets."""
-    return ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
-
-
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Whether each value is the first of a run of equal ones."""
     starts = np.ones(len(values), bool)
     starts[1:] = values[1:] != values[:-1]
     return starts
-
-
-def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of ``values[bounds[n]:bounds[n + 1]]``, which shuffle far cheaper than rows."""
-    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
-
-
-def unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
-    return [np.frombuffer(packed, dtype) for packed in column.to_pylist()]
