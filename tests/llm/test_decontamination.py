@@ -57,7 +57,8 @@ def test_odd_rows(spark):
     benchmark = [(2, question), (10, question), (10, question), (3, None), (4, "?!"), (None, "x")]
     long = " ".join([*prose(random.Random(1), 150_000), question])
     ids = [1, 1, None, 2, 3, 4, 5, 5]
-    texts = ["X", "X", question.upper(), None, "", long, question.lower(), question.replace(" ", "_")]
+    texts = ["X", "X", question.upper(), None, "", long]
+    texts += [question.lower(), question.replace(" ", "_")]
     docs = with_clashes(documents(spark, texts, ids), "contaminated")
     rows = find_contamination(docs, with_clashes(items(spark, benchmark), "phrase")).collect()
     expected = [brute_force(*row, benchmark, 10) for row in zip(ids, texts)]

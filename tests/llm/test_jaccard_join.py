@@ -30,7 +30,7 @@ def brute_force(texts, words, percent):
 
 @pytest.fixture(scope="module")
 def families():
-    """A third of near copies around the threshold, a chain, exact copies, and shared boilerplate."""
+    """A third of near copies around the threshold, a chain, exact copies, and boilerplate."""
     rng = random.Random(3)
     base, boilerplate, chain = prose(rng, 90), prose(rng, 60), [prose(rng, 80)]
     while len(chain) < 25:
@@ -63,7 +63,8 @@ def test_components_across_tiny_shards(spark_as_if_large, families, monkeypatch)
 
 
 def test_every_link_is_counted_once(spark, families):
-    result = near_duplicate_groups(documents(spark, families), count_links=True, shard_shingles=1500)
+    docs = documents(spark, families)
+    result = near_duplicate_groups(docs, count_links=True, shard_shingles=1500)
     assert_rows(result.drop("text"), brute_force(families, 5, 80))
 
 

@@ -22,7 +22,7 @@ def test_every_record_reaches_its_home_once_and_unchanged(spark, monkeypatch, fa
 
     def receive(home):
         ids, hashes = np.hstack([*opened(home)])
-        return pa.table({"id": ids, "hash": hashes, "home": np.full_like(ids, home["home"][0].as_py())})
+        return pa.table({"id": ids, "hash": hashes, "home": pa.repeat(home["home"][0], len(ids))})
 
     records = spark.range(0, 3000, numPartitions=7).selectExpr("id", "xxhash64(id) as hash")
     arrived = post.deliver(records.mapInArrow(send, PARCELS))

@@ -72,7 +72,8 @@ def test_the_fast_rules_equal_the_plain_patterns():
 def test_dynamic_programming_equals_enumeration(seed):
     rng = np.random.default_rng(seed)
     scores, transitions = rng.normal(-1, 2, (6, 3, 4)), rng.normal(0, 2, (5, 4))
-    scores[(np.add.outer(range(6), range(3)) >= 6)[..., None] | (rng.random((6, 3, 4)) < 0.6)] = -np.inf
+    scores[np.add.outer(range(6), range(3)) >= 6] = -np.inf
+    scores[rng.random(scores.shape) < 0.6] = -np.inf
     paths = list(segmentations(scores, transitions))
     total = sum(np.exp(score) for score, _ in paths)
     likely, steps = np.zeros_like(scores), np.zeros_like(transitions)

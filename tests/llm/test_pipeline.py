@@ -19,7 +19,7 @@ def planted(spark, tmp_path_factory):
     texts = {n: f"{text}\nAll rights reserved" for n, text in enumerate(clean)}
     texts |= {20: None, 21: "", 22: "1 2 3", 23: "ALL RIGHTS RESERVED", 24: clean[0]}
     texts |= {25: f"{clean[1]} and more", 26: f"Answer this: {question}", 27: long, None: nameless}
-    rows = [(n, text, "en", "ab"[(n or 0) % 2], text and len(text) or None) for n, text in texts.items()]
+    rows = [(n, text, "en", "ab"[(n or 0) % 2], len(text or "")) for n, text in texts.items()]
     rows += [rows[2], (28, "w1 w2 w3", None, None, None)]
     with_clashes(spark.createDataFrame(rows, DOCUMENTS), "score", "kept_text").write.parquet(
         str(folder / "documents.parquet")
@@ -55,7 +55,8 @@ def test_the_whole_run_ends_in_a_mix_of_the_survivors(spark, planted):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_no_rows_and_rows_of_nulls(spark, planted, name, stage):
-    odd = spark.createDataFrame([(None,) * 5, (1, "", None, None, 0), (2, "a", None, None, 1)], DOCUMENTS)
+    rows = [(None,) * 5, (1, "", None, None, 0), (2, "a", None, None, 1)]
+    odd = spark.createDataFrame(rows, DOCUMENTS)
     assert stage(spark, odd.limit(0), planted[0]).collect() == []
     survivors = {2} if name in ("language_id", "mixing") else {None, 1, 2}
     assert {row.doc_id for row in stage(spark, odd, planted[0]).collect()} == survivors

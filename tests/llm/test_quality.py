@@ -29,7 +29,8 @@ def test_sparse_paths_shrink_to_their_host_and_sparse_hosts_to_the_corpus(spark_
     rates = {("good", "a"): 0.9, ("good", "b"): 0.7, ("bad", "a"): 0.1, ("bad", None): 0.3}
     seen = [(*site, float(n < 200 * rate)) for site, rate in rates.items() for n in range(200)]
     seen += [("good", "sparse", 0.0)] * 2 + [(None, "only", 1.0)]
-    observed = spark_as_if_large.createDataFrame([(n, 0, *row) for n, row in enumerate(seen)], OBSERVED)
+    rows = [(n, 0, *row) for n, row in enumerate(seen)]
+    observed = spark_as_if_large.createDataFrame(rows, OBSERVED)
     priors = {(row.host, row.path): row.prior for row in site_priors(observed).collect()}
     assert {site: priors[site] for site in rates} == pytest.approx(rates, abs=0.02)
     assert 0.55 < priors["good", "sparse"] < 0.8
@@ -37,7 +38,8 @@ def test_sparse_paths_shrink_to_their_host_and_sparse_hosts_to_the_corpus(spark_
 
 
 def test_the_site_decides_where_the_text_says_nothing(spark):
-    rng, sites = random.Random(0), ("a.example/news", "a.example/ads", "b.example/news", "b.example/ads")
+    rng = random.Random(0)
+    sites = ("a.example/news", "a.example/ads", "b.example/news", "b.example/ads")
     rows = [(n, " ".join(prose(rng, 8)), f"https://{sites[n % 4]}/{n}") for n in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, url string")
     labels = spark.createDataFrame([(n, 1 - n % 2) for n in range(500)], LABELS)

@@ -1,10 +1,9 @@
 """The whole-table queries against their SQL, and on tables without rows."""
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql
 from viewmeter.llm import queries, queries_sql
 
 TABLES = ("documents", "benchmark", "embeddings", "pages", "labels")
@@ -35,12 +34,8 @@ def no_rows(data_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_sql(spark, data_dir, query):
-    folder, connection = data_dir / "sf0.01", duckdb.connect()
-    for table in TABLES:
-        connection.execute(f"create view {table} as from '{folder}/{table}.parquet'")
-    expected, result = connection.sql(STATEMENTS[query]), query(spark, str(folder))
-    assert result.columns == expected.columns
-    assert_rows(result, expected.fetchall())
+    folder = str(data_dir / "sf0.01")
+    assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
 
 
 @pytest.mark.parametrize("query", [*STATEMENTS, *WITHOUT_SQL])

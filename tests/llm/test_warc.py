@@ -44,7 +44,8 @@ def test_url_keys(url, key):
 
 def test_many_archives_merge_into_ordered_histories(spark_as_if_large, folder):
     spark, rng, start = spark_as_if_large, random.Random(0), datetime(2024, 3, 31, 2)
-    urls = ["http://www.hot.example/", "https://hot.example", *(f"http://é{n}.example/" for n in range(4))]
+    urls = ["http://www.hot.example/", "https://hot.example"]
+    urls += [f"http://é{n}.example/" for n in range(4)]
     rows = [
         (n, rng.choice(urls), f"<p>{n % 50:0100}</p>", start + timedelta(minutes=rng.randrange(40)))
         for n in range(400)
@@ -74,14 +75,16 @@ def test_many_archives_merge_into_ordered_histories(spark_as_if_large, folder):
 
 def test_odd_rows(spark, folder):
     forged, huge = "é\0\r\n\r\nWARC/1.1\r\n" * 10, "x" * (17 << 20)
-    rows = [(1, None, None), (2, "", ""), (3, "u", "é" * 49), (4, "u", "é" * 49), (5, "u", "é" * 50)]
-    rows += [(5, "u", "é" * 50), (None, "u", "é" * 50), (6, "u", forged), (None, "u", huge)]
+    rows = [(1, None, None), (2, "", ""), (3, "u", "é" * 49), (4, "u", "é" * 49)]
+    rows += [(page_id, "u", "é" * 50) for page_id in (5, 5, None)]
+    rows += [(6, "u", forged), (None, "u", huge)]
     pages = spark.createDataFrame([(7, "a b\r\nWARC-Type: x", forged), *rows], PAGES).coalesce(1)
     write_warc(with_clashes(pages, "payload", "fetched_at", "original"), str(folder))
     restored = restore_pages(spark, str(folder)).select("page_id", "url", "html")
     assert_rows(restored, [(7, "a%20b%0D%0AWARC-Type:%20x", forged), (1, None, ""), *rows[1:]])
     revisits = capture_histories(read_warc(spark, str(folder))).where("record_type = 'revisit'")
-    assert_rows(revisits.select("page_id", "refers_to", "payload_bytes"), [(None, 5, 100), (7, 6, 170)])
+    expected = [(None, 5, 100), (7, 6, 170)]
+    assert_rows(revisits.select("page_id", "refers_to", "payload_bytes"), expected)
 
 
 def test_instants_are_dated_in_utc_and_nothing_is_overwritten_or_misread(spark, folder):
@@ -104,7 +107,8 @@ def test_instants_are_dated_in_utc_and_nothing_is_overwritten_or_misread(spark,
 
 def test_the_sample_pages_come_back_whole(spark, data_dir):
     folder = str(data_dir / "sf0.01")
-    payloads = {row.page_id: row.html.encode() for row in queries.read_table(spark, folder, "pages").collect()}
+    pages = queries.read_table(spark, folder, "pages").collect()
+    payloads = {row.page_id: row.html.encode() for row in pages}
     expected = [(n, len(html), hashlib.sha256(html).hexdigest()) for n, html in payloads.items()]
     result = queries.warc_round_trip(spark, folder)
     assert_rows(result.select("page_id", "payload_bytes", "payload_digest"), expected)

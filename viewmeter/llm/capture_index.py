@@ -105,7 +105,7 @@ def capture_histories(runs: DataFrame, range_size: int = 100_000) -> DataFrame:
     )
     merged = stored(stretches.mapInArrow(_merge_range, stretches.schema))
     sizes = dict(merged.groupBy("range").count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
     position = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[range] + run_place")
     index = merged.withColumn("position", position).drop("range", "run_place")
     histories = index.groupBy("url_key").agg(

@@ -72,9 +72,10 @@ class InvertedIndex:
     def _merge_skip(
         self, lists: np.ndarray, threshold: int, wanted: bytearray
     ) -> Iterator[tuple[int, int]]:
-        """Heap-merge the lists for the wanted members on ``threshold`` of them, with their counts."""
+        """Heap-merge the lists: each wanted member on ``threshold`` of them, and on how many."""
         postings = memoryview(self._postings)
-        bases, starts, stops = lists * len(self._sizes), self._bounds[lists], self._bounds[lists + 1]
+        bases = lists * len(self._sizes)
+        starts, stops = self._bounds[lists], self._bounds[lists + 1]
         heap = np.column_stack([self._postings[starts] - bases, starts, stops, bases]).tolist()
         heapify(heap)
         while len(heap) >= threshold:

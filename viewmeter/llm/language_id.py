@@ -203,15 +203,15 @@ def fit_languages(
     even = np.full((len(vocabulary.pieces), len(languages)), 1 / len(vocabulary.pieces))
     model = LanguageModel(vocabulary, tuple(languages), even)
     for _ in range(iterations if languages else 0):
-        expected = (
-            counts.mapInArrow(partial(_count_pieces, model), "language long, piece long, uses double")
-            .groupBy("piece", "language")
-            .sum("uses")
+        per_task = counts.mapInArrow(
+            partial(_count_pieces, model), "language long, piece long, uses double"
         )
+        expected = per_task.groupBy("piece", "language").sum("uses")
         piece, language, uses = (column.to_numpy() for column in expected.toArrow().columns)
         used = np.zeros_like(even)
         used[piece, language] = uses
-        model = replace(model, chances=(1 - _SMOOTHING) * used / used.sum(axis=0) + _SMOOTHING * even)
+        chances = (1 - _SMOOTHING) * used / used.sum(axis=0) + _SMOOTHING * even
+        model = replace(model, chances=chances)
     return model
 
 

@@ -81,7 +81,7 @@ def _round_in_tree(units: DataFrame, leaves: int, fan_in: int, seed: int) -> Dat
     for level in count():
         decided.append(units.where(~undecided))
         playing = units.where(undecided).withColumns(
-            {name: uniform(F.lit(f"{name} {seed} {level}"), "document") for name in ("turn", "draw")}
+            {use: uniform(F.lit(f"{use} {seed} {level}"), "document") for use in ("turn", "draw")}
         )
         units = stored(
             playing.groupBy("origin", "node")
@@ -161,6 +161,6 @@ def plan_mix(
 
 
 def take_copies(planned: DataFrame) -> DataFrame:
-    """The mix itself: each row of :func:`plan_mix` as often as it is taken, numbered in ``copy``."""
+    """The mix: each row of :func:`plan_mix` as often as it is taken, numbered in ``copy``."""
     taken = planned.where("copies > 0")
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))

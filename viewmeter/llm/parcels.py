@@ -1,6 +1,6 @@
 """Shuffling records of a few integers in compressed parcels, at a fraction of the cost of rows.
 
-There is about one such record per word of the corpus. A parcel is worth it only while it holds many,
+There is about one such record per word of the corpus. A parcel pays only while it holds many,
 so no task sends to more than ``_FAN_OUT`` others. Where there are more homes than that, parcels go
 by way of relays, each of which repacks the records for a narrower range of homes.
 """
@@ -51,7 +51,9 @@ def _addressed(homes: np.ndarray, records: np.ndarray, lane: int, span: int) ->
 
 
 def _relayed(parcels: DataFrame, span: int) -> DataFrame:
-    def relay(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def relay(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         held, count = defaultdict(list), 0
 
         def sent_on() -> Iterator[pa.RecordBatch]:

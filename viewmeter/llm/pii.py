@@ -58,13 +58,14 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     @F.arrow_udf(from_arrow_type(_SPANS))
     def find(texts: pa.Array) -> pa.Array:
         cued = pc.match_substring_regex(texts, CUE).to_pylist()
-        return pa.array([spans_of(text.as_py()) if cue else [] for text, cue in zip(texts, cued)], _SPANS)
+        spans = [spans_of(text.as_py()) if cue else [] for text, cue in zip(texts, cued)]
+        return pa.array(spans, _SPANS)
 
     return docs.withColumn("spans", find("text"))
 
 
 def redact(found: DataFrame) -> DataFrame:
-    """Replace each span of :func:`find_personal_data` in ``text`` by its kind, as in ``<email>``."""
+    """Replace each span of :func:`find_personal_data` in ``text`` by a mark like ``<email>``."""
 
     def masked(text: str | None, spans: list[dict]) -> str | None:
         parts, done = [], 0

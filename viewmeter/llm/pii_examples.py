@@ -12,7 +12,7 @@ from viewmeter.llm.pii_rules import KINDS, Span, luhn_sum, rule_spans
 from viewmeter.llm.semi_crf import Example
 
 # In a form, # is a digit, N a number up to 255, G one above, H up to four hexadecimal digits, W a
-# word and D a top-level domain. C is the check digit that passes the Luhn test and X one that fails.
+# word and D a top-level domain. C is the right Luhn check digit and X a wrong one.
 _FORMS = {
     "email": (
         "W@W.D", "W.W@W.D", "W.##@W#.W.D", "W_W#@W-W.D", "W @ W.D", "W.W @ W.D",

@@ -97,7 +97,8 @@ class Segments:
         for span in taken:
             barred[slice(*self.tokens_of(span))] = True
         bars, cues = np.append(0, barred.cumsum()), self._sums["cue"]
-        near_cue = np.flatnonzero(cues.take(np.arange(len(barred)) + MAX_TOKENS, mode="clip") > cues[:-1])
+        cues_in_reach = cues.take(np.arange(len(barred)) + MAX_TOKENS, mode="clip") - cues[:-1]
+        near_cue = np.flatnonzero(cues_in_reach)
         for starts in np.split(near_cue, range(_STARTS_AT_ONCE, len(near_cue), _STARTS_AT_ONCE)):
             i = np.repeat(starts, MAX_TOKENS)
             j = np.minimum(i + np.tile(np.arange(1, MAX_TOKENS + 1), len(starts)), len(barred))
@@ -117,8 +118,8 @@ class Segments:
             return _mixed(values[i], *((2 * values[n] + spaced[n]) * (n < j) for n in inside))
 
         digits, lettered, sorts = total("digits", 24), total("letters", 1), sequence(sort)
-        luhn = np.where(self._sums["digits"][j] % 2, total("luhn_odd"), total("luhn_even")) % 10 == 0
-        checked = luhn & (digits >= 12) & (digits <= 19)
+        luhn = np.where(self._sums["digits"][j] % 2, total("luhn_odd"), total("luhn_even"))
+        checked = (luhn % 10 == 0) & (digits >= 12) & (digits <= 19)
         spaces = np.minimum(total("spaces") - spaced[i], 9)
         marks = total("ats", 2), total("dots", 5), total("colons", 8)
         features = [

@@ -30,7 +30,7 @@ def site_of(url: Column) -> tuple[Column, Column]:
 
 
 def _variance_components(paths: DataFrame) -> DataFrame:
-    """Per label: the ``mean``, and the variances ``within`` paths, ``of_paths`` and ``of_hosts``."""
+    """Each label's ``mean``, and its variances ``within`` paths, ``of_paths``, ``of_hosts``."""
     hosts = paths.groupBy("host").agg(
         *(F.sum(name).alias(name) for name in ("n", "total", "squares")),
         F.expr("count(*) as paths"),
@@ -70,7 +70,7 @@ def site_priors(observed: DataFrame) -> DataFrame:
     )
     # One row per label, whatever the corpus.
     variances = F.broadcast(stored(_variance_components(paths)))
-    paths = paths.join(variances, "label").withColumn("weight", F.expr("n / (within + n * of_paths)"))
+    paths = paths.join(variances, "label").selectExpr("*", "n / (within + n * of_paths) as weight")
     hosts = paths.groupBy("host").agg(
         F.expr("sum(weight) as host_weight"), F.expr("sum(weight * total / n) as host_total")
     )
@@ -82,7 +82,8 @@ def site_priors(observed: DataFrame) -> DataFrame:
         f"of_paths + of_hosts / {shrinkage} as doubt",
     )
     prior = "(doubt * (total - y) + within * expected) / (doubt * (n - 1) + within) as prior"
-    return lookup(keyed, stored(sites), "site", "document").selectExpr(*observed.columns, "mean", prior)
+    placed = lookup(keyed, stored(sites), "site", "document")
+    return placed.selectExpr(*observed.columns, "mean", prior)
 
 
 def _chance(log_odds: Column) -> Column:

@@ -82,7 +82,7 @@ class _Lexicon:
     def count(cls, sample: DataFrame, labels: Sequence[str], max_terms: int) -> "_Lexicon":
         tallies = F.array(
             *(
-                F.coalesce(tally(F.when(F.col("fold") != fold, F.col(label))), F.lit(0)).cast("double")
+                F.zeroifnull(tally(F.when(F.col("fold") != fold, F.col(label)))).cast("double")
                 for tally in (F.sum, F.count)
                 for label in labels
                 for fold in range(_FOLDS)
@@ -125,8 +125,8 @@ class _Lexicon:
 
     def features(self, texts: pa.Array, folds: pa.Array) -> np.ndarray:
         """The inputs of the regressions, by text, label and feature."""
-        parts = text_slices(texts, 2 << 20)
-        return np.concatenate([self._features(texts[part], folds[part].to_numpy()) for part in parts])
+        parts, numbers = text_slices(texts, 2 << 20), folds.to_numpy()
+        return np.concatenate([self._features(texts[part], numbers[part]) for part in parts])
 
 
 def _regression(features: np.ndarray, truth: np.ndarray) -> np.ndarray:

@@ -139,7 +139,8 @@ class SpanModel:
         for i, j in segments.candidates(taken):
             scores = self._scores(segments.features(i, j))
             rows, kinds = np.nonzero(scores + at_best > 0)
-            entities += zip(*(part.tolist() for part in (i[rows], j[rows], kinds, scores[rows, kinds])))
+            columns = i[rows], j[rows], kinds, scores[rows, kinds]
+            entities += zip(*(column.tolist() for column in columns))
         return [
             Span(KINDS[kind], int(segments.starts[first]), int(segments.ends[stop - 1]))
             for first, stop, kind, _ in best_path(entities, self.transitions)

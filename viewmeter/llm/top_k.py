@@ -134,7 +134,10 @@ def top_k(
     A task searches one shard of about ``shard_size`` vectors for one block of about ``block_size``
     queries. Both are dealt by id, so a much-repeated vector is spread like any other.
     """
-    counts = {"shard": vectors.count() // shard_size + 1, "block": queries.count() // block_size + 1}
+    counts = {
+        "shard": vectors.count() // shard_size + 1,
+        "block": queries.count() // block_size + 1,
+    }
 
     def tiled(rows: DataFrame, own: str, other: str):
         return rows.select(

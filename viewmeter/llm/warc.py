@@ -127,7 +127,8 @@ def write_warc(
         case "timestamp_ntz":
             fetched = F.coalesce("fetched_at", fetched)
         case "timestamp":
-            fetched = F.timestamp_add("microsecond", F.zeroifnull(F.unix_micros("fetched_at")), fetched)
+            micros = F.zeroifnull(F.unix_micros("fetched_at"))
+            fetched = F.timestamp_add("microsecond", micros, fetched)
     records = pages.select(
         F.struct("page_id", fetched.alias("fetched_at"), "url").alias("capture"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
@@ -218,8 +219,9 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = False) -> DataF
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                name = path.rpartition("/")[2]
                 captures = [
-                    capture | {"archive": path.rpartition("/")[2], "offset": offset, "length": length}
+                    capture | {"archive": name, "offset": offset, "length": length}
                     for offset, length, record in _members(memoryview(content.as_buffer()))
                     if (capture := _capture(record, payloads))
                 ]
@@ -234,8 +236,9 @@ def restore_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The pages that :func:`write_warc` stored, each revisit with the ``html`` of its response."""
     captures = stored(read_warc(spark, folder, payloads=True))
     responses = captures.where("record_type = 'response'")
-    payloads = stored(responses.groupBy("payload_digest").agg(F.any_value("payload").alias("payload")))
+    payloads = responses.select("payload_digest", "payload").dropDuplicates(["payload_digest"])
     revisits = captures.where("record_type = 'revisit'").drop("payload")
-    return responses.unionByName(lookup(revisits, payloads, "payload_digest", "offset", "left")).select(
+    resolved = lookup(revisits, stored(payloads), "payload_digest", "offset", "left")
+    return responses.unionByName(resolved).select(
         "page_id", "url", "fetched_at", F.col("payload").cast("string").alias("html")
     )
