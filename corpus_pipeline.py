@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages that each work on all the last one kept.
 
-A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. It reads
-the five columns of ``documents`` and ignores any others. Nulls are allowed everywhere, texts are
-handled whole, and no rows give no rows; each stage says what becomes of the odd ones.
+A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. It
+reads the five columns of ``documents`` and ignores any others. Nulls are allowed everywhere, texts
+are handled whole, and no rows give no rows; each stage says what becomes of the odd ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +38,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that ten or more documents share, and the documents that had nothing else.
 
-    ``n_chars`` follows the new text. Rows that lose no line, null and empty ones too, are unchanged.
+    ``n_chars`` follows the new text. Rows that lose no line, such as null ones, are unchanged.
     """
     changed, kept = F.col("n_dropped") > 0, F.col("kept_text")
     return (
