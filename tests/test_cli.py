@@ -64,8 +64,9 @@ def test_statements(publish, tmp_path):
 
 
 def test_watch_with_statements(publish, tmp_path):
-    (tmp_path / "metrics.toml").write_text('[answer]\nkind = "gauge"\nstatement = "select 42; -- ?"')
-    lines = publish("watch", "--polls", 1, "--statements", tmp_path / "metrics.toml")
+    metrics = tmp_path / "metrics.toml"
+    metrics.write_text('[answer]\nkind = "gauge"\nstatement = "select 42; -- ?"')
+    lines = publish("watch", "--polls", 1, "--statements", metrics)
     assert f"{HITS} 2" in lines and lines[-1] == "bi_answer 42"
 
 

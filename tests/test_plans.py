@@ -76,7 +76,7 @@ def test_ordered_work_is_never_given_to_a_single_task(plan, report):
         ("metrics_poll_run", 3),
     ],
 )
-def test_large_requests_are_scanned_few_times_by_all_jobs(spark, awkward, monkeypatch, report, most):
+def test_all_jobs_together_scan_large_requests_rarely(spark, awkward, monkeypatch, report, most):
     tables = Repository.from_folder(spark, awkward)
     requests = ScanCounter(tables.requests)
     watched = tables.replacing("http_requests", requests.rows)

@@ -30,7 +30,8 @@ def native_tables(folder: Path, events: list[dict], requests: list[dict]) -> str
 def test_a_late_hit_a_purge_and_a_request_that_completes_between_polls(spark, store, tmp_path):
     def poll(at, events, requests):
         folder = native_tables(tmp_path / str(at.hour), events, requests)
-        exporter = RecountExporter(lambda: Repository.from_folder(spark, folder), Store(spark, store.root))
+        tables = Repository.from_folder(spark, folder)
+        exporter = RecountExporter(lambda: tables, Store(spark, store.root))
         exporter.run(interval_seconds=0, times=[at, at])
         return values(exporter.samples())
 

@@ -15,6 +15,7 @@ from viewmeter.jobs import increments, ledger
 from viewmeter.jobs.exporter import Exporter
 from viewmeter.jobs.keyed import KeyedTable
 from viewmeter.jobs.snapshot import TEXT
+from viewmeter.sources.schemas import FACT_TABLES
 from viewmeter.streaming import counters
 
 
@@ -31,7 +32,8 @@ def test_an_idle_poll_reads_no_session_or_user_state(spark, store, monkeypatch):
 
     monkeypatch.setattr(Store, "_read", recording)
     exporter.poll(NOW)
-    assert {name for name in opened if "events" not in name and "requests" not in name} == {"samples"}
+    arrivals = {name for table in FACT_TABLES for name in (f"new_{table}", f"{table}_taken")}
+    assert opened == {"samples", *arrivals}
     assert values(exporter.samples()) == before and store.folders(TEXT) == text
     assert_rows(exporter.samples().select("as_of").distinct(), [(NOW,)])
 

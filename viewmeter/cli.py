@@ -168,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--until", type=_utc, help="load up to this UTC time")
     for marking in (watch, load):
         marking.add_argument(
-            "--overlap", type=_seconds, default=DEFAULT_OVERLAP, help="seconds rows may be out of order"
+            "--overlap", type=_seconds, default=DEFAULT_OVERLAP, help="seconds to look back"
         )
 
     report = subparsers.add_parser("report", help=_summary(Commands.report))

@@ -58,7 +58,8 @@ def update_user_gauges(
     """Take new events, however late, into the gauges of the periods of ``as_of``."""
     store = commit.store
     fresh = merge_last_seen(commit, events, names, as_of)
-    starts, old_starts = period_starts(commit.marks["as_of"]), period_starts(store.marks.get("as_of"))
+    starts = period_starts(commit.marks["as_of"])
+    old_starts = period_starts(store.marks.get("as_of"))
     begun = [period for period, start in starts.items() if start != old_starts[period]]
     seen = fresh.withColumn("before", moment(None))
     if LAST_SEEN in store:
@@ -72,5 +73,6 @@ def update_user_gauges(
 
 def current_only(gauges: DataFrame, as_of: datetime | None) -> DataFrame:
     """The series that have a hit in their period of ``as_of``."""
-    cases = (f"when '{name}' then {moment_sql(start)}" for name, start in period_starts(as_of).items())
+    starts = period_starts(as_of)
+    cases = (f"when '{period}' then {moment_sql(starts[period])}" for period in starts)
     return gauges.where(f"since <=> case period {' '.join(cases)} end")

@@ -186,8 +186,10 @@ class Exporter(PollLoop):
         if self.text_prefix is not None and outdated:
             write_text(commit, samples, self.text_prefix, more)
 
-    def _arrived(self, commit: Commit, source: Repository, table: str, at: datetime) -> DataFrame | None:
-        """A table's new rows, if any. All that may still change are copied, to read them just once."""
+    def _arrived(
+        self, commit: Commit, source: Repository, table: str, at: datetime
+    ) -> DataFrame | None:
+        """A table's new rows, if any. Those of a span that may yet gain rows are read just once."""
         arrivals = Arrivals(self.state, table, self.overlap)
         rows = arrivals.unseen(source, at).drop(*DESCRIPTIVE_COLUMNS)
         history = rows.where("false")

@@ -66,10 +66,11 @@ class RecountExporter(Exporter):
             ledger.add_totals(commit, rises)
             return True
         sheets = labelled_sheets(source.views, source.workbooks)
+        responses = label_tallies(observed_tallies(loads, sessions), sheets)
         ledger.add_totals(
             commit,
             rises,
-            families.RESPONSE_TIME.tallies(label_tallies(observed_tallies(loads, sessions), sheets)),
+            families.RESPONSE_TIME.tallies(responses),
             families.SESSION_DURATION.tallies(duration_tallies(closed)),
         )
         return True

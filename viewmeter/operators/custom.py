@@ -154,6 +154,7 @@ def printable_specs(specs: DataFrame, taken: Sequence[str] = ()) -> DataFrame:
     told apart by an ending. One of them keeps its name, by preference one that was valid as given.
     """
     name, histogram = safe_name(F.col("metric")), F.col("kind") == "histogram"
+    other_name = told_apart(name, F.col("metric"))
     suffixes = F.when(histogram, F.lit(list(HISTOGRAM_SUFFIXES))).otherwise(F.lit([""]))
     claimed = F.concat(name, "suffix")
     rivals = Window.partitionBy(claimed).orderBy(name != F.col("metric"), "metric")
@@ -162,13 +163,13 @@ def printable_specs(specs: DataFrame, taken: Sequence[str] = ()) -> DataFrame:
         specs.withColumn("suffix", F.explode(suffixes))
         .withColumn("yields", yields)
         .groupBy(*specs.columns)
-        .agg(F.when(F.max("yields"), told_apart(name, F.col("metric"))).otherwise(name).alias("name"))
+        .agg(F.when(F.max("yields"), other_name).otherwise(name).alias("name"))
         .withColumn("label_names", safe_label_names(F.col("label_names"), histogram))
     )
 
 
 def with_lines(samples: DataFrame, printable: DataFrame, prefix: str = "") -> DataFrame:
-    """Add each sample's ``name`` from :func:`printable_specs`, its bound ``le`` and its ``line``."""
+    """Add each sample's ``name`` from :func:`printable_specs`, its ``le`` and its ``line``."""
     bound = F.expr("coalesce(get(bounds, bucket - 1), double('inf'))")
     line = sample_line(F.zip_with("label_names", "label_values", label_pair), prefix)
     return (

@@ -16,7 +16,8 @@ _SIDES = ("before", "after")
 def _durations(requests: DataFrame, views: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Per workbook and duration, the requests ``before`` and ``after`` its update."""
     addresses = views.selectExpr("workbook_id", f"view_url as {SHEET}").dropna().distinct()
-    addresses = measured(addresses.join(workbooks.select("workbook_id", "updated_at"), "workbook_id"))
+    updates = workbooks.select("workbook_id", "updated_at")
+    addresses = measured(addresses.join(updates, "workbook_id"))
     loads = finished_view_requests(requests).select("id", SHEET, "created_at", "micros").dropna()
     per_sheet = loads.groupBy(SHEET).agg(F.expr("count(*) as rows"))
     return (
@@ -41,7 +42,8 @@ def update_impact(requests: DataFrame, views: DataFrame, workbooks: DataFrame) -
     )
     durations = materialize(_durations(requests, views, updated))
     whole = Window.partitionBy("workbook_id")
-    bins = durations.groupBy("workbook_id", "bin").agg(*(F.sum(side).alias(side) for side in _SIDES))
+    totals = (F.sum(side).alias(side) for side in _SIDES)
+    bins = durations.groupBy("workbook_id", "bin").agg(*totals)
     bins = bins.select(
         "workbook_id",
         "bin",

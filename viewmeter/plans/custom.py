@@ -106,7 +106,7 @@ def statement_poll_loop(
     retention: timedelta = timedelta(days=30),
     purged_from_poll: int = 3,
 ) -> DataFrame:
-    """What metrics defined by SQL hold after each poll, through restarts and a purge of requests."""
+    """What metrics defined by SQL hold after each poll, through restarts and a purge."""
     requests, root = read_table(spark, folder, "http_requests"), output_store(spark).root
     now = latest(requests) or datetime(1970, 1, 1)
     held = []

@@ -46,8 +46,8 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def conformed(table: str, rows: DataFrame) -> DataFrame:
     """A source's table with the declared names and types of its columns."""
-    names = require_columns(table, rows.columns).items()
-    return rows.selectExpr(*(f"cast({name} as {SCHEMAS[table][own]}) as {own}" for own, name in names))
+    names, kinds = require_columns(table, rows.columns), SCHEMAS[table]
+    return rows.selectExpr(*(f"cast({names[own]} as {kinds[own]}) as {own}" for own in names))
 
 
 def _read_copy(store: Store, table: str) -> DataFrame:
