@@ -20,9 +20,10 @@ from viewmeter.functions.clock import (
 )
 from viewmeter.operators.audience import current_periods
 from viewmeter.operators.content import SHEET
+from viewmeter.operators.fanout import fanout_join
 from viewmeter.operators.hits import ACTOR, Names, id_column, with_labels
 from viewmeter.operators.loads import finished_view_requests
-from viewmeter.operators.skew import lookup, measured
+from viewmeter.operators.skew import measured
 from viewmeter.sources.recency import created_since
 
 # 2^14 HyperLogLog registers: 0.8% standard error in at most 16 KiB, and far less for few users.
@@ -96,8 +97,9 @@ def estimate_percentiles(
     """The exact number of ``loads`` per key, and estimated percentiles of them in seconds."""
     timed = finished_view_requests(requests).where(f"{SHEET} is not null")
     quantiles = F.percentile_approx("micros", [p / 100 for p in percents], _RANK_ACCURACY)
+    per_sheet = timed.selectExpr(SHEET, "1L as rows")
     return (
-        lookup(timed, measured(sheets.select(SHEET, *keys)), SHEET, "id")
+        fanout_join(timed, measured(sheets.select(SHEET, *keys)), SHEET, "id", "inner", per_sheet)
         .groupBy(*keys)
         .agg(F.expr("count(*) as loads"), quantiles.alias("micros"))
         .selectExpr(

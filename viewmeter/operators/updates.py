@@ -19,7 +19,7 @@ def _durations(requests: DataFrame, views: DataFrame, workbooks: DataFrame) -> D
     updates = workbooks.select("workbook_id", "updated_at")
     addresses = measured(addresses.join(updates, "workbook_id"))
     loads = finished_view_requests(requests).select("id", SHEET, "created_at", "micros").dropna()
-    per_sheet = loads.groupBy(SHEET).agg(F.expr("count(*) as rows"))
+    per_sheet = loads.selectExpr(SHEET, "1L as rows")
     return (
         fanout_join(loads, addresses, SHEET, "id", "inner", per_sheet)
         .groupBy("workbook_id", duration_bin(), "micros")
