@@ -9,10 +9,11 @@ from viewmeter import Repository, Store
 from viewmeter.jobs import copies
 from viewmeter.plans.hits import view_hits_total
 from viewmeter.settings import load_settings
+from viewmeter.sources.paths import SharedPath
 from viewmeter.sources.recency import created_since
 from viewmeter.sources.repository import read_table
 from viewmeter.sources.schemas import SourceError
-from viewmeter.sources.scratch import materialize, shared_root
+from viewmeter.sources.scratch import discard, materialize, shared_root
 
 
 def test_a_missing_table_or_column_is_an_error(spark, tmp_path):
@@ -35,6 +36,15 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(shared_root(spark).removeprefix("file:") in file for file in rows.inputFiles())
 
 
+def test_only_a_table_that_was_made_here_can_be_discarded(spark, awkward):
+    rows = materialize(spark.range(3))
+    written = SharedPath(spark, rows.inputFiles()[0])
+    discard(rows)
+    assert not written.exists()
+    with pytest.raises(KeyError):
+        discard(read_table(spark, awkward, "hist_views"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

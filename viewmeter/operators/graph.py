@@ -1,6 +1,6 @@
 """Iterative graph computations as joins and aggregations.
 
-Each pass is written to the shared folder, so a lost executor costs at most one pass.
+Each pass replaces the last in the shared folder, so a lost executor costs at most one pass.
 """
 
 import math
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmeter.operators.skew import HotKeys, find_hot_keys, lookup, salted_join
-from viewmeter.sources.scratch import materialize
+from viewmeter.sources.scratch import discard, materialize
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
@@ -55,7 +55,8 @@ def smallest_connected(edges: DataFrame, left: str, right: str) -> DataFrame:
         .distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_star_steps(edges))
+        edges, earlier = materialize(_star_steps(edges)), edges
+        discard(earlier)
     return edges.selectExpr("high as node", "low as root")
 
 
@@ -134,9 +135,11 @@ def page_rank(
     hot = find_hot_keys(routes, "source")
     final = f"x{_STEPS_PER_PASS}"
     start = numbered.selectExpr("number as source", "1d as x0")
-    promised, extrapolating = math.inf, True
+    promised, extrapolating, earlier = math.inf, True, []
     while True:
         iterates = materialize(_iterate(routes, start, hot))
+        discard(*earlier)
+        earlier = [iterates]
         largest, total, products = _assess(iterates)
         if largest <= tolerance:
             score = F.col(final) / iterates.agg(F.sum(final)).scalar()

@@ -2,12 +2,15 @@
 
 import re
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmeter.sources.paths import SharedPath
 from viewmeter.sources.store import Store
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared working folder; only a local session may go without naming one."""
@@ -33,9 +36,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     knows its true size when it chooses a join.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _FOLDERS[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned and nothing will read again."""
+    for table in tables:
+        SharedPath(table.sparkSession, _FOLDERS.pop(table)).remove()
 
 
 def output_store(spark: SparkSession, output: str | None = None) -> Store:
