@@ -11,7 +11,7 @@ from viewmeter import Repository, Store
 from viewmeter.cli import main
 from viewmeter.jobs.exporter import Exporter
 from viewmeter.jobs.recount import RecountExporter
-from viewmeter.sources.schemas import NATIVE_COLUMNS, NATIVE_TABLES, SERVER_TABLES, SourceError
+from viewmeter.sources.schemas import NATIVE_COLUMNS, NATIVE_TABLES, SERVER_TABLES
 from viewmeter.sources.store import published_files
 
 
@@ -65,10 +65,13 @@ def test_the_commands_need_no_mapping_and_accept_a_port(spark, tmp_path, caplog,
     assert "bi_server_hits_total 2\n" in text and "'port' is not used" in caplog.text
 
 
-def test_what_cannot_be_read_is_refused_plainly(spark, tmp_path, capsys):
+def test_a_job_that_needs_arrival_times_says_so(spark, tmp_path, capsys):
     source = native_tables(tmp_path / "in", [hit(NOW)], [])
     assert main(["load", "--source", source, "--output", str(tmp_path / "out")]) == 1
     assert "needs the column stored_at" in capsys.readouterr().err
-    pq.write_table(arrow_table("site_users", [{}]), tmp_path / "_users.parquet")
-    with pytest.raises(SourceError, match="make it a folder"):
-        Repository.from_folder(spark, str(tmp_path))["site_users"]
+
+
+def test_a_single_file_that_spark_would_skip_is_read_as_it_changes(spark, tmp_path):
+    for count in (1, 2):
+        pq.write_table(arrow_table("site_users", [{}] * count), tmp_path / "_users.parquet")
+        assert Repository.from_folder(spark, str(tmp_path)).users.count() == count

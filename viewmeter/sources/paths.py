@@ -34,6 +34,9 @@ class SharedPath:
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
 
+    def modified(self) -> int:
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def children(self) -> list[str]:
         """Sorted names in this folder, without the hidden ones that Spark's readers skip."""
         if not self.exists():
@@ -59,6 +62,10 @@ class SharedPath:
             stream.close()
         draft.move_to(self)
 
+    def copy_to(self, target: SharedPath) -> None:
+        copy = self._java("org.apache.hadoop.fs.FileUtil").copy
+        copy(self._fs, self._path, target._fs, target._path, False, False, self._fs.getConf())
+
     def move_to(self, target: SharedPath) -> None:
         """Rename to a path that does not exist yet."""
         if target.exists():

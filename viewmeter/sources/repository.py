@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import cache
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,15 +21,24 @@ from viewmeter.sources.schemas import (
     SourceError,
     require_columns,
 )
+from viewmeter.sources.scratch import scratch_folder
 from viewmeter.sources.store import Store
 
 
+@cache
+def _visible_copy(spark: SparkSession, file: str, version: tuple[int, int]) -> SharedPath:
+    """Spark reads no file whose name starts with ``_``, so each version of one is copied once."""
+    copy = SharedPath(spark, scratch_folder(spark, "table")) / "rows.parquet"
+    SharedPath(spark, file).copy_to(copy)
+    return copy
+
+
 def _locate(spark: SparkSession, folder: str, table: str) -> SharedPath:
     for name in (table, NATIVE_TABLES.get(table, table)):
         path = SharedPath(spark, f"{folder}/{name}.parquet")
         if path.exists():
             if name.startswith("_") and not path.is_folder():
-                raise SourceError(f"Spark skips files named like {path}; make it a folder of files")
+                return _visible_copy(spark, str(path), (path.modified(), path.size()))
             return path
     raise SourceError(f"table {table} is missing from {folder}")
 
