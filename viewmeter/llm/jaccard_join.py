@@ -24,6 +24,7 @@ from viewmeter.llm.shingle_sets import shingle_sets
 from viewmeter.llm.work import split_groups, stored
 from viewmeter.operators.graph import smallest_connected
 from viewmeter.operators.skew import lookup
+from viewmeter.sources.scratch import discard
 
 # What a set costs a task besides its shingles, counted in shingles.
 _SET_OVERHEAD = 64
@@ -75,6 +76,7 @@ class _ShardedSets:
         self.sets = stored(
             self._split(distinct, "anchor").withColumn("shard", F.xxhash64("anchor", "part"))
         )
+        discard(distinct)
         self._postings = self.sets.select(
             "set", "shard", "core", F.posexplode("prefix").alias("place", "token")
         ).selectExpr("set", "shard", "token", "place < core as core")
@@ -123,8 +125,8 @@ class _ShardedSets:
         A shard with many visitors is copied, so that each task gets a bounded part of them.
         """
         carried = ("set", "label", "size", "copies", "shared")
-        guests = stored(labelled.join(visits, "set").select("host", *carried))
-        guests = self._split(guests, "host")
+        travellers = stored(labelled.join(visits, "set").select("host", *carried))
+        guests = self._split(travellers, "host")
         hosts = stored(guests.select("host", "parts").distinct())
         members = lookup(
             labelled.select(F.col("shard").alias("host"), *carried),
@@ -138,7 +140,7 @@ class _ShardedSets:
             return rows.select("host", "part", *carried, asks.alias("asks")).groupBy("host", "part")
 
         similarity = self._similarity
-        return stored(
+        found = stored(
             in_tasks(members, (F.col("part") == 0) & at_home)
             .cogroup(in_tasks(guests, F.lit(True)))
             .applyInArrow(
@@ -146,6 +148,8 @@ class _ShardedSets:
                 "set long, label long, joined long, links long",
             )
         )
+        discard(travellers)
+        return found
 
 
 def _merged(labels: DataFrame, found: DataFrame) -> DataFrame:
@@ -190,11 +194,14 @@ def _grouped(
         raise ValueError("shingles need a word, and similarity must be above 0 and at most 1")
     exact = Fraction(similarity).limit_denominator(1_000_000)
     described = stored(shingle_sets(docs, words, exact, group_bytes))
-    components = _components(_ShardedSets(described, exact, shard_shingles), count_links)
+    sharded = _ShardedSets(described, exact, shard_shingles)
+    components = _components(sharded, count_links)
     documents = described.select("document", "size", "digest")
     alone = documents.where("digest is null").withColumn("first", F.col("document"))
     others = lookup(documents.where("digest is not null"), components, "digest", "document")
-    return stored(others.unionByName(alone, allowMissingColumns=True))
+    grouped = stored(others.unionByName(alone, allowMissingColumns=True))
+    discard(described, sharded.sets, components)
+    return grouped
 
 
 def near_duplicate_groups(

@@ -13,6 +13,7 @@ from viewmeter.llm.documents import (
 )
 from viewmeter.llm.work import stored
 from viewmeter.operators.skew import lookup
+from viewmeter.sources.scratch import discard
 
 
 def _lines() -> Column:
@@ -67,6 +68,7 @@ def drop_common_lines(
         .groupBy("document")
         .agg(F.collect_set("position").alias("positions"))
     )
+    discard(lines, common)
 
     def result(found: Column) -> Column:
         dropped = F.coalesce(found["positions"], F.array().cast("array<int>"))

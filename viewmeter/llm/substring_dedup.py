@@ -26,6 +26,7 @@ from viewmeter.llm.documents import with_findings
 from viewmeter.llm.parcels import PARCELS, Post, opened
 from viewmeter.llm.words import Words, ranges, run_starts, text_slices
 from viewmeter.llm.work import part_count, stored
+from viewmeter.sources.scratch import discard
 
 # In a task, edges are matrices with the rows (hash, doc, at) and steps with the rows of _STEP. An
 # ``at`` has a word's position in its low bits, and above them which text of its doc_id is meant.
@@ -189,5 +190,6 @@ def remove_repeated_spans(docs: DataFrame, k: int = 13, bucket_bytes: int = 6 <<
         .groupBy("document")
         .agg(F.collect_list("span").alias("spans"))
     )
+    discard(steps, unitigs)
     cut = F.arrow_udf(_cut, "struct<n_words: long, n_removed: long, kept_text: string>")
     return with_findings(docs, spans, lambda found: cut("text", found["spans"]), F.struct(*key))
