@@ -16,6 +16,7 @@ from viewmeter.llm.line_dedup import drop_common_lines
 from viewmeter.llm.mixing import cyclic_weights, plan_mix, take_copies
 from viewmeter.llm.queries import SOURCE_WEIGHTS, read_table
 from viewmeter.llm.work import stored
+from viewmeter.sources.scratch import discard
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
@@ -87,7 +88,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix of ``documents``. Each stage is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, earlier = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
+        discard(*earlier)
+        earlier = [docs]
     return docs
