@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from functools import partial, reduce
-from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +14,14 @@ from viewmeter.operators.ordering import rows_after
 from viewmeter.operators.statements import StatementError, StatementMetric, statement_specs
 from viewmeter.session import concurrently
 from viewmeter.sources.repository import Repository
+from viewmeter.sources.scratch import temporary_tables
 from viewmeter.sources.store import Commit, Store
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 HELD_SAMPLES = "statement_samples"
 
+_SAMPLE_KEY = [*custom.SERIES, "suffix", "bucket"]
 # Up to so many last rows are picked by each task and merged; more are worth sorting them all.
 _FEW_ROWS = 20_000
 
@@ -79,22 +80,32 @@ def export_statements(
         return _publish(commit, reduce(DataFrame.unionByName, samples), specs, prefix)
 
 
-def _new_observations(commit: Commit, source: Repository, metric: StatementMetric) -> DataFrame:
+def _new_observations(commit: Commit, metric: StatementMetric, rows: DataFrame) -> DataFrame:
     """The samples of the rows beyond as many as the statement gave last time; at first, none."""
-    spark, mark = commit.store.spark, f"rows of {metric.name}"
-    # Written first, so that a live source cannot change between the count and the choice.
-    table = f"statement_rows_{crc32(metric.name.encode()):08x}"
-    rows = commit.replace(table, metric.rows(spark, source))
     order, count = rows.columns[: len(metric.row_order)], rows.count()
+    mark = f"rows of {metric.name}"
     offset, commit.marks[mark] = commit.store.marks.get(mark, count), count
     if count - offset <= _FEW_ROWS:
         new = rows.orderBy(*map(F.desc, order)).limit(max(count - offset, 0))
     else:
         new = rows_after(rows, order, offset)
-    observed = custom.bucketed(new.where("reading is not null"), metric.spec(spark))
+    observed = custom.bucketed(new.where("reading is not null"), metric.spec(rows.sparkSession))
     return custom.histogram_samples(observed)
 
 
+def _with_held(store: Store, readings: DataFrame) -> DataFrame:
+    """Each sample's ``value`` and last ``reading``, after applying its ``rule`` to a new one."""
+    nothing = readings.selectExpr("*", "reading as value").where("false")
+    held = store.read(HELD_SAMPLES) if HELD_SAMPLES in store else nothing
+    value = """case when rule = 'gauge' or held is null then reading
+                    when reading is null then held
+                    when rule = 'counter' and reading >= previous then held + (reading - previous)
+                    else held + reading end as value"""
+    return readings.join(
+        held.selectExpr(*_SAMPLE_KEY, "value as held", "reading as previous"), _SAMPLE_KEY, "full"
+    ).selectExpr(*_SAMPLE_KEY, value, "coalesce(reading, previous) as reading")
+
+
 def poll_statements(
     commit: Commit, source: Repository, metrics: Sequence[StatementMetric], prefix: str = ""
 ) -> DataFrame:
@@ -103,28 +114,20 @@ def poll_statements(
     A gauge takes its new reading. A counter adds what its reading rose by, or all of it after a
     fall. A histogram observes the rows beyond its offset. Series that are absent keep their values.
     """
-    spark, key = commit.store.spark, [*custom.SERIES, "suffix", "bucket"]
+    spark = commit.store.spark
     printable = custom.printable_specs(statement_specs(spark, metrics), taken=PRINTED_NAMES)
-
-    def read(metric: StatementMetric) -> DataFrame:
-        if metric.kind != "histogram":
-            samples = metric.samples(spark, source)
-        elif metric.row_order:
-            samples = _new_observations(commit, source, metric)
-        else:
-            raise StatementError(f"{metric.name}: a polled histogram needs a row_order")
-        return samples.selectExpr(*key, f"'{metric.kind}' as rule", "value as reading")
-
-    readings = concurrently(spark, *(partial(read, metric) for metric in metrics))
-    readings = reduce(DataFrame.unionByName, readings)
-    held = readings.selectExpr("*", "reading as value").where("false")
-    if HELD_SAMPLES in commit.store:
-        held = commit.store.read(HELD_SAMPLES)
-    value = """case when rule = 'gauge' or held is null then reading
-                    when reading is null then held
-                    when rule = 'counter' and reading >= previous then held + (reading - previous)
-                    else held + reading end as value"""
-    samples = readings.join(
-        held.selectExpr(*key, "value as held", "reading as previous"), key, "full"
-    ).selectExpr(*key, value, "coalesce(reading, previous) as reading")
-    return _printed(commit, HELD_SAMPLES, samples, printable, prefix)[1]
+    with temporary_tables() as temporary:
+
+        def read(metric: StatementMetric) -> DataFrame:
+            if metric.kind != "histogram":
+                samples = metric.samples(spark, source)
+            elif metric.row_order:
+                # A live source must not change between counting the rows and choosing the last.
+                samples = _new_observations(commit, metric, temporary(metric.rows(spark, source)))
+            else:
+                raise StatementError(f"{metric.name}: a polled histogram needs a row_order")
+            return samples.selectExpr(*_SAMPLE_KEY, f"'{metric.kind}' as rule", "value as reading")
+
+        readings = concurrently(spark, *(partial(read, metric) for metric in metrics))
+        samples = _with_held(commit.store, reduce(DataFrame.unionByName, readings))
+        return _printed(commit, HELD_SAMPLES, samples, printable, prefix)[1]

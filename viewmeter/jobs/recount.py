@@ -25,12 +25,11 @@ from viewmeter.operators.sessions import (
 from viewmeter.session import concurrently
 from viewmeter.sources.repository import Repository
 from viewmeter.sources.schemas import DESCRIPTIVE_COLUMNS
+from viewmeter.sources.scratch import temporary_tables
 from viewmeter.sources.store import Commit, MergeTable
 
 _LAST_COUNTS = "last_counts"
-_SESSIONS = "visible_sessions"
 _FINISHED = "finished_loads"
-_NEW_LOADS = "new_loads"
 _EVER_CLOSED = MergeTable("closed_sessions")
 
 
@@ -49,31 +48,35 @@ class RecountExporter(Exporter):
         commit.advance("as_of", at)
         users = families.user_tallies(last_seen(source.events, source.names(), at), at)
         gauges = users.select(*families.SERIES, moment(at).alias("since"), "count")
-        # A live source changes between scans, so whatever is used twice is written first.
-        loads = finished_view_requests(source.requests).drop("user_id", *DESCRIPTIVE_COLUMNS)
-        sessions, loads, _ = concurrently(
-            self.state.spark,
-            lambda: commit.replace(_SESSIONS, session_summary(source.requests, source.users)),
-            lambda: self._newly_finished(commit, loads),
-            lambda: commit.merge(USER_GAUGES, gauges),
-        )
-        rises, closed = concurrently(
-            self.state.spark,
-            lambda: self._rises(commit, source, sessions),
-            lambda: self._newly_closed(commit, sessions),
-        )
-        if self._is_baseline:
-            ledger.add_totals(commit, rises)
-            return True
+        finished = finished_view_requests(source.requests).drop(*DESCRIPTIVE_COLUMNS)
+        with temporary_tables() as temporary:
+            # A live source changes between scans, so whatever is used twice is written first.
+            sessions, loads, _ = concurrently(
+                self.state.spark,
+                lambda: temporary(session_summary(source.requests, source.users)),
+                lambda: temporary(finished),
+                lambda: commit.merge(USER_GAUGES, gauges),
+            )
+            rises, closed, _ = concurrently(
+                self.state.spark,
+                lambda: self._rises(commit, source, sessions),
+                lambda: self._newly_closed(commit, sessions),
+                # Only the last poll's loads are remembered: one that was purged never comes back.
+                lambda: commit.replace(_FINISHED, loads.select("id")),
+            )
+            observed = [] if self._is_baseline else self._observed(source, loads, sessions, closed)
+            ledger.add_totals(commit, rises, *observed)
+        return True
+
+    def _observed(
+        self, source: Repository, loads: DataFrame, sessions: DataFrame, closed: DataFrame
+    ) -> list[DataFrame]:
+        new = observed_tallies(loads.join(self.state.read(_FINISHED), "id", "left_anti"), sessions)
         sheets = labelled_sheets(source.views, source.workbooks)
-        responses = label_tallies(observed_tallies(loads, sessions), sheets)
-        ledger.add_totals(
-            commit,
-            rises,
-            families.RESPONSE_TIME.tallies(responses),
+        return [
+            families.RESPONSE_TIME.tallies(label_tallies(new, sheets)),
             families.SESSION_DURATION.tallies(duration_tallies(closed)),
-        )
-        return True
+        ]
 
     def _rises(self, commit: Commit, source: Repository, sessions: DataFrame) -> DataFrame:
         """What each counter gains. A series that is absent now keeps its last known count."""
@@ -96,13 +99,6 @@ class RecountExporter(Exporter):
             .selectExpr(*families.SERIES, "delta as count", "0 as bucket", "0d as micros")
         )
 
-    def _newly_finished(self, commit: Commit, loads: DataFrame) -> DataFrame:
-        """Only the last poll's loads are remembered: one that was purged never comes back."""
-        loads = commit.replace(_FINISHED, loads)
-        if self._is_baseline:
-            return loads
-        return commit.replace(_NEW_LOADS, loads.join(self.state.read(_FINISHED), "id", "left_anti"))
-
     def _newly_closed(self, commit: Commit, sessions: DataFrame) -> DataFrame:
         closed = closed_spans(sessions, data_clock(sessions, "end_at"))
         if not self._is_baseline:

@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +51,21 @@ def discard(*tables: DataFrame) -> None:
         SharedPath(table.sparkSession, _FOLDERS.pop(table)).remove()
 
 
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a :func:`materialize` whose tables last only as long as the block."""
+    made = []
+
+    def temporary(rows: DataFrame) -> DataFrame:
+        made.append(table := materialize(rows))
+        return table
+
+    try:
+        yield temporary
+    finally:
+        discard(*made)
+
+
 def output_store(spark: SparkSession, output: str | None = None) -> Store:
     """The store in the folder ``output``, or a new one in the working space."""
     return Store(spark, output or scratch_folder(spark, "store"))
