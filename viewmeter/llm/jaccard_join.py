@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from viewmeter.llm.divide_skip import InvertedIndex
 from viewmeter.llm.documents import document_key, unused_name, with_findings
 from viewmeter.llm.shingle_sets import shingle_sets
-from viewmeter.llm.work import split_groups, stored
+from viewmeter.llm.work import part_count, split_groups, stored
 from viewmeter.operators.graph import smallest_connected
 from viewmeter.operators.skew import lookup
 from viewmeter.sources.scratch import discard
@@ -30,6 +30,10 @@ from viewmeter.sources.scratch import discard
 _SET_OVERHEAD = 64
 
 
+def _weight() -> Column:
+    return F.col("size") + _SET_OVERHEAD
+
+
 def _search_shard(
     members: pa.Table, visitors: pa.Table, similarity: Fraction, exhaustive: bool
 ) -> pa.Table:
@@ -61,7 +65,6 @@ class _ShardedSets:
     """The distinct sets in their shards, and the prefix postings that route queries to them."""
 
     def __init__(self, described: DataFrame, similarity: Fraction, capacity: int):
-        self._similarity, self._capacity = similarity, capacity
         carried = ("size", "shared", "anchor", "prefix", "core")
         distinct = stored(
             described.where("digest is not null")
@@ -73,6 +76,9 @@ class _ShardedSets:
             )
             .withColumn("set", F.monotonically_increasing_id())
         )
+        # Few sets get smaller shards, so that even then one family does not make one long task.
+        total = distinct.agg(F.sum(_weight())).first()[0] or 1
+        self._similarity, self._capacity = similarity, total / part_count(distinct, total, capacity)
         self.sets = stored(
             self._split(distinct, "anchor").withColumn("shard", F.xxhash64("anchor", "part"))
         )
@@ -82,7 +88,7 @@ class _ShardedSets:
         ).selectExpr("set", "shard", "token", "place < core as core")
 
     def _split(self, sets: DataFrame, key: str) -> DataFrame:
-        return split_groups(sets, key, "set", F.col("size") + _SET_OVERHEAD, self._capacity)
+        return split_groups(sets, key, "set", _weight(), self._capacity)
 
     def promising_visits(self) -> DataFrame:
         """Each ``set`` with the foreign ``host`` shard where a token of its prefix is commonest."""

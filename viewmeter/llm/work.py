@@ -35,7 +35,7 @@ def part_count(rows: DataFrame, amount: int, capacity: int) -> int:
 
 
 def split_groups(
-    rows: DataFrame, key: str, member: str, weight: Column, capacity: int
+    rows: DataFrame, key: str, member: str, weight: Column, capacity: float
 ) -> DataFrame:
     """Deal the rows of each ``key`` into ``parts`` of about ``capacity``, numbered in ``part``."""
     parts = stored(rows.groupBy(key).agg(F.ceil(F.sum(weight) / capacity).alias("parts")))
