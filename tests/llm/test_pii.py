@@ -109,6 +109,8 @@ def test_the_model_alone_is_accurate_on_held_out_texts(model, corpus):
             [("card", "4111111111111111"), ("card", "5555555555554444")],
         ),
         ("Order 4111111111111112 of 2024-05-17 cost $1,299.00 at 10:30, version 3.2.1.", []),
+        ("Look at the dot on page 12.", []),
+        (" ".join(map(str, range(1990, 2010))), []),
     ],
 )
 def test_the_model_adds_what_the_rules_miss(model, text, expected):

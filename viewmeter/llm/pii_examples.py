@@ -39,11 +39,13 @@ _FORMS = {
         "1#:3#:0#", "$#,###.##", "##%", "19##-20##", "(19##)", "###-####", "###-###", "+##",
         "+#.##", "978-#-###-#####-#", "HHHHHHHHHH", "@W", "W @ ##", "W@W", "at ## W", "W dot W",
         "###.###.###", "### ### ###", "## ## ## ##", "####", "######", "##########", "#",
+        "W at W dot W", "W at W dot W", "#### #### #### #### #### ####",
+        "19## 19## 19## 19## 20## 20## 20## 20##",
     ),
 }
-_DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "uk", "info")
+_DOMAINS = "com org net edu gov info io co eu uk de fr es nl ch ca".split()
 _OPENINGS = ("",) * 8 + ("(", '"', "<", "W: ", "W=")
-_ENDINGS = ("",) * 8 + (".", ",", ";", ")", '"', ">", "!", "?")
+_ENDINGS = ("",) * 8 + (".", ",", ";", ")", '"', ">", "!", "?", " 1#/2#")
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -78,7 +80,7 @@ def _example(snippet: str, rng: random.Random) -> Example:
         mention = _filled(rng.choice(_FORMS[kind]), rng)
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(mention)))
-        text += mention + rng.choice(_ENDINGS) + " "
+        text += mention + _filled(rng.choice(_ENDINGS), rng) + " "
     if rng.random() < 0.2:
         return text.rstrip(), spans
     moved = len(text) - cut
