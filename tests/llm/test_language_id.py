@@ -73,8 +73,9 @@ def test_a_sample_is_bounded_per_stratum_and_repeatable(spark):
     rows = spark.range(5000).withColumn("lang", F.when(F.col("id") >= 7, "common"))
 
     def sample(rows):
-        return by_repr(bounded_sample(rows, 20, F.col("lang"), F.col("id")).collect())
+        return by_repr(bounded_sample(rows, 20, F.col("lang")).collect())
 
     picked = sample(rows)
     assert [lang for _, lang in picked].count("common") == 20 and len(picked) == 27
     assert sample(rows.repartition(3)) == picked
+    assert bounded_sample(rows, 20).count() == 20

@@ -191,7 +191,7 @@ def fit_languages(
     vocabulary = vocabulary or Vocabulary.read()
     labelled = docs.select("doc_id", "lang", "text").where(F.isnotnull("lang") & has_letter())
     counts = stored(
-        bounded_sample(labelled, max_documents, F.col("lang"), F.struct("doc_id", "text"))
+        bounded_sample(labelled, max_documents, F.col("lang"))
         .select("lang", F.explode(words_of(F.col("text"))).alias("word"))
         .groupBy("lang", "word")
         .count()

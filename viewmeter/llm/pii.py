@@ -16,6 +16,7 @@ from viewmeter.llm.pii_features import CUE
 from viewmeter.llm.pii_rules import in_order, rule_spans
 from viewmeter.llm.semi_crf import SpanModel
 from viewmeter.llm.work import bounded_sample, stored
+from viewmeter.sources.scratch import discard
 
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_rule": pa.bool_()})
@@ -36,8 +37,8 @@ def fit_span_model(docs: DataFrame, examples: int = 6000, max_snippets: int = 40
         .select(F.regexp_replace(cut, r"^\S*\s+|\s+\S*$", "").alias("snippet"))
         .distinct()
     )
-    snippet = F.col("snippet")
-    sample = bounded_sample(snippets, max_snippets // 2, snippet.rlike("[0-9@]"), snippet)
+    sample = bounded_sample(snippets, max_snippets // 2, F.col("snippet").rlike("[0-9@]"))
+    discard(snippets)
     return SpanModel.fit(weak_examples([row.snippet for row in sample.collect()], examples))
 
 

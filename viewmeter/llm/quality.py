@@ -120,7 +120,7 @@ def judge_quality(
     truths = (F.avg(F.col(label).cast("double")).alias(name) for label, name in zip(wanted, names))
     known = stored(labels.where("doc_id is not null").groupBy("doc_id").agg(*truths))
     # At most max_documents labels go to the texts, which are thus picked without a shuffle.
-    chosen = stored(bounded_sample(known, max_documents, F.lit(0), F.col("doc_id")))
+    chosen = bounded_sample(known, max_documents)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     log_odds = fit_evidence(stored(labelled), names, max_documents, max_terms)
 

@@ -154,7 +154,7 @@ def fit_evidence(
     ``max_documents`` rows are used. Spark counts their words; what is collected is the tallies of
     the ``max_terms`` commonest, and some dozens of numbers per sampled row.
     """
-    sample = stored(bounded_sample(labelled, max_documents, F.lit(0), F.struct("doc_id", "text")))
+    sample = bounded_sample(labelled, max_documents)
     lexicon = _Lexicon.count(sample, labels, max_terms)
     shape = lexicon.features(pa.array([""]), pa.array([0])).shape[1:]
 

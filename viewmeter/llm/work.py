@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmeter.operators.skew import lookup
@@ -48,13 +48,22 @@ def uniform(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
-def bounded_sample(rows: DataFrame, most: int, stratum: Column, identity: Column) -> DataFrame:
-    """At most ``most`` distinct rows of each ``stratum``, picked by a hash of their ``identity``.
+def bounded_sample(rows: DataFrame, most: int, stratum: Column | None = None) -> DataFrame:
+    """At most ``most`` distinct rows, of each ``stratum`` if given, picked by a hash of the row.
 
     Rows are thinned where they lie, so only slightly more than are wanted reach a shuffle.
     """
-    drawn = rows.withColumns({"_stratum": F.struct(stratum), "_draw": uniform(identity)})
-    rates = drawn.groupBy("_stratum").agg(((1.2 * most + 100) / F.count("*")).alias("_rate"))
-    thinned = lookup(drawn, stored(rates), "_stratum", "_draw").where("_draw < _rate").distinct()
-    place = F.row_number().over(Window.partitionBy("_stratum").orderBy("_draw", *rows.columns))
-    return thinned.withColumn("_place", place).where(F.col("_place") <= most).select(rows.columns)
+    drawn = rows.withColumn("_draw", uniform(*rows.columns))
+    if stratum is not None:
+        drawn = drawn.withColumn("_stratum", F.struct(stratum))
+
+    def up_to(limit: Column, candidates: DataFrame) -> DataFrame:
+        if stratum is None:
+            return candidates.where(F.col("_draw") <= candidates.agg(limit).first()[0])
+        limits = stored(candidates.groupBy("_stratum").agg(limit.alias("_limit")))
+        limited = lookup(candidates, limits, "_stratum", "_draw")
+        return limited.where("_draw <= _limit").drop("_limit")
+
+    thinned = stored(up_to(F.try_divide(F.lit(1.2 * most + 100), F.count("*")), drawn).distinct())
+    lowest_draws = F.slice(F.sort_array(F.collect_list("_draw")), 1, most)
+    return up_to(F.array_max(lowest_draws), thinned).select(rows.columns)
