@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_clashes_survive, documents, prose, with_clashes
 from viewmeter.llm import queries
-from viewmeter.llm.quality import judge_quality, site_of, site_priors
+from viewmeter.llm.quality import score_quality, site_of, site_priors
 
 OBSERVED = "document long, label int, host string, path string, y double"
 LABELS = "doc_id long, quality int"
@@ -17,8 +17,8 @@ def test_held_out_accuracy(spark, data_dir):
         queries.read_table(spark, str(data_dir / "sf0.1"), name) for name in ("documents", "labels")
     )
     wanted = {"quality": True, "toxic": False}
-    judged = judge_quality(docs, labels.where("doc_id % 5 > 0"), wanted, docs.source, docs.lang)
-    rows = judged.drop("text").join(labels.where("doc_id % 5 = 0"), "doc_id").toPandas()
+    scored = score_quality(docs, labels.where("doc_id % 5 > 0"), wanted, docs.source, docs.lang)
+    rows = scored.drop("text").join(labels.where("doc_id % 5 = 0"), "doc_id").toPandas()
     assert ((rows.quality_score >= 0.5) == rows.quality).mean() > 0.99
     assert ((rows.toxic_score > 0.5) == rows.toxic).mean() > 0.98
     assert rows.keep[(rows.quality == 1) & (rows.toxic == 0)].mean() > 0.98
@@ -43,8 +43,8 @@ def test_the_site_decides_where_the_text_says_nothing(spark):
     rows = [(n, " ".join(prose(rng, 8)), f"https://{sites[n % 4]}/{n}") for n in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, url string")
     labels = spark.createDataFrame([(n, 1 - n % 2) for n in range(500)], LABELS)
-    judged = judge_quality(docs, labels, {"quality": True}, *site_of(F.col("url")))
-    unlabelled = judged.where("doc_id >= 500").select("doc_id", "keep")
+    scored = score_quality(docs, labels, {"quality": True}, *site_of(F.col("url")))
+    unlabelled = scored.where("doc_id >= 500").select("doc_id", "keep")
     assert_rows(unlabelled, [(n, n % 2 == 0) for n in range(500, 600)])
 
 
@@ -60,11 +60,11 @@ def test_odd_rows(spark, labels):
     docs = with_clashes(documents(spark, texts, [1, 1, 2, 3, 4, None]), "keep", "y", "host")
     known = with_clashes(spark.createDataFrame(labels, LABELS), "text")
     nowhere = F.lit(None).cast("string")
-    rows = judge_quality(docs, known, {"quality": True}, nowhere, nowhere).collect()
+    rows = score_quality(docs, known, {"quality": True}, nowhere, nowhere).collect()
     scores = {(row.doc_id, row.quality_score, row.keep) for row in rows}
     assert len(rows) == 6 and len(scores) == 5
     assert all(0 <= score <= 1 and keep == (score >= 0.5) for _, score, keep in scores)
-    verdicts = {doc_id: keep for doc_id, _, keep in scores}
-    assert (verdicts[1], verdicts[4]) == (True, not labels)
+    outcomes = {doc_id: keep for doc_id, _, keep in scores}
+    assert (outcomes[1], outcomes[4]) == (True, not labels)
     assert labels or {score for _, score, _ in scores} == {0.5}
     assert_clashes_survive(rows)

@@ -106,7 +106,7 @@ def _occurrences(
     )
 
 
-def _verdict(found: Column) -> Column:
+def _outcome(found: Column) -> Column:
     return F.struct(
         F.coalesce(found["hit_words"], F.array()).alias("hit_words"),
         F.coalesce(found["item_ids"], F.array()).alias("item_ids"),
@@ -158,4 +158,4 @@ def find_contamination(
         )
     )
     counted = docs.withColumn("n_words", F.size(_words()).cast("long"))
-    return with_findings(counted, stored(findings), _verdict)
+    return with_findings(counted, stored(findings), _outcome)

@@ -1,4 +1,4 @@
-"""Judging documents by their text and their site together, by hierarchical empirical Bayes.
+"""Scoring documents by their text and their site together, by hierarchical empirical Bayes.
 
 A label's rate varies between hosts around a global mean, and between the paths of a host around
 the host's rate. Both variances are estimated from the corpus by nested analysis of variance, as in
@@ -95,7 +95,7 @@ def _log_odds(rate: str) -> Column:
     return F.log(bounded / (1 - bounded))
 
 
-def judge_quality(
+def score_quality(
     docs: DataFrame,
     labels: DataFrame,
     wanted: Mapping[str, bool],
@@ -125,9 +125,9 @@ def judge_quality(
     log_odds = fit_evidence(stored(labelled), names, max_documents, max_terms)
 
     key = F.struct(host.alias("host"), path.alias("path"), document_key().alias("key"))
-    judged = docs.select(key.alias("document"), "doc_id", log_odds.alias("log_odds"))
+    scored = docs.select(key.alias("document"), "doc_id", log_odds.alias("log_odds"))
     observed = stored(
-        stored(judged)
+        stored(scored)
         .dropDuplicates(["document"])
         .join(known, "doc_id", "left")
         .select("*", F.posexplode("log_odds").alias("label", "evidence"))
@@ -143,7 +143,7 @@ def judge_quality(
     scores = site_priors(observed).groupBy("document")
     scores = stored(scores.agg(*(value.alias(name) for name, value in results.items())))
 
-    def verdict(found: Column) -> Column:
+    def outcome(found: Column) -> Column:
         passed = (
             found[f"{label}_score"] >= 0.5 if good else found[f"{label}_score"] <= 0.5
             for label, good in wanted.items()
@@ -151,4 +151,4 @@ def judge_quality(
         columns = (found[name].alias(name) for name in results)
         return F.struct(*columns, reduce(and_, passed).alias("keep"))
 
-    return with_findings(docs, scores, verdict, key)
+    return with_findings(docs, scores, outcome, key)

@@ -1,7 +1,7 @@
 """What a document's own text says about a label: a logistic regression on its shape and words.
 
 Words enter through a lexicon of how each shifts the label's odds. Texts are dealt into folds, and
-each is judged by the lexicon of the other folds, so no text's label ever speaks for itself.
+each is scored by the lexicon of the other folds, so no text's label ever speaks for itself.
 """
 
 from collections.abc import Sequence

@@ -15,7 +15,7 @@ from viewmeter.llm.line_dedup import drop_common_lines
 from viewmeter.llm.mixing import cyclic_weights, plan_mix
 from viewmeter.llm.pii import find_personal_data, fit_span_model
 from viewmeter.llm.pii_rules import KINDS
-from viewmeter.llm.quality import judge_quality
+from viewmeter.llm.quality import score_quality
 from viewmeter.llm.substring_dedup import remove_repeated_spans
 from viewmeter.llm.top_k import integer_vectors, top_k
 from viewmeter.llm.warc import read_warc, write_warc
@@ -116,7 +116,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     wanted = {"quality": True, "toxic": False}
-    return judge_quality(docs, labels, wanted, host=F.col("source"), path=F.col("lang")).select(
+    return score_quality(docs, labels, wanted, host=F.col("source"), path=F.col("lang")).select(
         "doc_id", "keep", "quality_score", "quality_prior", "toxic_score", "toxic_prior"
     )
 

@@ -13,14 +13,14 @@ lines as (
     select *, {_ASCII_LOWER.format(_STRIPPED_LINE)} as key
     from (select doc_id, unnest(lines) as line, generate_subscripts(lines, 1) as place from split)
 ),
-judged as (
+scored as (
     select *, key != '' and count(distinct doc_id) over (partition by key) >= 10 as dropped
     from lines
 )
 select doc_id, count(*) as n_lines, count(*) filter (dropped) as n_dropped,
     sha256(coalesce(string_agg(line, chr(10) order by place) filter (not dropped), ''))
         as kept_sha256
-from judged group by doc_id
+from scored group by doc_id
 """
 
 SUBSTRING_DEDUP = f"""
