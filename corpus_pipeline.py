@@ -64,8 +64,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts stay.
     """
-    judged = find_contamination(docs, read_table(spark, sf_dir, "benchmark"), window=10)
-    return judged.where(~F.col("contaminated")).select(COLUMNS)
+    scored = find_contamination(docs, read_table(spark, sf_dir, "benchmark"), window=10)
+    return scored.where(~F.col("contaminated")).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
