@@ -97,8 +97,11 @@ def _position(at: str) -> Column:
 
 
 def find_junctions(steps: DataFrame) -> DataFrame:
-    """The nodes, as ``source`` and ``source_at``, where a walk joins or leaves its source's path."""
+    """Each ``source`` and ``source_at`` at which a walk joins or leaves that source's path."""
     arrivals = steps.selectExpr("doc", "at + 1 as at", "source", "source_at + 1 as source_at")
+    # Spark adds this filter to one side of each join; with it on both, the joins share shuffles.
+    present = " and ".join(f"{name} is not null" for name in _STEP)
+    steps, arrivals = (side.where(present) for side in (steps, arrivals))
     entries = steps.join(arrivals, list(_STEP), "left_anti")
     exits = arrivals.join(steps, list(_STEP), "left_anti")
     return entries.union(exits).select("source", "source_at")
