@@ -33,10 +33,8 @@ def test_branching_repeats_agree_with_brute_force(spark_as_if_large, monkeypatch
     monkeypatch.setattr(parcels, "_FAN_OUT", 3)
     rng = random.Random(k)
     passages = [prose(rng, 60, vocabulary) for _ in range(3)]
-    texts = [
-        " ".join(prose(rng, rng.randrange(30), vocabulary) + edited(rng, rng.choice(passages), n % 4))
-        for n in range(90)
-    ]
+    copies = [edited(rng, rng.choice(passages), n % 4) for n in range(90)]
+    texts = [" ".join(prose(rng, rng.randrange(30), vocabulary) + copy) for copy in copies]
     texts += [" ".join(prose(rng, n, vocabulary)) for n in range(30)] + ["a b " * 40, "b a " * 30]
     ids = rng.sample(range(-(2**62), 2**62 - 1), len(texts))
     docs = documents(spark_as_if_large, texts, ids)
@@ -52,8 +50,7 @@ def test_a_path_is_cut_only_where_a_walk_joins_or_leaves_it(spark):
 
 
 def test_a_span_that_differs_from_its_source_stays():
-    span = {"start": 0, "length": 3, "digest": bytes(16)}
-    assert cut_spans(b" a b c ", [span]) == (3, 0, b" a b c ")
+    assert cut_spans(b" a b c ", [(0, 3, bytes(16))]) == (3, 0, b" a b c ")
 
 
 def test_the_layout_around_a_cut_is_kept(spark):

@@ -13,8 +13,8 @@ has it. A later document's use of it is a *step*.
 """
 
 import re
-from collections.abc import Iterator
-from itertools import chain, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import chain, compress, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -140,26 +140,33 @@ def _unitigs(texts: DataFrame, junctions: DataFrame, k: int) -> DataFrame:
     )
 
 
-def cut_spans(text: bytes, spans: list[dict]) -> tuple[int, int, bytes]:
-    """Remove the spans whose words have the stated digest: words before, words removed, the rest."""
+def cut_spans(text: bytes, spans: Iterable[tuple[int, int, bytes]]) -> tuple[int, int, bytes]:
+    """Remove each ``(start, length, digest)`` whose words have that digest.
+
+    Gives the number of words before, the number removed, and the rest of the text.
+    """
     words = text.split()
-    removed = bytearray(len(words))
-    for span in spans:
-        place = slice(span["start"], span["start"] + span["length"])
-        if _digest(words[place]) == span["digest"]:
-            removed[place] = b"\1" * span["length"]
-    if 1 in removed:
-        spaced = _WORD_AND_SPACE.findall(text)
-        text = b"".join(word for word, gone in zip(spaced, removed) if not gone).rstrip()
-    return len(words), removed.count(1), text
+    kept = bytearray(b"\1" * len(words))
+    for start, length, digest in spans:
+        if _digest(words[start : start + length]) == digest:
+            kept[start : start + length] = bytes(length)
+    if 0 in kept:
+        text = b"".join(compress(_WORD_AND_SPACE.findall(text), kept)).rstrip()
+    return len(words), kept.count(0), text
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    rows = zip(texts.cast(pa.large_binary()), spans)
-    return pa.array([cut_spans(text.as_py() or b"", own.as_py() or []) for text, own in rows], _CUT)
+    def cut_part(part: slice) -> pa.Array:
+        fields = spans[part].flatten().flatten()
+        flat = zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in fields))
+        counts = spans[part].value_lengths().fill_null(0).to_pylist()
+        rows = zip(texts[part].cast(pa.large_binary()).to_pylist(), counts)
+        return pa.array([cut_spans(text or b"", islice(flat, n)) for text, n in rows], _CUT)
+
+    return pa.concat_arrays([*map(cut_part, text_slices(texts))])
 
 
-def remove_repeated_spans(docs: DataFrame, k: int = 13, bucket_bytes: int = 6 << 20) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, k: int = 13, bucket_bytes: int = 4 << 20) -> DataFrame:
     """Add ``kept_text``, with the counts ``n_words`` and ``n_removed``.
 
     A word is removed, with the white space after it, if it lies in a run of ``k`` words that a
