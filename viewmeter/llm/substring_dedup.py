@@ -118,8 +118,8 @@ def _unitigs(texts: DataFrame, junctions: DataFrame, k: int) -> DataFrame:
     def digests(sources: pa.Array, cuts: pa.Array) -> pa.Array:
         found = []
         for source, own in zip(sources.cast(pa.large_binary()), cuts):
-            words = source.as_py().split()
-            found.append([_digest(words[start : end + k - 1]) for start, end in pairwise(own.as_py())])
+            words, paths = source.as_py().split(), pairwise(own.as_py())
+            found.append([_digest(words[start : end + k - 1]) for start, end in paths])
         return pa.array(found, pa.list_(pa.binary()))
 
     cuts = stored(
