@@ -34,14 +34,13 @@ def _weight() -> Column:
     return F.col("size") + _SET_OVERHEAD
 
 
-def _search_shard(
-    members: pa.Table, visitors: pa.Table, similarity: Fraction, exhaustive: bool
-) -> pa.Table:
+def _search_shard(sets: pa.Table, similarity: Fraction, exhaustive: bool) -> pa.Table:
     """Each set's ``label`` with the least one it is ``joined`` to here, and its ``links`` found."""
-    sets = pa.concat_tables([members, visitors], promote_options="default")
+    sets = sets.sort_by("visitor")
+    count = sets["visitor"].to_pylist().count(False)
     tokens = [np.frombuffer(shared, np.uint64) for shared in sets["shared"].to_pylist()]
     sizes, copies, labels = (sets[name].to_numpy() for name in ("size", "copies", "label"))
-    count, joined, links = len(members), labels.copy(), np.zeros(len(sets), np.int64)
+    joined, links = labels.copy(), np.zeros(len(sets), np.int64)
     index = InvertedIndex(tokens[:count])
     for query in np.flatnonzero(sets["asks"].to_numpy()).tolist():
         wanted = bytearray(count)
@@ -141,16 +140,18 @@ class _ShardedSets:
             "set",
             "left" if at_home else "inner",
         ).withColumn("part", F.expr("explode(sequence(0L, coalesce(parts, 1) - 1))"))
-
-        def in_tasks(rows: DataFrame, asks: Column):
-            return rows.select("host", "part", *carried, asks.alias("asks")).groupBy("host", "part")
-
+        columns = ("host", "part", *carried)
+        tasks = (
+            members.selectExpr(*columns, "false as visitor", f"part = 0 and {at_home} as asks")
+            .union(guests.selectExpr(*columns, "true", "true"))
+            # Shards differ in size; ranges even that out, where hashes would add chance to it.
+            .repartitionByRange("host", "part")
+            .groupBy("host", "part")
+        )
         similarity = self._similarity
         found = stored(
-            in_tasks(members, (F.col("part") == 0) & at_home)
-            .cogroup(in_tasks(guests, F.lit(True)))
-            .applyInArrow(
-                lambda own, visiting: _search_shard(own, visiting, similarity, exhaustive),
+            tasks.applyInArrow(
+                lambda sets: _search_shard(sets, similarity, exhaustive),
                 "set long, label long, joined long, links long",
             )
         )
