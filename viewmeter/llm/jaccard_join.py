@@ -64,7 +64,7 @@ class _ShardedSets:
     """The distinct sets in their shards, and the prefix postings that route queries to them."""
 
     def __init__(self, described: DataFrame, similarity: Fraction, capacity: int):
-        carried = ("size", "shared", "anchor", "prefix", "core")
+        carried = ("size", "shared", "anchor", "prefix", "n_shared")
         distinct = stored(
             described.where("digest is not null")
             .groupBy("digest")
@@ -82,9 +82,13 @@ class _ShardedSets:
             self._split(distinct, "anchor").withColumn("shard", F.xxhash64("anchor", "part"))
         )
         discard(distinct)
+        # If a token is the rarest that two sets share, those before it cannot add to their overlap.
+        # Its ``reach`` is the largest partner for which the rest would still be enough.
+        share = similarity / (1 + similarity)
+        reach = f"(n_shared - place) * {share.denominator} div {share.numerator} - size as reach"
         self._postings = self.sets.select(
-            "set", "shard", "core", F.posexplode("prefix").alias("place", "token")
-        ).selectExpr("set", "shard", "token", "place < core as core")
+            "*", F.posexplode("prefix").alias("place", "token")
+        ).selectExpr("set", "shard", "token", "size", reach)
 
     def _split(self, sets: DataFrame, key: str) -> DataFrame:
         return split_groups(sets, key, "set", _weight(), self._capacity)
@@ -103,20 +107,21 @@ class _ShardedSets:
     def necessary_visits(self, ranks: DataFrame) -> DataFrame:
         """Each ``set`` with every foreign ``host`` that may hold a partner of higher ``rank``."""
         postings = stored(self._postings.join(ranks, "set"))
+        bounds = {"rank": F.max, "size": F.min, "reach": F.max}
         hosts = stored(
             postings.groupBy("token", F.col("shard").alias("host")).agg(
-                F.max("rank").alias("any_rank"), F.expr("max(if(core, rank, null)) as core_rank")
+                *(bound(name).alias(f"their_{name}") for name, bound in bounds.items())
             )
         )
-        highest = hosts.groupBy("token").agg(
-            F.max("any_rank").alias("any_rank"), F.max("core_rank").alias("core_rank")
+        anywhere = hosts.groupBy("token").agg(
+            *(bound(f"their_{name}").alias(f"their_{name}") for name, bound in bounds.items())
         )
-        outranked = "rank < if(core, any_rank, core_rank)"
-        # This spares a token's highest ranks from meeting each of its shards.
-        asking = lookup(postings, stored(highest), "token", "set").where(outranked)
+        hopeful = "rank < their_rank and size <= their_reach and their_size <= reach"
+        # This spares most holders of a common token from meeting each of its shards.
+        asking = lookup(postings, stored(anywhere), "token", "set").where(hopeful)
         return (
             lookup(asking.select(postings.columns), hosts, "token", "set", sample_from=postings)
-            .where(f"{outranked} and host != shard")
+            .where(f"{hopeful} and host != shard")
             .select("set", "host")
             .distinct()
         )

@@ -29,7 +29,7 @@ _SETS = pa.schema(
         "shared": pa.binary(),
         "anchor": pa.int64(),
         "prefix": pa.list_(pa.int64()),
-        "core": pa.int64(),
+        "n_shared": pa.int64(),
     }
 )
 _GROUPS_PER_BUCKET = 2
@@ -86,7 +86,7 @@ def _describe(shingles: np.ndarray, levels: np.ndarray, similarity: Fraction) ->
         "shared": shared.tobytes(),
         "anchor": shared.view(np.int64)[0],
         "prefix": shared[rarest].view(np.int64),
-        "core": len(shared) - math.ceil(2 * similarity / (1 + similarity) * size) + 1,
+        "n_shared": len(shared),
     }
 
 
@@ -109,9 +109,9 @@ def _describe_group(
 def shingle_sets(docs: DataFrame, words: int, similarity: Fraction, group_bytes: int) -> DataFrame:
     """Each ``document`` with the ``size`` of its set, and more if it may be similar to another.
 
-    Then ``digest`` identifies the set, ``shared`` holds its shingles that others have too, and
-    ``anchor`` is the least of those. ``prefix`` lists the rarest of them. Two similar sets are
-    certain to have a shingle in both prefixes that is among the first ``core`` of the smaller one.
+    Then ``digest`` identifies the set, ``shared`` holds the ``n_shared`` shingles that others have
+    too, and ``anchor`` is the least of those. ``prefix`` lists the rarest of them in order, and is
+    certain to hold the rarest shingle that the set has in common with any similar one.
     """
     total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     to_groups = Post(part_count(docs, total, group_bytes))
