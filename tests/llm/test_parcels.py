@@ -26,5 +26,5 @@ def test_every_record_reaches_its_home_once_and_unchanged(spark, monkeypatch, fa
 
     records = spark.range(0, 3000, numPartitions=7).selectExpr("id", "xxhash64(id) as hash")
     arrived = post.deliver(records.mapInArrow(send, PARCELS))
-    arrived = arrived.applyInArrow(receive, "id long, hash long, home long")
+    arrived = arrived.applyInArrow(receive, "id long, hash long, home int")
     assert_rows(arrived, records.selectExpr("*", "id % 50").collect())

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from viewmeter.llm.words import run_starts
 
-_SCHEMA = pa.schema({"home": pa.int64(), "lane": pa.int64(), "packed": pa.binary()})
+_SCHEMA = pa.schema({"home": pa.int32(), "lane": pa.int32(), "packed": pa.binary()})
 PARCELS = from_arrow_schema(_SCHEMA)
 
 _FAN_OUT = 4096
@@ -89,8 +89,13 @@ class Post:
         """Rows of ``PARCELS`` for a matrix of records; ``sender`` is any well spread number."""
         return _addressed(homes, records, sender, self._spans[0])
 
+    def spread(self, rows: DataFrame, home: str) -> DataFrame:
+        """Deal homes to partitions in turn; a hash would give some twice as many as others."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartitionById(min(self.homes, partitions), home)
+
     def deliver(self, parcels: DataFrame) -> GroupedData:
         """The parcels of each home, to be :func:`opened` there."""
         for span in self._spans[1:]:
             parcels = _relayed(parcels, span)
-        return parcels.groupBy("home")
+        return self.spread(parcels, "home").groupBy("home")

@@ -116,13 +116,10 @@ def shingle_sets(docs: DataFrame, words: int, similarity: Fraction, group_bytes:
     total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     to_groups = Post(part_count(docs, total, group_bytes))
     to_buckets = Post(part_count(docs, total, group_bytes * _GROUPS_PER_BUCKET))
+    texts = docs.select(document_key().alias("document"), "text")
+    texts = texts.withColumn("group", F.pmod(F.hash("document"), F.lit(to_groups.homes)))
     # Both passes over the texts read this one shuffle.
-    grouped = (
-        docs.select(document_key().alias("document"), "text")
-        .withColumn("group", F.pmod(F.xxhash64("document"), F.lit(to_groups.homes)))
-        .repartition("group")
-        .distinct()
-    )
+    grouped = to_groups.spread(texts, "group").distinct()
     counts = (
         grouped.toDF("key", "text", "group")
         .groupBy("group")
