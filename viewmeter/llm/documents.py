@@ -36,7 +36,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def document_key() -> Column:
     """Identifies a document. As a struct it equals itself even if the id is null."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version"))
+    # With the very type of a stored key, a join adds no cast that would hide its partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<id: long, version: long>")
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
