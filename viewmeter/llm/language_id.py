@@ -226,7 +226,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
         # Word scores take memory in proportion to text times languages.
-        parts = text_slices(texts, (24 << 20) // max(len(model.languages), 4))
+        parts = text_slices(texts, (12 << 20) // max(len(model.languages), 4))
         return pa.concat_arrays([model.predict(texts[part]) for part in parts])
 
     return with_fields(docs, predict("text"))
