@@ -122,7 +122,7 @@ def top_k(
     queries: DataFrame,
     k: int = 10,
     shard_size: int = 16_384,
-    block_size: int = 1024,
+    block_size: int = 8192,
 ) -> DataFrame:
     """Each query's ``k`` best vectors, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
