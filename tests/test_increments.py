@@ -9,6 +9,9 @@ from tests.tables import NOW, TICK, ago, hit, repository, request, spec
 from viewmeter import Repository, Store
 from viewmeter.functions.clock import period_starts
 from viewmeter.jobs import history, increments
+from viewmeter.jobs.audience import USER_GAUGES, current_only, update_user_gauges
+from viewmeter.operators.audience import last_seen
+from viewmeter.operators.families import SERIES, user_tallies
 from viewmeter.plans.custom_sql import METRIC_HISTORY_COMPACTION
 from viewmeter.sources.recency import latest
 from viewmeter.sources.store import Commit
@@ -103,3 +106,18 @@ def test_history_is_the_same_compacted_in_stages_twice_or_after_a_failure(
     for minutes in (95, 25, 0, 0):
         history.compact_history(store, cutoff - timedelta(minutes=minutes))
     assert_matches_sql(history.read_history(store), awkward, METRIC_HISTORY_COMPACTION)
+
+
+def test_gauges_kept_by_their_gains_equal_a_recount_at_every_step(spark, awkward, store, settings):
+    settings({"spark.viewmeter.store.fanIn": "3"})
+    tables, after = Repository.from_folder(spark, awkward), None
+    # Steps within an hour, and across the start of an hour, a day, a week and a month.
+    turns = [datetime(2024, 4, 29), datetime(2024, 5, 1), datetime(2024, 5, 2, 15)]
+    times = [turn + timedelta(minutes=minutes) for turn in turns for minutes in (-1, 0, 39)]
+    for until in [*times, NOW]:
+        new, after = tables.stored_between(after, until).events, until
+        with store.commit() as commit:
+            update_user_gauges(commit, new, tables.names(), until)
+        seen = last_seen(tables.stored_between(None, until).events, tables.names(), until)
+        expected = user_tallies(seen, until).select(*SERIES, "count")
+        assert_rows(current_only(store.read(USER_GAUGES), until).drop("since"), expected.collect())
