@@ -130,6 +130,8 @@ def find_contamination(
     Null and empty texts have no words, so they neither hit nor are hit. An item without an id hits
     words but is not listed. Repeated items count once, repeated documents all get the same result,
     and texts of any length are searched whole. With an empty benchmark every document is clean.
+    A null ``doc_id`` is an id like any other, and no rows give no rows.
+    Other columns pass through, unless a result has the same name and replaces them.
 
     A benchmark whose windows fit in ``max_broadcast_bytes`` is sent to the corpus, of which only
     the hits are then shuffled. A larger one meets the corpus's fingerprints in a shuffle.

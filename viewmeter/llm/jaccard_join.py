@@ -232,6 +232,7 @@ def near_duplicate_groups(
 
     Null and empty texts have no shingles and link with nothing. Repeated rows are one document. A
     null id never names a component that has another, and no rows give no rows.
+    Other columns pass through, unless a result has the same name and replaces them.
 
     ``shard_shingles`` and ``group_bytes`` bound what one task holds, and never affect the result.
     """

@@ -221,6 +221,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only ``text`` is read, whole and without a shuffle, so repeated texts get the same result. All
     languages are equally likely beforehand, and a tie goes to the first by name. A text that is
     null or has no letter gets ``und`` and 0, as does every text if the model knows no language.
+    Other columns pass through, unless a result has the same name and replaces them. No rows give
+    no rows.
     """
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")

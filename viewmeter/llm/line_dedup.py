@@ -52,6 +52,7 @@ def drop_common_lines(
     A null or empty text is one empty line. A line counts once per document however often it, or
     the document's row, is repeated. Texts of any length are handled whole, a null ``doc_id`` is an
     id like any other, and no rows give no rows.
+    Other columns pass through, unless a result has the same name and replaces them.
 
     Only hashes and positions are counted and joined, with hot hashes salted. The texts move at
     most once, to meet the positions they lose.

@@ -115,6 +115,7 @@ def plan_mix(
     A null ``source`` is a source, and one without a positive weight gets nothing; weights given
     twice add up. Null and empty texts have size 0 and are never taken, and long ones are taken
     whole. Repeated rows all count and are rounded together. No rows give no rows.
+    Other columns pass through, unless a result has the same name and replaces them.
 
     Duels run in a tree per source with about ``fan_in`` documents per node, so a source of any size
     is spread over many tasks and ten billion documents need four levels.

@@ -50,6 +50,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     Only ``text`` is read, whole and without a shuffle, so repeated texts get the same spans. Null
     and empty texts have none, and no rows give no rows.
+    Other columns pass through, unless a result has the same name and replaces them.
     """
 
     def spans_of(text: str) -> list[tuple]:

@@ -115,6 +115,8 @@ def score_quality(
     A null text is empty and a long one is read whole. A null host or path is a site like any other.
     Null labels and labels of null ids are ignored, repeated labels are averaged, and repeated rows
     count once. Without labels all scores are one half and all rows are kept.
+    A null ``doc_id`` is an id like any other, and no rows give no rows.
+    Other columns pass through, unless a result has the same name and replaces them.
     """
     names = [f"label_{number}" for number in range(len(wanted))]
     truths = (F.avg(F.col(label).cast("double")).alias(name) for label, name in zip(wanted, names))

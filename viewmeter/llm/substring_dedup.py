@@ -175,6 +175,7 @@ def remove_repeated_spans(docs: DataFrame, k: int = 13, bucket_bytes: int = 4 <<
 
     A null text is empty. Repeats within a document stay, and so do those among rows that share an
     id. A row with a null id neither loses words nor makes others lose any. No rows give no rows.
+    Other columns pass through, unless a result has the same name and replaces them.
 
     A task settles the edges of about ``bucket_bytes`` of text at a time. ``docs`` is read several
     times and should be a stored table.

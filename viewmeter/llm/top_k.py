@@ -129,7 +129,7 @@ def top_k(
     Both inputs are as :func:`integer_vectors` returns them, and are read twice. The score is the
     inner product, with missing components as zero; it stops at the limits of a long. Ties go to
     the smaller id, and a query never finds its own id. If there are fewer than ``k`` other vectors
-    it gets them all, and an empty input gives no rows.
+    it gets them all, and an empty input gives no rows. Other columns are ignored.
 
     A task searches one shard of about ``shard_size`` vectors for one block of about ``block_size``
     queries. Both are dealt by id, so a much-repeated vector is spread like any other.
