@@ -14,8 +14,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmeter.llm.work import stored
-
 _LEVELS = 64
 _PROOF_ATTEMPTS = 8
 # Rescoring this share of a shard is cheaper than reading postings up to the next attempt.
