@@ -1,5 +1,3 @@
-import math
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -25,7 +23,9 @@ def segmentations(data):
 def test_forward_and_backward_sum_over_every_segmentation():
     chances = np.random.default_rng(0).dirichlet(np.ones(len(SMALL.pieces)), 2).T
     model = LanguageModel(SMALL, ("x", "y"), chances)
-    words, uses = ["abababa", "b", "béab"], np.array([1, 2, 3])
+    # In the long words, a piece lies across every byte at which a run could end.
+    words = ["abababa", "b", "béab", "c" * 29 + "ababa" + "c" * 28 + "éb", "c" * 30 + "éab"]
+    uses = np.arange(1, len(words) + 1)
     likelihoods, counts = [], np.zeros(len(chances))
     for word, times in zip(words, uses):
         paths = [(path, chances[path].prod(axis=0)) for path in segmentations(f" {word}".encode())]
@@ -62,13 +62,22 @@ def test_odd_rows(spark):
 def test_ties_and_a_model_without_languages(spark):
     same = spark.createDataFrame([(1, "ab", "y"), (2, "ab", "x")], LABELLED)
     (tie,) = identify_languages(documents(spark, ["ab"]), fit_languages(same, SMALL)).collect()
-    assert tie.lang_pred == "x" and math.isclose(tie.score, 0.5)
+    assert tie.lang_pred == "x" and tie.score == pytest.approx(0.5, abs=1e-3)
     unknown = identify_languages(same, fit_languages(same.limit(0), SMALL))
     assert by_repr(unknown.select("lang_pred", "score").collect()) == [("und", 0.0)] * 2
     with pytest.raises(ValueError, match="more than 1"):
         fit_languages(same, SMALL, max_languages=1)
 
 
+def test_text_in_an_unlearned_script_scores_low(spark, data_dir):
+    model = fit_languages(queries.read_table(spark, str(data_dir / "sf0.001"), "documents"))
+    foreign = ["Сегодня утром шёл дождь, и мы остались дома.", "今天早上下雨了，所以我们留在家里看书。" * 50]
+    familiar = ["It rained in the morning, and the children stayed at home.", "The word is дождь."]
+    rows = identify_languages(documents(spark, foreign + familiar), model).collect()
+    assert [round(row.score, 2) for row in rows] == [0, 0, 1, 1]
+    assert {row.lang_pred for row in rows} <= set(model.languages)
+
+
 def test_a_sample_is_bounded_per_stratum_and_repeatable(spark):
     rows = spark.range(5000).withColumn("lang", F.when(F.col("id") >= 7, "common"))
 

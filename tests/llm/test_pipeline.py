@@ -20,7 +20,7 @@ def planted(spark, tmp_path_factory):
     texts |= {20: None, 21: "", 22: "1 2 3", 23: "ALL RIGHTS RESERVED", 24: clean[0]}
     texts |= {25: f"{clean[1]} and more", 26: f"Answer this: {question}", 27: long, None: nameless}
     rows = [(n, text, "en", "ab"[(n or 0) % 2], len(text or "")) for n, text in texts.items()]
-    rows += [rows[2], (28, "w1 w2 w3", None, None, None)]
+    rows += [rows[2], (28, "w1 w2 w3", None, None, None), (29, "Этот язык не учили", None, "a", 18)]
     with_clashes(spark.createDataFrame(rows, DOCUMENTS), "score", "kept_text").write.parquet(
         str(folder / "documents.parquet")
     )
@@ -38,7 +38,7 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, planted):
         lost = Counter(row.doc_id for row in before) - Counter(row.doc_id for row in docs.collect())
         losses[name] = sorted(lost.elements())
     assert losses == {
-        "language_id": [20, 21, 22],
+        "language_id": [20, 21, 22, 29],
         "line_dedup": [23],
         "jaccard_join": [2, 24, 25],
         "decontamination": [26],

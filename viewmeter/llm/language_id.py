@@ -6,7 +6,8 @@ probabilities (Kudo, "Subword Regularization", 2018). The forward algorithm comp
 forward-backward passes give the expected piece counts that the probabilities are learned from.
 
 Pieces never reach across a space, so the sum is a product over words and each distinct word of a
-batch is scored once.
+batch is scored once. Long words, as in scripts without spaces, factor likewise at every *seam*, a
+place that no piece reaches across.
 """
 
 import base64
@@ -31,9 +32,12 @@ UNDETERMINED = "und"
 _DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The share of probability spread evenly over all pieces, so that no text is impossible.
 _SMOOTHING = 0.01
-# Longer words are scored in runs of this many bytes, whose likelihood always fits in a double.
+# An unknown language finds each piece this much likelier than a known one that never used it.
+_UNKNOWN_ADVANTAGE = 3
+# Stretches without a seam are cut into runs of this many bytes, whose likelihood fits in a double.
 _RUN_BYTES = 32
 _RUNS_TIMES_LANGUAGES = 1 << 16
+_PLACES_AT_ONCE = 1 << 16
 
 Arc = tuple[int, int, np.ndarray, np.ndarray]
 
@@ -63,19 +67,37 @@ class Vocabulary:
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], _DEFAULT_VOCABULARY))
         return cls([base64.b64decode(piece) for piece in file.read_bytes().split()[::2]])
 
+    def _matches(
+        self, data: np.ndarray, starts: np.ndarray, room: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """By ascending length: which ``starts`` have room for a piece that long, and the pieces."""
+        alive, nodes, length = np.arange(len(starts)), np.zeros(len(starts), np.int64), 0
+        while len(alive):
+            nodes = self._edges.get_indexer(nodes << 8 | data[starts[alive] + length]) + 1
+            length += 1
+            pieces = self._piece_at[nodes]
+            whole = np.flatnonzero(pieces >= 0)
+            yield length, alive[whole], pieces[whole]
+            going = np.flatnonzero((nodes > 0) & (room[alive] > length))
+            alive, nodes = alive[going], nodes[going]
+
+    def _seams(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The places in these words at which every segmentation has a cut."""
+        places, ends = ranges(starts, sizes), np.repeat(starts + sizes, sizes)
+        reach = places.copy()
+        for first in range(0, len(places), _PLACES_AT_ONCE):
+            part = slice(first, first + _PLACES_AT_ONCE)
+            for length, found, _ in self._matches(data, places[part], ends[part] - places[part]):
+                reach[first + found] = places[first + found] + length
+        return places[1:][np.maximum.accumulate(reach)[:-1] <= places[1:]]
+
     def arcs(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[Arc]:
         """The lattices of runs of bytes: which ``runs`` have which ``pieces`` from begin to end."""
         for begin in range(lengths.max()):
             runs = np.flatnonzero(lengths > begin)
-            nodes, end = np.zeros(len(runs), np.int64), begin
-            while len(runs):
-                nodes = self._edges.get_indexer(nodes << 8 | data[starts[runs] + end]) + 1
-                end += 1
-                pieces = self._piece_at[nodes]
-                whole = np.flatnonzero(pieces >= 0)
-                yield begin, end, runs[whole], pieces[whole]
-                going = np.flatnonzero((nodes > 0) & (lengths[runs] > end))
-                runs, nodes = runs[going], nodes[going]
+            matches = self._matches(data, starts[runs] + begin, lengths[runs] - begin)
+            for length, found, pieces in matches:
+                yield begin, begin + length, runs[found], pieces
 
     def lattices(
         self, words: pa.Array, at_once: int
@@ -87,12 +109,16 @@ class Vocabulary:
         spaced = pc.utf8_replace_slice(bare_words(words), 0, 0, " ")
         sizes = pc.binary_length(spaced).to_numpy().astype(np.int64)
         data = np.frombuffer(spaced.buffers()[2], np.uint8)
-        per_word = -(-sizes // _RUN_BYTES) * (sizes > 1)
-        owners = np.repeat(np.arange(len(words)), per_word)
-        within = _RUN_BYTES * ranges(np.zeros_like(sizes), per_word)
-        starts = (sizes.cumsum() - sizes)[owners] + within
-        lengths = np.minimum(sizes[owners] - within, _RUN_BYTES)
+        firsts, long = sizes.cumsum() - sizes, sizes > _RUN_BYTES
+        cut = np.zeros(sizes.sum(), bool)
+        cut[firsts] = cut[self._seams(data, firsts[long], sizes[long])] = True
+        seams = np.flatnonzero(cut)
+        counts = -(-np.diff(seams, append=len(cut)) // _RUN_BYTES)
+        starts = np.repeat(seams, counts) + _RUN_BYTES * ranges(np.zeros_like(seams), counts)
+        lengths = np.diff(starts, append=len(cut))
+        owners = np.searchsorted(firsts, starts, "right") - 1
         by_length = np.argsort(lengths.astype(np.uint8), kind="stable")
+        by_length = by_length[sizes[owners[by_length]] > 1]
         for first in range(0, len(by_length), at_once):
             runs = by_length[first : first + at_once]
             yield owners[runs], lengths[runs], self.arcs(data, starts[runs], lengths[runs])
@@ -140,6 +166,12 @@ class LanguageModel:
                 np.add.at(counts, pieces, alpha[begin, runs] * onward)
         return counts
 
+    def _with_unknown(self) -> "LanguageModel":
+        """With a last language that wins where none of the others knows the pieces of a text."""
+        chance = _UNKNOWN_ADVANTAGE * _SMOOTHING / len(self.chances)
+        chances = np.pad(self.chances, ((0, 0), (0, 1)), constant_values=chance)
+        return replace(self, languages=(*self.languages, UNDETERMINED), chances=chances)
+
     def predict(self, texts: pa.Array) -> pa.StructArray:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False)
@@ -148,12 +180,13 @@ class LanguageModel:
             totals = np.array(
                 [
                     np.add.reduceat(language[words.codes], words.offsets[:-1])
-                    for language in self.log_likelihoods(words.vocabulary).T
+                    for language in self._with_unknown().log_likelihoods(words.vocabulary).T
                 ]
             )
+            odds = np.exp(totals - totals.max(axis=0))
             rows = lettered.to_numpy(zero_copy_only=False)
-            names[rows] = np.array(self.languages, object)[totals.argmax(axis=0)]
-            scores[rows] = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
+            names[rows] = np.array(self.languages, object)[totals[:-1].argmax(axis=0)]
+            scores[rows] = odds[:-1].max(axis=0) / odds.sum(axis=0)
         return pa.StructArray.from_arrays(
             [pa.array(names, pa.string()), scores], ["lang_pred", "score"]
         )
@@ -218,6 +251,9 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the likeliest language ``lang_pred``, and its posterior probability as ``score``.
 
+    The learned languages also compete with an unknown one, so a text made of pieces that none of
+    them uses, such as one in another script, still gets the nearest of them but a score near 0.
+
     Only ``text`` is read, whole and without a shuffle, so repeated texts get the same result. All
     languages are equally likely beforehand, and a tie goes to the first by name. A text that is
     null or has no letter gets ``und`` and 0, as does every text if the model knows no language.
