@@ -23,7 +23,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter, and those in which no language prevails.
+    """Drop texts that are null or have no letter, and those in which no known language prevails.
 
     The languages are learned from the documents' own labels. If there are none, every text with a
     letter stays. Repeated rows share their fate.
