@@ -66,6 +66,13 @@ def test_odd_rows(spark):
     assert_clashes_survive(rows)
 
 
+def test_a_phrase_of_many_items_that_a_document_keeps_repeating(spark):
+    # Pairing each occurrence with each item would make four billion rows.
+    benchmark = spark.range(20_000).selectExpr("id as item_id", "repeat('no ', 10) as text")
+    (row,) = find_contamination(documents(spark, ["no " * 200_000]), benchmark).collect()
+    assert (row.hit_words, row.item_ids) == ([*range(200_000)], [*range(20_000)])
+
+
 def test_an_empty_benchmark_leaves_all_clean(spark):
     result = find_contamination(documents(spark, ["some words"]), items(spark, []))
     assert by_repr(result.select(*RESULT).collect()) == [(0, 2, [], [], False)]

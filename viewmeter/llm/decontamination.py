@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from viewmeter.llm.documents import document_key, let, text_or_empty, with_findings
 from viewmeter.llm.work import stored
+from viewmeter.operators.skew import lookup
+from viewmeter.sources.scratch import discard
 
 _SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 _ROW_OVERHEAD_BYTES = 100
@@ -77,9 +79,9 @@ def _occurrences(
     windows: DataFrame,
     gram: int,
     lengths: tuple[int, int],
-    ship: Callable[[DataFrame], DataFrame],
+    meet: Callable[[DataFrame, DataFrame, str], DataFrame],
 ) -> DataFrame:
-    """Where the ``windows``, whose word counts lie within ``lengths``, occur in the documents."""
+    """Where the distinct ``windows``, with word counts within ``lengths``, occur in ``docs``."""
     shortest, longest = lengths
     gram = min(gram, shortest)
     openings = windows.select("length", F.slice(F.split("phrase", " "), 1, shortest).alias("words"))
@@ -96,13 +98,31 @@ def _occurrences(
     return (
         winnow(split, gram, shortest)
         .select("document", "fingerprint", "position", context.alias("context"))
-        .join(ship(placements), "fingerprint")
+        .transform(meet, placements, "fingerprint")
         .withColumn("placement", F.explode("placements"))
         .withColumn("start", F.col("position") - F.col("placement.position"))
         .where("start >= 0")
         .select("document", "start", F.array_join(phrase, " ").alias("phrase"))
-        .join(ship(windows), "phrase")
-        .select("document", "start", "length", "item_id")
+        .transform(meet, windows, "phrase")
+    )
+
+
+def _findings(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each ``document`` with its ``hit_words`` and ``item_ids``.
+
+    A phrase meets its items once per document, however often the document repeats it.
+    """
+    covered = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
+    words = hits.select("document", covered.alias("word"))
+    phrases = hits.select("document", "phrase").distinct()
+    items = lookup(phrases, windows, "phrase", "document", sample_from=hits)
+    return (
+        words.unionByName(items.select("document", "item_id"), allowMissingColumns=True)
+        .groupBy("document")
+        .agg(
+            F.sort_array(F.collect_set("word")).alias("hit_words"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        )
     )
 
 
@@ -134,30 +154,30 @@ def find_contamination(
     Other columns pass through, unless a result has the same name and replaces them.
 
     A benchmark whose windows fit in ``max_broadcast_bytes`` is sent to the corpus, of which only
-    the hits are then shuffled. A larger one meets the corpus's fingerprints in a shuffle.
+    the hits are then shuffled. A larger one meets the corpus's fingerprints in a shuffle, with
+    hot fingerprints and phrases salted.
     """
     windows = stored(_windows(benchmark, window))
     size, shortest = windows.agg(
         F.sum(F.octet_length("phrase") + _ROW_OVERHEAD_BYTES), F.min("length")
     ).first()
-    ship = F.broadcast if (size or 0) <= max_broadcast_bytes else stored
+
+    def meet(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        if (size or 0) <= max_broadcast_bytes:
+            return rows.join(F.broadcast(table), key)
+        return lookup(rows, stored(table), key, "document")
 
     # Short items need denser fingerprints, which would only slow the search for the others.
     classes = [(window, window)]
     if shortest is not None and shortest < window:
         classes.append((shortest, window - 1))
+    phrases = stored(windows.select("phrase", "length").distinct())
     found = (
-        _occurrences(docs, windows.where(F.col("length").between(*lengths)), gram, lengths, ship)
+        _occurrences(docs, phrases.where(F.col("length").between(*lengths)), gram, lengths, meet)
         for lengths in classes
     )
-    covered = F.sequence("start", F.col("start") + F.col("length") - 1)
-    findings = (
-        reduce(DataFrame.union, found)
-        .groupBy("document")
-        .agg(
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("hit_words"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
-    )
+    hits = stored(reduce(DataFrame.union, found))
+    findings = stored(_findings(hits, windows))
+    discard(windows, phrases, hits)
     counted = docs.withColumn("n_words", F.size(_words()).cast("long"))
-    return with_findings(counted, stored(findings), _outcome)
+    return with_findings(counted, findings, _outcome)
