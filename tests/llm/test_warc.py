@@ -87,6 +87,16 @@ def test_odd_rows(spark, folder):
     assert_rows(revisits.select("page_id", "refers_to", "payload_bytes"), expected)
 
 
+def test_an_archive_that_unpacks_to_many_times_its_size(spark, folder):
+    html = "concat(id, repeat('x', 1 << 20)) as html"
+    pages = spark.range(0, 40, 1, 1).selectExpr("id as page_id", "string(id % 7) as url", html)
+    write_warc(pages, str(folder))
+    assert len(list(folder.glob("*.warc.gz"))) == 1
+    captures = read_warc(spark, str(folder), payloads=True)
+    expected = [tuple(row) for row in pages.selectExpr("page_id", "md5(html)").collect()]
+    assert_rows(captures.selectExpr("page_id", "md5(payload)"), expected)
+
+
 def test_instants_are_dated_in_utc_and_nothing_is_overwritten_or_misread(spark, folder):
     fetched = datetime(2024, 7, 1, 12, 0, 0, 5, UTC)
     pages = spark.createDataFrame([(1, "u", "hello", fetched)], f"{PAGES}, fetched_at timestamp")

@@ -42,7 +42,7 @@ def _sort_key(key: str, time: object, page_id: int | None, archive: str, offset:
     return key, time, page_id is not None, page_id or 0, archive, offset
 
 
-def sorted_run(captures: list[dict]) -> list[dict]:
+def sorted_run(captures: Iterable[dict]) -> list[dict]:
     """One archive's captures in index order, numbered in ``run_place``."""
     ordered = sorted(captures, key=lambda capture: _sort_key(*map(capture.get, _ORDER)))
     return [capture | {"run_place": place} for place, capture in enumerate(ordered)]

@@ -11,6 +11,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,7 +23,9 @@ from viewmeter.llm.capture_index import sorted_run, url_key
 from viewmeter.llm.words import text_slices
 from viewmeter.llm.work import stored
 from viewmeter.operators.skew import lookup
+from viewmeter.session import concurrently
 from viewmeter.sources.paths import SharedPath
+from viewmeter.sources.scratch import discard
 
 _BLANK_LINE = b"\r\n\r\n"
 _NO_URL = "about:invalid"
@@ -30,6 +33,8 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}"
 _GZIP = 16 + zlib.MAX_WBITS
 _READ_BYTES = 16 << 10
+_BATCH_BYTES = 8 << 20
+_RENAMES_AT_ONCE = 16
 _CAPTURES = pa.schema(
     {
         "page_id": pa.int64(),
@@ -151,15 +156,22 @@ def write_warc(
         .write.option("maxRecordsPerFile", 1)
         .text(folder, compression="none", lineSep="\0")
     )
+    discard(digests, originals)
     written = SharedPath(pages.sparkSession, folder)
+    names = written.children()
     # Spark writes a file for the first partition even if it has no rows.
-    archives = filter(SharedPath.size, (written / name for name in written.children()))
-    for number, archive in enumerate(archives):
-        archive.move_to(written / f"{number:08d}.warc.gz")
+    if names and not (written / names[0]).size():
+        del names[0]
+
+    def rename(lane: int) -> None:
+        for number in range(lane, len(names), _RENAMES_AT_ONCE):
+            (written / names[number]).move_to(written / f"{number:08d}.warc.gz")
+
+    concurrently(pages.sparkSession, *(partial(rename, lane) for lane in range(_RENAMES_AT_ONCE)))
 
 
 def _members(archive: memoryview) -> Iterator[tuple[int, int, bytes]]:
-    """The offset, compressed length and content of each gzip member."""
+    """The offset, compressed length and content of each gzip member that is not empty."""
     start = 0
     while start < len(archive):
         inflater, parts, end = zlib.decompressobj(_GZIP), [], start
@@ -169,7 +181,8 @@ def _members(archive: memoryview) -> Iterator[tuple[int, int, bytes]]:
             parts.append(inflater.decompress(archive[end : end + _READ_BYTES]))
             end = min(end + _READ_BYTES, len(archive))
         end -= len(inflater.unused_data)
-        yield start, end - start, b"".join(parts)
+        if content := b"".join(parts):
+            yield start, end - start, content
         start = end
 
 
@@ -179,11 +192,16 @@ def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
     return {name.lower(): value.strip(" \t") for name, _, value in lines}, rest
 
 
-def _capture(record: bytes, payloads: bool) -> dict | None:
+def _parts(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
+    """A record's own fields, those of its HTTP message, and the payload."""
     fields, rest = _split_head(record)
+    return fields, *_split_head(rest[: int(fields["content-length"])])
+
+
+def _capture(record: bytes) -> dict | None:
+    fields, http, payload = _parts(record)
     if fields.get("warc-type") not in ("response", "revisit"):
         return None
-    http, payload = _split_head(rest[: int(fields["content-length"])])
     algorithm, _, stated = fields.get("warc-payload-digest", "").partition(":")
     digest = stated if algorithm == "sha256" and len(stated) == 64 else None
     if fields["warc-type"] == "response":
@@ -191,7 +209,7 @@ def _capture(record: bytes, payloads: bool) -> dict | None:
         if digest not in (None, found):
             raise ValueError(f"the payload of {fields['warc-record-id']} does not match its digest")
     else:
-        size, found, payload = http.get("content-length"), digest, None
+        size, found = http.get("content-length"), digest
     numbers = {
         "page_id": fields.get("warc-page-id"),
         "refers_to": fields.get("warc-refers-to-page-id"),
@@ -204,28 +222,46 @@ def _capture(record: bytes, payloads: bool) -> dict | None:
         "fetched_at": datetime.fromisoformat(fields["warc-date"].removesuffix("Z")),
         "record_type": fields["warc-type"],
         "payload_digest": found,
-        "payload": payload if payloads else None,
     }
 
 
+def _with_payloads(run: list[dict], archive: memoryview) -> Iterator[list[dict]]:
+    """The run in batches of bounded size, each response unpacked only when its turn comes."""
+    batch, size = [], 0
+    for capture in run:
+        if capture["record_type"] == "response":
+            record = zlib.decompress(archive[capture["offset"] :][: capture["length"]], _GZIP)
+            capture = capture | {"payload": _parts(record)[2]}
+            size += len(record)
+        batch.append(capture)
+        if size >= _BATCH_BYTES:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
 def read_warc(spark: SparkSession, folder: str, payloads: bool = False) -> DataFrame:
     """The response and revisit records of a folder's ``*.warc.gz``, with where each is stored.
 
     Every archive comes as a run sorted by URL key and time, numbered in ``run_place``. Responses
     are checked against their digest, and with ``payloads`` they carry their ``payload``. Revisits
-    state the size and digest of theirs. A damaged archive fails the job; a task holds whole ones.
+    state the size and digest of theirs. A damaged archive fails the job. A task holds archives
+    whole but compressed, and only some megabytes of payloads at a time.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 name = path.rpartition("/")[2]
-                captures = [
+                archive = memoryview(content.as_buffer())
+                run = sorted_run(
                     capture | {"archive": name, "offset": offset, "length": length}
-                    for offset, length, record in _members(memoryview(content.as_buffer()))
-                    if (capture := _capture(record, payloads))
-                ]
-                yield pa.RecordBatch.from_pylist(sorted_run(captures), _CAPTURES)
+                    for offset, length, record in _members(archive)
+                    if (capture := _capture(record))
+                )
+                for captures in _with_payloads(run, archive) if payloads else [run]:
+                    yield pa.RecordBatch.from_pylist(captures, _CAPTURES)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
     schema = from_arrow_schema(_CAPTURES, prefer_timestamp_ntz=True)
