@@ -7,6 +7,7 @@ from tests.compare import assert_rows
 from tests.llm.corpus import assert_clashes_survive, documents, prose, with_clashes
 from viewmeter.llm import queries
 from viewmeter.llm.quality import score_quality, site_of, site_priors
+from viewmeter.llm.quality_evidence import fit_evidence
 
 OBSERVED = "document long, label int, host string, path string, y double"
 LABELS = "doc_id long, quality int"
@@ -25,6 +26,47 @@ def test_held_out_accuracy(spark, data_dir):
     assert rows.keep[(rows.quality == 0) | (rows.toxic == 1)].mean() < 0.05
 
 
+def test_toxic_texts_of_every_language_are_caught_among_groups_of_copies(spark):
+    # Made up for the test: a text is toxic if it has a word like "fr3" in place of a plain one.
+    rng, rows = random.Random(0), []
+    sizes = {"en": 300, "fr": 60, "de": 60, "es": 60}
+    for lang, size in sizes.items():
+        for n in range(2 * (size + 20)):
+            words = prose(rng, 20, 200) + ([f"{lang}{n // 2 % 6}"] if n % 2 else prose(rng, 1, 200))
+            rows.append((" ".join(words), lang, n % 2, n < 2 * size))
+    for group in range(40):
+        rows += [(" ".join(f"g{group}x{n}" for n in range(800)), "en", 0, True)] * 12
+    docs = spark.createDataFrame(
+        [(n, *row) for n, row in enumerate(rows)],
+        "doc_id long, text string, lang string, toxic int, labelled boolean",
+    )
+    scored = score_quality(docs, docs.where("labelled"), {"toxic": False}, F.lit("a"), F.lit("b"))
+    kept = scored.where("not labelled").toPandas().groupby(["toxic", "lang"]).keep.mean()
+    assert kept[1].to_dict() == pytest.approx(dict.fromkeys(sizes, 0), abs=0.05)
+    assert kept[0].to_dict() == pytest.approx(dict.fromkeys(sizes, 1), abs=0.05)
+
+
+def evidence_for(spark, texts, labelled):
+    rows = [(n, *row) for n, row in enumerate(labelled)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, y double")
+    log_odds = fit_evidence(known, ["y"], len(rows))
+    return [row[0] for row in documents(spark, texts).select(log_odds[0]).collect()]
+
+
+def test_copies_of_a_labelled_text_count_once(spark):
+    rng = random.Random(1)
+    labelled = [(" ".join(prose(rng, 12, 80)), float(n % 3 == 0)) for n in range(90)]
+    texts = [" ".join(prose(rng, 12, 80)) for _ in range(10)]
+    with_copies = evidence_for(spark, texts, labelled + labelled[:2] * 50)
+    assert with_copies == pytest.approx(evidence_for(spark, texts, labelled))
+
+
+def test_a_word_of_only_two_labelled_texts_is_evidence(spark):
+    labelled = [(f"w{100 + n // 2} x{100 + n}", float(n // 2 % 2)) for n in range(400)]
+    log_odds = evidence_for(spark, [f"w{100 + n} x999" for n in range(200)], labelled)
+    assert sum((value > 0) == n % 2 for n, value in enumerate(log_odds)) > 180
+
+
 def test_sparse_paths_shrink_to_their_host_and_sparse_hosts_to_the_corpus(spark_as_if_large):
     rates = {("good", "a"): 0.9, ("good", "b"): 0.7, ("bad", "a"): 0.1, ("bad", None): 0.3}
     seen = [(*site, float(n < 200 * rate)) for site, rate in rates.items() for n in range(200)]

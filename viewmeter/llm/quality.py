@@ -102,7 +102,6 @@ def score_quality(
     host: Column,
     path: Column,
     max_documents: int = 20_000,
-    max_terms: int = 30_000,
 ) -> DataFrame:
     """Add ``<label>_score`` and ``<label>_prior`` for each label in ``wanted``, and ``keep``.
 
@@ -110,7 +109,7 @@ def score_quality(
     document has that label. The score is the posterior probability of 1, the prior is the rate at
     the document's ``host`` and ``path``, and a document is kept unless some score is on the wrong
     side of one half. The text classifier is fitted on at most ``max_documents`` labelled rows and
-    ``max_terms`` words. Site rates cover every document, by its label or else by its text.
+    all of their words. Site rates cover every document, by its label or else by its text.
 
     A null text is empty and a long one is read whole. A null host or path is a site like any other.
     Null labels and labels of null ids are ignored, repeated labels are averaged, and repeated rows
@@ -124,7 +123,7 @@ def score_quality(
     # At most max_documents labels go to the texts, which are thus picked without a shuffle.
     chosen = bounded_sample(known, max_documents)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    log_odds = fit_evidence(stored(labelled), names, max_documents, max_terms)
+    log_odds = fit_evidence(stored(labelled), names, max_documents)
 
     key = F.struct(host.alias("host"), path.alias("path"), document_key().alias("key"))
     scored = docs.select(key.alias("document"), "doc_id", log_odds.alias("log_odds"))

@@ -4,7 +4,7 @@ Words enter through a lexicon of how each shifts the label's odds. Texts are dea
 each is scored by the lexicon of the other folds, so no text's label ever speaks for itself.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 from viewmeter.llm.documents import text_or_empty
 from viewmeter.llm.words import Words, bare_words, run_starts, string_hashes, text_slices
-from viewmeter.llm.work import bounded_sample
+from viewmeter.llm.work import bounded_sample, stored
 
 _FOLDS = 5
 # A word's rate of the label starts from the overall rate with the weight of this many documents.
 _PRIOR_DOCUMENTS = 3
 # Shifts beyond these are summed apart: a few telling words outweigh any number of vague ones.
 _TELLING_SHIFTS = (2, 3)
-_MIN_TERM_DOCUMENTS = 3
 _RIDGE = 0.3
 _NEWTON_STEPS = 30
 
@@ -49,6 +48,16 @@ def _term_lists(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([lists(Words(texts[part])) for part in text_slices(texts)])
 
 
+def _pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the terms of equal tallies in one row. Most terms are rare, and share a few tallies."""
+    for batch in filter(len, batches):
+        tallies = batch["tallies"].flatten().to_numpy().reshape(len(batch), -1)
+        order = np.lexsort(tallies.T)
+        starts = np.flatnonzero(np.diff(tallies[order], axis=0, prepend=-1).any(axis=1))
+        terms = pa.ListArray.from_arrays(np.append(starts, len(batch)), batch["term"].take(order))
+        yield pa.record_batch({"terms": terms, "tallies": batch["tallies"].take(order[starts])})
+
+
 def _shape(texts: pa.Array, words: Words) -> list[np.ndarray]:
     """Length, the shares of several kinds of words, and how much of the text repeats itself."""
     vocabulary, owners, size = words.vocabulary, words.owners(), np.maximum(words.counts, 1)
@@ -73,13 +82,17 @@ def _shape(texts: pa.Array, words: Words) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """``shifts[label, fold, n]`` is what ``terms[n]`` adds to the log odds; the last is zero."""
+    """``shifts[label, fold, entries[n]]`` is what ``terms[n]`` adds to the log odds.
+
+    Every word of the sample is a term. The last entry is for all other words, and adds nothing.
+    """
 
     terms: pd.Index
+    entries: np.ndarray
     shifts: np.ndarray
 
     @classmethod
-    def count(cls, sample: DataFrame, labels: Sequence[str], max_terms: int) -> "_Lexicon":
+    def count(cls, sample: DataFrame, labels: Sequence[str]) -> "_Lexicon":
         tallies = F.array(
             *(
                 F.zeroifnull(tally(F.when(F.col("fold") != fold, F.col(label)))).cast("double")
@@ -92,26 +105,29 @@ class _Lexicon:
         positive, seen = np.reshape(folded.agg(tallies).first()[0], (2, len(labels), _FOLDS, 1))
         base = (positive + 0.5) / (seen + 1)
         terms = F.array_distinct(F.arrow_udf(_term_lists, "array<long>")("text"))
-        commonest = (
+        pools = (
             folded.select("fold", *labels, F.explode(terms).alias("term"))
             .groupBy("term")
-            .agg(F.count("*").alias("documents"), tallies)
-            .where(F.col("documents") >= _MIN_TERM_DOCUMENTS)
-            .orderBy(F.desc("documents"), "term")
-            .limit(max_terms)
+            .agg(tallies)
+            .mapInArrow(_pooled, "terms array<long>, tallies array<double>")
             .toArrow()
         )
-        counted = pc.list_flatten(commonest["tallies"]).to_numpy()
+        counted = pc.list_flatten(pools["tallies"]).to_numpy()
         positive, seen = np.moveaxis(counted.reshape(-1, 2, len(labels), _FOLDS), 0, -1)
         rate = (positive + _PRIOR_DOCUMENTS * base) / (seen + _PRIOR_DOCUMENTS)
         shifts = np.log(rate / (1 - rate) * (1 - base) / base)
-        return cls(pd.Index(commonest["term"].to_numpy()), np.pad(shifts, ((0, 0), (0, 0), (0, 1))))
+        sizes = np.append(pc.list_value_length(pools["terms"]).to_numpy(), 1)
+        return cls(
+            pd.Index(pc.list_flatten(pools["terms"]).to_numpy()),
+            np.repeat(np.arange(len(sizes), dtype=np.int32), sizes),
+            np.pad(shifts, ((0, 0), (0, 0), (0, 1))),
+        )
 
     def _features(self, texts: pa.Array, folds: np.ndarray) -> np.ndarray:
         words = Words(texts)
         shape = _shape(texts, words)
         owners, codes = _distinct(words.owners(), words.codes)
-        entries = self.terms.get_indexer(_terms(words))[codes]
+        entries = self.entries[self.terms.get_indexer(_terms(words))][codes]
         features = []
         for shifts in self.shifts[:, folds[owners], entries]:
             most, least = np.zeros((2, len(texts)))
@@ -145,17 +161,17 @@ def _regression(features: np.ndarray, truth: np.ndarray) -> np.ndarray:
     return np.append(slopes, weights[-1] - slopes @ centre)
 
 
-def fit_evidence(
-    labelled: DataFrame, labels: Sequence[str], max_documents: int, max_terms: int
-) -> Column:
+def fit_evidence(labelled: DataFrame, labels: Sequence[str], max_documents: int) -> Column:
     """An expression for the log odds of each label given ``text``, as an array.
 
     ``labelled`` has ``doc_id``, ``text`` and the labels, from 0 to 1 or null. At most
-    ``max_documents`` rows are used. Spark counts their words; what is collected is the tallies of
-    the ``max_terms`` commonest, and some dozens of numbers per sampled row.
+    ``max_documents`` rows are used, and copies of a text count once, with the mean of their labels.
+    Spark counts their words; what is collected is a hash of every word, the tallies that the words
+    share, and some dozens of numbers per sampled text.
     """
-    sample = bounded_sample(labelled, max_documents)
-    lexicon = _Lexicon.count(sample, labels, max_terms)
+    copies = bounded_sample(labelled, max_documents).groupBy(text_or_empty().alias("text"))
+    sample = stored(copies.agg(*(F.avg(label).alias(label) for label in labels)))
+    lexicon = _Lexicon.count(sample, labels)
     shape = lexicon.features(pa.array([""]), pa.array([0])).shape[1:]
 
     @F.arrow_udf("array<double>")
