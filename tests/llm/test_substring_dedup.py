@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_clashes_survive, by_repr, documents, edited, prose, with_clashes
-from viewmeter.llm import parcels, substring_dedup
+from viewmeter.llm import substring_dedup
 from viewmeter.llm.substring_dedup import cut_spans, find_junctions, remove_repeated_spans
 
 
@@ -30,7 +30,6 @@ def outcome(rows):
 @pytest.mark.parametrize(("k", "vocabulary"), [(13, 5000), (6, 4)])
 def test_branching_repeats_agree_with_brute_force(spark_as_if_large, monkeypatch, k, vocabulary):
     monkeypatch.setattr(substring_dedup, "_EDGES_AT_ONCE", 50)
-    monkeypatch.setattr(parcels, "_FAN_OUT", 3)
     rng = random.Random(k)
     passages = [prose(rng, 60, vocabulary) for _ in range(3)]
     copies = [edited(rng, rng.choice(passages), n % 4) for n in range(90)]
@@ -42,6 +41,25 @@ def test_branching_repeats_agree_with_brute_force(spark_as_if_large, monkeypatch
     assert outcome(result) == by_repr(brute_force(ids, texts, k))
 
 
+def test_edges_reach_thousands_of_buckets_as_arrays_in_one_shuffle(spark, settings, monkeypatch):
+    plans, stored = [], substring_dedup.stored
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stored(rows)
+
+    monkeypatch.setattr(substring_dedup, "stored", recording)
+    monkeypatch.setattr(substring_dedup, "_EDGES_AT_ONCE", 0)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    rng = random.Random(2)
+    passage = prose(rng, 40)
+    texts, ids = [" ".join(edited(rng, passage, n % 2)) for n in range(24)], range(24, 0, -1)
+    assert sum(map(len, texts)) > 5000
+    result = remove_repeated_spans(documents(spark, texts, ids), 5, bucket_bytes=1).collect()
+    assert outcome(result) == by_repr(brute_force(ids, texts, 5))
+    assert plans[0].count("Exchange") == 1 and "hash#" in plans[0]
+
+
 def test_a_path_is_cut_only_where_a_walk_joins_or_leaves_it(spark):
     whole = [(2, at + 7, 1, at) for at in range(100)]
     middle = [(3, at - 40, 1, at) for at in range(40, 60)]

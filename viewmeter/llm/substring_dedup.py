@@ -14,23 +14,26 @@ has it. A later document's use of it is a *step*.
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain, compress, islice, pairwise
+from itertools import compress, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from viewmeter.llm.documents import with_findings
-from viewmeter.llm.parcels import PARCELS, Post, opened
 from viewmeter.llm.words import Words, ranges, run_starts, text_slices
 from viewmeter.llm.work import part_count, stored
 from viewmeter.sources.scratch import discard
 
-# In a task, edges are matrices with the rows (hash, doc, at) and steps with the rows of _STEP. An
+# In a task, edges are matrices with the rows of _EDGE and steps with the rows of _STEP. An
 # ``at`` has a word's position in its low bits, and above them which text of its doc_id is meant.
+_EDGE = ("hash", "doc", "at")
 _STEP = ("doc", "at", "source", "source_at")
+_LONGS = pa.list_(pa.int64())
+_BUCKETED = pa.schema({"bucket": pa.int32()} | dict.fromkeys(_EDGE + _STEP, _LONGS))
 _POSITION_BITS = 32
 _CUT = pa.struct({"n_words": pa.int64(), "n_removed": pa.int64(), "kept_text": pa.string()})
 _EDGES_AT_ONCE = 1 << 20
@@ -54,7 +57,23 @@ def _settle(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(edges, repeated[later], axis=1), steps[:, np.argsort(repeated[later])]
 
 
-def _send_edges(batches: Iterator[pa.RecordBatch], k: int, post: Post) -> Iterator[pa.RecordBatch]:
+def _by_bucket(buckets: np.ndarray, records: np.ndarray, fields: tuple[str, ...]) -> pa.RecordBatch:
+    """One row per bucket, with an array for each of the records' ``fields`` and null elsewhere."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(run_starts(buckets[order]))
+    columns = dict.fromkeys(_EDGE + _STEP, pa.nulls(len(starts), _LONGS))
+    for name, values in zip(fields, records):
+        columns[name] = pa.ListArray.from_arrays(np.append(starts, len(order)), values[order])
+    return pa.record_batch([buckets[order[starts]], *columns.values()], _BUCKETED)
+
+
+def _records(rows: pa.RecordBatch, fields: tuple[str, ...]) -> np.ndarray:
+    return np.stack([rows[name].flatten().to_numpy() for name in fields])
+
+
+def _send_edges(
+    batches: Iterator[pa.RecordBatch], k: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"], 2 << 20):
             texts = batch[part]
@@ -63,10 +82,10 @@ def _send_edges(batches: Iterator[pa.RecordBatch], k: int, post: Post) -> Iterat
             edges, steps = _settle(
                 np.stack([hashes.view(np.int64), np.repeat(docs, counts), ranges(bases, counts)])
             )
-            sender = xxhash.xxh32_intdigest(docs)
-            yield post.send(post.home_of(edges[0]), edges, sender)
+            yield _by_bucket((edges[0] >> 32) % buckets, edges, _EDGE)
             # Steps only pass through a bucket, so any will do.
-            yield post.send(np.full(steps.shape[1], sender % post.homes), steps, sender)
+            anywhere = np.full(steps.shape[1], xxhash.xxh32_intdigest(docs) % buckets)
+            yield _by_bucket(anywhere, steps, _STEP)
 
 
 def _settle_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,12 +93,10 @@ def _settle_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return pa.record_batch(list(np.ascontiguousarray(steps)), names=_STEP)
 
     held, room = [np.zeros((3, 0), np.int64)], 2 * _EDGES_AT_ONCE
-    for records in chain.from_iterable(map(opened, batches)):
-        if len(records) == len(_STEP):
-            yield as_rows(records)
-            continue
-        held.append(records)
-        room -= records.shape[1]
+    for batch in batches:
+        yield as_rows(_records(batch.filter(batch["source"].is_valid()), _STEP))
+        held.append(_records(batch.filter(batch["hash"].is_valid()), _EDGE))
+        room -= held[-1].shape[1]
         if room < 0:
             kept, steps = _settle(np.hstack(held))
             held, room = [kept], max(_EDGES_AT_ONCE, kept.shape[1])
@@ -189,8 +206,11 @@ def remove_repeated_spans(docs: DataFrame, k: int = 13, bucket_bytes: int = 4 <<
     key = [F.col("doc_id").cast("long").alias("doc"), base.alias("base")]
     texts = docs.where("doc_id is not null and text is not null").select(*key, "text")
 
-    post = Post(part_count(docs, size or 0, bucket_bytes))
-    buckets = post.deliver(texts.mapInArrow(lambda batches: _send_edges(batches, k, post), PARCELS))
+    count = part_count(docs, size or 0, bucket_bytes)
+    sent = texts.mapInArrow(lambda rows: _send_edges(rows, k, count), from_arrow_schema(_BUCKETED))
+    # Buckets are dealt to partitions in turn; a hash would give some twice as many as others.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = sent.repartitionById(min(count, partitions), "bucket").groupBy("bucket")
     steps = stored(buckets.applyInArrow(_settle_bucket, ", ".join(f"{at} long" for at in _STEP)))
     unitigs = stored(_unitigs(texts, find_junctions(steps), k))
     span = F.struct(_position("at").alias("start"), "length", "digest")
