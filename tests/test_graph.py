@@ -6,9 +6,12 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_rows, sql
+from tests.probes import plan_metric
+from viewmeter.operators import graph
 from viewmeter.operators.graph import page_rank, smallest_connected
 from viewmeter.plans.sessions import view_navigation_rank
 from viewmeter.plans.sessions_sql import VIEW_TRANSITIONS
+from viewmeter.sources.scratch import materialize
 
 
 def solve_page_rank(nodes: list, links: list[tuple]) -> dict:
@@ -39,6 +42,29 @@ def test_page_rank_with_a_hub_a_trap_dead_ends_and_a_loner(spark):
     assert ranks == pytest.approx(solve_page_rank(list(range(13)), links), rel=1e-9)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_page_rank_step_shuffles_about_one_number_per_link(spark, monkeypatch):
+    """Nodes 0 and 1 are hubs that lead to each other; nothing leads to those from 550 on."""
+    pick, nodes = random.Random(0), list(range(600))
+    links = [(hub, target, 1 / 550) for hub in nodes[:2] for target in nodes[:550]]
+    links += [(node, target, 1 / 4) for node in nodes[2:] for target in pick.sample(nodes[:550], 4)]
+    shuffled, most_routes = [], []
+
+    def watched(rows):
+        shuffled.append(plan_metric(rows, "Exchange", "dataSize"))
+        if "flow" in rows.columns:
+            most_routes.append(max(count for _, count in rows.groupBy("source").count().collect()))
+        return materialize(rows)
+
+    monkeypatch.setattr(graph, "materialize", watched)
+    frame = spark.createDataFrame(links, "source long, target long, share double")
+    ranks = dict(page_rank(spark.range(600).toDF("node"), frame).collect())
+    assert ranks == pytest.approx(solve_page_rank(nodes, links), rel=1e-9)
+    # A row of one node and one number takes 24 bytes.
+    assert max(shuffled) / graph._STEPS_PER_PASS < 24 * len(links)
+    assert most_routes[-1] < 50
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(0).sample(range(100, 160), 60)

@@ -3,13 +3,11 @@
 Each pass replaces the last in the shared folder, so a lost executor costs at most one pass.
 """
 
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmeter.operators.skew import HotKeys, find_hot_keys, lookup, salted_join
+from viewmeter.operators.skew import HotKeys, find_hot_keys, lookup, salted_join, shuffle_partitions
 from viewmeter.sources.scratch import discard, materialize
 
 
@@ -61,61 +59,99 @@ def smallest_connected(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 
 _STEPS_PER_PASS = 12
+_BLENDED_PASSES = 3
+# A node's weight before any inflow. Helpers, numbered below zero, have none of their own.
+_BASE = "if(source < 0, 0d, 1d)"
 
 
 def _routes(numbered: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """The links between node numbers with their ``flow``, and each node's ``own`` empty route."""
+    """The links between node numbers, with their ``flow``."""
     for end, other in (("source", "target"), ("target", "source")):
         numbers = numbered.selectExpr(f"node as {end}", f"number as {end}_number")
         links = lookup(links, numbers, end, other)
     return links.selectExpr(
-        "source_number as source",
-        "target_number as target",
-        f"{damping}d * share as flow",
-        "false as own",
-    ).union(numbered.selectExpr("number", "number", "0d", "true"))
+        "source_number as source", "target_number as target", f"{damping}d * share as flow"
+    )
+
+
+def _empty_routes(numbered: DataFrame, routes: DataFrame) -> DataFrame:
+    """A route to itself, without flow, keeps a node that nothing leads to in every step."""
+    unreached = numbered.selectExpr("number as target").join(
+        routes.select("target").distinct(), "target", "left_anti"
+    )
+    return unreached.selectExpr("target as source", "target", "0d as flow")
 
 
-def _iterate(routes: DataFrame, start: DataFrame, hot: HotKeys) -> DataFrame:
-    """From weights ``x0``, the next iterates of ``x = 1 + inflow`` as columns ``x1``, ``x2``...
+def _split_hubs(routes: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Divide each hub's routes among helper nodes, which get equal parts of its weight.
 
-    A node's earlier iterates travel along its route to itself, which spares a second join.
+    The hub's flow arrives a step later but whole, so the fixed point stays the same. Salting would
+    instead cost a second shuffle of all nodes at every step.
     """
-    weights, node, kept = start, F.expr("target as source"), []
-    for step in range(_STEPS_PER_PASS):
-        kept.append(F.expr(f"max(if(own, x{step}, null)) as x{step}"))
-        following = F.expr(f"1 + sum(flow * x{step}) as x{step + 1}")
-        weights = salted_join(routes, weights, hot, "target").groupBy(node).agg(*kept, following)
-    return weights
-
-
-def _assess(iterates: DataFrame) -> tuple[float, float, np.ndarray]:
-    """The last step's largest relative and total change, and inner products of all changes."""
-    last = _STEPS_PER_PASS
-    changes = ", ".join(f"x{n + 1} - x{n}" for n in range(last))
-    products = ", ".join(f"sum(change * (x{n + 1} - x{n}) / x{last})" for n in range(last))
-    steps = sorted(
-        iterates.selectExpr("*", f"posexplode(array({changes})) as (step, change)")
-        .groupBy("step")
-        .agg(
-            F.expr(f"max(abs(change) / x{last}) as largest"),
-            F.expr("sum(abs(change)) as total"),
-            F.expr(f"array({products}) as products"),
-        )
-        .collect()
+    if not hubs:
+        return routes
+    parts = 4 * shuffle_partitions(routes)
+    hub = F.array_position(F.lit(list(hubs.hashes)), F.xxhash64("source"))
+    helper = -(hub * parts + F.pmod(F.xxhash64("target"), parts))
+    split = routes.where(hubs.matches).withColumn("helper", helper)
+    return (
+        routes.where(~hubs.matches)
+        .union(split.selectExpr("source", "helper", f"1d / {parts}").distinct())
+        .union(split.selectExpr("helper", "target", f"flow * {parts}"))
     )
-    if not steps:
-        return 0.0, 0.0, np.zeros((last, last))
-    return steps[-1].largest, steps[-1].total, np.array([step.products for step in steps])
+
+
+def _with_weights(rows: DataFrame, weights: DataFrame, name: str = "x") -> DataFrame:
+    """Add each ``source``'s weight. A hash join reads them where they were added up, unsorted."""
+    return rows.join(weights.selectExpr("source", f"x as {name}").hint("shuffle_hash"), "source")
+
+
+def _step(routes: DataFrame, weights: DataFrame) -> DataFrame:
+    """``x = base + inflow``, in one shuffle of at most one number per route."""
+    return (
+        _with_weights(routes, weights)
+        .groupBy(F.expr("target as source"))
+        .agg(F.expr("coalesce(sum(flow * x), 0) as inflow"))
+        .selectExpr("source", f"{_BASE} + inflow as x")
+    )
+
+
+def _iterate(routes: DataFrame, start: DataFrame) -> DataFrame:
+    """One pass from the weights ``x0`` to ``x``, with its last step's ``change``.
+
+    ``results`` and ``gains`` list where recent passes ended and how far they came. They are joined
+    in at the end, so that the steps need not carry them.
+    """
+    weights = start.selectExpr("source", "x0 as x")
+    for _ in range(_STEPS_PER_PASS - 1):
+        weights = _step(routes, weights)
+    ended = _with_weights(_with_weights(start, weights, "before"), _step(routes, weights))
+    return ended.selectExpr(
+        "source",
+        "x",
+        "x - before as change",
+        "array_append(results, x) as results",
+        "array_append(gains, x - x0) as gains",
+    )
+
+
+def _assess(state: DataFrame, passes: int) -> tuple[float, float, np.ndarray]:
+    """The last step's largest relative and total change, and inner products of the gains."""
+    sums = (f"sum(gains[{a}] * gains[{b}] / x)" for a in range(passes) for b in range(passes))
+    largest, total, *products = (
+        value or 0.0
+        for value in state.selectExpr("max(abs(change) / x)", "sum(abs(change))", *sums).first()
+    )
+    return largest, total, np.reshape(products, (passes, passes))
 
 
 def _extrapolation(products: np.ndarray) -> str:
-    """The blend of a pass's iterates that the next step would change least."""
+    """The blend of recent results whose gains come closest to cancelling out."""
     scale = 1 / np.sqrt(np.diag(products))
     balanced = products * np.outer(scale, scale) + 1e-14 * np.eye(len(scale))
     blend = scale * np.linalg.solve(balanced, scale)
-    terms = (f"{share:.17e}d * x{n + 1}" for n, share in enumerate(blend / blend.sum()))
-    return f"greatest(1d, {' + '.join(terms)})"
+    terms = (f"{share:.17e}d * results[{n}]" for n, share in enumerate(blend / blend.sum()))
+    return f"greatest({_BASE}, {' + '.join(terms)})"
 
 
 def page_rank(
@@ -125,27 +161,41 @@ def page_rank(
 
     Nodes without links hand their score to all nodes alike, just as the random jump does. That
     only scales the fixed point, so it is left to one division at the end, and a step needs no
-    global sum. Between passes, reduced-rank extrapolation about halves the number of steps; it is
-    given up should it ever do worse than plain iteration is bound to. Iteration ends when a step
-    changes no score by more than ``tolerance`` of itself.
+    global sum. Each pass starts from a blend of the last few (Anderson acceleration), which is
+    given up should it ever fall behind where plain iteration is bound to be. Iteration ends when a
+    step changes no score by more than ``tolerance`` of itself.
     """
     # Numbers are far cheaper than names to hash and shuffle at every step.
     numbered = materialize(nodes.withColumn("number", F.monotonically_increasing_id()))
-    routes = materialize(_routes(numbered, links, damping))
-    hot = find_hot_keys(routes, "source")
-    final = f"x{_STEPS_PER_PASS}"
-    start = numbered.selectExpr("number as source", "1d as x0")
-    promised, extrapolating, earlier = math.inf, True, []
+    direct = materialize(_routes(numbered, links, damping))
+    hubs = find_hot_keys(direct, "source")
+    routes = materialize(_split_hubs(direct, hubs).union(_empty_routes(numbered, direct)))
+    discard(direct)
+    # The step from a hub to its helpers is not damped.
+    contraction = damping ** (_STEPS_PER_PASS // 2 if hubs else _STEPS_PER_PASS)
+    history = ("results", "gains")
+    start = (
+        numbered.selectExpr("number as source")
+        .union(routes.where("target < 0").select("target"))
+        .withColumn("x0", F.expr(_BASE))
+        .withColumns(dict.fromkeys(history, F.array().cast("array<double>")))
+    )
+    passes, promised, extrapolating, earlier = 1, None, True, []
     while True:
-        iterates = materialize(_iterate(routes, start, hot))
+        state = materialize(_iterate(routes, start))
         discard(*earlier)
-        earlier = [iterates]
-        largest, total, products = _assess(iterates)
+        earlier = [state]
+        largest, total, products = _assess(state, passes)
         if largest <= tolerance:
-            score = F.col(final) / iterates.agg(F.sum(final)).scalar()
-            named = numbered.join(iterates.withColumnRenamed("source", "number"), "number")
-            return named.select("node", score.alias("score"))
+            weights = state.where("source >= 0").selectExpr("source as number", "x")
+            score = F.col("x") / weights.agg(F.sum("x")).scalar()
+            return numbered.join(weights, "number").select("node", score.alias("score"))
+        promised = total if promised is None else promised * contraction
         extrapolating = extrapolating and total <= promised
-        promised = min(promised, total) * damping**_STEPS_PER_PASS
-        restart = _extrapolation(products) if extrapolating else final
-        start = iterates.selectExpr("source", f"{restart} as x0")
+        kept = min(passes, _BLENDED_PASSES - 1)
+        start = state.selectExpr(
+            "source",
+            f"{_extrapolation(products) if extrapolating else 'x'} as x0",
+            *(f"slice({name}, -{kept}, {kept}) as {name}" for name in history),
+        )
+        passes = kept + 1
