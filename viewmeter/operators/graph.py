@@ -7,7 +7,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmeter.operators.skew import HotKeys, find_hot_keys, lookup, salted_join, shuffle_partitions
+from viewmeter.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    in_few_files,
+    lookup,
+    salted_join,
+    shuffle_partitions,
+)
 from viewmeter.sources.scratch import discard, materialize
 
 
@@ -51,9 +58,10 @@ def smallest_connected(edges: DataFrame, left: str, right: str) -> DataFrame:
         edges.where(f"{left} != {right}")
         .selectExpr(f"greatest({left}, {right}) as high", f"least({left}, {right}) as low")
         .distinct()
+        .transform(in_few_files)
     )
     while not _only_stars(edges):
-        edges, earlier = materialize(_star_steps(edges)), edges
+        edges, earlier = materialize(in_few_files(_star_steps(edges))), edges
         discard(earlier)
     return edges.selectExpr("high as node", "low as root")
 
